@@ -1,0 +1,165 @@
+"""Selectors, and the one step that runs in Python: finding their elements in a page.
+
+Matching end tags to start tags takes a stack, which Spark expressions lack. This helper returns
+raw strings and does nothing else; filtering, typing and link resolution stay in Spark.
+"""
+
+import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Mapping
+from functools import lru_cache
+from html import unescape
+from operator import itemgetter
+from typing import NamedTuple
+
+from shelfmill.functions import markup
+from shelfmill.functions.markup import SPACE
+
+_TOKEN = re.compile(
+    r"((?:[^<]++|<(?![A-Za-z!?]|/.))*+)"
+    rf"(?:<(/{markup.TAG_NAME}|(?P<raw>(?i:{'|'.join(markup.RAW_TEXT_TAGS)}))(?=[{SPACE}/>])"
+    rf"|{markup.TAG_NAME})({markup.ATTRIBUTES})([{SPACE}/]*+>?)"
+    rf"(?(raw)({markup.raw_text('(?P=raw)')}))|{markup.IGNORED}|\Z)",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(rf"({markup.ATTRIBUTE_NAME})(?:{markup.EQUALS}({markup.ATTRIBUTE_VALUE}))?")
+# In an attribute, "&copy=1" is a query parameter and not an entity.
+_ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&\w+;|&amp(?![\w=])")
+_CLASS_TOKEN = re.compile(rf"[^{SPACE}]+")
+
+# HTML elements that never have content or an end tag.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+
+class Match(NamedTuple):
+    """A test for an element. One class name matches a token, several the whole attribute."""
+
+    tag: str | None
+    classes: str | None
+    attributes: tuple[tuple[str, str], ...]
+
+    def accepts(self, tag: str, attribute_text: str) -> bool:
+        if self.tag not in (None, tag) or (self.classes or "") not in attribute_text:
+            return False
+        if not self.classes and not self.attributes:
+            return True
+        found = _attributes(attribute_text)
+        written = found.get("class", "")
+        in_class = self.classes in (None, written, *_CLASS_TOKEN.findall(written))
+        return in_class and all(found.get(name) == value for name, value in self.attributes)
+
+
+class Selector(NamedTuple):
+    """A path into a page, built from ``PAGE``: ``PAGE.first("nav").every("a").value_of("href")``.
+
+    Each step looks only inside the elements of the step before. The result is an element's text,
+    or a list if any step is :meth:`every`.
+    """
+
+    steps: tuple[tuple[Match, int | None], ...] = ()
+    attribute: str | None = None
+
+    def first(self, tag: str | None = None, classes: str | None = None, **attributes: str):
+        """The first matching descendant."""
+        return self._step(0, tag, classes, attributes)
+
+    def nth(self, n: int, tag: str | None = None, classes: str | None = None, **attributes: str):
+        """The ``n``-th matching descendant, counted from 1."""
+        if n < 1:
+            raise ValueError(f"Matches are counted from 1, not {n}")
+        return self._step(n - 1, tag, classes, attributes)
+
+    def every(self, tag: str | None = None, classes: str | None = None, **attributes: str):
+        """All matching descendants, in page order."""
+        return self._step(None, tag, classes, attributes)
+
+    def value_of(self, attribute: str):
+        """Give this attribute instead of the text. Elements without it are skipped."""
+        return self._replace(attribute=attribute.lower())
+
+    @property
+    def is_list(self) -> bool:
+        return any(index is None for _, index in self.steps)
+
+    def _step(self, index: int | None, tag: str | None, classes: str | None, attributes: dict):
+        wanted = tuple((name.lower(), value) for name, value in attributes.items())
+        return self._replace(steps=(*self.steps, (Match(tag and tag.lower(), classes, wanted), index)))
+
+
+PAGE = Selector()
+
+
+class PageReader:
+    """Applies selectors to pages, scanning each page once."""
+
+    def __init__(self, selectors: Mapping[str, Selector]):
+        self._selectors = selectors
+        matches = {match for selector in selectors.values() for match, _ in selector.steps}
+        # A site's pages share a template, so most start tags have been tested before.
+        self._matches_of = lru_cache(maxsize=4096)(
+            lambda tag, text: [match for match in matches if match.accepts(tag, text)]
+        )
+
+    def read(self, html: str | None) -> dict[str, str | list[str] | None]:
+        texts, found = self._scan(html or "")
+        return {name: _select(one, texts, found) for name, one in self._selectors.items()}
+
+    def _scan(self, html: str) -> tuple[list[str], dict[Match, list[list]]]:
+        """The texts between tags, and per match its elements as ``[start, end, attributes]``.
+
+        An element holds ``texts[start:end]``. An end tag also ends the unclosed elements inside
+        its own, and is ignored if nothing of its name is open.
+        """
+        tokens = _TOKEN.findall(html)
+        texts, found, stack, open_count = [], defaultdict(list), [], Counter()
+        for text, tag, _, attribute_text, ending, raw_text in tokens:
+            texts.append(text)
+            if not ending.endswith(">"):
+                continue
+            tag = tag.lower()
+            if tag[0] == "/":
+                tag, closed = tag[1:], None
+                while closed != tag and open_count[tag]:
+                    closed, element = stack.pop()
+                    open_count[closed] -= 1
+                    element[1] = len(texts)
+                continue
+            element = [len(texts), len(texts), attribute_text]
+            for match in self._matches_of(tag, attribute_text):
+                found[match].append(element)
+            if raw_text:
+                texts.append(raw_text.replace("&", "&amp;"))
+            if tag not in _VOID_TAGS and not ending.endswith("/>"):
+                stack.append((tag, element))
+                open_count[tag] += 1
+        for _, element in stack:
+            element[1] = len(texts) + 1
+        return texts, found
+
+
+def _select(selector: Selector, texts: list[str], found: dict) -> str | list[str] | None:
+    elements = [[0, len(texts) + 1, ""]]
+    for match, index in selector.steps:
+        candidates, scopes, elements = found[match], elements, []
+        for start, end, _ in scopes:
+            first = bisect_right(candidates, start, key=itemgetter(0))
+            stop = bisect_left(candidates, end, key=itemgetter(0))
+            if index is not None:
+                first, stop = first + index, min(stop, first + index + 1)
+            elements += candidates[first:stop]
+    if selector.attribute:
+        attributes = (_attributes(text) for _, _, text in elements)
+        values = [held[selector.attribute] for held in attributes if selector.attribute in held]
+    else:
+        values = ["".join(map(unescape, texts[start:end])) for start, end, _ in elements]
+    return values if selector.is_list else next(iter(values), None)
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Decoded attribute values by lower-case name. The first of a repeated name counts."""
+    decoded = {}
+    for name, value in _ATTRIBUTE.findall(text):
+        bare = value[1:-1] if value.startswith(("'", '"')) else value
+        decoded.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(lambda hit: unescape(hit[0]), bare))
+    return decoded
