@@ -73,9 +73,13 @@ def with_previous(
     on row numbers, which are spread evenly however large one group is.
     """
     numbered = with_row_number(frame, [*by, *order], "_place")
-    shifted = {name: quoted(column) for name, column in values.items()}
-    earlier = project(numbered, *by, _place="_place + 1", **shifted)
-    return project(numbered.join(earlier, [*by, "_place"], "left"), *frame.columns, *values)
+    repeated = dict.fromkeys([*by, *values.values()])
+    earlier = project(numbered, _place="_place + 1", _earlier=f"struct({listed(repeated)})")
+    same_group = all_of(f"{quoted(name)} <=> _earlier.{quoted(name)}" for name in by)
+    lagged = {
+        name: f"if({same_group}, _earlier.{quoted(column)}, NULL)" for name, column in values.items()
+    }
+    return project(numbered.join(earlier, "_place", "left"), *frame.columns, **lagged)
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from shelfmill.functions.sql import literal, quoted
 from shelfmill.operators.correlation import Couple, linear_fit, name_couples, stacked_pairs
 from shelfmill.operators.ranges import Cuts, constant_at, with_ranges
-from shelfmill.operators.relational import aggregate, keep_present, project
-from shelfmill.runtime import shuffle_partitions
+from shelfmill.operators.relational import aggregate, keep_present, project, with_scalar
+from shelfmill.runtime import materialize, shuffle_partitions
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_LOG_REGISTERS = 14
@@ -43,30 +43,30 @@ def distinct_estimate(column: str) -> str:
 
 
 def frequent_values(frame: DataFrame, column: str, share: float = 0.002) -> DataFrame:
-    """The values that hold at least ``share`` of the non-null rows, from a frequent-items sketch.
+    """The values that hold at least ``share`` of the non-null rows, from frequent-items sketches.
 
-    No value below half that share is reported, and ``n_estimate`` is within a quarter of the
-    share of the true count. ``n_total`` is exact. Sketches are merged in two levels, so the last
-    task sees one per reducer however many files there are.
+    No value below half that share is reported, and ``n_estimate`` is off by at most a quarter of
+    the share. ``n_total`` is exact. Each task keeps one sketch of fixed size; these are merged
+    in one lane per reducer, so no task has to merge them all.
     """
     if not 0.0001 <= share <= 1:
         raise ValueError(f"share must be between 0.0001 and 1, not {share}")
-    # The sketch errs by at most 3.5 / tracked of the total.
-    tracked, reported = int(20 / share), int(2 / share)
-    lanes = shuffle_partitions(frame.sparkSession)
-    values = project(
-        keep_present(frame, column), column, _lane=f"pmod(xxhash64({quoted(column)}), {lanes})"
+    # A sketch misses or overstates a value by less than 6 / tracked of its rows.
+    tracked = int(24 / share)
+    lane = f"spark_partition_id() % {shuffle_partitions(frame.sparkSession)}"
+    lanes = materialize(
+        aggregate(
+            project(keep_present(frame, column), value=quoted(column), lane=lane),
+            ["lane"],
+            n="count(*)",
+            top=f"approx_top_k(value, {tracked}, {tracked})",
+        )
     )
-    per_lane = aggregate(
-        values,
-        ["_lane"],
-        n="count(*)",
-        sketch=f"approx_top_k_accumulate({quoted(column)}, {tracked})",
+    summed = aggregate(lanes.selectExpr("inline(top)"), ["item"], n_estimate="sum(count)")
+    notable = with_scalar(summed, "_all", aggregate(lanes, n="sum(n)")).where(
+        f"n_estimate >= {literal(0.75 * share)} * _all.n"
     )
-    merged = aggregate(per_lane, n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
-    top = merged.selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {reported}))")
-    notable = top.where(f"count >= {literal(0.75 * share)} * n_total")
-    return project(notable, **{column: "item"}, n_estimate="count", n_total="n_total")
+    return project(notable, **{column: "item"}, n_estimate="n_estimate", n_total="_all.n")
 
 
 def quantiles(

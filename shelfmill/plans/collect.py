@@ -65,6 +65,11 @@ def export_listing_links(
     write_lines(first_per_key(links, ["link"], _LISTING_ORDER), _LISTING_ORDER, "link", path)
 
 
+def collect_lines(link_lines: DataFrame, book_pages: DataFrame, load: Load) -> int:
+    """Load the books that ``link_lines`` name, in file and line order."""
+    return _collect(_line_mentions(link_lines, load.shop), _FILE_ORDER, book_pages, load, {})
+
+
 def collect_link_files(
     link_files: DataFrame, link_lines: DataFrame, book_pages: DataFrame, load: Load
 ) -> int:

@@ -134,6 +134,9 @@ def run_tasks(
     unknown = sorted(set(names) - set(TASKS))
     if unknown or not names:
         raise ValueError(f"Unknown tasks {unknown}; choose at least one of {list(TASKS)}")
+    by_genre = [name for name in names if TASKS[name] is TOP_GENRES]
+    if by_genre and taxonomy is None:
+        raise ValueError(f"The task {by_genre[0]} needs a taxonomy")
 
     def run(name: str) -> DataFrame:
         tables = run_report(TASKS[name], books, f"{output}/{name}", taxonomy)

@@ -66,8 +66,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
+
+    def run(action: Callable[[], Any]) -> Any:
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each wrapper holds its own copy of the job properties, which threads must not share.
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in running]
 
 

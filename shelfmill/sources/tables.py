@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.schema import TABLES, ddl
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder ``path``, with the schema of the table ``name``."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` from ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``name`` from ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

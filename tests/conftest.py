@@ -7,7 +7,7 @@ from shelfmill.session import build_session
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import OutputFolder
 from tests import awkward_shop
-from tests.support import setting, write_tables
+from tests.support import QueryRuns, frame, setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -28,22 +30,20 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_shop.tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def dataset(request, spark, sample_dir, tmp_path_factory):
     """Each folder of tables in turn. The awkward one takes the paths meant for large tables."""
+    session, folder = spark.newSession(), sample_dir
     if request.param == "awkward":
-        request.getfixturevalue("no_broadcasts")
-    return request.getfixturevalue(f"{request.param}_dir")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.session.timeZone", "Asia/Vladivostok")
+        folder = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_shop.tables())
+    elif request.param == "empty":
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
+    runs = QueryRuns(session, folder)
+    yield runs
+    runs.close()
 
 
 @pytest.fixture
@@ -55,4 +55,7 @@ def no_broadcasts(spark):
 
 @pytest.fixture
 def load(spark, tmp_path):
-    return Load(Catalog.at(spark, f"{tmp_path}/catalog"), OutputFolder(spark, f"{tmp_path}/audit"))
+    """A load into a catalog that holds one book."""
+    stored = frame(spark, "books", [{"seq": 100, "book_key": "/old/", "book_name": "stored"}])
+    catalog = Catalog.at(spark, f"{tmp_path}/catalog").adopt(stored)
+    return Load(catalog, OutputFolder(spark, f"{tmp_path}/audit"))

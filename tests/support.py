@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -22,6 +23,29 @@ _ARROW_TYPES = {
 }
 
 
+class QueryRuns:
+    """Runs queries on one folder of tables, several at a time, since small jobs mostly wait."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+        self._pool, self._results = ThreadPoolExecutor(max_workers=4), {}
+
+    def start(self, *queries):
+        for query in queries:
+            if query not in self._results:
+                self._results[query] = self._pool.submit(self._run, query)
+
+    def rows(self, query):
+        self.start(query)
+        return self._results[query].result()
+
+    def close(self):
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, query):
+        return rows_of(query(self.spark, self.folder))
+
+
 def arrow_table(columns, rows):
     """Rows are dicts, or tuples in column order; what a row leaves out is null."""
     columns = TABLES[columns] if isinstance(columns, str) else columns
@@ -35,6 +59,22 @@ def frame(spark, columns, rows):
     return spark.createDataFrame(arrow_table(columns, rows))
 
 
+def book_page(seq, key, title):
+    return seq, BASE + key, f'<h1 itemprop="name">{title}</h1>'
+
+
+def listing_page(seq, number, *keys):
+    cards = "".join(f'<p class="art__name"><a href="{key}"></a></p>' for key in keys)
+    return seq, f"{BASE}/new/page-{number}/", cards
+
+
+def shelf(catalog):
+    """A catalog's keys and titles in arrival order, which must be unambiguous."""
+    rows = values(catalog.read(), "seq", "book_key", "book_name")
+    assert len({seq for seq, _, _ in rows}) == len(rows)
+    return [row[1:] for row in rows]
+
+
 def write_tables(folder, **tables):
     """Write every input table to ``folder`` in up to three files; those not given are empty."""
     for name in TABLES:

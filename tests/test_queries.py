@@ -1,35 +1,23 @@
 """Every named query against its SQL statement or a brute-force version, on three kinds of data."""
 
-import inspect
 import json
 
 import pytest
 
 from shelfmill.queries import (
-    catalog,
     catalog_sql,
-    cleaning,
     cleaning_sql,
-    correlations,
     correlations_sql,
-    counts,
     counts_sql,
-    dumps,
     dumps_sql,
-    estimates,
-    loads,
-    pages,
     pages_sql,
 )
+from shelfmill.queries.index import named_queries
+from shelfmill.schema import BOOKS
 from tests import plain_queries
-from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, run_sql, stored_rows
 
-QUERIES = {
-    name: query
-    for module in (catalog, cleaning, correlations, counts, dumps, estimates, loads, pages)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = named_queries()
 STATEMENTS = {
     name: getattr(module, name.upper())
     for module in (catalog_sql, cleaning_sql, correlations_sql, counts_sql, dumps_sql, pages_sql)
@@ -39,25 +27,31 @@ STATEMENTS = {
 BRUTE_FORCE = [name for name in QUERIES if hasattr(plain_queries, name)]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def start_selected_queries(request, dataset):
+    cases = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params.get("name") for item in cases]
+    dataset.start(*(QUERIES[name] for name in names if name))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), run_sql(data_dir, STATEMENTS[name]))
+def test_query_equals_its_sql(dataset, name):
+    assert_same_rows(dataset.rows(QUERIES[name]), run_sql(dataset.folder, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, data_dir, name):
-    expected = getattr(plain_queries, name)(data_dir)
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), expected)
+def test_query_equals_brute_force(dataset, name):
+    assert_same_rows(dataset.rows(QUERIES[name]), getattr(plain_queries, name)(dataset.folder))
 
 
-def test_parsed_records_have_all_fields_right(spark, data_dir):
-    parsed = pages.parse_book_records(spark, data_dir).drop("parse_errors")
-    assert_same_rows(rows_of(parsed), plain_queries.typed_page_fields(data_dir))
+def test_parsed_records_have_all_fields_right(dataset):
+    parsed = plain_queries.pick(dataset.rows(QUERIES["parse_book_records"]), *BOOKS)
+    assert_same_rows(parsed, plain_queries.typed_page_fields(dataset.folder))
 
 
-def test_exported_lines_are_the_catalog_as_json(spark, data_dir):
-    lines = sorted(rows_of(dumps.export_dump(spark, data_dir)), key=lambda line: line["line_no"])
-    books = sorted(stored_rows(data_dir, "books"), key=lambda book: book.pop("seq"))
+def test_exported_lines_are_the_catalog_as_json(dataset):
+    lines = sorted(dataset.rows(QUERIES["export_dump"]), key=lambda line: line["line_no"])
+    books = sorted(stored_rows(dataset.folder, "books"), key=lambda book: book.pop("seq"))
     records = [{name: held for name, held in book.items() if held is not None} for book in books]
 
     assert json.loads("\n".join(line.pop("line_text") for line in lines)) == [
