@@ -72,7 +72,8 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the catalog as a JSON dump."""
-    print(f"Exported {write_dump(Catalog.at(spark, args.catalog).read(), args.output)} books")
+    books = Catalog.at(spark, args.catalog).read()
+    print(f"Exported {write_dump(books, args.output, args.shop)} books")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -168,5 +169,5 @@ def _book_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.pages, "book_pages")
 
 
-def _say_stored(n_books: int) -> None:
-    print(f"Stored {n_books} books")
+def _say_stored(records: DataFrame) -> None:
+    print(f"Stored {records.count()} books")

@@ -21,34 +21,34 @@ def parse(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, {options(_STANDARD_JSON)})"
 
 
-def probe(text: str, member: str) -> str:
-    """Check the whole text and decode one member, for :func:`is_object` and :func:`probed_text`.
+def probe(element: str, member: str) -> str:
+    """Check an array element with or without its comma, and decode one ``member`` of it.
 
-    The text is parsed inside an envelope that ends with the text's own hash. The parser reaches
-    that hash only if the text is exactly one value.
+    The result is for :func:`is_object` and :func:`probed_text`. The text is parsed as the first
+    item of ``{"items": [..., null], "sealed": true}``: the parser finds two items and reaches the
+    seal only if the text is exactly one value.
     """
-    envelope = f"""concat('{{"body":', {text}, ',"seal":', xxhash64({text}), '}}')"""
-    schema = f"body struct<{quoted(member)}: variant>, seal bigint, damage string"
+    comma = f"if(endswith({element}, ','), '', ',')"
+    envelope = f"""concat('{{"items":[', {element}, {comma}, 'null],"sealed":true}}')"""
+    schema = f"items array<struct<{quoted(member)}: variant>>, sealed boolean, damage string"
     settings = options({**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
     return f"from_json({envelope}, {literal(schema)}, {settings})"
 
 
-def is_object(probed: str, text: str) -> str:
+def is_object(probed: str) -> str:
     """Whether the probed text is one complete JSON object. Never null."""
-    sealed = f"{probed}.damage IS NULL AND {probed}.seal <=> xxhash64({text})"
-    # '{...}, "name": 1' passes as members of the envelope, but not as the items of an array.
-    may_spill = literal(r'\}\s*,\s*"')
-    alone = f"NOT {text} RLIKE {may_spill} OR json_array_length(concat('[', {text}, ']')) <=> 1"
-    return f"({sealed} AND {probed}.body IS NOT NULL AND ({alone}))"
+    intact = f"{probed}.damage IS NULL AND {probed}.sealed AND array_size({probed}.items) = 2"
+    return f"(({intact} AND get({probed}.items, 0) IS NOT NULL) IS TRUE)"
 
 
 def probed_text(probed: str, member: str) -> str:
-    """The probed member if it is a JSON string; otherwise null."""
-    return fitting_member(f"{probed}.body", member, "string")
+    """The probed member of a complete object, if it is a JSON string; otherwise null."""
+    text = fitting_member(f"get({probed}.items, 0)", member, "string")
+    return f"if({is_object(probed)}, {text}, NULL)"
 
 
 def members(text: str, columns: Columns) -> str:
-    """Decode the named members of an object, for :func:`fitting_member`."""
+    """Decode the named members of the object that starts ``text``, for :func:`fitting_member`."""
     carried = {
         name: "variant" if kind in _FITTING_VARIANTS else kind for name, kind in columns.items()
     }

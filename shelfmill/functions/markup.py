@@ -1,4 +1,4 @@
-"""What counts as a tag in HTML, and a test for a class token that stays in the JVM.
+"""What counts as markup in HTML, and a test for a class token that stays in the JVM.
 
 The patterns mean the same to Java and to Python, given that a dot matches line breaks, so the
 page filter and the field extractor agree on where elements are. Their repeats are possessive,
@@ -11,24 +11,25 @@ from shelfmill.functions.sql import literal
 
 SPACE = r" \t\n\r\f"
 TAG_NAME = rf"[A-Za-z][^{SPACE}/>]*+"
-ATTRIBUTE_NAME = rf"[^{SPACE}/>][^{SPACE}/>=]*+"
+ATTRIBUTE_NAME = rf"[^{SPACE}/>=]++"
 EQUALS = rf"[{SPACE}]*+=[{SPACE}]*+"
 ATTRIBUTE_VALUE = rf"""(?:"[^"]*+"?+|'[^']*+'?+|[^{SPACE}>]*+)"""
-_GAP = rf"[{SPACE}/]*+"
-_ATTRIBUTE = rf"{ATTRIBUTE_NAME}(?:{EQUALS}{ATTRIBUTE_VALUE})?+"
-ATTRIBUTES = rf"(?:{_GAP}{_ATTRIBUTE})*+"
-PAGE_END = r"(?!.)"
 
-# Comments, doctypes and processing instructions.
-IGNORED = rf"<!--(?:-?>|.*?(?:--!?>|{PAGE_END}))|<(?:[!?]|/[^A-Za-z>])[^>]*+>?+|</>"
+# All of a tag behind its name. A ">" inside a quoted value does not end it.
+ATTRIBUTES = rf"[^>=]*+(?:{EQUALS}{ATTRIBUTE_VALUE}[^>=]*+)*+"
 
-# Elements whose content is never markup.
-RAW_TEXT_TAGS = ("script", "style")
+_PAGE_END = r"(?!.)"
+_RAW_TEXT = "|".join(
+    rf"(?i:{tag})(?=[{SPACE}/>]){ATTRIBUTES}>.*?(?=</(?i:{tag})[{SPACE}/>]|{_PAGE_END})"
+    for tag in ("script", "style")
+)
+_TAG = rf"/?{TAG_NAME}{ATTRIBUTES}>?+"
+_COMMENT = rf"!--(?:-?>|.*?(?:--!?>|{_PAGE_END}))"
+_DECLARATION = r"[!?/][^>]*+>?+"
 
-
-def raw_text(tag: str) -> str:
-    """A pattern for the content of a script or style, up to its end tag."""
-    return rf".*?(?=</(?i:{tag})[{SPACE}/>]|{PAGE_END})"
+# One piece of markup, whole or cut off by the end of the page. The start tag of a script or style
+# comes with its content, which is never markup itself.
+MARKUP = rf"<(?>{_RAW_TEXT}|{_TAG}|{_COMMENT}|{_DECLARATION})"
 
 
 def has_class(html: str, token: str) -> str:
@@ -37,25 +38,13 @@ def has_class(html: str, token: str) -> str:
     The token does not count in text, comments, scripts, styles or other attributes. Only pages
     that hold it somewhere are walked tag by tag.
     """
-    word = re.escape(token)
+    word, gap = re.escape(token), rf"[{SPACE}/]*+"
     value = "|".join(
         [rf"{q}(?:[^{q}]*[{SPACE}])?{word}(?:[{SPACE}][^{q}]*+)?{q}" for q in "\"'"]
         + [rf"{word}(?=[{SPACE}>])"]
     )
-    other_attributes = rf"(?:{_GAP}(?!(?i:class)[{SPACE}/>=]){_ATTRIBUTE})*+"
-    wanted = rf"<{TAG_NAME}{other_attributes}{_GAP}(?i:class){EQUALS}(?>{value}){ATTRIBUTES}{_GAP}>"
-    skipped = "|".join(
-        [
-            "[^<]++",
-            IGNORED,
-            *(
-                rf"<(?i:{tag})(?=[{SPACE}/>]){ATTRIBUTES}{_GAP}>{raw_text(tag)}"
-                for tag in RAW_TEXT_TAGS
-            ),
-            rf"</?{TAG_NAME}{ATTRIBUTES}{_GAP}>?+",
-            "<",
-        ]
-    )
-    pattern = rf"(?s)\A(?:(?!{wanted})(?>{skipped}))*+{wanted}"
+    other = rf"{gap}(?!(?i:class)[{SPACE}/>=]){ATTRIBUTE_NAME}(?:{EQUALS}{ATTRIBUTE_VALUE})?+"
+    wanted = rf"<{TAG_NAME}(?:{other})*+{gap}(?i:class){EQUALS}(?>{value}){ATTRIBUTES}>"
+    pattern = rf"(?s)\A[^<]*+(?:(?!{wanted})(?>{MARKUP}|<)[^<]*+)*+{wanted}"
     found = f"contains({html}, {literal(token)}) AND {html} RLIKE {literal(pattern)}"
     return f"({html} IS NOT NULL AND {found})"

@@ -24,14 +24,9 @@ def covariance(first: str, second: str) -> str:
     return f"if(count(*) > 1 AND ({constant}), 0D, covar_samp({first}, {second}))"
 
 
-def mahalanobis(x: str, y: str, moments: str) -> str:
-    """The distance of a point from the means, in deviations; null if the covariance is singular.
-
-    ``moments`` is a struct of the means, the variances and ``pearson``.
-    """
-    u = f"(({x} - {moments}.mean_x) / sqrt({moments}.var_x))"
-    v = f"(({y} - {moments}.mean_y) / sqrt({moments}.var_y))"
-    r = f"{moments}.pearson"
+def mahalanobis(mean_x: str, mean_y: str, var_x: str, var_y: str, r: str) -> str:
+    """How many deviations the point ``x``, ``y`` is from the means; null if that is undefined."""
+    u, v = f"((x - {mean_x}) / sqrt({var_x}))", f"((y - {mean_y}) / sqrt({var_y}))"
     unexplained = f"(1 - {r} * {r})"
     distance = f"sqrt(pow({u} - {r} * {v}, 2) / {unexplained} + {v} * {v})"
     return f"if({unexplained} > {COLLINEAR_TOLERANCE}, {distance}, NULL)"

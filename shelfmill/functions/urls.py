@@ -21,14 +21,10 @@ def fetch_url(key: str, base_url: str) -> str:
     return f"concat({literal(base_url)}, {key})"
 
 
-def listing_name(url: str, base_url: str) -> str:
-    """``L`` for a URL that starts with ``<base>/L/page-N/``; otherwise null."""
-    return f"nullif({_part(url, _listing_pattern(base_url), 1)}, '')"
-
-
-def page_number(url: str, base_url: str) -> str:
-    """``N`` for a URL that starts with ``<base>/L/page-N/``; otherwise null."""
-    return f"try_cast({_part(url, _listing_pattern(base_url), 2)} AS bigint)"
+def listing_and_page(url: str, base_url: str, listing_pattern: str) -> tuple[str, str]:
+    """``L`` and ``N`` for a URL that starts with ``<base>/L/page-N/``; otherwise nulls."""
+    pattern = rf"\A{re.escape(base_url)}/({listing_pattern})/page-([0-9]+)/"
+    return f"nullif({_part(url, pattern, 1)}, '')", f"try_cast({_part(url, pattern, 2)} AS bigint)"
 
 
 def unwrapped(url: str) -> str:
@@ -74,9 +70,5 @@ def without_dot_segments(url: str) -> str:
     return f"if({url} RLIKE {literal(_HAS_DOT_SEGMENT)}, {rebuilt}, {url})"
 
 
-def _listing_pattern(base_url: str) -> str:
-    return rf"\A{re.escape(base_url)}/([^/?#]+)/page-([0-9]+)/"
-
-
 def _part(text: str, pattern: str, group: int) -> str:
     return f"regexp_extract({text}, {literal(pattern)}, {group})"

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmill.functions import statistics
 from shelfmill.functions.sql import literal, quoted
@@ -53,7 +54,8 @@ def name_couples(summary: DataFrame, couples: Sequence[Couple]) -> DataFrame:
     """Add ``field_x`` and ``field_y`` to a summary per couple, and a row for each empty couple."""
     rows = (f"({i}, {literal(x)}, {literal(y)})" for i, (x, y, _) in enumerate(couples))
     names = summary.sparkSession.sql(f"VALUES {', '.join(rows)} AS t(couple, field_x, field_y)")
-    return names.join(summary, "couple", "left").fillna({"n_pairs": 0})
+    # The summary has no more rows than there are couples.
+    return names.join(F.broadcast(summary), "couple", "left").fillna({"n_pairs": 0})
 
 
 def linear_fit(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

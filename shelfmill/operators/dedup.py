@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.sql import listed, quoted
+from shelfmill.functions.sql import listed, once, quoted
 from shelfmill.operators.relational import aggregate, project
 from shelfmill.runtime import broadcast_limit, estimated_bytes, fits_broadcast, materialize
 
@@ -60,7 +60,10 @@ def _one_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, count_as: str | None
 ) -> DataFrame:
     carried = [name for name in frame.columns if name not in keys]
+    # Packed beforehand, a wide row passes through the aggregation as one block of bytes.
+    packed = project(
+        frame, *keys, _place=f"struct({listed(order)})", _row=once(f"struct({listed(carried)})")
+    )
     counts = {count_as: "count(*)"} if count_as else {}
-    chosen = f"{pick}(struct({listed(carried)}), struct({listed(order)}))"
-    reduced = aggregate(frame, keys, _chosen=chosen, **counts)
+    reduced = aggregate(packed, keys, _chosen=f"{pick}(_row, _place)", **counts)
     return reduced.selectExpr(*map(quoted, keys), "_chosen.*", *map(quoted, counts))

@@ -1,7 +1,7 @@
 """Schemas for sparse JSON documents that were stored without one.
 
-Documents are a DataFrame with a column ``document`` of JSON objects. Every document counts
-towards the schema; none is sampled.
+Documents are a DataFrame with a column ``document`` of JSON objects; a comma behind one does no
+harm. Every document counts towards the schema; none is sampled.
 """
 
 from collections.abc import Mapping
@@ -82,48 +82,46 @@ def read_documents(documents: DataFrame, schema: Schema) -> DataFrame:
 def _member_kinds(documents: DataFrame) -> DataFrame:
     """Count values per path of names ``steps`` and JSON ``kind``, one nesting level per pass.
 
-    Equal nested objects are counted before they are entered, so later passes are small.
+    Objects with the same members of the same types are counted first, and only one of them is
+    taken apart. A document that repeats a member name has no such shape and stands for itself.
     """
-    objects = project(
-        documents,
-        steps="CAST(array() AS array<string>)",
-        n="1L",
-        members=once(json_text.parse("document", _OBJECT)),
+    shape = "coalesce(schema_of_variant(try_parse_json(document)), document)"
+    per_shape = aggregate(
+        project(documents, "document", shape=once(shape)),
+        ["shape"],
+        n="count(*)",
+        example="any_value(document)",
     )
+    members = once(json_text.parse("example", _OBJECT))
+    objects = project(per_shape, "n", steps="CAST(array() AS array<string>)", members=members)
     levels = []
     while True:
         level = materialize(_count_members(objects))
         levels.append(level.drop("nested"))
-        deeper = level.where("nested IS NOT NULL")
+        deeper = level.where("kind = 'object'")
         if deeper.isEmpty():
             return stack(*levels)
-        objects = project(deeper, "steps", "n", members=f"CAST(nested AS {_OBJECT})")
+        objects = project(deeper, "n", "steps", members=f"CAST(nested AS {_OBJECT})")
 
 
 def _count_members(objects: DataFrame) -> DataFrame:
-    names, entries = "map_keys(members)", "map_entries(members)"
-    is_last_of_name = f"NOT array_contains(slice({names}, i + 2, size(members)), entry.key)"
-    unique_entries = f"""if(size(array_distinct({names})) = size(members), {entries},
-        filter({entries}, (entry, i) -> {is_last_of_name}))"""
-    values = extend(
-        objects.selectExpr("steps", "n", f"inline({unique_entries})"),
-        variant_type=once("schema_of_variant(value)"),
-    )
-    is_object = "startswith(variant_type, 'OBJECT')"
-    item_type = "substring(variant_type, 7, length(variant_type) - 7)"
+    later_names = "slice(map_keys(members), i + 2, size(members))"
+    last_of_each = f"filter(map_entries(members), (one, i) -> NOT array_contains({later_names}, one.key))"
+    values = objects.selectExpr("steps", "n", f"inline({last_of_each})")
     counted = aggregate(
-        extend(values.where("variant_type != 'VOID'"), text=f"if({is_object}, to_json(value), NULL)"),
-        ["steps", "key", "variant_type", "text"],
+        extend(values, shape="schema_of_variant(value)"),
+        ["steps", "key", "shape"],
         n="sum(n)",
-        nested=f"any_value(if({is_object}, value, NULL))",
+        nested="any_value(if(startswith(shape, 'OBJECT'), value, NULL))",
     )
+    item_shape = "if(startswith(shape, 'ARRAY<'), substring(shape, 7, length(shape) - 7), NULL)"
     return project(
-        counted,
+        counted.where("shape != 'VOID'"),
         "n",
         "nested",
         steps="concat(steps, array(key))",
-        kind=json_text.json_kind("variant_type"),
-        item=f"if(startswith(variant_type, 'ARRAY'), {json_text.json_kind(item_type)}, NULL)",
+        kind=json_text.json_kind("shape"),
+        item=json_text.json_kind(item_shape),
     )
 
 

@@ -4,17 +4,16 @@ A dump is a JSON array with one element per line: ``[``, a ``{"count": N}`` head
 and ``]``. Lines are handled independently, so one huge dump spreads over the whole cluster.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from shelfmill.functions import json_text
-from shelfmill.functions.sql import literal, names_where, once
+from shelfmill.functions.sql import listed, literal, names_where, once
 from shelfmill.operators.dedup import distinct_keys, first_per_key, prefiltered
 from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup
 from shelfmill.operators.relational import aggregate, extend, project
 from shelfmill.runtime import materialize
 from shelfmill.schema import BOOK_FIELDS, VALUE_FIELDS
+from shelfmill.shop import SHOP, Shop
 
 _HEADER = literal(r'\A\{"count": ([0-9]+)\},?\z')
 
@@ -26,52 +25,49 @@ LINE_KIND = f"""CASE
     ELSE 'record'
 END"""
 
-RECORD_TEXT = "if(endswith(line_text, ','), left(line_text, length(line_text) - 1), line_text)"
-
 
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """Add ``status`` and ``book_key`` to every line, without decoding the other members.
 
     A record line is ``broken`` unless it is one complete JSON object, ``keyless`` without a string
-    ``book_key``, and otherwise ``good``. Other lines have no status.
+    key, and otherwise ``good``. Other lines have no status.
     """
-    bare = extend(lines, _text=once(f"if({LINE_KIND} = 'record', {RECORD_TEXT}, NULL)"))
-    probed = extend(bare, _probe=once(json_text.probe("_text", "book_key")))
-    checked = extend(
-        probed,
-        _is_object=once(json_text.is_object("_probe", "_text")),
-        _key=json_text.probed_text("_probe", "book_key"),
-    )
-    status = """CASE
-        WHEN _text IS NULL THEN NULL
-        WHEN NOT _is_object THEN 'broken'
-        WHEN _key IS NULL THEN 'keyless'
-        ELSE 'good'
+    probe = json_text.probe("line_text", shop.member("book_key"))
+    probed = extend(lines, _probe=once(f"if({LINE_KIND} = 'record', {probe}, NULL)"))
+    key = json_text.probed_text("_probe", shop.member("book_key"))
+    status = f"""CASE
+        WHEN _probe IS NULL THEN NULL
+        WHEN {key} IS NOT NULL THEN 'good'
+        WHEN {json_text.is_object("_probe")} THEN 'keyless'
+        ELSE 'broken'
     END"""
-    return project(checked, *lines.columns, status=status, book_key="if(_is_object, _key, NULL)")
+    return project(probed, *lines.columns, status=status, book_key=key)
 
 
-def good_records(lines: DataFrame) -> DataFrame:
+def good_records(lines: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """The good record lines, with their ``book_key``."""
-    return classify(lines).where("book_key IS NOT NULL").drop("status")
+    return classify(lines, shop).where("book_key IS NOT NULL").drop("status")
 
 
-def bad_records(lines: DataFrame) -> DataFrame:
+def bad_records(lines: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """The broken and keyless lines, unchanged, with their positions and ``status``."""
-    return classify(lines).where("status != 'good'").drop("book_key")
+    return classify(lines, shop).where("status != 'good'").drop("book_key")
 
 
-def decode(records: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
-    """Replace the ``line_text`` of classified lines by typed ``fields``.
+def decode(records: DataFrame, shop: Shop = SHOP) -> DataFrame:
+    """Replace the ``line_text`` of classified lines by the other typed fields.
 
     A member that is absent, null or of an unfit JSON type is null and leaves the rest intact.
     A line that is not a good record has no values at all.
     """
-    columns = {name: BOOK_FIELDS[name] for name in fields}
-    text = f"if(book_key IS NULL, NULL, {RECORD_TEXT})"
-    parsed = extend(records, _members=once(json_text.members(text, columns)))
-    typed = {name: json_text.fitting_member("_members", name, kind) for name, kind in columns.items()}
-    return project(parsed, *(name for name in records.columns if name != "line_text"), **typed)
+    members = {shop.member(name): BOOK_FIELDS[name] for name in VALUE_FIELDS}
+    text = "if(book_key IS NULL, NULL, line_text)"
+    typed = {
+        name: json_text.fitting_member("_members", shop.member(name), BOOK_FIELDS[name])
+        for name in VALUE_FIELDS
+    }
+    kept = [name for name in records.columns if name != "line_text"]
+    return project(extend(records, _members=once(json_text.members(text, members))), *kept, **typed)
 
 
 def frames(lines: DataFrame, **more_aggregates: str) -> DataFrame:
@@ -101,9 +97,9 @@ def frames(lines: DataFrame, **more_aggregates: str) -> DataFrame:
     )
 
 
-def validate(lines: DataFrame) -> DataFrame:
+def validate(lines: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """:func:`frames` plus ``n_good``, the number of records that a restore could use."""
-    return frames(classify(lines), n_good="count(book_key)")
+    return frames(classify(lines, shop), n_good="count(book_key)")
 
 
 class CheckedDumps:
@@ -113,17 +109,20 @@ class CheckedDumps:
         self.frames = materialize(frames(lines))
         sound = project(self.frames.where("is_sound"), "dump_id")
         self.n_sound = sound.count()
-        size = self.n_sound * NUMBER_ROW_BYTES
-        self.sound_lines = lookup(lines, sound, ["dump_id"], spread_by=["line_no"], table_bytes=size)
+        self.sound_lines = lookup(
+            lines,
+            sound,
+            ["dump_id"],
+            spread_by=["line_no"],
+            table_bytes=self.n_sound * NUMBER_ROW_BYTES,
+        )
 
 
-def preview_merge(lines: DataFrame, books: DataFrame) -> DataFrame:
+def preview_merge(lines: DataFrame, books: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """Per sound dump, how many good records a merge would skip as known or repeated, or add."""
     # Lines without a key stay in, so that a dump without good records still gets its row.
-    per_dump = aggregate(
-        classify(CheckedDumps(lines).sound_lines), ["book_key", "dump_id"], n="count(book_key)"
-    )
-    per_dump = materialize(per_dump)
+    classified = classify(CheckedDumps(lines).sound_lines, shop)
+    per_dump = materialize(aggregate(classified, ["book_key", "dump_id"], n="count(book_key)"))
     stored = distinct_keys(prefiltered(project(books, "book_key"), per_dump))
     fates = aggregate(per_dump, ["book_key"], first_dump="min(dump_id)").join(
         extend(stored, is_known="true"), "book_key", "left"
@@ -139,18 +138,17 @@ def preview_merge(lines: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def conflicts(lines: DataFrame, books: DataFrame) -> DataFrame:
+def conflicts(lines: DataFrame, books: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """The good records of sound dumps that differ from the first stored book with their key."""
-    records = good_records(CheckedDumps(lines).sound_lines)
+    place = ["dump_id", "line_no"]
+    records = materialize(good_records(CheckedDumps(lines).sound_lines, shop))
     stored = project(
         first_per_key(prefiltered(books, records), ["book_key"], ["seq"]),
         "book_key",
         stored_seq="seq",
-        _stored=f"struct({', '.join(VALUE_FIELDS)})",
-    )
-    met = decode(lookup(records, stored, ["book_key"], spread_by=["dump_id", "line_no"]))
-    differs = {name: f"NOT {name} <=> _stored.{name}" for name in sorted(VALUE_FIELDS)}
-    compared = project(
-        met, "dump_id", "line_no", "book_key", "stored_seq", changed_fields=once(names_where(differs))
+        _stored=f"struct({listed(VALUE_FIELDS)})",
     )
+    met = decode(lookup(records, stored, ["book_key"], spread_by=place), shop)
+    differing = names_where({name: f"NOT {name} <=> _stored.{name}" for name in sorted(VALUE_FIELDS)})
+    compared = project(met, *place, "book_key", "stored_seq", changed_fields=once(differing))
     return compared.where("size(changed_fields) > 0")

@@ -39,8 +39,8 @@ def outline(
 def outliers(pairs: DataFrame, deviations: float = DEFAULT_DEVIATIONS) -> DataFrame:
     """The pairs outside the ellipse, with their Mahalanobis ``distance`` from its centre."""
     shaped = with_scalar(pairs, "_shape", project(linear_fit(pairs), *_SHAPE))
-    measured = extend(shaped, distance=mahalanobis("x", "y", "_shape")).drop("_shape")
-    return measured.where(f"distance > {literal(float(deviations))}")
+    measured = extend(shaped, distance=mahalanobis(*(f"_shape.{name}" for name in _SHAPE)))
+    return measured.drop("_shape").where(f"distance > {literal(float(deviations))}")
 
 
 def trimmed_fits(pairs: DataFrame, deviations: float = 4.0, max_fits: int = 30) -> DataFrame:
@@ -75,6 +75,5 @@ def trimmed_fits(pairs: DataFrame, deviations: float = 4.0, max_fits: int = 30)
 
 
 def _within(fit: Row, deviations: float) -> str:
-    shape = ", ".join(f"double({literal(fit[name])}) AS {name}" for name in _SHAPE)
-    distance = mahalanobis("x", "y", f"struct({shape})")
+    distance = mahalanobis(*(literal(fit[name]) for name in _SHAPE))
     return f"({distance} > {literal(float(deviations))}) IS NOT TRUE"

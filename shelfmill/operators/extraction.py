@@ -1,19 +1,20 @@
 """Cut texts out of a column of HTML pages."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructType
 
+from shelfmill import page_reader
 from shelfmill.functions.sql import quoted
-from shelfmill.operators import selectors as selectors_module
-from shelfmill.operators.selectors import PageReader, Selector
-from shelfmill.schema import ddl
+from shelfmill.page_reader import PageReader, Selector
 
 # The page reader travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(selectors_module)
+cloudpickle.register_pickle_by_value(page_reader)
 
 
 def extract(pages: DataFrame, selectors: Mapping[str, Selector], html: str = "html") -> DataFrame:
@@ -22,17 +23,16 @@ def extract(pages: DataFrame, selectors: Mapping[str, Selector], html: str = "ht
     No match, or a null page, gives null, or an empty array for a selector of many elements. Only
     the HTML crosses into Python, in Arrow batches; the other columns wait in the JVM.
     """
-    layout = dict(selectors)
-    columns = {name: "array<string>" if one.is_list else "string" for name, one in layout.items()}
-    arrow_type = pa.struct(
-        {name: pa.list_(pa.string()) if one.is_list else pa.string() for name, one in layout.items()}
-    )
-
-    @F.arrow_udf(ddl(columns))
-    def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    layout = list(selectors.values())
+    fields = StructType()
+    for name, selector in selectors.items():
+        fields.add(name, ArrayType(StringType()) if selector.is_list else StringType())
+    arrow_type = to_arrow_type(fields)
+
+    @F.arrow_udf(fields)
+    def read_pages(batch: pa.Array) -> pa.Array:
         reader = PageReader(layout)
-        for batch in batches:
-            yield pa.array([reader.read(page.as_py()) for page in batch], arrow_type)
+        return pa.array([reader.read(page.as_py()) for page in batch], arrow_type)
 
     others = [quoted(name) for name in pages.columns if name != html]
     # Behind a generator, the UDF is not copied into later filters on its result.

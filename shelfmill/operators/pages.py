@@ -68,11 +68,8 @@ def first_book_pages(usable: DataFrame) -> DataFrame:
 
 def with_listing(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """Add ``listing`` and ``page_number``, both null for a URL that is on no listing."""
-    return extend(
-        pages,
-        listing=urls.listing_name("url", shop.base_url),
-        page_number=urls.page_number("url", shop.base_url),
-    )
+    listing, number = urls.listing_and_page("url", shop.base_url, shop.listing_pattern)
+    return extend(pages, listing=listing, page_number=number)
 
 
 def select_ranges(pages: DataFrame, *ranges: PageRange, shop: Shop = SHOP) -> DataFrame:

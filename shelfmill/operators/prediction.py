@@ -9,6 +9,7 @@ from shelfmill.functions.sql import literal, quoted
 from shelfmill.functions.statistics import COLLINEAR_TOLERANCE, covariance
 from shelfmill.functions.text import strip
 from shelfmill.operators.relational import aggregate, extend, keep_present, project, with_scalar
+from shelfmill.runtime import in_few_tasks
 
 _WORD = literal(r"[\p{L}\p{M}\p{N}]+")
 
@@ -63,7 +64,7 @@ def with_predicted_category(
             ),
         ]
     )
-    categories, hashing, model = pipeline.fit(_with_terms(labelled)).stages
+    categories, hashing, model = pipeline.fit(_with_terms(in_few_tasks(labelled))).stages
     naming = IndexToString(
         inputCol="_predicted", outputCol="predicted_category", labels=categories.labelsArray[0]
     )

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from shelfmill.functions.sql import literal, quoted
 from shelfmill.operators.correlation import Couple, linear_fit, name_couples, stacked_pairs
 from shelfmill.operators.ranges import Cuts, constant_at, with_ranges
-from shelfmill.operators.relational import aggregate, keep_present, project, with_scalar
-from shelfmill.runtime import materialize, shuffle_partitions
+from shelfmill.operators.relational import aggregate, keep_present, project
+from shelfmill.runtime import in_few_tasks
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_LOG_REGISTERS = 14
 # A quantile's position is off by at most 1/accuracy of the rows.
 _QUANTILE_ACCURACY = 10_000
-_RANK_STEPS = 2048
+# Ranks known to one step in this many move a rank correlation by less than 0.01.
+_RANK_STEPS = 1024
 
 
 def distinct_summaries(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -27,7 +28,7 @@ def distinct_summaries(frame: DataFrame, by: Sequence[str], columns: Sequence[st
             if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {_DISTINCT_LOG_REGISTERS})"""
         for name in columns
     }
-    return aggregate(frame, by, n_rows="count(*)", **sketches)
+    return aggregate(in_few_tasks(frame), by, n_rows="count(*)", **sketches)
 
 
 def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,30 +44,22 @@ def distinct_estimate(column: str) -> str:
 
 
 def frequent_values(frame: DataFrame, column: str, share: float = 0.002) -> DataFrame:
-    """The values that hold at least ``share`` of the non-null rows, from frequent-items sketches.
+    """The values that hold at least ``share`` of the non-null rows, from a frequent-items sketch.
 
-    No value below half that share is reported, and ``n_estimate`` is off by at most a quarter of
-    the share. ``n_total`` is exact. Each task keeps one sketch of fixed size; these are merged
-    in one lane per reducer, so no task has to merge them all.
+    No value below half that share is reported, and ``n_estimate`` is off by less than a quarter
+    of the share. ``n_total`` is exact.
     """
     if not 0.0001 <= share <= 1:
         raise ValueError(f"share must be between 0.0001 and 1, not {share}")
-    # A sketch misses or overstates a value by less than 6 / tracked of its rows.
-    tracked = int(24 / share)
-    lane = f"spark_partition_id() % {shuffle_partitions(frame.sparkSession)}"
-    lanes = materialize(
-        aggregate(
-            project(keep_present(frame, column), value=quoted(column), lane=lane),
-            ["lane"],
-            n="count(*)",
-            top=f"approx_top_k(value, {tracked}, {tracked})",
-        )
-    )
-    summed = aggregate(lanes.selectExpr("inline(top)"), ["item"], n_estimate="sum(count)")
-    notable = with_scalar(summed, "_all", aggregate(lanes, n="sum(n)")).where(
-        f"n_estimate >= {literal(0.75 * share)} * _all.n"
+    # The sketch overstates a count by at most 3.5 / tracked of all rows.
+    tracked, reported = int(20 / share), int(2 / share)
+    sketched = aggregate(
+        in_few_tasks(keep_present(frame, column)),
+        n_total="count(*)",
+        top=f"approx_top_k({quoted(column)}, {reported}, {tracked})",
     )
-    return project(notable, **{column: "item"}, n_estimate="n_estimate", n_total="_all.n")
+    candidates = sketched.selectExpr(f"inline(top) AS ({quoted(column)}, n_estimate)", "n_total")
+    return candidates.where(f"n_estimate >= {literal(0.75 * share)} * n_total")
 
 
 def quantiles(
@@ -75,7 +68,7 @@ def quantiles(
     """Per group and ``percentile``: the exact ``n_values`` and an ``estimate`` that is a value."""
     fractions = ", ".join(literal(percentile / 100) for percentile in percentiles)
     per_group = aggregate(
-        keep_present(frame, column),
+        in_few_tasks(keep_present(frame, column)),
         by,
         n_values="count(*)",
         found=f"percentile_approx({quoted(column)}, array({fractions}), {_QUANTILE_ACCURACY})",
@@ -95,10 +88,8 @@ def estimate_spearman(frame: DataFrame, couples: Sequence[Couple]) -> DataFrame:
     pairs = stacked_pairs(frame, couples)
     fractions = json.dumps([(step + 0.5) / _RANK_STEPS for step in range(_RANK_STEPS)])
     wanted = f"from_json('{fractions}', 'array<double>'), {_QUANTILE_ACCURACY}"
-    sketched = aggregate(
-        pairs, ["couple"], x=f"percentile_approx(x, {wanted})", y=f"percentile_approx(y, {wanted})"
-    )
-    found = sorted(sketched.collect())
+    sketches = {axis: f"percentile_approx({axis}, {wanted})" for axis in ("x", "y")}
+    found = sorted(aggregate(in_few_tasks(pairs), ["couple"], **sketches).collect())
     (x_cuts, x_rank), (y_cuts, y_rank) = (
         _rank_among(axis, [(row.couple, value) for row in found for value in row[axis]])
         for axis in ("x", "y")

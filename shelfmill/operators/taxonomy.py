@@ -13,11 +13,15 @@ from shelfmill.operators.counting import count_by
 from shelfmill.operators.dedup import first_per_key
 from shelfmill.operators.joins import lookup
 from shelfmill.operators.relational import aggregate, extend, keep_present, project, roll_up
+from shelfmill.runtime import fits_broadcast
 
 
 def label_categories(taxonomy: DataFrame, label: str = "genre") -> DataFrame:
     """One row per label, in a column called ``label``, with its ``category``."""
     labels = project(taxonomy, "category", "priority", **{label: "genre_label"})
+    if fits_broadcast(labels):
+        # One partition needs no shuffle, and a table this small is bound for a broadcast anyway.
+        labels = labels.coalesce(1)
     return aggregate(labels, [label], category="min_by(category, struct(priority, category))")
 
 

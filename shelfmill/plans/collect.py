@@ -1,7 +1,7 @@
 """Loads from stored pages: all of them, those a listing links, or those named in link files.
 
 Parsing is the costly step, so it comes last: only the first usable page of each book that the
-catalog lacks is parsed. Every load returns the number of books it stored.
+catalog lacks is parsed. Every load returns the records it stored.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,7 +23,7 @@ from shelfmill.operators.pages import (
 from shelfmill.operators.records import page_texts, parse_pages, typed_fields
 from shelfmill.operators.relational import aggregate, extend, keep_present, project, stack
 from shelfmill.plans.load import Load
-from shelfmill.runtime import cached, spread
+from shelfmill.runtime import materialize, spread
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import FileTable, OutputFolder
@@ -37,7 +37,7 @@ _LISTING_ORDER = ("page_number", "listing_seq", "link_no")
 _FILE_ORDER = ("file_id", "line_no")
 
 
-def ingest_pages(book_pages: DataFrame, load: Load) -> int:
+def ingest_pages(book_pages: DataFrame, load: Load) -> DataFrame:
     """Load every book that has a usable page, in the order the pages were fetched."""
     new_pages = load.wanted(first_book_pages(usable_book_pages(book_pages, load.shop)))
     return load.commit(
@@ -49,7 +49,7 @@ def ingest_pages(book_pages: DataFrame, load: Load) -> int:
 
 def collect_listing(
     listing_pages: DataFrame, book_pages: DataFrame, load: Load, pages: PageRange = NEW_BOOKS
-) -> int:
+) -> DataFrame:
     """Load the books that a range of listing pages links, in the order of their first links."""
     walked = select_ranges(listing_pages, pages, shop=load.shop)
     mentions = with_book_key(_walk(walked, load.shop), "link", load.shop).drop("link")
@@ -65,14 +65,14 @@ def export_listing_links(
     write_lines(first_per_key(links, ["link"], _LISTING_ORDER), _LISTING_ORDER, "link", path)
 
 
-def collect_lines(link_lines: DataFrame, book_pages: DataFrame, load: Load) -> int:
+def collect_lines(link_lines: DataFrame, book_pages: DataFrame, load: Load) -> DataFrame:
     """Load the books that ``link_lines`` name, in file and line order."""
     return _collect(_line_mentions(link_lines, load.shop), _FILE_ORDER, book_pages, load, {})
 
 
 def collect_link_files(
     link_files: DataFrame, link_lines: DataFrame, book_pages: DataFrame, load: Load
-) -> int:
+) -> DataFrame:
     """Load the books named in uploads, each file from its start index or checkpoint.
 
     Uploads that are not plain text are rejected whole and reported.
@@ -97,7 +97,7 @@ def collect_resumably(
     load: Load,
     offsets: FileTable,
     stops: DataFrame | None = None,
-) -> int:
+) -> DataFrame:
     """Load the books of link files from their saved ``offsets`` on, and save the new offsets.
 
     ``stops`` has ``file_id`` and ``stop_line``, the line of a file before which this run ends.
@@ -118,7 +118,7 @@ def collect_resumably(
     return stored
 
 
-def refresh_catalog(book_pages: DataFrame, catalog: Catalog, shop: Shop = SHOP) -> int:
+def refresh_catalog(book_pages: DataFrame, catalog: Catalog, shop: Shop = SHOP) -> DataFrame:
     """Upsert each book from its latest usable page that has a title, which error pages lack."""
     texts = page_texts(spread(usable_book_pages(book_pages, shop)), shop)
     latest = last_per_key(keep_present(texts, "book_name"), ["book_key"], ["page_seq"])
@@ -141,12 +141,12 @@ def _collect(
     book_pages: DataFrame,
     load: Load,
     set_aside: Mapping[str, DataFrame],
-) -> int:
+) -> DataFrame:
     """Load each mentioned book at its first mention, if it has a usable page."""
-    with cached(load.wanted(first_per_key(mentions, ["book_key"], order))) as wanted:
-        pages = first_book_pages(prefiltered(usable_book_pages(book_pages, load.shop), wanted))
-        return load.commit(
-            parse_pages(pages.join(wanted, "book_key"), load.shop, strict=load.strict),
-            order,
-            {**set_aside, "blocked_book_pages": blocked_fetches(book_pages, load.shop)},
-        )
+    wanted = materialize(load.wanted(first_per_key(mentions, ["book_key"], order)))
+    pages = first_book_pages(prefiltered(usable_book_pages(book_pages, load.shop), wanted))
+    return load.commit(
+        parse_pages(pages.join(wanted, "book_key"), load.shop, strict=load.strict),
+        order,
+        {**set_aside, "blocked_book_pages": blocked_fetches(book_pages, load.shop)},
+    )

@@ -33,8 +33,8 @@ class Load:
 
     def commit(
         self, records: DataFrame, arrival: Sequence[str], set_aside: Mapping[str, DataFrame]
-    ) -> int:
-        """Store ``records``, publish the tables ``set_aside`` and return the number stored."""
+    ) -> DataFrame:
+        """Store and return ``records``, and publish the tables ``set_aside``."""
         stored, _ = together(
             records.sparkSession,
             lambda: self.catalog.store(records, arrival, clear=self.clear),

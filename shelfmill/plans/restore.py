@@ -1,6 +1,7 @@
 """Loads from dumps. The first record of a key wins whole, and only the winners are decoded."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,8 @@ from shelfmill.plans.load import Load
 _DUMP_ORDER = ("dump_id", "line_no")
 
 
-def restore_dumps(lines: DataFrame, load: Load) -> int:
-    """Load the good records of all sound dumps, and return the number stored.
+def restore_dumps(lines: DataFrame, load: Load) -> DataFrame:
+    """Load the good records of all sound dumps, and return those that were stored.
 
     Frames are checked before anything is written. Unsound dumps are rejected whole, and if no
     dump is sound the catalog is left alone even when it was to be cleared. A wrong count is
@@ -26,17 +27,16 @@ def restore_dumps(lines: DataFrame, load: Load) -> int:
     if load.strict and (unsound := reports["rejected_dumps"].first()):
         raise ValueError(f"Dump {unsound.dump_id} is not a complete dump")
     if dumps.n_sound == 0:
-        load.audit.publish({**reports, "bad_records": bad_records(lines.limit(0))}, load.batch)
-        return 0
+        load = replace(load, clear=False)
     return restore_records(dumps.sound_lines, load, reports)
 
 
 def restore_records(
     lines: DataFrame, load: Load, reports: Mapping[str, DataFrame] | None = None
-) -> int:
+) -> DataFrame:
     """Load good records without looking at frames; broken and keyless lines are set aside."""
-    set_aside = {**(reports or {}), "bad_records": bad_records(lines)}
+    set_aside = {**(reports or {}), "bad_records": bad_records(lines, load.shop)}
     if load.strict and (bad := set_aside["bad_records"].first()):
         raise ValueError(f"Line {bad.line_no} of dump {bad.dump_id} is {bad.status}")
-    winners = load.wanted(first_per_key(good_records(lines), ["book_key"], _DUMP_ORDER))
-    return load.commit(decode(winners), _DUMP_ORDER, set_aside)
+    winners = load.wanted(first_per_key(good_records(lines, load.shop), ["book_key"], _DUMP_ORDER))
+    return load.commit(decode(winners, load.shop), _DUMP_ORDER, set_aside)

@@ -79,7 +79,7 @@ def restore_then_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalog as a dump, and describe each line that was written."""
     lines = extend(_exported_lines(spark, data_dir), kind=dumps.LINE_KIND)
-    record = f"if(kind = 'record', {dumps.RECORD_TEXT}, NULL)"
+    record = "if(kind = 'record', line_text, NULL)"
     return project(
         lines,
         "line_no",
@@ -128,8 +128,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = dumps.good_records(_lines(spark, data_dir))
-    return project(records, "dump_id", "line_no", "book_key", document=dumps.RECORD_TEXT)
+    return dumps.good_records(_lines(spark, data_dir)).withColumnRenamed("line_text", "document")
 
 
 def _restored(spark: SparkSession, data_dir: str, *, clear: bool = False) -> DataFrame:

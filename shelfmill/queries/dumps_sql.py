@@ -21,11 +21,11 @@ def _typed(path: str, kind: str) -> str:
     return f"CASE WHEN {fits} THEN {value} END"
 
 
-def _members(*names: str) -> str:
+def members(*names: str) -> str:
     return ", ".join(f"{_typed(name, BOOK_FIELDS[name])} AS {name}" for name in names)
 
 
-_DUMPS = rf"""
+WITH_DUMPS = rf"""
     WITH lines AS (
         SELECT *, regexp_full_match(line_text, '\{{"count": [0-9]+\}},?') AS is_header,
             NOT is_header AND line_text NOT IN ('', '[', ']') AS is_record,
@@ -35,7 +35,7 @@ _DUMPS = rf"""
         SELECT dump_id, line_no,
             CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
         FROM lines WHERE is_record),
-    records AS (SELECT *, {_members("book_key")} FROM objects),
+    records AS (SELECT *, {members("book_key")} FROM objects),
     frames AS (
         SELECT dump_id, bool_or(line_no = 0 AND line_text = '[') AS has_open,
             bool_or(line_no = 1 AND is_header) AS has_header,
@@ -52,20 +52,20 @@ _DUMPS = rf"""
         QUALIFY row_number() OVER (PARTITION BY book_key ORDER BY dump_id, line_no) = 1),
     added AS (SELECT * FROM winners ANTI JOIN books USING (book_key))"""
 
-VALIDATE_DUMPS = f"""{_DUMPS}
+VALIDATE_DUMPS = f"""{WITH_DUMPS}
     SELECT *, (SELECT count(*) FROM good WHERE good.dump_id = frames.dump_id) AS n_good,
         declared_count = n_records AS count_matches
     FROM frames"""
 
-READ_DUMP_RECORDS = f"""{_DUMPS}
+READ_DUMP_RECORDS = f"""{WITH_DUMPS}
     SELECT dump_id, line_no, 'good' AS status, book_key,
-        {_members("book_name", "subscr_price", "volume", "genres_all")}
+        {members("book_name", "subscr_price", "volume", "genres_all")}
     FROM good
     UNION ALL BY NAME
     SELECT dump_id, line_no, if(doc IS NULL, 'broken', 'keyless') AS status
     FROM records WHERE book_key IS NULL"""
 
-PREVIEW_RESTORE = f"""{_DUMPS}
+PREVIEW_RESTORE = f"""{WITH_DUMPS}
     SELECT dump_id,
         (SELECT count(*) FROM usable u SEMI JOIN books USING (book_key) WHERE u.dump_id = f.dump_id)
             AS n_known,
@@ -78,31 +78,31 @@ _DIFFERENCES = ", ".join(
     f"CASE WHEN r.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in VALUE_FIELDS
 )
 
-DUMP_CONFLICTS = f"""{_DUMPS}
+DUMP_CONFLICTS = f"""{WITH_DUMPS}
     SELECT * FROM (
         SELECT dump_id, line_no, book_key, seq AS stored_seq,
             list_sort([n FOR n IN [{_DIFFERENCES}] IF n IS NOT NULL]) AS changed_fields
-        FROM (SELECT dump_id, line_no, book_key, {_members(*VALUE_FIELDS)} FROM usable) r
+        FROM (SELECT dump_id, line_no, book_key, {members(*VALUE_FIELDS)} FROM usable) r
         JOIN (SELECT * FROM books QUALIFY seq = min(seq) OVER (PARTITION BY book_key)) b
         USING (book_key))
     WHERE len(changed_fields) > 0"""
 
-RESTORE_DUMP_MERGE = f"""{_DUMPS}
+RESTORE_DUMP_MERGE = f"""{WITH_DUMPS}
     SELECT book_key, seq AS source_id, false AS is_new, NULL::BIGINT AS line_no,
         author, buy_price, date_writing, tags_all
     FROM books
     UNION ALL
     SELECT book_key, dump_id, true, line_no,
-        {_members("author", "buy_price", "date_writing", "tags_all")}
+        {members("author", "buy_price", "date_writing", "tags_all")}
     FROM added"""
 
-RESTORE_DUMP_REPLACE = f"""{_DUMPS}
-    SELECT book_key, dump_id, line_no, {_members(*VALUE_FIELDS)} FROM winners"""
+RESTORE_DUMP_REPLACE = f"""{WITH_DUMPS}
+    SELECT book_key, dump_id, line_no, {members(*VALUE_FIELDS)} FROM winners"""
 
 _RATINGS = ("average_rating_shop", "average_rating_club")
 
-RESTORE_THEN_CORRELATE = f"""{_DUMPS},
-    merged AS (FROM books UNION ALL BY NAME SELECT {_members(*_RATINGS)} FROM added)
+RESTORE_THEN_CORRELATE = f"""{WITH_DUMPS},
+    merged AS (FROM books UNION ALL BY NAME SELECT {members(*_RATINGS)} FROM added)
     SELECT 'before' AS stage, (SELECT count(*) FROM books) AS n_books, count(*) AS n_pairs,
         {SPEARMAN} AS spearman
     FROM {ranked(pairs(*_RATINGS, "books"))}
@@ -114,7 +114,7 @@ DUMP_ROUND_TRIP = """
     SELECT book_key, row_number() OVER (ORDER BY seq) AS record_no, * EXCLUDE (seq, book_key)
     FROM books QUALIFY seq = min(seq) OVER (PARTITION BY book_key)"""
 
-SCAN_WITH_SCHEMA_OVERRIDE = f"""{_DUMPS}
+SCAN_WITH_SCHEMA_OVERRIDE = f"""{WITH_DUMPS}
     SELECT dump_id, line_no, book_key, {_typed("votes_count_shop", "double")} AS votes_count_shop,
         doc ->> '$.date_release' AS date_release, doc ->> '$.crawl.page' AS crawl_page,
         {_typed("crawl.headless", "boolean")} AS crawl_headless,

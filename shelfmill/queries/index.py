@@ -1,18 +1,31 @@
-"""Find the named queries."""
+"""Find the named queries and their SQL statements."""
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.queries import catalog, cleaning, correlations, counts, dumps, estimates, loads, pages
+Query = Callable[[SparkSession, str], DataFrame]
 
+_TOPICS = "selections counts correlations estimates catalog cleaning pages loads dumps".split()
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, by its name."""
+    modules = (import_module(f"shelfmill.queries.{topic}") for topic in _TOPICS)
     return {
         name: query
-        for module in (catalog, cleaning, correlations, counts, dumps, estimates, loads, pages)
+        for module in modules
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def statement_of(query: Query) -> str | None:
+    """The DuckDB statement that gives the same rows as ``query``, if there is one."""
+    neighbour = f"{query.__module__}_sql"
+    if find_spec(neighbour) is None:
+        return None
+    return getattr(import_module(neighbour), query.__name__.upper(), None)

@@ -9,7 +9,7 @@ from shelfmill.operators.dedup import first_per_key
 from shelfmill.operators.extraction import extract
 from shelfmill.operators.pages import PageRange
 from shelfmill.operators.relational import extend, project, stack
-from shelfmill.operators.selectors import PAGE, Selector
+from shelfmill.page_reader import PAGE, Selector
 from shelfmill.plans.collect import export_listing_links
 from shelfmill.runtime import application_folder, fresh_folder, materialize, spread
 from shelfmill.sources.folders import OutputFolder

@@ -98,14 +98,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a small input that is expensive to parse.
+    """Give every core a share of a few small files that are expensive to parse.
 
-    Markup and JSON compress so well that minutes of parsing can sit in one file split. An input
-    of more than one split is left where it is and never shuffled.
+    Markup and JSON compress so well that minutes of parsing can sit in one file split. A larger
+    input has splits enough, and is never shuffled for this.
     """
-    spark = frame.sparkSession
-    size = estimated_bytes(frame)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size > spark._jconf.filesMaxPartitionBytes():
+    spark, size = frame.sparkSession, estimated_bytes(frame)
+    if size > spark._jconf.filesMaxPartitionBytes():
         return frame
-    return frame.repartition(tasks)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return frame.repartition(tasks) if 0 < len(frame.inputFiles()) < tasks else frame
+
+
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Let each task read many splits, ahead of an aggregate whose partial results are large.
+
+    A sketch or model is merged from one partial result per task. This ties their number to the
+    size of the cluster rather than of the table, and needs no shuffle.
+    """
+    spark = frame.sparkSession
+    return frame.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))

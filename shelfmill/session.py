@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Delete a checkpoint once no DataFrame uses it, so that long-running streams leave none behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark renders the plan again after every adaptive stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs several JVM calls per column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A few reports together generate more classes than the default cache of 100 holds.

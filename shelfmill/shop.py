@@ -1,9 +1,9 @@
 """What is particular to one shop: its address, page layout and wording."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from shelfmill.operators.selectors import PAGE, Selector
+from shelfmill.page_reader import PAGE, Selector
 
 # The phrase in front of the amount on each price button.
 PRICE_PHRASES = {
@@ -16,14 +16,25 @@ PRICE_PHRASES = {
 
 @dataclass(frozen=True)
 class Shop:
-    """The parts of the layout that carry a shop's own names."""
+    """The parts of the layout that carry a shop's own names.
+
+    ``listing_pattern`` is a regular expression, without groups, for the part of a listing's URL
+    between the base and ``/page-N/``. ``dump_members`` maps a field to its name in the shop's
+    dumps wherever the two differ.
+    """
 
     base_url: str = "https://shop.example"
+    listing_pattern: str = "[^/?#]+"
     captcha_class: str = "shop_captcha_page"
     shop_rating_source: str = "shop"
     club_rating_source: str = "club"
     annotation_heading: str = "Аннотация от магазина"
     release_label: str = "Дата выхода на сайте"
+    dump_members: Mapping[str, str] = field(default_factory=dict)
+
+    def member(self, name: str) -> str:
+        """What the field ``name`` is called in a dump."""
+        return self.dump_members.get(name, name)
 
     @property
     def item_labels(self) -> Mapping[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.operators.dedup import first_per_key, unknown_to
 from shelfmill.operators.joins import lookup
 from shelfmill.operators.relational import aggregate, extend, project, stack, with_scalar
-from shelfmill.runtime import cached
+from shelfmill.runtime import materialize
 from shelfmill.schema import CATALOG
 from shelfmill.sources.folders import FileTable, OutputFolder
 
@@ -48,33 +48,30 @@ class Catalog:
         """Those of ``candidates``, one per ``book_key``, whose key is not stored."""
         return unknown_to(candidates, self.read())
 
-    def store(self, records: DataFrame, arrival: Sequence[str], *, clear: bool = False) -> int:
-        """Append ``records`` in the order of the ``arrival`` columns, and return their number.
+    def store(self, records: DataFrame, arrival: Sequence[str], *, clear: bool = False) -> DataFrame:
+        """Append ``records`` in the order of the ``arrival`` columns, and return them.
 
-        With ``clear`` they replace all stored rows, but only once they have all been computed.
+        They are all computed before the catalog is touched. With ``clear`` they replace it.
         """
-        with cached(records):
-            count = records.count()
-            numbered = self._numbered(records, arrival, continuing=not clear)
-            (self.table.replace if clear else self.table.append)(numbered)
-        return count
+        records = materialize(records)
+        numbered = self._numbered(records, arrival, continuing=not clear)
+        (self.table.replace if clear else self.table.append)(numbered)
+        return records
 
-    def upsert(self, records: DataFrame, arrival: Sequence[str]) -> int:
-        """Let each record, one per key, replace its key's stored rows or be added; count them.
+    def upsert(self, records: DataFrame, arrival: Sequence[str]) -> DataFrame:
+        """Let each record, one per key, replace its key's stored rows or be added; return them.
 
         A replacement takes the ``seq`` of the key's first row, so a repeat changes nothing.
         """
-        stored = self.read()
-        with cached(records):
-            count = records.count()
-            places = aggregate(stored, ["book_key"], seq="min(seq)")
-            replaced = project(records, "book_key", _is_replaced="true")
-            marked = lookup(stored, replaced, ["book_key"], "left", spread_by=["seq"])
-            kept = marked.where("_is_replaced IS NULL")
-            updated = records.join(places, "book_key")
-            inserted = self._numbered(records.join(places, "book_key", "left_anti"), arrival)
-            self.table.replace(stack(kept, updated, inserted))
-        return count
+        stored, records = self.read(), materialize(records)
+        places = aggregate(stored, ["book_key"], seq="min(seq)")
+        replaced = project(records, "book_key", _is_replaced="true")
+        marked = lookup(stored, replaced, ["book_key"], "left", spread_by=["seq"])
+        kept = marked.where("_is_replaced IS NULL")
+        updated = records.join(places, "book_key")
+        inserted = self._numbered(records.join(places, "book_key", "left_anti"), arrival)
+        self.table.replace(stack(kept, updated, inserted))
+        return records
 
     def compact(self) -> None:
         """Keep only the first row of each key."""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.functions.sql import listed, literal, options
+from shelfmill.functions.sql import literal, named, options
 from shelfmill.operators.relational import aggregate, project, stack
 from shelfmill.schema import BOOK_FIELDS, BOOKS
+from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.text import read_lines, write_lines
 
 
-def write_dump(books: DataFrame, path: str) -> int:
+def write_dump(books: DataFrame, path: str, shop: Shop = SHOP) -> int:
     """Export ``books`` in arrival order to the new folder ``path``, and return their number.
 
     Joined in name order, the files are one JSON array: a ``{"count": N}`` header, then one record
@@ -19,7 +20,8 @@ def write_dump(books: DataFrame, path: str) -> int:
     frame = books.sparkSession.sql(
         f"VALUES (0, '['), (1, {literal(header)}), (3, ']') AS frame(section, frame_line)"
     )
-    document = f"to_json(struct({listed(BOOK_FIELDS)}), {options({'ignoreNullFields': 'true'})})"
+    members = ", ".join(named({shop.member(name): name for name in BOOK_FIELDS}))
+    document = f"to_json(struct({members}), {options({'ignoreNullFields': 'true'})})"
     record_line = f"concat({document}, if(seq = {literal(last_seq)}, '', ','))"
     rows = stack(project(books, *BOOKS, section="2"), frame)
     write_lines(rows, ["section", "seq"], f"coalesce(frame_line, {record_line})", path)

@@ -51,7 +51,7 @@ def link_lines(spark, *files):
 
 
 def test_ingest_appends_in_fetch_order_and_only_once(pages, load):
-    assert [collect.ingest_pages(pages, load) for _ in range(2)] == [2, 0]
+    assert [collect.ingest_pages(pages, load).count() for _ in range(2)] == [2, 0]
     assert shelf(load.catalog) == [OLD, ("/z/", "z"), ("/a/", "a")]
     assert values(load.audit.read("blocked_book_pages"), "seq", "url") == [(1, f"{BASE}/z/")]
 
@@ -65,7 +65,7 @@ def test_ingest_creates_a_missing_catalog_and_clears_on_request(spark, tmp_path,
 
 def test_unreadable_values_are_recorded_unless_the_load_is_strict(pages, load):
     unreadable, strict = pages.where("seq = 7"), replace(load, strict=True)
-    assert collect.ingest_pages(unreadable, strict) == 0, "a known book's page is not even parsed"
+    assert collect.ingest_pages(unreadable, strict).count() == 0, "a known book's page is not even parsed"
     with pytest.raises(PySparkException, match="Unreadable citations"):
         collect.ingest_pages(unreadable, replace(strict, clear=True))
     assert shelf(load.catalog) == [OLD]
@@ -77,7 +77,7 @@ def test_a_listing_is_collected_in_link_order_within_its_range(spark, pages, loa
     rows = [listing_page(1, 3, "/z/"), listing_page(2, 2, "/a/", "/old/", "/unfetched/")]
     listings = frame(spark, "listing_pages", [*rows, (3, f"{BASE}/new/page-1/", CAPTCHA)])
     ranges = [PageRange("new", 3, 3), PageRange("new"), PageRange("new")]
-    assert [collect.collect_listing(listings, pages, load, one) for one in ranges] == [0, 2, 0]
+    assert [collect.collect_listing(listings, pages, load, one).count() for one in ranges] == [0, 2, 0]
     assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/z/", "z")]
     assert values(load.audit.read("blocked_listing_pages"), "seq") == [3]
 
@@ -85,7 +85,7 @@ def test_a_listing_is_collected_in_link_order_within_its_range(spark, pages, loa
 def test_uploads_that_are_not_text_are_rejected(spark, pages, load):
     files = frame(spark, "link_files", [(0, "text/csv"), (1, None), (2, "text/plain", -1, "1")])
     lines = link_lines(spark, ["/z/"], ["/z/"], ["/z/", "/a/"])
-    assert [collect.collect_link_files(files, lines, pages, load) for _ in range(2)] == [1, 0]
+    assert [collect.collect_link_files(files, lines, pages, load).count() for _ in range(2)] == [1, 0]
     assert shelf(load.catalog) == [OLD, ("/a/", "a")]
     assert values(load.audit.read("rejected_uploads"), "file_id") == [0, 1]
 
@@ -95,11 +95,11 @@ def test_a_stopped_collect_resumes_and_survives_lost_offsets(spark, tmp_path, pa
     stops = frame(spark, {"file_id": "bigint", "stop_line": "bigint"}, [(0, 1), (1, 0)])
     offsets, lost = (collect.offsets_table(spark, f"{tmp_path}/{name}") for name in "ab")
 
-    assert collect.collect_resumably(lines, pages, load, offsets, stops) == 1
+    assert collect.collect_resumably(lines, pages, load, offsets, stops).count() == 1
     assert values(offsets.read(), "file_id", "next_line") == [(0, 1)]
-    assert collect.collect_resumably(lines, pages, load, offsets) == 1
+    assert collect.collect_resumably(lines, pages, load, offsets).count() == 1
     assert values(offsets.read(), "file_id", "next_line") == [(0, 3), (1, 1)]
-    assert collect.collect_resumably(lines, pages, load, lost) == 0
+    assert collect.collect_resumably(lines, pages, load, lost).count() == 0
     assert values(load.catalog.read(), "run_no", "book_key") == [(None, "/old/"), (1, "/a/"), (2, "/z/")]
 
 
@@ -107,7 +107,7 @@ def test_a_small_load_into_a_large_catalog_skips_known_keys(spark, pages, load):
     keys = "if(id = 7, '/z/', sha2(string(id), 256)) AS book_key"
     load.catalog.adopt(spark.range(20_000).selectExpr("id AS seq", keys))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2000"):
-        assert collect.ingest_pages(pages, load) == 2
+        assert collect.ingest_pages(pages, load).count() == 2
 
 
 def test_refresh_replaces_all_rows_of_a_key_in_place(spark, pages, load):
@@ -124,7 +124,7 @@ def test_refresh_replaces_all_rows_of_a_key_in_place(spark, pages, load):
 
 def test_restore_merges_sound_dumps_and_reports_the_rest(spark, load):
     lines = dump_lines(spark, ["[", '{"count": 1},', '{"book_key": "/unfinished/"}'], DUMP)
-    assert [restore_dumps(lines, load) for _ in range(2)] == [2, 0]
+    assert [restore_dumps(lines, load).count() for _ in range(2)] == [2, 0]
     assert shelf(load.catalog) == [OLD, ("/z/", "first"), ("/a/", None)]
     assert values(load.audit.read("rejected_dumps"), "dump_id") == [0]
     assert values(load.audit.read("wrong_counts"), "declared_count", "n_records") == [(9, 6)]

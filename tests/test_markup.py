@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from shelfmill.operators.pages import is_blocked
 from shelfmill.operators.records import parse_pages
-from shelfmill.operators.selectors import PAGE, PageReader
+from shelfmill.page_reader import PAGE, PageReader
 from shelfmill.shop import Shop
 from tests import plain_html
 from tests.support import CAPTCHA, frame, rows_of, values
@@ -54,7 +54,7 @@ UNREADABLE = '<span class="quotes__count">много</span>'
 
 
 def read(selector, html):
-    return PageReader({"found": selector}).read(html)["found"]
+    return PageReader([selector]).read(html)[0]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))

@@ -4,26 +4,13 @@ import json
 
 import pytest
 
-from shelfmill.queries import (
-    catalog_sql,
-    cleaning_sql,
-    correlations_sql,
-    counts_sql,
-    dumps_sql,
-    pages_sql,
-)
-from shelfmill.queries.index import named_queries
+from shelfmill.queries.index import named_queries, statement_of
 from shelfmill.schema import BOOKS
 from tests import plain_queries
 from tests.support import assert_same_rows, run_sql, stored_rows
 
 QUERIES = named_queries()
-STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (catalog_sql, cleaning_sql, correlations_sql, counts_sql, dumps_sql, pages_sql)
-    for name in QUERIES
-    if hasattr(module, name.upper())
-}
+STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := statement_of(query))}
 BRUTE_FORCE = [name for name in QUERIES if hasattr(plain_queries, name)]
 
 
