@@ -46,7 +46,12 @@ def collect_listing(spark: SparkSession, args: Namespace) -> None:
 def collect_links(spark: SparkSession, args: Namespace) -> None:
     """Load the books named in text files, one link per line."""
     lines = read_lines(spark, *args.files).where(f"line_no >= {args.start_index}")
-    _say_stored(collect.collect_lines(lines, _book_pages(spark, args), _load(spark, args)))
+    pages, load = _book_pages(spark, args), _load(spark, args)
+    if args.offsets:
+        offsets = collect.offsets_table(spark, args.offsets)
+        _say_stored(collect.collect_resumably(lines, pages, load, offsets))
+    else:
+        _say_stored(collect.collect_lines(lines, pages, load))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -132,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(collect_links, catalog, pages, loading)
     option("files", nargs="+", help="link lists, each a file or a folder of parts")
     option("--start-index", type=int, default=0, help="the first line to read, counted from 0")
+    option("--offsets", help="folder that remembers how far each of these files has been read")
 
     option = add(watch, catalog, pages, loading)
     option("--checkpoint", required=True)

@@ -121,6 +121,11 @@ def rank_fit(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _with_fit(aggregate(ranked, by, **moments, spearman=_spearman("1")))
 
 
+def with_spearman(fit: DataFrame, coefficient: DataFrame) -> DataFrame:
+    """Add the ``spearman`` of an ungrouped :func:`spearman` result to a fit."""
+    return fit.withColumn("spearman", project(coefficient, "spearman").scalar())
+
+
 def with_fitted_value(points: DataFrame, fit: DataFrame, x: str = "x") -> DataFrame:
     """Add ``y_hat``, the height of the line in the one-row ``fit`` at each point's ``x``."""
     on_line = with_scalar(points, "_line", project(fit, "slope", "intercept"))

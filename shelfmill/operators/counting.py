@@ -31,7 +31,8 @@ def count_pooled(frame: DataFrame, columns: Sequence[str], name: str = "value")
 def rank_counts(counts: DataFrame, column: str) -> DataFrame:
     """The whole frequency table with a ``rank`` from 1, largest count first."""
     descending = extend(materialize(counts), _negated="-n_books")
-    return project(with_row_number(descending, ["_negated", column], "rank"), "rank", *counts.columns)
+    ranked = with_row_number(descending, ["_negated", column], "rank")
+    return project(ranked, "rank", *counts.columns)
 
 
 def top_k(counts: DataFrame, column: str, k: int = DEFAULT_TOP) -> DataFrame:

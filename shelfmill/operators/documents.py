@@ -105,8 +105,8 @@ def _member_kinds(documents: DataFrame) -> DataFrame:
 
 
 def _count_members(objects: DataFrame) -> DataFrame:
-    later_names = "slice(map_keys(members), i + 2, size(members))"
-    last_of_each = f"filter(map_entries(members), (one, i) -> NOT array_contains({later_names}, one.key))"
+    comes_again = "array_contains(slice(map_keys(members), i + 2, size(members)), member.key)"
+    last_of_each = f"filter(map_entries(members), (member, i) -> NOT {comes_again})"
     values = objects.selectExpr("steps", "n", f"inline({last_of_each})")
     counted = aggregate(
         extend(values, shape="schema_of_variant(value)"),

@@ -149,6 +149,7 @@ def conflicts(lines: DataFrame, books: DataFrame, shop: Shop = SHOP) -> DataFram
         _stored=f"struct({listed(VALUE_FIELDS)})",
     )
     met = decode(lookup(records, stored, ["book_key"], spread_by=place), shop)
-    differing = names_where({name: f"NOT {name} <=> _stored.{name}" for name in sorted(VALUE_FIELDS)})
-    compared = project(met, *place, "book_key", "stored_seq", changed_fields=once(differing))
+    differs = {name: f"NOT {name} <=> _stored.{name}" for name in sorted(VALUE_FIELDS)}
+    changed = once(names_where(differs))
+    compared = project(met, *place, "book_key", "stored_seq", changed_fields=changed)
     return compared.where("size(changed_fields) > 0")

@@ -1,4 +1,4 @@
-"""Models that fill gaps in the catalog. Both are fitted by one aggregation and have a fixed size."""
+"""Models that fill gaps in the catalog. Both are fitted by aggregation and have a fixed size."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
@@ -29,7 +29,8 @@ def with_plane_estimate(
         **{f"mean_{one}": f"avg({one})" for one in "uvt"},
         **{couple: covariance(*couple) for couple in ("uu", "uv", "vv", "ut", "vt")},
     )
-    determinant = f"if(uu * vv - uv * uv > {COLLINEAR_TOLERANCE} * uu * vv, uu * vv - uv * uv, NULL)"
+    is_solvable = f"uv * uv < (1 - {COLLINEAR_TOLERANCE}) * uu * vv"
+    determinant = f"if({is_solvable}, uu * vv - uv * uv, NULL)"
     plane = extend(
         moments,
         b=f"(ut * vv - vt * uv) / {determinant}",

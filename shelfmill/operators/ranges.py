@@ -52,7 +52,7 @@ class Cuts:
         return [list(cut.values()) for cut in json.loads(self.as_json, parse_float=Decimal)]
 
     def at(self, index: str) -> str:
-        """After :func:`with_ranges`, an expression for the cut at ``index``; null beyond the ends."""
+        """After :func:`with_ranges`, an expression for the cut at ``index``, if there is one."""
         return f"get({quoted(f'{self.name}_cuts')}, {index})"
 
 
@@ -117,8 +117,6 @@ def _range_count(keys: DataFrame) -> int:
 
 
 def _evenly_spaced(sample: str, ranges: int) -> str:
-    def share(position: str) -> str:
-        return f"bigint({position}) * {ranges} DIV size({sample})"
-
-    ends_a_range = f"i + 1 < size({sample}) AND {share('i + 1')} > {share('i')}"
-    return f"to_json(filter({sample}, (key, i) -> {ends_a_range}), {_EXACT_JSON})"
+    cut = f"get({sample}, int(bigint(i) * size({sample}) DIV {ranges}))"
+    cuts = f"array_compact(transform(sequence(1, {ranges - 1}), i -> {cut}))"
+    return f"to_json({cuts}, {_EXACT_JSON})"

@@ -77,7 +77,8 @@ def with_previous(
     earlier = project(numbered, _place="_place + 1", _earlier=f"struct({listed(repeated)})")
     same_group = all_of(f"{quoted(name)} <=> _earlier.{quoted(name)}" for name in by)
     lagged = {
-        name: f"if({same_group}, _earlier.{quoted(column)}, NULL)" for name, column in values.items()
+        name: f"if({same_group}, _earlier.{quoted(column)}, NULL)"
+        for name, column in values.items()
     }
     return project(numbered.join(earlier, "_place", "left"), *frame.columns, **lagged)
 

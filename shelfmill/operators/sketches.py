@@ -22,12 +22,13 @@ _RANK_STEPS = 1024
 
 def distinct_summaries(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, ``n_rows`` and a HyperLogLog sketch ``<column>_sketch`` of each column."""
-    # Values are hashed first because the sketch would ignore the empty string.
-    sketches = {
-        f"{name}_sketch": f"""hll_sketch_agg(
-            if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {_DISTINCT_LOG_REGISTERS})"""
-        for name in columns
-    }
+
+    def sketch(value: str) -> str:
+        # Values are hashed first because the sketch would ignore the empty string.
+        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        return f"hll_sketch_agg({hashed}, {_DISTINCT_LOG_REGISTERS})"
+
+    sketches = {f"{name}_sketch": sketch(quoted(name)) for name in columns}
     return aggregate(in_few_tasks(frame), by, n_rows="count(*)", **sketches)
 
 

@@ -92,10 +92,10 @@ class PageReader:
 
     def __init__(self, selectors: Sequence[Selector]):
         self._matches = list({match for selector in selectors for match, _ in selector.steps})
-        self._selectors = [
-            ([(self._matches.index(match), n) for match, n in one.steps], one.attribute, one.is_list)
-            for one in selectors
-        ]
+        self._selectors = []
+        for selector in selectors:
+            steps = [(self._matches.index(match), n) for match, n in selector.steps]
+            self._selectors.append((steps, selector.attribute, selector.is_list))
         # A site's pages share a template, so most of their tags have been seen before.
         self._describe = lru_cache(maxsize=2048)(self._describe_tag)
 

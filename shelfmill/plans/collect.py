@@ -81,9 +81,10 @@ def collect_link_files(
     offsets = project(
         link_files.where(is_text), "file_id", start=start_offset("start_index", "checkpoint_text")
     )
-    lines = lookup(link_lines, offsets, ["file_id"], spread_by=["line_no"]).where("line_no >= start")
+    lines = lookup(link_lines, offsets, ["file_id"], spread_by=["line_no"])
+    mentions = _line_mentions(lines.where("line_no >= start"), load.shop)
     set_aside = {"rejected_uploads": link_files.where(f"NOT {is_text}")}
-    return _collect(_line_mentions(lines, load.shop), _FILE_ORDER, book_pages, load, set_aside)
+    return _collect(mentions, _FILE_ORDER, book_pages, load, set_aside)
 
 
 def offsets_table(spark: SparkSession, path: str) -> FileTable:

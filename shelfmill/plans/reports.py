@@ -13,14 +13,19 @@ from shelfmill.functions.sql import literal
 from shelfmill.operators import charts, correlation, ellipse
 from shelfmill.operators.correlation import Couple
 from shelfmill.operators.counting import DEFAULT_TOP, count_by, leaderboard
-from shelfmill.operators.relational import aggregate, conform, extend, project, stack, with_scalar
+from shelfmill.operators.relational import aggregate, conform, extend, project, stack
 from shelfmill.operators.taxonomy import category_counts
 from shelfmill.runtime import materialize, together
 from shelfmill.sources.folders import OutputFolder
 
 Tables = dict[str, DataFrame]
 
-_OVERVIEW = {"task_name": "string", "n_input": "bigint", "top_total": "bigint", "spearman": "double"}
+_OVERVIEW = {
+    "task_name": "string",
+    "n_input": "bigint",
+    "top_total": "bigint",
+    "spearman": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -75,8 +80,8 @@ class CorrelationReport:
             summary = correlation.rank_fit(ranks)
             points, x = project(ranks, "seq", x_rank="x_ordinal", y_rank="y_ordinal"), "x_rank"
         else:
-            fit = with_scalar(correlation.linear_fit(pairs), "_rank", correlation.spearman(pairs))
-            summary = extend(fit, spearman="_rank.spearman").drop("_rank")
+            fit = correlation.linear_fit(pairs)
+            summary = correlation.with_spearman(fit, correlation.spearman(pairs))
             points, x = pairs, "x"
         summary = materialize(summary)
         return {

@@ -91,7 +91,8 @@ CLEAN_DETAIL_NUMBERS = f"""
     SELECT seq, {integer("replace(a, '+', '')")} AS age, {integer("right(d, 4)")} AS date_release,
         {integer("left(w, -3)")} AS weight
     FROM (SELECT seq, {_detail("Возрастное ограничение")} AS a,
-        {_detail("Дата выхода на сайте")} AS d, {_detail("Общий размер")} AS w FROM scraped_fields)"""
+        {_detail("Дата выхода на сайте")} AS d, {_detail("Общий размер")} AS w
+        FROM scraped_fields)"""
 
 CLEAN_FUZZY_YEARS = f"""
     SELECT seq, {_year("Дата написания")} AS date_writing,

@@ -36,7 +36,8 @@ YEAR_CORRELATION = _rank_report(YEAR_PAIRS)
 VOTES_REVIEWS_CORRELATION = _rank_report(VOTE_PAIRS)
 
 CORRELATION_REPORT_RAW = f"""
-    SELECT count(*) AS n_pairs, {SPEARMAN} AS spearman, {_MOMENTS}, {line("x", "y")}, {_SLOPE_STDERR}
+    SELECT count(*) AS n_pairs, {SPEARMAN} AS spearman, {_MOMENTS},
+        {line("x", "y")}, {_SLOPE_STDERR}
     FROM {ranked(pairs("volume", "buy_price"))}"""
 
 ORDINAL_RANKS = f"""
@@ -81,12 +82,15 @@ PRICE_COVARIANCE_SUMMARY = " UNION ALL ".join(
 )
 
 PRICE_FIT_BY_YEAR = f"""
-    SELECT date_release, count(*) AS n_pairs, {line("x", "y")}, {PEARSON} AS pearson, {_SLOPE_STDERR}
+    SELECT date_release, count(*) AS n_pairs, {line("x", "y")},
+        {PEARSON} AS pearson, {_SLOPE_STDERR}
     FROM {pairs("volume", "buy_price")} WHERE date_release IS NOT NULL GROUP BY date_release"""
 
+_CATEGORIZED_RATINGS = pairs("average_rating_shop", "average_rating_club", CATEGORIZED_BOOKS)
+
 RATING_CORRELATION_BY_CATEGORY = f"""
     SELECT category, count(*) AS n_pairs, {SPEARMAN} AS spearman, {_RANK_LINE}
-    FROM {ranked(pairs("average_rating_shop", "average_rating_club", CATEGORIZED_BOOKS), "category")}
+    FROM {ranked(_CATEGORIZED_RATINGS, "category")}
     GROUP BY category"""
 
 _MAIN_NUMBERS = (

@@ -64,7 +64,8 @@ def counting_report(
 
 def top_genres_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sunburst of the top genre groups: a root with their total, and one child each."""
-    return reports.TOP_GENRES.tables(*read_tables(spark, data_dir, "books", "genre_groups"))["chart"]
+    books, groups = read_tables(spark, data_dir, "books", "genre_groups")
+    return reports.TOP_GENRES.tables(books, groups)["chart"]
 
 
 def top_years_series(spark: SparkSession, data_dir: str) -> DataFrame:

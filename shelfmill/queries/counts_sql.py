@@ -21,8 +21,8 @@ def _frequencies(column: str, source: str = "books") -> str:
 
 def _leaderboard(column: str, k: int, source: str = "books") -> str:
     return f"""
-        SELECT rank::INTEGER AS rank, {column}, n_books, (sum(n_books) OVER ())::BIGINT AS top_total,
-            'Top-' || count(*) OVER () AS title
+        SELECT rank::INTEGER AS rank, {column}, n_books,
+            (sum(n_books) OVER ())::BIGINT AS top_total, 'Top-' || count(*) OVER () AS title
         FROM ({_frequencies(column, source)}) WHERE rank <= {k}"""
 
 
@@ -100,7 +100,8 @@ MAP_GENRES_TO_CATEGORIES = f"""
 
 _LISTED_CATEGORIES = f"""(
     SELECT DISTINCT seq, category
-    FROM (SELECT seq, unnest(genres_all) AS genre FROM books) JOIN {LABEL_CATEGORIES} USING (genre))"""
+    FROM (SELECT seq, unnest(genres_all) AS genre FROM books)
+    JOIN {LABEL_CATEGORIES} USING (genre))"""
 
 CATEGORY_COUNTS_ALL_GENRES = f"""
     WITH hits AS (

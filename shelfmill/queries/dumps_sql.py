@@ -33,13 +33,15 @@ WITH_DUMPS = rf"""
         FROM dump_lines),
     objects AS (
         SELECT dump_id, line_no,
-            CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
+            CASE WHEN json_valid(body)
+                THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
         FROM lines WHERE is_record),
     records AS (SELECT *, {members("book_key")} FROM objects),
     frames AS (
         SELECT dump_id, bool_or(line_no = 0 AND line_text = '[') AS has_open,
             bool_or(line_no = 1 AND is_header) AS has_header,
-            coalesce(arg_max(line_text, line_no) FILTER (line_text != '') = ']', false) AS has_close,
+            coalesce(arg_max(line_text, line_no) FILTER (line_text != '') = ']', false)
+                AS has_close,
             has_open AND has_header AND has_close AS is_sound,
             max(try_cast(regexp_extract(line_text, '[0-9]+') AS BIGINT))
                 FILTER (line_no = 1 AND is_header) AS declared_count,

@@ -20,7 +20,7 @@ def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different books and authors per release year, and overall from the written yearly sketches."""
+    """Different books and authors per release year, and overall from the written sketches."""
     books, path = read_table(spark, data_dir, "books"), fresh_folder(spark, "year_summaries")
     yearly = sketches.distinct_summaries(books, ["date_release"], ["book_key", "author"])
     yearly.write.parquet(path)

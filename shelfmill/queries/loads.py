@@ -16,7 +16,8 @@ def collect_from_listings(
 ) -> DataFrame:
     """Follow the new-books listing to its books' pages, and show the books that this adds."""
     load = load_into_copy(spark, data_dir)
-    collect.collect_listing(*read_tables(spark, data_dir, "listing_pages", "book_pages"), load, pages)
+    inputs = read_tables(spark, data_dir, "listing_pages", "book_pages")
+    collect.collect_listing(*inputs, load, pages)
     added = keep_present(load.catalog.read(), "page_seq")
     return project(added, "book_key", "page_number", "page_seq", "author", "book_name", "genre")
 

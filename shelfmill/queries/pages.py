@@ -37,7 +37,9 @@ def select_listing_pages(
 def flag_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch is a captcha challenge. The blocked ones are published for refetching."""
     book_pages, listing_pages = read_tables(spark, data_dir, "book_pages", "listing_pages")
-    both = stack(extend(book_pages, page_kind="'book'"), extend(listing_pages, page_kind="'listing'"))
+    both = stack(
+        extend(book_pages, page_kind="'book'"), extend(listing_pages, page_kind="'listing'")
+    )
     flags = project(pages.fetch_outcomes(both), "page_kind", "seq", "url", "is_blocked")
     flags = materialize(flags.distinct())
     quarantine = OutputFolder(spark, application_folder(spark, "quarantine"))

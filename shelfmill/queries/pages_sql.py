@@ -2,7 +2,8 @@
 
 SELECT_LISTING_PAGES = r"""
     WITH numbered AS (
-        SELECT seq, regexp_extract(url, '^https://shop\.example/([^/]+)/page-([0-9]+)/', ['l', 'n']) AS p
+        SELECT seq,
+            regexp_extract(url, '^https://shop\.example/([^/]+)/page-([0-9]+)/', ['l', 'n']) AS p
         FROM listing_pages)
     SELECT DISTINCT seq, p.l AS listing, try_cast(p.n AS BIGINT) AS page_number
     FROM numbered

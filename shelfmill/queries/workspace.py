@@ -12,7 +12,8 @@ from shelfmill.sources.tables import read_table
 def load_into_new_catalog(spark: SparkSession, *, clear: bool = False) -> Load:
     """A load into a catalog that does not exist yet."""
     folder = fresh_folder(spark, "load")
-    return Load(Catalog.at(spark, f"{folder}/catalog"), OutputFolder(spark, f"{folder}/audit"), clear)
+    catalog, audit = Catalog.at(spark, f"{folder}/catalog"), OutputFolder(spark, f"{folder}/audit")
+    return Load(catalog, audit, clear=clear)
 
 
 def load_into_copy(spark: SparkSession, data_dir: str, *, clear: bool = False) -> Load:

@@ -1,6 +1,7 @@
 """What jobs need from the cluster: shared scratch space, checkpoints and size checks."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +50,10 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    # The context reads the setting only when it starts, but a session may be given it later.
+    if f"{posixpath.normpath(urlsplit(folder).path)}/" not in f"{context.getCheckpointDir()}/":
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
@@ -94,7 +97,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
-    return spark._jconf.numShufflePartitions()
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(frame: DataFrame) -> DataFrame:

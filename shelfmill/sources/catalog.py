@@ -48,7 +48,9 @@ class Catalog:
         """Those of ``candidates``, one per ``book_key``, whose key is not stored."""
         return unknown_to(candidates, self.read())
 
-    def store(self, records: DataFrame, arrival: Sequence[str], *, clear: bool = False) -> DataFrame:
+    def store(
+        self, records: DataFrame, arrival: Sequence[str], *, clear: bool = False
+    ) -> DataFrame:
         """Append ``records`` in the order of the ``arrival`` columns, and return them.
 
         They are all computed before the catalog is touched. With ``clear`` they replace it.

@@ -35,7 +35,7 @@ class ConnectorTable:
         self._write(rows, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # A database has no snapshot: a retried task must not recompute rows from a half-written one.
+        # The rows may derive from this table, which a retried task would find half written.
         settled = materialize(conform(rows, self.columns))
         settled.write.save(format=self.source, mode=mode, **self.options)
 

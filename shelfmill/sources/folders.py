@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.relational import conform
@@ -21,6 +22,12 @@ from shelfmill.schema import Columns, ddl
 _MARKER = "_PUBLISHED"
 
 
+def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A Hadoop path and its file system, which may be any that Spark can write to."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """A folder of numbered versions, of which the highest complete one is current."""
@@ -31,8 +38,9 @@ class OutputFolder:
     def versions(self, number: int | None = None) -> dict[int, str]:
         """The complete versions' paths in ascending order, or only that of ``number``."""
         prefix = "v*" if number is None else _prefix(number)
-        pattern, files = self._open(f"{self.path}/{prefix}-*/{_MARKER}")
-        names = sorted(hit.getPath().getParent().getName() for hit in files.globStatus(pattern) or ())
+        pattern, files = open_path(self.spark, f"{self.path}/{prefix}-*/{_MARKER}")
+        markers = files.globStatus(pattern) or ()
+        names = sorted(marker.getPath().getParent().getName() for marker in markers)
         return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in names}
 
     def current(self) -> str | None:
@@ -53,7 +61,7 @@ class OutputFolder:
             number = max(self.versions(), default=-1) + 1
         path = f"{self.path}/{_prefix(number)}-{uuid.uuid4().hex[:8]}"
         yield path
-        marker, files = self._open(f"{path}/{_MARKER}")
+        marker, files = open_path(self.spark, f"{path}/{_MARKER}")
         files.createNewFile(marker)
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> str:
@@ -70,10 +78,6 @@ class OutputFolder:
             raise FileNotFoundError(f"No such version has been published in {self.path}")
         return self.spark.read.parquet(f"{path}/{table}")
 
-    def _open(self, path: str):
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return hadoop_path, hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
 
 @dataclass(frozen=True)
 class FileTable:

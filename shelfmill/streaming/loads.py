@@ -23,7 +23,7 @@ from shelfmill.operators.records import parse_pages
 from shelfmill.operators.relational import aggregate, extend, project, stack
 from shelfmill.plans import collect, restore
 from shelfmill.plans.load import Load
-from shelfmill.runtime import cached, together
+from shelfmill.runtime import materialize, together
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.folders import FileTable, OutputFolder
 from shelfmill.streaming.batches import for_each_batch
@@ -56,44 +56,24 @@ def collect_listing(
     checkpoint: str,
     pages: PageRange = collect.NEW_BOOKS,
 ) -> DataStreamWriter:
-    """Add a book once both its link on a listing and its page have arrived, in either order.
-
-    Either may wait for ever, so both wait in Parquet tables beside the checkpoint. A join of the
-    streams would hold all HTML in the state store and pair each link of a promoted book with each
-    of its pages. Books are matched on the key column alone, and HTML is read back only from the
-    batches that hold a matched page.
-    """
+    """Add a book once both its link on a listing and its page have arrived, in either order."""
     _refuse_clearing(load)
-    spark, shop = book_pages.sparkSession, load.shop
-    linked = FileTable(OutputFolder(spark, f"{checkpoint}/linked_keys"), {"book_key": "string"})
-    parked = FileTable(
-        OutputFolder(spark, f"{checkpoint}/parked_pages"),
-        {"book_key": "string", "page_seq": "bigint", "html": "string", "batch": "bigint"},
-    )
+    shop, waiting = load.shop, _WaitingRoom(book_pages.sparkSession, checkpoint)
 
     def step(batch: DataFrame, number: int) -> None:
         listings = select_ranges(batch.where("is_listing").drop("is_listing"), pages, shop=shop)
         fetched = batch.where("NOT is_listing").drop("is_listing")
-        keys = distinct_keys(with_book_key(listed_links(listings, shop), "link", shop))
-        arrived = load.wanted(first_book_pages(usable_book_pages(fetched, shop)))
-        together(
-            spark,
-            lambda: linked.append(keys),
-            lambda: parked.append(extend(arrived, batch=str(number))),
+        waiting.admit(
+            distinct_keys(with_book_key(listed_links(listings, shop), "link", shop)),
+            load.wanted(first_book_pages(usable_book_pages(fetched, shop))),
+            number,
         )
-        waiting = load.wanted(aggregate(parked.read(), ["book_key"], batch="min(batch)"))
-        with cached(waiting.join(distinct_keys(linked.read()), "book_key")) as matched:
-            batches = [row.batch for row in distinct_keys(matched, "batch").collect()]
-            held = parked.read().where(f"batch IN ({', '.join(map(str, [number, *batches]))})")
-            ready = first_book_pages(prefiltered(held, matched)).join(matched, "book_key", "semi")
-            replace(load, batch=number).commit(
-                parse_pages(ready, shop, strict=load.strict),
-                ["page_seq"],
-                {
-                    "blocked_listing_pages": blocked_fetches(listings, shop),
-                    "blocked_book_pages": blocked_fetches(fetched, shop),
-                },
-            )
+        set_aside = {
+            "blocked_listing_pages": blocked_fetches(listings, shop),
+            "blocked_book_pages": blocked_fetches(fetched, shop),
+        }
+        records = parse_pages(waiting.linked_pages(load), shop, strict=load.strict)
+        replace(load, batch=number).commit(records, ["page_seq"], set_aside)
 
     both = stack(extend(listing_pages, is_listing="true"), extend(book_pages, is_listing="false"))
     return for_each_batch(both, step, f"{checkpoint}/stream")
@@ -110,15 +90,50 @@ def discover_links(
     """Queue each linked key that ``books`` lacks, once, when it is first seen."""
 
     def step(batch: DataFrame, _number: int) -> None:
-        links = with_book_key(listed_links(project(batch, "seq", "url", "html"), shop), "link", shop)
+        links = with_book_key(listed_links(batch, shop), "link", shop)
         known = stack(project(books, "book_key"), project(queue.read(), "book_key"))
         found = aggregate(links.where("book_key != ''"), ["book_key"], first_seq="min(seq)")
-        with cached(found):
-            queue.append(unknown_to(found, known))
+        queue.append(unknown_to(materialize(found), known))
 
     return for_each_batch(listing_pages, step, checkpoint)
 
 
+class _WaitingRoom:
+    """Links and pages that wait for each other, in Parquet tables beside the checkpoint.
+
+    Either may wait for ever. A join of the two streams would hold all HTML in the state store, and
+    pair each link of a promoted book with each of its pages. Repeated rows do no harm here.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        page_columns = {"book_key": "string", "page_seq": "bigint", "html": "string"}
+        self._spark = spark
+        self._links = FileTable(OutputFolder(spark, f"{folder}/links"), {"book_key": "string"})
+        self._pages = FileTable(
+            OutputFolder(spark, f"{folder}/pages"), {**page_columns, "batch": "bigint"}
+        )
+
+    def admit(self, keys: DataFrame, pages: DataFrame, batch: int) -> None:
+        together(
+            self._spark,
+            lambda: self._links.append(keys),
+            lambda: self._pages.append(extend(pages, batch=str(batch))),
+        )
+
+    def linked_pages(self, load: Load) -> DataFrame:
+        """The first page of each linked book that is not stored yet.
+
+        Books are matched on their keys alone. HTML is read only from the batches that hold a
+        match, since Parquet's statistics let the scan skip the files of all others.
+        """
+        pages = self._pages.read()
+        unstored = load.wanted(aggregate(pages, ["book_key"], batch="min(batch)"))
+        matched = materialize(unstored.join(distinct_keys(self._links.read()), "book_key", "semi"))
+        batches = [row.batch for row in distinct_keys(matched, "batch").collect()]
+        candidates = prefiltered(pages.where(pages["batch"].isin(batches)), matched)
+        return first_book_pages(candidates).join(matched, "book_key", "semi").drop("batch")
+
+
 def _refuse_clearing(load: Load) -> None:
     if load.clear:
         raise ValueError("A stream cannot clear the catalog: every batch would replace the last")

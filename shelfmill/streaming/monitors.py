@@ -9,18 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmill.operators import correlation
-from shelfmill.operators.correlation import Couple
+from shelfmill.operators.correlation import (
+    Couple,
+    joint_linear_fit,
+    joint_spearman,
+    joint_table,
+    pairs_of,
+    with_spearman,
+)
 from shelfmill.operators.counting import DEFAULT_TOP, count_by, leaderboard
 from shelfmill.operators.pages import fetch_outcomes
-from shelfmill.operators.relational import (
-    aggregate,
-    extend,
-    keep_present,
-    project,
-    stack,
-    with_scalar,
-)
+from shelfmill.operators.relational import aggregate, extend, keep_present, project, stack
 from shelfmill.operators.taxonomy import with_category
 from shelfmill.runtime import cached
 from shelfmill.shop import SHOP, Shop
@@ -76,12 +75,11 @@ def track_correlation(
 
     def step(joint: DataFrame, number: int) -> None:
         with cached(joint):
-            fit = correlation.joint_linear_fit(joint)
-            both = with_scalar(fit, "_rank", correlation.joint_spearman(joint))
-            output.publish({"summary": project(both, *fit.columns, spearman="_rank.spearman")}, number)
+            fit, coefficient = joint_linear_fit(joint), joint_spearman(joint)
+            output.publish({"summary": with_spearman(fit, coefficient)}, number)
 
-    pairs = correlation.pairs_of(rows, couple, carry=())
-    return for_each_batch(correlation.joint_table(pairs), step, checkpoint, "complete")
+    pairs = pairs_of(rows, couple, carry=())
+    return for_each_batch(joint_table(pairs), step, checkpoint, "complete")
 
 
 def track_fetch_health(

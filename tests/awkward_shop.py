@@ -19,7 +19,8 @@ GENRES = ["Ужасы", "ужасы", "Физика", "Химия", "Йога",
 ISBNS = ["978-5-00-000001-1", "9785000000011", "978-5-00-000002-2", "нет", "", "12"]
 NUMBER_TEXTS = ["4,7", " 17\n", "1 204", f"1{NBSP}204", "", "n/a", "-3", "+5", "1e3", "2147483648"]
 NUMBER_TEXTS += ["17.0", ".5", "5.", "NaN", "12d", f"{NBSP}0\N{EM SPACE}", "٣"]
-AMOUNTS = [" 1 299,50 ₽", f" 349{NBSP}₽", " 349₽", f" 1{NBSP}299 ₽", "", " ₽", " 99 руб.", " 10 $\n"]
+AMOUNTS = [" 1 299,50 ₽", f" 349{NBSP}₽", " 349₽", f" 1{NBSP}299 ₽", "", " ₽"]
+AMOUNTS += [" 99 руб.", " 10 $\n"]
 DETAILS = {
     "Возрастное ограничение": ["16+", "0+", "+", "нет"],
     "Дата выхода на сайте": ["14 марта 2020", "14 марта 2020 г.", "987", ""],
@@ -31,9 +32,11 @@ DETAILS = {
     "Общий размер": ["12 MB", "1,5 MB", "MB", "7 Кб"],
     "Размер страницы": ["210 x 297 мм"],
 }
-LISTS = ["a, bРедактировать", "a, b Редактировать", "", f"aРедактировать,{NBSP}a,,", "Редактировать"]
+LISTS = ["a, bРедактировать", "a, b Редактировать", "", f"aРедактировать,{NBSP}a,,"]
+LISTS += ["Редактировать"]
 BAD_LINES = ['{"book_key": "/book/cut', "[1, 2],", "обрыв", '{"book_key": 7},', "{}", "null,", " "]
-BAD_LINES += ['{"book_key": "/x/"} tail', '{"book_key": "/x/"},,', '{"book_key": null}', '{"count": 3}']
+BAD_LINES += ['{"book_key": "/x/"} tail', '{"book_key": "/x/"},,', '{"book_key": null}']
+BAD_LINES += ['{"count": 3}']
 
 
 def tables(seed=7):
@@ -88,11 +91,12 @@ def _url(draw):
 
 
 def _book(draw):
+    lists = [draw.choices(GENRES + [None], k=3) for _ in range(9)]
     choices = {
         "string": TEXTS,
         "int": [0, -3, 1, 2, 2, 7, 510, 2020, 2020, 9999, 2**31 - 1],
         "double": [0.0, 1.0, 3.3, 4.1, 4.1, 4.7, 5.0, 1e7],
-        "array<string>": [[], [""], [None], *(draw.choices(GENRES + [None], k=3) for _ in range(9))],
+        "array<string>": [[], [""], [None], *lists],
         "author": NAMES + ["Плодовитый"] * 6,
         "genre": GENRES,
         "isbn": ISBNS + [None] * 30,
@@ -109,14 +113,18 @@ def _scraped(draw):
 
     numbers = "rating_shop rating_club votes_shop votes_club reviews citations".split()
     texts = {f"{name}_text": draw.choice(NUMBER_TEXTS) for name in numbers} | {
-        "subscr_text": draw.choice(["Взять по абонементу", "Взять по абонементу за 199 ₽"] + AMOUNTS),
+        "subscr_text": draw.choice(
+            ["Взять по абонементу", "Взять по абонементу за 199 ₽"] + AMOUNTS
+        ),
         "buy_text": "Купить и скачать за" + draw.choice(AMOUNTS),
         "audio_text": draw.choice(["Цена аудиокниги", "цена аудиокниги"]) + draw.choice(AMOUNTS),
         "paper_text": "Цена бумажной версии" * draw.randrange(3) + draw.choice(AMOUNTS),
         "volume_text": f"Объем:{draw.choice(NUMBER_TEXTS)}стр. {draw.choice(['Объем: 5 стр', ''])}",
         "annotation_text": f"Аннотация от{draw.choice([' ', NBSP])}магазина{draw.choice(NAMES)}",
         "description_text": f" а{NBSP}б " * draw.choice([0, 1, 2000]),
-        "detail_items": [item(n, draw.choice(DETAILS[n])) for n in draw.choices(list(DETAILS), k=9)],
+        "detail_items": [
+            item(n, draw.choice(DETAILS[n])) for n in draw.choices(list(DETAILS), k=9)
+        ],
         "info_items": [item(draw.choice(["Жанр", "Теги"]), draw.choice(LISTS)) for _ in range(3)],
     }
     for items in ("detail_items", "info_items"):
@@ -137,7 +145,9 @@ def _book_html(draw):
         return (f"<li>{escape(item)}</li>" for item in found if item)
 
     details = texts.get("detail_items", [])
-    crumbs = [element("li", "breadcrumbs__item", name) for name in ["Home", *draw.sample(GENRES, 2)]]
+    crumbs = [
+        element("li", "breadcrumbs__item", name) for name in ["Home", *draw.sample(GENRES, 2)]
+    ]
     parts = [
         f"<!-- {CAPTCHA} --><script>'{CAPTCHA}<h1 itemprop=name>'</script><h1>Sale</h1>",
         f"<H1 title='a > b' ITEMPROP=name>Соль &amp; <b>{draw.choice(NAMES)}<br></H1></i>",
@@ -156,7 +166,11 @@ def _book_html(draw):
         element("div", "biblio_book_buy_block", field("span", "simple-price", "buy_text")),
         element("span", "type type_audio", field("span", "simple-price", "audio_text")),
         element("span", "type type_hardcopy", field("span", "simple-price", "paper_text")),
-        element("a", f"badge flag_{draw.choice(['best', 'hit', 'free', 'hit x'])}", "<span class=flag_text>!"),
+        element(
+            "a",
+            f"badge flag_{draw.choice(['best', 'hit', 'free', 'hit x'])}",
+            "<span class=flag_text>!",
+        ),
         field("div", "get_book_by_subscr", "subscr_text"),
         field("span", "quotes__count", "citations_text"),
         field("div", "biblio_book_annotation", "annotation_text"),
@@ -179,11 +193,13 @@ def _book_html(draw):
 
 
 def _listing(draw):
-    hrefs = ["{}", BASE + "{}", "../..{}", "//shop.example{}", "{}?a=1&amp;b", "{}#top", "http://x.test/"]
-    anchors = [f"<a href='{href}'>" for href in hrefs] + ["<a name=x></a><a href={}>", "", "<a href=''>"]
+    hrefs = ["{}", BASE + "{}", "../..{}", "//shop.example{}", "{}?a=1&amp;b", "{}#top"]
+    anchors = [f"<a href='{href}'>" for href in [*hrefs, "http://x.test/"]]
+    anchors += ["<a name=x></a><a href={}>", "", "<a href=''>"]
     cards = (draw.choice(anchors).format(_key(draw).replace("hot", "promoted")) for _ in range(12))
     number = draw.choice([*range(16), "007", "last", 10**12])
-    url = f"{BASE}/{draw.choice(['new', 'new', 'free', 'New'])}/page-{number}/{draw.choice(['', '?l=ru'])}"
+    listing = draw.choice(["new", "new", "free", "New"])
+    url = f"{BASE}/{listing}/page-{number}/{draw.choice(['', '?l=ru'])}"
     return url, "".join(f'<p class="x art__name">{card}</p>' for card in cards)
 
 
@@ -200,7 +216,10 @@ def _dump(draw, dump_id):
     def record():
         misfits = [{}, {"volume": "много"}, {"author": 5}, {"volume": 3.5}, {"tags_all": ["a", 1]}]
         misfits += [{"buy_price": 12}, {"age": 2**31}, {"isbn": None}, {"genres_all": "Йога"}]
-        misfits += [{"crawl": {"page": 12, "headless": True, "via": {"proxy": 1.0}}}, {"rights": {}}]
+        misfits += [
+            {"crawl": {"page": 12, "headless": True, "via": {"proxy": 1.0}}},
+            {"rights": {}},
+        ]
         members = _book(draw) | draw.choice(misfits)
         members["book_key"] = members["book_key"].replace("hot", draw.choice(["hot", "promoted"]))
         return json.dumps(members, ensure_ascii=draw.random() < 0.5) + ","

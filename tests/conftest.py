@@ -9,6 +9,9 @@ from shelfmill.sources.folders import OutputFolder
 from tests import awkward_shop
 from tests.support import QueryRuns, frame, setting, write_tables
 
+# Tiny inputs never repay the optimizing compiler or a concurrent garbage collector.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -6,7 +6,7 @@ from urllib.parse import urljoin
 
 from tests.support import BASE
 
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = "area base br col embed hr img input link meta source track wbr".split()
 
 
 class Node:

@@ -79,9 +79,8 @@ def collected(data_dir, mentions):
 
 
 def walk(data_dir, listing):
-    pages = [
-        (listing_of(page["url"]), page) for page in fetches(data_dir, "listing_pages") if page["usable"]
-    ]
+    usable = [page for page in fetches(data_dir, "listing_pages") if page["usable"]]
+    pages = [(listing_of(page["url"]), page) for page in usable]
     chosen = [(number, page) for (name, number), page in pages if name == listing and number >= 1]
     return [(n, link) for n, page in sorted(chosen, key=itemgetter(0)) for link in links_of(page)]
 
@@ -308,11 +307,12 @@ def predict_club_rating(data_dir):
     books = stored_rows(data_dir, "books")
     used = [b for b in books if b["average_rating_shop"] and (b["votes_count_shop"] or 0) > 0]
     inputs = [[1, b["average_rating_shop"], math.log(b["votes_count_shop"])] for b in used]
-    known = [(row, b["average_rating_club"]) for row, b in zip(inputs, used) if b["average_rating_club"]]
+    ratings = pick(used, "average_rating_club")
+    known = [(row, rating) for row, rating in zip(inputs, ratings) if rating]
     weights = None
     if known and np.linalg.matrix_rank([row for row, _ in known]) == 3:
         weights = np.linalg.lstsq(*zip(*known))[0]
     return [
-        (b["seq"], bool(b["average_rating_club"]), None if weights is None else float(weights @ row))
-        for row, b in zip(inputs, used)
+        (book["seq"], bool(rating), None if weights is None else float(weights @ row))
+        for book, row, rating in zip(used, inputs, ratings)
     ]

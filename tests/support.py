@@ -81,7 +81,9 @@ def write_tables(folder, **tables):
         rows = tables.get(name, [])
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(3 if rows else 1):
-            pq.write_table(arrow_table(name, rows[part::3]), folder / f"{name}.parquet/{part}.parquet")
+            pq.write_table(
+                arrow_table(name, rows[part::3]), folder / f"{name}.parquet/{part}.parquet"
+            )
     return str(folder)
 
 
@@ -113,11 +115,7 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if actual and isinstance(expected[0], dict):
         assert list(actual[0]) == list(expected[0]), f"{list(actual[0])} != {list(expected[0])}"
-    actual, expected = (
-        sorted((tuple(row.values()) if isinstance(row, dict) else row for row in rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(_sorted_tuples(actual), _sorted_tuples(expected)):
         same = len(got) == len(wanted) and all(map(_close, got, wanted))
         assert same, f"{got!r:.600} != {wanted!r:.600}"
 
@@ -132,6 +130,11 @@ def setting(spark, name, value):
         spark.conf.set(name, before)
 
 
+def _sorted_tuples(rows):
+    tuples = (tuple(row.values()) if isinstance(row, dict) else row for row in rows)
+    return sorted(tuples, key=_sort_key)
+
+
 def _close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
@@ -142,6 +145,8 @@ def _sort_key(row):
     def cell_key(cell):
         if isinstance(cell, list):
             return 1, [cell_key(item) for item in cell]
-        return (0, 0) if cell is None else (1, float(f"{cell:.6g}") if type(cell) is float else cell)
+        if isinstance(cell, float):
+            return 1, float(f"{cell:.6g}")
+        return (0, 0) if cell is None else (1, cell)
 
     return [cell_key(cell) for cell in row]

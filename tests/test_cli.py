@@ -28,7 +28,8 @@ def test_collect_export_restore_and_report(spark, tmp_path, capsys):
     assert run("refresh --catalog {0}/copy --pages {0}/pages") == "Stored 3 books\n"
     assert run("count --catalog {0}/copy") == "3\n"
     assert "n_input" in run("report count_books_by_year --catalog {0}/copy --output {0}/reports")
-    assert shelf(Catalog.at(spark, f"{tmp_path}/copy")) == [("/c/", "c"), ("/b/", "b"), ("/a/", "a")]
+    copy = Catalog.at(spark, f"{tmp_path}/copy")
+    assert shelf(copy) == [("/c/", "c"), ("/b/", "b"), ("/a/", "a")]
 
 
 def test_a_named_query_is_shown(spark, sample_dir, capsys):

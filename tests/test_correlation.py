@@ -63,12 +63,15 @@ def test_points_on_one_line_have_no_outliers(spark):
 
 
 def test_trimming_stops_at_its_limit_and_still_counts_the_outside(spark):
-    points = [(float(n % 7), float(n % 11)) for n in range(200)] + [(1.0, 100.0**n) for n in range(1, 6)]
+    points = [(float(n % 7), float(n % 11)) for n in range(200)]
+    points += [(1.0, 100.0**n) for n in range(1, 6)]
     fits = ellipse.trimmed_fits(pairs(spark, points), max_fits=3)
-    assert values(fits, "round_no", "n_pairs", "n_outside") == [(1, 205, 1), (2, 204, 1), (3, 203, 1)]
+    history = values(fits, "round_no", "n_pairs", "n_outside")
+    assert history == [(1, 205, 1), (2, 204, 1), (3, 203, 1)]
 
 
 @pytest.mark.parametrize("points", [[], TIED[:2], [(0.1 * n, 0.7 * n) for n in range(9)]])
 def test_an_undetermined_plane_estimates_nothing(spark, points):
     rows = pairs(spark, [*points, (9.0, 1.0)]).selectExpr("*", "if(x < 9, seq, NULL) AS target")
-    assert set(values(with_plane_estimate(rows, "target", "x", "y", "estimate"), "estimate")) == {None}
+    estimated = with_plane_estimate(rows, "target", "x", "y", "estimate")
+    assert set(values(estimated, "estimate")) == {None}

@@ -49,26 +49,44 @@ def test_each_line_gets_its_status(spark):
 def test_an_unfit_member_leaves_the_others_intact(spark):
     unfit = {"author": 5, "volume": "320", "age": 1.5, "weight": 2**31, "buy_price": "NaN"}
     unfit |= {"genres_all": ["a", 1], "isbn": {"a": [1]}, "citations": [1], "paper_price": True}
-    fit = {"book_key": "/a/", "subscr_price": 0, "tags_all": ["", None], "rights": "ж\n", "genre": ""}
+    fit = {
+        "book_key": "/a/",
+        "subscr_price": 0,
+        "tags_all": ["", None],
+        "rights": "ж\n",
+        "genre": "",
+    }
     (row,) = rows_of(dumps.decode(dumps.good_records(lines(spark, json.dumps(unfit | fit)))))
     found = {name: value for name, value in row.items() if value is not None}
     assert found == fit | {"dump_id": 1, "line_no": 0}
 
 
 def test_overrides_replace_nested_types_and_keep_the_rest(spark):
-    texts = ['{"a": {"b": 1, "c": true}, "d.e": 1, "f": [1], "g": 1}', '{"a": {"b": "x"}, "f": [0.5]}']
-    found = frame(spark, {"document": "string"}, zip([*texts, '{"g": {"h": 1}, "f": [], "i": null}']))
+    texts = [
+        '{"a": {"b": 1, "c": true}, "d.e": 1, "f": [1], "g": 1}',
+        '{"a": {"b": "x"}, "f": [0.5]}',
+    ]
+    found = frame(
+        spark, {"document": "string"}, zip([*texts, '{"g": {"h": 1}, "f": [], "i": null}'])
+    )
     schema = documents.infer_schema(found)
     changed = documents.override(schema, {"a.b": "double", "new.deep": "int"})
 
-    assert schema == {"a": {"b": "string", "c": "boolean"}, "d.e": "bigint", "f": "array<double>", "g": "string"}
+    assert schema == {
+        "a": {"b": "string", "c": "boolean"},
+        "d.e": "bigint",
+        "f": "array<double>",
+        "g": "string",
+    }
     assert changed == schema | {"a": {"b": "double", "c": "boolean"}, "new": {"deep": "int"}}
     read = documents.read_documents(found, changed)
     assert values(read, "document.a.b", "document.f") == [(None, []), (None, [0.5]), (1.0, [1.0])]
 
 
 def test_a_repeated_member_counts_once_with_its_last_value(spark):
-    found = frame(spark, {"document": "string"}, [('{"a": "x", "a": 1.0, "b": 12345678901234567890}',)])
+    found = frame(
+        spark, {"document": "string"}, [('{"a": "x", "a": 1.0, "b": 12345678901234567890}',)]
+    )
     described = values(documents.describe_paths(found), "path", "n_present", "inferred_type")
     assert described == [("a", 1, "double"), ("b", 1, "bigint")]
 

@@ -16,7 +16,9 @@ from tests.support import rows_of, run_sql, stored_rows, values
 def test_distinct_counts_are_close(dataset):
     groups = defaultdict(list, all=stored_rows(dataset.folder, "books"))
     for book in groups["all"]:
-        groups["unknown" if book["date_release"] is None else str(book["date_release"])].append(book)
+        groups["unknown" if book["date_release"] is None else str(book["date_release"])].append(
+            book
+        )
     found = dataset.rows(estimates.approx_distinct_counts)
     assert sorted(row["release_year"] for row in found) == sorted(groups)
     for row in found:
@@ -38,7 +40,8 @@ def test_frequent_authors_are_found(dataset):
 
 
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END"
+    value = """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2
+        WHEN id % 1200 = 2 THEN -3 ELSE id END"""
     found = frequent_values(spark.range(600_000).selectExpr(f"string({value}) AS v"), "v")
     estimated = dict(values(found, "v", "n_estimate"))
     assert estimated == pytest.approx({"-1": 200_000, "-2": 2000}, abs=300)

@@ -65,7 +65,8 @@ def test_ingest_creates_a_missing_catalog_and_clears_on_request(spark, tmp_path,
 
 def test_unreadable_values_are_recorded_unless_the_load_is_strict(pages, load):
     unreadable, strict = pages.where("seq = 7"), replace(load, strict=True)
-    assert collect.ingest_pages(unreadable, strict).count() == 0, "a known book's page is not even parsed"
+    # The page of a known book is not even parsed.
+    assert collect.ingest_pages(unreadable, strict).count() == 0
     with pytest.raises(PySparkException, match="Unreadable citations"):
         collect.ingest_pages(unreadable, replace(strict, clear=True))
     assert shelf(load.catalog) == [OLD]
@@ -77,7 +78,8 @@ def test_a_listing_is_collected_in_link_order_within_its_range(spark, pages, loa
     rows = [listing_page(1, 3, "/z/"), listing_page(2, 2, "/a/", "/old/", "/unfetched/")]
     listings = frame(spark, "listing_pages", [*rows, (3, f"{BASE}/new/page-1/", CAPTCHA)])
     ranges = [PageRange("new", 3, 3), PageRange("new"), PageRange("new")]
-    assert [collect.collect_listing(listings, pages, load, one).count() for one in ranges] == [0, 2, 0]
+    added = [collect.collect_listing(listings, pages, load, one).count() for one in ranges]
+    assert added == [0, 2, 0]
     assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/z/", "z")]
     assert values(load.audit.read("blocked_listing_pages"), "seq") == [3]
 
@@ -85,7 +87,8 @@ def test_a_listing_is_collected_in_link_order_within_its_range(spark, pages, loa
 def test_uploads_that_are_not_text_are_rejected(spark, pages, load):
     files = frame(spark, "link_files", [(0, "text/csv"), (1, None), (2, "text/plain", -1, "1")])
     lines = link_lines(spark, ["/z/"], ["/z/"], ["/z/", "/a/"])
-    assert [collect.collect_link_files(files, lines, pages, load).count() for _ in range(2)] == [1, 0]
+    added = [collect.collect_link_files(files, lines, pages, load).count() for _ in range(2)]
+    assert added == [1, 0]
     assert shelf(load.catalog) == [OLD, ("/a/", "a")]
     assert values(load.audit.read("rejected_uploads"), "file_id") == [0, 1]
 
@@ -100,7 +103,8 @@ def test_a_stopped_collect_resumes_and_survives_lost_offsets(spark, tmp_path, pa
     assert collect.collect_resumably(lines, pages, load, offsets).count() == 1
     assert values(offsets.read(), "file_id", "next_line") == [(0, 3), (1, 1)]
     assert collect.collect_resumably(lines, pages, load, lost).count() == 0
-    assert values(load.catalog.read(), "run_no", "book_key") == [(None, "/old/"), (1, "/a/"), (2, "/z/")]
+    runs = values(load.catalog.read(), "run_no", "book_key")
+    assert runs == [(None, "/old/"), (1, "/a/"), (2, "/z/")]
 
 
 def test_a_small_load_into_a_large_catalog_skips_known_keys(spark, pages, load):
@@ -144,7 +148,9 @@ def test_only_a_sound_dump_clears_the_catalog(spark, load):
     assert shelf(load.catalog) == []
 
 
-@pytest.mark.parametrize(("dump", "reason"), [(DUMP[:-1], "not a complete"), (DUMP, "of dump 0 is")])
+@pytest.mark.parametrize(
+    ("dump", "reason"), [(DUMP[:-1], "not a complete"), (DUMP, "of dump 0 is")]
+)
 def test_a_strict_restore_refuses_damage(spark, load, dump, reason):
     with pytest.raises(ValueError, match=reason):
         restore_dumps(dump_lines(spark, dump), replace(load, strict=True))
@@ -152,7 +158,9 @@ def test_a_strict_restore_refuses_damage(spark, load, dump, reason):
 
 
 def test_a_replacement_that_fails_midway_leaves_the_catalog_as_it_was(spark, load):
-    failing = spark.range(9).selectExpr("id AS seq", "if(id < 8, 'k', raise_error('lost')) AS book_key")
+    failing = spark.range(9).selectExpr(
+        "id AS seq", "if(id < 8, 'k', raise_error('lost')) AS book_key"
+    )
     with pytest.raises(PySparkException, match="lost"):
         load.catalog.adopt(failing)
     assert shelf(load.catalog) == [OLD]

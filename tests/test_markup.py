@@ -65,7 +65,8 @@ def test_selectors_agree_with_a_parsed_tree(html):
     assert read(PAGE.every(classes="box"), html) == [node.text for node in page.all(classes="box")]
     assert read(PAGE.first("div", "box wide"), html) == page.one("div", "box wide").text
     assert read(PAGE.first("div").nth(2, "li"), html) == page.one("div").one("li", index=1).text
-    assert read(PAGE.every("li").first("a").value_of("href"), html) == plain_html.hrefs(page.all("li"))
+    links = PAGE.every("li").first("a").value_of("href")
+    assert read(links, html) == plain_html.hrefs(page.all("li"))
 
 
 @pytest.mark.parametrize(
@@ -110,7 +111,8 @@ def pages(spark, *htmls):
 
 
 def test_a_page_becomes_a_typed_record(spark):
-    (record,) = rows_of(parse_pages(pages(spark, BOOK + UNREADABLE), Shop(club_rating_source="readers")))
+    shop = Shop(club_rating_source="readers")
+    (record,) = rows_of(parse_pages(pages(spark, BOOK + UNREADABLE), shop))
     assert {name: value for name, value in record.items() if value is not None} == {
         "book_key": "/a/",
         "author": "First",

@@ -6,7 +6,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from shelfmill.operators import ranges
-from shelfmill.operators.ranking import with_previous, with_ranks, with_row_number, with_running_offset
+from shelfmill.operators.ranking import (
+    with_previous,
+    with_ranks,
+    with_row_number,
+    with_running_offset,
+)
 from shelfmill.operators.sampling import uniform_sample
 from tests.support import frame, setting, values
 

@@ -55,10 +55,11 @@ def feed(spark, tmp_path):
 
 
 def test_pages_are_ingested_once(feed, load):
+    later = [book_page(3, "/a/", "x"), book_page(4, "/b/", "b"), book_page(5, "/old/", "")]
     feed.run(
         loads.ingest_pages(feed.stream("book_pages"), load, feed.checkpoint),
         {"book_pages": [book_page(1, "/a/", "a"), (2, f"{BASE}/b/", CAPTCHA)]},
-        {"book_pages": [book_page(3, "/a/", "x"), book_page(4, "/b/", "b"), book_page(5, "/old/", "")]},
+        {"book_pages": later},
     )
     assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/b/", "b")]
     assert values(load.audit.read("blocked_book_pages", 0), "seq") == [2]
@@ -104,16 +105,22 @@ def test_each_unknown_link_is_queued_once(spark, feed, load):
 
 def test_an_outsider_can_enter_the_leaderboard(feed):
     feed.run(
-        monitors.track_leaderboard(feed.stream("books"), "author", feed.output, feed.checkpoint, k=2),
+        monitors.track_leaderboard(
+            feed.stream("books"), "author", feed.output, feed.checkpoint, k=2
+        ),
         *({"books": [{"author": name} for name in batch]} for batch in ("aaaabbc", "cc")),
     )
-    boards = [values(feed.output.read("leaderboard", n), "rank", "author", "n_books") for n in (0, 1)]
+    boards = [
+        values(feed.output.read("leaderboard", n), "rank", "author", "n_books") for n in (0, 1)
+    ]
     assert boards == [[(1, "a", 4), (2, "b", 2)], [(1, "a", 4), (2, "c", 3)]]
 
 
 def test_only_the_first_record_of_a_key_counts(spark, feed):
     def books(*rows):
-        return {"books": [{"seq": seq, "book_key": key, "genre": genre} for seq, key, genre in rows]}
+        return {
+            "books": [{"seq": seq, "book_key": key, "genre": genre} for seq, key, genre in rows]
+        }
 
     taxonomy = frame(spark, "genre_groups", [("Йога", "health", 1)])
     feed.run(
