@@ -1,6 +1,7 @@
 """Safe spelling of names and constants inside SQL expression text."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 # "$" is escaped because Spark substitutes ${...} in SQL text, even inside a string literal.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -27,6 +28,11 @@ def literal(value: str | float | None) -> str:
     return f"({value})"
 
 
+def constant_at(numbers: Sequence[float], index: str, kind: str = "bigint") -> str:
+    """``numbers[index]``. Written as JSON, thousands of numbers are one token to the SQL parser."""
+    return f"get(from_json('{json.dumps(list(numbers))}', 'array<{kind}>'), {index})"
+
+
 def options(settings: Mapping[str, str]) -> str:
     """The options argument of ``from_json`` and ``to_json``."""
     return f"map({', '.join(literal(part) for pair in settings.items() for part in pair)})"

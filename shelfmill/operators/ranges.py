@@ -18,12 +18,10 @@ from shelfmill.operators.relational import aggregate, extend, project
 from shelfmill.operators.sampling import uniform_sample
 from shelfmill.runtime import estimated_bytes, shuffle_partitions
 
-MIN_RANGES = 8
+MIN_RANGES = 4
 MAX_RANGES = 8192
 _SAMPLED_ROWS_PER_RANGE = 32
-_MIN_RANGE_BYTES = 1024 * 1024
-# Ranges reach reducers by hash; several per reducer even out the collisions.
-_RANGES_PER_REDUCER = 4
+_MIN_RANGE_BYTES = 32 * 1024
 
 _EXACT_JSON = options(
     {
@@ -55,6 +53,10 @@ class Cuts:
         """After :func:`with_ranges`, an expression for the cut at ``index``, if there is one."""
         return f"get({quoted(f'{self.name}_cuts')}, {index})"
 
+    def distribute(self, located: DataFrame) -> DataFrame:
+        """After :func:`with_ranges`, give each range a task of its own; hashing would collide."""
+        return located.repartitionById(len(self.values) + 1, self.name)
+
 
 def sample_cuts(
     frame: DataFrame, orders: Mapping[str, Sequence[str]], ranges: int | None = None
@@ -96,11 +98,6 @@ def with_ranges(frame: DataFrame, *all_cuts: Cuts) -> DataFrame:
     return frame
 
 
-def constant_at(values: Sequence[float], index: str, kind: str = "bigint") -> str:
-    """An expression for ``values[index]``; null if the index is."""
-    return f"get(from_json('{json.dumps(list(values))}', 'array<{kind}>'), {index})"
-
-
 def _sort_key(columns: Sequence[str]) -> str:
     return f"struct({', '.join(f'{quoted(name)} AS k{i}' for i, name in enumerate(columns))})"
 
@@ -111,8 +108,7 @@ def _constant(cuts: Cuts, types: Mapping[str, str]) -> str:
 
 
 def _range_count(keys: DataFrame) -> int:
-    reducers = shuffle_partitions(keys.sparkSession)
-    wanted = min(estimated_bytes(keys) // _MIN_RANGE_BYTES, _RANGES_PER_REDUCER * reducers)
+    wanted = min(estimated_bytes(keys) // _MIN_RANGE_BYTES, shuffle_partitions(keys.sparkSession))
     return max(MIN_RANGES, min(wanted, MAX_RANGES))
 
 

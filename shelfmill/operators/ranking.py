@@ -5,18 +5,19 @@ does the same to a hot one. These operators cut the whole sort order into even r
 range, and run ordinary windows per range. A row's position is its position within its range plus
 the size of all earlier ranges. Each sort order costs one shuffle and no join.
 
-The input is read three times (sample, count, rank), so it must give the same rows each time;
+The input is read several times (sample, count, rank), so it must give the same rows each time;
 materialize it first if it is costly. Nulls sort first.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from shelfmill.functions.sql import all_of, listed, quoted
-from shelfmill.operators.ranges import Cuts, constant_at, sample_cuts, with_ranges
+from shelfmill.functions.sql import all_of, constant_at, listed, quoted
+from shelfmill.operators.ranges import Cuts, sample_cuts, with_ranges
 from shelfmill.operators.relational import aggregate, extend, project
 
 
@@ -24,18 +25,18 @@ def with_row_number(
     frame: DataFrame, order: Sequence[str], name: str, *, by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows from 1 by ``order``, which must tell them apart, within the groups ``by``."""
-    located, (position,) = _locate(frame, [[*by, *order]], [len(by)])
-    number = f"{position.row().through} - {position.run(len(by)).before}"
-    return project(located, *frame.columns, **{name: number})
+    located, (counted,) = _locate(frame, [[*by, *order]], [len(by)])
+    number = f"{counted.row().through} - {counted.run(len(by)).before}"
+    return project(counted.cuts.distribute(located), *frame.columns, **{name: number})
 
 
 def with_running_offset(
     frame: DataFrame, order: Sequence[str], weight: str, name: str, *, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of the whole-number column ``weight`` over the group's earlier rows."""
-    located, (position,) = _locate(frame, [[*by, *order]], [len(by)], weight)
-    offset = f"{position.row().before} - {position.run(len(by)).before}"
-    return project(located, *frame.columns, **{name: offset})
+    located, (counted,) = _locate(frame, [[*by, *order]], [len(by)], weight)
+    offset = f"{counted.row().before} - {counted.run(len(by)).before}"
+    return project(counted.cuts.distribute(located), *frame.columns, **{name: offset})
 
 
 def with_ranks(
@@ -54,14 +55,19 @@ def with_ranks(
     rank is that of the last of them. Windows behind columns that go unused are pruned.
     """
     orders = [[*by, name, *(other for other in tie_break if other != name)] for name in columns]
-    located, positions = _locate(frame, orders, [len(by), len(by) + 1], weight)
-    ranks = {}
-    for name, position in zip(columns, positions):
-        group, ties = position.run(len(by)), position.run(len(by) + 1)
-        ranks[f"{name}_ordinal"] = f"{position.row().through} - {group.before}"
-        ranks[f"{name}_average"] = f"({ties.through} + {ties.before} + 1) / 2 - {group.before}"
-    ranks["n_ranked"] = f"{group.through} - {group.before}"
-    return project(located, *frame.columns, **ranks)
+    located, counted_orders = _locate(frame, orders, [len(by), len(by) + 1], weight)
+    added = []
+    for name, counted in zip(columns, counted_orders):
+        group, ties = counted.run(len(by)), counted.run(len(by) + 1)
+        ranks = {
+            f"{name}_ordinal": f"{counted.row().through} - {group.before}",
+            f"{name}_average": f"({ties.through} + {ties.before} + 1) / 2 - {group.before}",
+        }
+        if not added:
+            ranks["n_ranked"] = f"{group.through} - {group.before}"
+        located = extend(counted.cuts.distribute(located), **ranks)
+        added += ranks
+    return project(located, *frame.columns, *added)
 
 
 def with_previous(
@@ -83,8 +89,7 @@ def with_previous(
     return project(numbered.join(earlier, "_place", "left"), *frame.columns, **lagged)
 
 
-@dataclass(frozen=True)
-class _Span:
+class _Span(NamedTuple):
     """Expressions for the number of rows before a stretch of the order, and up to its end."""
 
     before: str
@@ -92,8 +97,8 @@ class _Span:
 
 
 @dataclass(frozen=True)
-class _Position:
-    """Builds position expressions from the exact sizes of an order's ranges and zones."""
+class _CountedOrder:
+    """A sort order with the exact sizes of its ranges and zones, which place any row in it."""
 
     cuts: Cuts
     sizes: Sequence[Row]
@@ -144,7 +149,7 @@ def _locate(
     orders: Sequence[Sequence[str]],
     depths: Sequence[int],
     weight: str | None = None,
-) -> tuple[DataFrame, list[_Position]]:
+) -> tuple[DataFrame, list[_CountedOrder]]:
     """Place every row in each order's ranges and zones, and count them all in one pass."""
     depths = [depth for depth in depths if depth]
     all_cuts = sample_cuts(frame, {f"_range{i}": order for i, order in enumerate(orders)})
@@ -163,7 +168,7 @@ def _locate(
     place_columns = ["order_no", "range_no", *(f"zone_{depth}" for depth in depths)]
     sizes = aggregate(places, place_columns, size="sum(size)").collect()
     return located, [
-        _Position(cuts, [row for row in sizes if row.order_no == i], weight)
+        _CountedOrder(cuts, [row for row in sizes if row.order_no == i], weight)
         for i, cuts in enumerate(all_cuts)
     ]
 
@@ -175,6 +180,12 @@ def _zone(cuts: Cuts, depth: int) -> str:
     of a value. Only a run that contains a cut can cross into another range. The *zone* is
     ``2i + 1`` for the run whose first cut is ``i``, and ``2i`` for all the runs that lie inside
     range ``i``. Zones ascend with the order, so their sizes give the bounds of crossing runs.
+
+    With years as runs, and cuts at the starred rows::
+
+        year   1990 1995 2020* 2020 2020* 2020 2021 2022* 2023
+        range  0    0    0     1    1     2    2    2     3
+        zone   0    0    1     1    1     1    4    5     6
     """
     zone_of_cut: list[int] = []
     for _, cuts_of_run in groupby(cut[:depth] for cut in cuts.values):

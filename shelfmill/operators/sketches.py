@@ -6,9 +6,9 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.sql import literal, quoted
+from shelfmill.functions.sql import constant_at, literal, quoted
 from shelfmill.operators.correlation import Couple, linear_fit, name_couples, stacked_pairs
-from shelfmill.operators.ranges import Cuts, constant_at, with_ranges
+from shelfmill.operators.ranges import Cuts, with_ranges
 from shelfmill.operators.relational import aggregate, keep_present, project
 from shelfmill.runtime import in_few_tasks
 

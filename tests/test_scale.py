@@ -22,7 +22,7 @@ def test_ranks_read_three_columns_and_take_one_even_shuffle_each(spark, sample_d
     plan = plan_of(QUERIES["ordinal_ranks"](spark, sample_dir))
     assert "ReadSchema: struct<seq:bigint,date_release:int,date_writing:int>" in plan
     assert "PushedFilters: [IsNotNull(date_release), IsNotNull(date_writing)]" in plan
-    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning"] * 2
+    assert re.findall(r"Exchange (\w+)", plan) == ["shufflepartitionidpassthrough"] * 2
 
 
 @pytest.mark.parametrize("name", ["clean_prices", "clean_fuzzy_years", "url_to_key"])
