@@ -81,6 +81,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
     print(f"Exported {write_dump(books, args.output, args.shop)} books")
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Make the catalog a copy of a Parquet table of books."""
+    Catalog.at(spark, args.catalog).adopt(read_parquet(spark, args.books, "books"))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep only the first record of each key."""
     Catalog.at(spark, args.catalog).compact()
@@ -147,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, catalog, pages)
     add(restore, catalog, loading)("dumps", nargs="+", help="each a file or a folder of parts")
     add(export, catalog)("output", help="a folder that does not exist yet")
+    add(adopt, catalog)("books", help="with the book fields and a unique seq")
     add(compact, catalog)
     add(count, catalog)
 

@@ -58,8 +58,8 @@ def leaderboard(counts: DataFrame, column: str, k: int = DEFAULT_TOP) -> DataFra
 def top_k_per_group(counts: DataFrame, group: str, column: str, k: int = DEFAULT_TOP) -> DataFrame:
     """Each group's ``k`` largest rows, with their ``rank`` and ``share`` of the group's total.
 
-    Spark applies the rank limit inside each partition before the shuffle, so the task of a hot
-    group receives k rows per partition, not the group.
+    For a k of up to 1,000, Spark applies the rank limit inside each partition before the shuffle,
+    so the task of a hot group receives k rows per partition, not the group.
     """
     window = f"PARTITION BY {quoted(group)} ORDER BY n_books DESC, {quoted(column)}"
     leaders = extend(counts, rank=f"row_number() OVER ({window})").where(f"rank <= {k}")

@@ -1,8 +1,8 @@
 """Genre labels to genre groups, by a taxonomy table that the caller supplies.
 
 A taxonomy has ``genre_label``, ``category`` and ``priority``. Labels match exactly, and a label
-that stands in several groups belongs to the one with the lowest priority. Wherever the result is
-a count, books are counted per label first and only those counts meet the taxonomy.
+that stands in several groups belongs to the one with the lowest priority. For plain counts,
+books are counted first and only those counts meet the taxonomy.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shelfmill.operators.counting import count_by
 from shelfmill.operators.dedup import first_per_key
 from shelfmill.operators.joins import lookup
-from shelfmill.operators.relational import aggregate, extend, keep_present, project, roll_up
+from shelfmill.operators.relational import aggregate, extend, keep_present, project, roll_up, stack
 from shelfmill.runtime import fits_broadcast
 
 
@@ -47,22 +47,13 @@ def category_counts(books: DataFrame, taxonomy: DataFrame, *also_by: str) -> Dat
 
 def listed_category_counts(books: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per category: books by main genre, by any listed genre, and by a listed genre only."""
-    mentions = books.selectExpr(
-        "seq", "posexplode(concat(array(genre), coalesce(genres_all, array()))) AS (place, label)"
-    )
-    per_book = aggregate(
-        with_category(mentions, taxonomy, label="label"),
-        ["seq", "category"],
-        is_main="min(place) = 0",
-        is_listed="max(place) > 0",
-    )
-    every_category = project(taxonomy, "category", is_main="false", is_listed="false")
+    every_category = project(taxonomy, "category", n_books="0L")
     return aggregate(
-        per_book.drop("seq").unionByName(every_category),
+        stack(_categories_per_combination(books, taxonomy), every_category),
         ["category"],
-        n_main="count_if(is_main)",
-        n_listed="count_if(is_listed)",
-        n_listed_only="count_if(is_listed AND NOT is_main)",
+        n_main="sum(if(is_main, n_books, 0))",
+        n_listed="sum(if(is_listed, n_books, 0))",
+        n_listed_only="sum(if(is_listed AND NOT is_main, n_books, 0))",
     )
 
 
@@ -101,12 +92,8 @@ def suggest_categories(books: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Each unmapped genre with the category that most of its books also list a genre of."""
     genres = project(keep_present(books, "genre"), "seq", "genre", "genres_all")
     unmapped = with_category(genres, taxonomy, keep_unmapped=True).where("category IS NULL")
-    listed = project(unmapped, "seq", "genre", label="explode(genres_all)")
-    votes = aggregate(
-        with_category(listed, taxonomy, label="label"),
-        ["genre", "category"],
-        n_votes="count(DISTINCT seq)",
-    )
+    voting = _categories_per_combination(unmapped, taxonomy)
+    votes = aggregate(voting, ["genre", "category"], n_votes="sum(n_books)")
     winners = first_per_key(extend(votes, _negated="-n_votes"), ["genre"], ["_negated", "category"])
     return project(
         count_by(unmapped, "genre").join(winners, "genre", "left"),
@@ -115,3 +102,21 @@ def suggest_categories(books: DataFrame, taxonomy: DataFrame) -> DataFrame:
         suggested_category="category",
         n_votes="coalesce(n_votes, 0)",
     )
+
+
+def _categories_per_combination(books: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Each category of each combination of ``genre`` and ``genres_all``, once, with ``n_books``.
+
+    ``is_main`` and ``is_listed`` say where the category occurs. Combinations repeat, so counting
+    them first keeps the shuffles from growing with the catalog.
+    """
+    combination = ["genre", "genres_all"]
+    labels = aggregate(books, combination, n_books="count(*)").selectExpr(
+        "*", "posexplode(concat(array(genre), coalesce(genres_all, array()))) AS (place, label)"
+    )
+    return aggregate(
+        with_category(labels, taxonomy, label="label", spread_by=combination),
+        [*combination, "n_books", "category"],
+        is_main="min(place) = 0",
+        is_listed="max(place) > 0",
+    )

@@ -1,7 +1,7 @@
 """What all loads into the catalog have in common."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ class Load:
 
     By default stored books win and new ones are appended, so repeating a load adds nothing. With
     ``clear`` the load replaces the catalog instead. Whatever a load sets aside is published as one
-    version of ``audit``, numbered ``batch`` if the load is a batch of a stream.
+    version of ``audit``; with ``strict``, damaged input fails the load before anything is stored.
     """
 
     catalog: Catalog
@@ -27,6 +27,11 @@ class Load:
     shop: Shop = SHOP
     batch: int | None = None
 
+    def for_batch(self, number: int) -> "Load":
+        """This load as one batch of a stream, audited as that version of ``<audit>/batches``."""
+        audit = OutputFolder(self.audit.spark, f"{self.audit.path}/batches")
+        return replace(self, audit=audit, batch=number)
+
     def wanted(self, candidates: DataFrame) -> DataFrame:
         """Those of ``candidates``, one per key, that this load would store."""
         return candidates if self.clear else self.catalog.unknown(candidates)

@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Delete a checkpoint once no DataFrame uses it, so that long-running streams leave none behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The keys of a stream never expire, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark renders the plan again after every adaptive stage; the short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs several JVM calls per column.

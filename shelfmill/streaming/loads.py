@@ -4,8 +4,6 @@ Keys never expire and batch loads add them too, so the written table itself is t
 is known, not a state store. That also makes a replayed batch add nothing.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,7 +32,7 @@ def ingest_pages(book_pages: DataFrame, load: Load, checkpoint: str) -> DataStre
     _refuse_clearing(load)
 
     def step(batch: DataFrame, number: int) -> None:
-        collect.ingest_pages(batch, replace(load, batch=number))
+        collect.ingest_pages(batch, load.for_batch(number))
 
     return for_each_batch(book_pages, step, checkpoint)
 
@@ -44,7 +42,7 @@ def restore_records(dump_lines: DataFrame, load: Load, checkpoint: str) -> DataS
     _refuse_clearing(load)
 
     def step(batch: DataFrame, number: int) -> None:
-        restore.restore_records(batch, replace(load, batch=number))
+        restore.restore_records(batch, load.for_batch(number))
 
     return for_each_batch(dump_lines, step, checkpoint)
 
@@ -73,7 +71,7 @@ def collect_listing(
             "blocked_book_pages": blocked_fetches(fetched, shop),
         }
         records = parse_pages(waiting.linked_pages(load), shop, strict=load.strict)
-        replace(load, batch=number).commit(records, ["page_seq"], set_aside)
+        load.for_batch(number).commit(records, ["page_seq"], set_aside)
 
     both = stack(extend(listing_pages, is_listing="true"), extend(book_pages, is_listing="false"))
     return for_each_batch(both, step, f"{checkpoint}/stream")
@@ -129,6 +127,7 @@ class _WaitingRoom:
         pages = self._pages.read()
         unstored = load.wanted(aggregate(pages, ["book_key"], batch="min(batch)"))
         matched = materialize(unstored.join(distinct_keys(self._links.read()), "book_key", "semi"))
+        # At most one number per batch comes back.
         batches = [row.batch for row in distinct_keys(matched, "batch").collect()]
         candidates = prefiltered(pages.where(pages["batch"].isin(batches)), matched)
         return first_book_pages(candidates).join(matched, "book_key", "semi").drop("batch")

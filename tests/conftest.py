@@ -9,8 +9,9 @@ from shelfmill.sources.folders import OutputFolder
 from tests import awkward_shop
 from tests.support import QueryRuns, frame, setting, write_tables
 
-# Tiny inputs never repay the optimizing compiler or a concurrent garbage collector.
+# Tiny inputs never repay the optimizing compiler, a concurrent garbage collector or RocksDB.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        "spark.sql.streaming.stateStore.providerClass": IN_MEMORY_STATE,
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session(local_cores=4, settings=settings)

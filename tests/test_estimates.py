@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from shelfmill.operators.correlation import Couple, spearman
+from shelfmill.operators.prediction import with_predicted_category
 from shelfmill.operators.sketches import estimate_spearman, frequent_values
 from shelfmill.queries import correlations, correlations_sql, estimates
+from shelfmill.schema import BOOKS
 from tests import plain_queries
-from tests.support import rows_of, run_sql, stored_rows, values
+from tests.support import frame, rows_of, run_sql, stored_rows, values
 
 
 def test_distinct_counts_are_close(dataset):
@@ -102,6 +104,14 @@ def test_every_book_outside_training_gets_a_known_category(dataset):
     assert {row["predicted_category"] for row in found} <= set(training.values())
 
 
+@pytest.mark.parametrize("categories", [[], ["study"]])
+def test_genre_model_needs_neither_texts_nor_variety(spark, categories):
+    columns = {**BOOKS, "category": "string"}
+    labelled = frame(spark, columns, [{"category": name} for name in categories])
+    predicted = with_predicted_category(frame(spark, columns, [{}]), labelled)
+    assert values(predicted, "predicted_category") == (categories or [None])
+
+
 def test_genre_model_beats_the_commonest_category_and_repeats_itself(spark, sample_dir):
     first, second = (rows_of(estimates.predict_category(spark, sample_dir)) for _ in range(2))
     held_out = [row for row in first if row["role"] == "holdout"]

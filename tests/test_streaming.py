@@ -62,7 +62,7 @@ def test_pages_are_ingested_once(feed, load):
         {"book_pages": later},
     )
     assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/b/", "b")]
-    assert values(load.audit.read("blocked_book_pages", 0), "seq") == [2]
+    assert values(load.for_batch(0).audit.read("blocked_book_pages", 0), "seq") == [2]
 
 
 def test_dump_records_are_restored_once(feed, load):
@@ -73,7 +73,7 @@ def test_dump_records_are_restored_once(feed, load):
         {"dump_lines": [(1, 2, '{"book_key": "/a/"},'), (2, 0, '{"book_key": "/b/"}')]},
     )
     assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/b/", None)]
-    assert values(load.audit.read("bad_records", 0), "line_no") == [1]
+    assert values(load.for_batch(0).audit.read("bad_records", 0), "line_no") == [1]
 
 
 def test_links_and_pages_wait_for_each_other_across_restarts(feed, load):
