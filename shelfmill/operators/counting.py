@@ -44,14 +44,16 @@ def top_k(counts: DataFrame, column: str, k: int = DEFAULT_TOP) -> DataFrame:
 
 def leaderboard(counts: DataFrame, column: str, k: int = DEFAULT_TOP) -> DataFrame:
     """The :func:`top_k` rows with their ``rank``, their sum ``top_total`` and a ``title``."""
-    # These windows see only the k kept rows.
-    in_order = f"ORDER BY n_books DESC, {quoted(column)}"
-    all_kept = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return top_k(counts, column, k).selectExpr(
-        f"row_number() OVER ({in_order}) AS rank",
-        "*",
-        f"sum(n_books) OVER ({all_kept}) AS top_total",
-        f"concat('Top-', count(*) OVER ({all_kept})) AS title",
+    # Only the k kept rows are gathered.
+    entry = f"struct(-n_books AS negated, {quoted(column)} AS value, struct(*) AS counted)"
+    kept = aggregate(
+        top_k(counts, column, k), entries=f"sort_array(collect_list({entry}))", total="sum(n_books)"
+    )
+    return kept.selectExpr("*", "posexplode(entries) AS (place, entry)").selectExpr(
+        "place + 1 AS rank",
+        "entry.counted.*",
+        "total AS top_total",
+        "concat('Top-', size(entries)) AS title",
     )
 
 

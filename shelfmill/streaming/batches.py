@@ -22,6 +22,20 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def run_one_batch(writer: DataStreamWriter) -> None:
+    """Process the next batch and stop, leaving the rest of the input for a restart.
+
+    The trigger fires once at the start and then not for a century, so the stream is stopped while
+    it is idle and no write is interrupted.
+    """
+    query = writer.trigger(processingTime="36500 days").start()
+    try:
+        while query.lastProgress is None and not query.awaitTermination(0.05):
+            pass
+    finally:
+        query.stop()
+
+
 def first_arrivals(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's first row, emitted once, for a query in update mode. Keys never expire.
 

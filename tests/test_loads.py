@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from shelfmill.operators.pages import PageRange
 from shelfmill.plans import collect
 from shelfmill.plans.restore import restore_dumps
+from shelfmill.shop import Shop
 from shelfmill.sources.catalog import Catalog
+from shelfmill.sources.dump_files import read_dumps, write_dump
 from tests.support import BASE, CAPTCHA, book_page, frame, listing_page, setting, shelf, values
 
 OLD = ("/old/", "stored")
@@ -157,6 +159,20 @@ def test_a_strict_restore_refuses_damage(spark, load, dump, reason):
     assert shelf(load.catalog) == [OLD]
 
 
+def test_another_shop_has_its_own_addresses_and_member_names(spark, tmp_path, load):
+    shop = Shop("https://other.example", "[^?]+", dump_members={"book_key": "id", "book_name": "t"})
+    load, address = replace(load, shop=shop), f"{shop.base_url}/new/digital/page-1/"
+    listings = frame(spark, "listing_pages", [(1, address, listing_page(1, 1, "/a/")[2])])
+    pages = frame(spark, "book_pages", [(1, f"{shop.base_url}/a/", book_page(1, "", "a")[2])])
+    collect.collect_listing(listings, pages, load, PageRange("new/digital"))
+
+    write_dump(load.catalog.read(), f"{tmp_path}/dump", shop)
+    lines = read_dumps(spark, f"{tmp_path}/dump")
+    assert '{"id":"/a/","t":"a"}' in values(lines, "line_text")
+    assert restore_dumps(lines, replace(load, clear=True)).count() == 2
+    assert shelf(load.catalog) == [OLD, ("/a/", "a")]
+
+
 def test_a_replacement_that_fails_midway_leaves_the_catalog_as_it_was(spark, load):
     failing = spark.range(9).selectExpr(
         "id AS seq", "if(id < 8, 'k', raise_error('lost')) AS book_key"

@@ -1,5 +1,6 @@
 """Streams that are stopped after every batch and then made to process it again."""
 
+import os
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from shelfmill.plans.reports import RATINGS
 from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.tables import read_stream
 from shelfmill.streaming import loads, monitors
-from shelfmill.streaming.batches import drain
+from shelfmill.streaming.batches import drain, run_one_batch
 from tests.support import (
     BASE,
     CAPTCHA,
@@ -65,6 +66,20 @@ def test_pages_are_ingested_once(feed, load):
     assert values(load.for_batch(0).audit.read("blocked_book_pages", 0), "seq") == [2]
 
 
+def test_a_stream_stops_with_input_left_and_resumes(spark, tmp_path, load):
+    (tmp_path / "pages").mkdir()
+    for seq, title in enumerate("ab"):
+        path = tmp_path / f"pages/{title}.parquet"
+        pq.write_table(arrow_table("book_pages", [book_page(seq, f"/{title}/", title)]), path)
+        os.utime(path, (seq + 1, seq + 1))
+    pages = read_stream(spark, f"{tmp_path}/pages", "book_pages", files_per_batch=1)
+
+    run_one_batch(loads.ingest_pages(pages, load, f"{tmp_path}/checkpoint"))
+    assert shelf(load.catalog) == [OLD, ("/a/", "a")]
+    drain(loads.ingest_pages(pages, load, f"{tmp_path}/checkpoint"))
+    assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/b/", "b")]
+
+
 def test_dump_records_are_restored_once(feed, load):
     # The cut-off record is made up for the test.
     feed.run(
