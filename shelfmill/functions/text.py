@@ -11,8 +11,8 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
 def strip(text: str) -> str:
@@ -32,7 +32,7 @@ def drop_last(text: str, count: int) -> str:
 
 def to_int(text: str) -> str:
     """Read an optional sign and ASCII digits within 32 bits; anything else is null."""
-    return f"try_cast(regexp_substr({strip(text)}, {literal(_INTEGER)}) AS int)"
+    return f"try_cast({_only(text, _INTEGER)} AS int)"
 
 
 def to_decimal(text: str) -> str:
@@ -40,4 +40,10 @@ def to_decimal(text: str) -> str:
 
     A bare cast would also accept ``1e3``, ``NaN`` and ``12d``.
     """
-    return f"try_cast(regexp_substr({strip(text)}, {literal(_DECIMAL)}) AS double)"
+    return f"try_cast({_only(text, _DECIMAL)} AS double)"
+
+
+def _only(text: str, pattern: str) -> str:
+    """The match of ``pattern`` if the text holds nothing else but white space; otherwise null."""
+    padded = literal(rf"(?U)\A\s*+({pattern})\s*+\z")
+    return f"get(regexp_extract_all({text}, {padded}, 1), 0)"

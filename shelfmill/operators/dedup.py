@@ -7,13 +7,11 @@ rows sends one row per partition to its reducer.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmill.functions.sql import listed, once, quoted
+from shelfmill.operators.joins import prefiltered
 from shelfmill.operators.relational import aggregate, project
-from shelfmill.runtime import broadcast_limit, estimated_bytes, fits_broadcast, materialize
-
-_ROW_OVERHEAD_BYTES = 16
+from shelfmill.runtime import estimated_bytes, fits_broadcast
 
 
 def first_per_key(
@@ -41,21 +39,6 @@ def unknown_to(incoming: DataFrame, stored: DataFrame, key: str = "book_key") ->
     return incoming.join(distinct_keys(known, key), key, "left_anti")
 
 
-def prefiltered(table: DataFrame, asked: DataFrame, key: str = "book_key") -> DataFrame:
-    """Thin out a large ``table`` at its scan, ahead of a join with ``asked`` on a text ``key``.
-
-    The asked keys are measured, and broadcast only if they fit the session's limit; then a small
-    load never shuffles a large table. Otherwise the table is left whole for the join to filter.
-    """
-    if fits_broadcast(table):
-        return table
-    keys = materialize(distinct_keys(asked, key))
-    measure = f"coalesce(sum(octet_length({quoted(key)}) + {_ROW_OVERHEAD_BYTES}), 0)"
-    if aggregate(keys, size=measure).collect()[0].size > broadcast_limit(table.sparkSession):
-        return table
-    return table.join(F.broadcast(keys), key, "left_semi")
-
-
 def _one_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, count_as: str | None
 ) -> DataFrame:

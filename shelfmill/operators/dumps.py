@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from shelfmill.functions import json_text
 from shelfmill.functions.sql import listed, literal, names_where, once
-from shelfmill.operators.dedup import distinct_keys, first_per_key, prefiltered
-from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup
+from shelfmill.operators.dedup import distinct_keys, first_per_key
+from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup, prefiltered
 from shelfmill.operators.relational import aggregate, extend, project
 from shelfmill.runtime import materialize
 from shelfmill.schema import BOOK_FIELDS, VALUE_FIELDS

@@ -1,17 +1,20 @@
-"""A many-to-one join that is safe whatever the size of the table and the skew of the rows."""
+"""Joins that are safe whatever the size of the tables and the skew of their keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.sql import listed
-from shelfmill.operators.relational import extend, project
-from shelfmill.runtime import broadcast_limit, estimated_bytes, shuffle_partitions
+from shelfmill.functions.sql import listed, quoted
+from shelfmill.operators.relational import aggregate, extend, project
+from shelfmill.runtime import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_partitions
 
 # What a row of up to three numbers takes, for callers that size a table by counting it.
 NUMBER_ROW_BYTES = 32
 
+# Salts reach reducers by hash; several for each even out the collisions.
+_SALTS_PER_REDUCER = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -41,6 +44,28 @@ def lookup(
 
 
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``_salt``, with one value per reducer. It is a hash, so retried tasks agree on it."""
-    salts = shuffle_partitions(rows.sparkSession)
+    """Add ``_salt``, with a few values per reducer. It is a hash, so retried tasks agree on it."""
+    salts = _SALTS_PER_REDUCER * shuffle_partitions(rows.sparkSession)
     return extend(rows, _salt=f"pmod(xxhash64({listed(spread_by)}), {salts})")
+
+
+def sieve(table: DataFrame, asked: DataFrame, key: str = "book_key") -> tuple[DataFrame, DataFrame]:
+    """Split ``table`` at its scan into the rows whose key may be ``asked``, and all others.
+
+    This keeps a small load from shuffling a large table. The asked keys become a Bloom filter,
+    held as a table of 64-bit words whose number is fixed by the session's broadcast limit. Every
+    row with an asked key passes. Few others do, until millions of keys begin to fill the filter.
+    """
+    n_words = broadcast_limit(table.sparkSession) // NUMBER_ROW_BYTES
+    if n_words < 1 or fits_broadcast(table):
+        return table, table.limit(0)
+    word = f"pmod(xxhash64({quoted(key)}), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, (hash({quoted(key)}) >> {at}) & 63)" for at in (0, 6, 12))
+    words = aggregate(project(asked, key, _word=word), ["_word"], _bits=f"bit_or({bits})")
+    passes = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+    return tuple(table.join(F.broadcast(words), passes, how) for how in ("semi", "anti"))
+
+
+def prefiltered(table: DataFrame, asked: DataFrame, key: str = "book_key") -> DataFrame:
+    """The rows that pass the :func:`sieve`, for an exact join with ``asked`` to finish."""
+    return sieve(table, asked, key)[0]

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.functions.sql import literal
-from shelfmill.operators.dedup import first_per_key, last_per_key, prefiltered
-from shelfmill.operators.joins import lookup
+from shelfmill.operators.dedup import first_per_key, last_per_key
+from shelfmill.operators.joins import lookup, prefiltered
 from shelfmill.operators.pages import (
     PageRange,
     blocked_fetches,
@@ -111,8 +111,8 @@ def collect_resumably(
     if stops is not None:
         lines = lookup(lines, stops, ["file_id"], "left", spread_by=["line_no"])
         lines = lines.where("(line_no >= stop_line) IS NOT TRUE")
-    run_no = max(offsets.folder.versions(), default=-1) + 2
-    mentions = extend(_line_mentions(lines, load.shop), run_no=str(run_no))
+    earlier_runs = offsets.folder.next_number()
+    mentions = extend(_line_mentions(lines, load.shop), run_no=str(earlier_runs + 1))
     stored = _collect(mentions, _FILE_ORDER, book_pages, load, {})
     reached = stack(saved, project(lines, "file_id", next_line="line_no + 1"))
     offsets.replace(aggregate(reached, ["file_id"], next_line="max(next_line)"))

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.dedup import first_per_key, unknown_to
-from shelfmill.operators.joins import lookup
+from shelfmill.operators.joins import lookup, sieve
 from shelfmill.operators.relational import aggregate, extend, project, stack, with_scalar
 from shelfmill.runtime import materialize
 from shelfmill.schema import CATALOG
@@ -65,14 +65,15 @@ class Catalog:
 
         A replacement takes the ``seq`` of the key's first row, so a repeat changes nothing.
         """
-        stored, records = self.read(), materialize(records)
-        places = aggregate(stored, ["book_key"], seq="min(seq)")
+        records = materialize(records)
+        affected, untouched = sieve(self.read(), records)
+        places = aggregate(affected, ["book_key"], seq="min(seq)")
         replaced = project(records, "book_key", _is_replaced="true")
-        marked = lookup(stored, replaced, ["book_key"], "left", spread_by=["seq"])
+        marked = lookup(affected, replaced, ["book_key"], "left", spread_by=["seq"])
         kept = marked.where("_is_replaced IS NULL")
         updated = records.join(places, "book_key")
         inserted = self._numbered(records.join(places, "book_key", "left_anti"), arrival)
-        self.table.replace(stack(kept, updated, inserted))
+        self.table.replace(stack(untouched, kept, updated, inserted))
         return records
 
     def compact(self) -> None:

@@ -51,6 +51,10 @@ class OutputFolder:
         """The paths of the complete versions before the current one."""
         return list(self.versions().values())[:-1]
 
+    def next_number(self) -> int:
+        """The number after the current version's. Versions are counted from 0."""
+        return max(self.versions(), default=-1) + 1
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give an unused path to write to, and publish it if the block succeeds.
@@ -58,7 +62,7 @@ class OutputFolder:
         Streams pass their batch number, so that a replayed batch is the same version again.
         """
         if number is None:
-            number = max(self.versions(), default=-1) + 1
+            number = self.next_number()
         path = f"{self.path}/{_prefix(number)}-{uuid.uuid4().hex[:8]}"
         yield path
         marker, files = open_path(self.spark, f"{path}/{_MARKER}")

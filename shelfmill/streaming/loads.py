@@ -7,7 +7,8 @@ is known, not a state store. That also makes a replayed batch add nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmill.operators.dedup import distinct_keys, prefiltered, unknown_to
+from shelfmill.operators.dedup import distinct_keys, unknown_to
+from shelfmill.operators.joins import prefiltered
 from shelfmill.operators.pages import (
     PageRange,
     blocked_fetches,

@@ -2,6 +2,8 @@
 
 After each batch a monitor publishes its table as the version of ``output`` that has the batch's
 number. An output folder therefore belongs to one checkpoint.
+
+A batch that may be read twice is materialized first: every read would rewrite the stream's state.
 """
 
 from collections.abc import Sequence
@@ -21,7 +23,7 @@ from shelfmill.operators.counting import DEFAULT_TOP, count_by, leaderboard
 from shelfmill.operators.pages import fetch_outcomes
 from shelfmill.operators.relational import aggregate, extend, keep_present, project, stack
 from shelfmill.operators.taxonomy import with_category
-from shelfmill.runtime import cached
+from shelfmill.runtime import materialize
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.folders import OutputFolder
 from shelfmill.streaming.batches import first_arrivals, for_each_batch
@@ -53,12 +55,11 @@ def track_categories(
     """
 
     def step(new_books: DataFrame, number: int) -> None:
-        per_genre = aggregate(new_books, ["genre"], n_books="count(*)")
-        with cached(per_genre):
-            mapped = with_category(per_genre, taxonomy, keep_unmapped=True, spread_by=["genre"])
-            added = project(mapped, "n_books", category="coalesce(category, '')")
-            totals = _running_totals(added, "category", ["n_books"], output, number)
-            output.publish({"counts": totals}, number)
+        per_genre = materialize(aggregate(new_books, ["genre"], n_books="count(*)"))
+        mapped = with_category(per_genre, taxonomy, keep_unmapped=True, spread_by=["genre"])
+        added = project(mapped, "n_books", category="coalesce(category, '')")
+        totals = _running_totals(added, "category", ["n_books"], output, number)
+        output.publish({"counts": totals}, number)
 
     firsts = first_arrivals(project(books, "book_key", "seq", "genre"), "book_key", ["seq"])
     return for_each_batch(firsts, step, checkpoint, "update")
@@ -73,10 +74,10 @@ def track_correlation(
     It grows with their different values, not with the rows.
     """
 
-    def step(joint: DataFrame, number: int) -> None:
-        with cached(joint):
-            fit, coefficient = joint_linear_fit(joint), joint_spearman(joint)
-            output.publish({"summary": with_spearman(fit, coefficient)}, number)
+    def step(state: DataFrame, number: int) -> None:
+        joint = materialize(state)
+        summary = with_spearman(joint_linear_fit(joint), joint_spearman(joint))
+        output.publish({"summary": summary}, number)
 
     pairs = pairs_of(rows, couple, carry=())
     return for_each_batch(joint_table(pairs), step, checkpoint, "complete")

@@ -109,11 +109,14 @@ def test_a_stopped_collect_resumes_and_survives_lost_offsets(spark, tmp_path, pa
     assert runs == [(None, "/old/"), (1, "/a/"), (2, "/z/")]
 
 
-def test_a_small_load_into_a_large_catalog_skips_known_keys(spark, pages, load):
+def test_small_loads_into_a_large_catalog_find_their_keys(spark, pages, load):
     keys = "if(id = 7, '/z/', sha2(string(id), 256)) AS book_key"
     load.catalog.adopt(spark.range(20_000).selectExpr("id AS seq", keys))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2000"):
         assert collect.ingest_pages(pages, load).count() == 2
+        collect.refresh_catalog(pages, load.catalog)
+    stored = shelf(load.catalog)
+    assert (len(stored), stored[7]) == (20_002, ("/z/", "z again"))
 
 
 def test_refresh_replaces_all_rows_of_a_key_in_place(spark, pages, load):

@@ -57,8 +57,10 @@ def test_a_lookup_in_a_large_table_spreads_a_hot_key(spark, no_broadcasts):
     assert max(sum(row[2] == task for row in placed) for task in range(4)) < 30_000
 
 
-@pytest.mark.parametrize(("n_asked", "n_left"), [(10, 10), (500, 5000)])
-def test_keys_are_broadcast_only_within_the_limit(spark, n_asked, n_left):
+@pytest.mark.parametrize(("n_asked", "n_left"), [(0, 0), (10, 10), (200, 300), (4000, 5000)])
+def test_a_filter_of_fixed_size_passes_every_asked_key_and_few_others(spark, n_asked, n_left):
     table, asked = (spark.range(n).selectExpr("string(id) AS book_key") for n in (5000, n_asked))
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
-        assert prefiltered(table, asked).count() == n_left
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4000"):
+        left = values(prefiltered(table, asked), "book_key")
+    assert set(left) >= set(values(asked, "book_key"))
+    assert len(left) <= n_left
