@@ -9,10 +9,11 @@ An edge points from the larger ``node`` to the smaller ``root``.
 """
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup
 from shelfmill.operators.relational import aggregate, project, stack
@@ -27,14 +28,16 @@ def components(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACT
 
     ``edges`` has the bigint columns ``node`` and ``root``, in either order.
     """
-    contract = _contraction(edges_per_contraction)
+    contract, edges = _contraction(edges_per_contraction), _directed(edges)
     while True:
-        edges = materialize(_directed(edges).mapInArrow(contract, "node bigint, root bigint"))
-        n_nodes, n_unsettled = _progress(edges)
+        edges = materialize(edges.mapInArrow(contract, "node bigint, root bigint"))
+        n_edges, n_nodes, n_unsettled = _progress(edges)
         node_bytes = n_nodes * NUMBER_ROW_BYTES
         if n_unsettled == 0:
             break
-        edges = _small_star(materialize(_large_star(edges, node_bytes)), node_bytes)
+        moved = _small_star(materialize(_large_star(edges, node_bytes)), node_bytes)
+        # The fuller a task, the more of its edges meet.
+        edges = _directed(moved).coalesce(ceil(n_edges / edges_per_contraction))
     sizes = aggregate(edges, ["root"], size="count(*) + 1")
     members = lookup(edges, sizes, ["root"], spread_by=["node"], table_bytes=node_bytes)
     return stack(members, project(sizes, "root", "size", node="root"))
@@ -45,12 +48,17 @@ def _directed(edges: DataFrame) -> DataFrame:
     return project(proper, node="greatest(node, root)", root="least(node, root)").distinct()
 
 
-def _progress(edges: DataFrame) -> tuple[int, int]:
-    """Count all nodes, and those that are neither a pure root nor a leaf with one root."""
-    ends = edges.selectExpr("posexplode(array(root, node)) AS (points_down, id)")
-    per_node = aggregate(ends, ["id"], is_unsettled="count(*) > 1 AND max(points_down) = 1")
-    totals = aggregate(per_node, n_nodes="count(*)", n_unsettled="count_if(is_unsettled)")
-    return tuple(totals.collect()[0])
+def _progress(edges: DataFrame) -> Row:
+    """Count edges, nodes, and the nodes that are neither a pure root nor a leaf with one root."""
+    ends = edges.selectExpr("posexplode(array(root, node)) AS (is_upper_end, id)")
+    per_node = aggregate(ends, ["id"], degree="count(*)", n_roots="sum(is_upper_end)")
+    totals = aggregate(
+        per_node,
+        n_edges="sum(n_roots)",
+        n_nodes="count(*)",
+        n_unsettled="count_if(n_roots > 0 AND degree > 1)",
+    )
+    return totals.collect()[0]
 
 
 def _large_star(edges: DataFrame, node_bytes: int) -> DataFrame:

@@ -63,6 +63,8 @@ class OutputFolder:
         """
         if number is None:
             number = self.next_number()
+        elif number == 0 and self.next_number() > 1:
+            raise FileExistsError(f"{self.path} holds the batches of another stream")
         path = f"{self.path}/{_prefix(number)}-{uuid.uuid4().hex[:8]}"
         yield path
         marker, files = open_path(self.spark, f"{path}/{_MARKER}")
@@ -96,7 +98,8 @@ class FileTable:
         spark, path = self.folder.spark, self.folder.current()
         if path is None:
             return conform(spark.range(0), self.columns).limit(0)
-        return spark.read.load(path, self.file_format, ddl(self.columns), **self.options)
+        reader = spark.read.option("recursiveFileLookup", "true")
+        return reader.load(path, self.file_format, ddl(self.columns), **self.options)
 
     def append(self, rows: DataFrame) -> None:
         path = self.folder.current()
@@ -110,8 +113,10 @@ class FileTable:
         with self.folder.new_version() as path:
             self._write(rows, path)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        conform(rows, self.columns).write.save(path, self.file_format, "append", **self.options)
+    def _write(self, rows: DataFrame, version: str) -> None:
+        # Appending to one folder would also commit the finished tasks of a job that was killed.
+        path = f"{version}/write={uuid.uuid4()}"
+        conform(rows, self.columns).write.save(path, self.file_format, **self.options)
 
 
 def _prefix(number: int) -> str:

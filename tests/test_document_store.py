@@ -63,6 +63,6 @@ def test_loads_work_through_a_connector(spark, tmp_path, load):
 def test_json_documents_are_sparse_and_batched(spark, tmp_path, load):
     catalog = json_catalog(spark, f"{tmp_path}/store", batch_size=1)
     ingest_overlapping_pages(spark, replace(load, catalog=catalog))
-    batches = [path.read_text() for path in tmp_path.glob("store/*/*.json")]
+    batches = [path.read_text() for path in tmp_path.glob("store/**/*.json")]
     members = [sorted(json.loads(batch)) for batch in batches if batch]
     assert members == [["book_key", "book_name", "page_seq", "parse_errors", "seq"]] * 3

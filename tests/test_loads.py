@@ -176,6 +176,15 @@ def test_another_shop_has_its_own_addresses_and_member_names(spark, tmp_path, lo
     assert shelf(load.catalog) == [OLD, ("/a/", "a")]
 
 
+def test_files_left_by_a_killed_load_are_never_published(tmp_path, pages, load):
+    part = max(tmp_path.glob("catalog/**/part-*"), key=lambda path: path.stat().st_size)
+    finished_task = part.parent / "_temporary/0/task_202403010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-killed.parquet").write_bytes(part.read_bytes())
+    collect.ingest_pages(pages, load)
+    assert shelf(load.catalog) == [OLD, ("/z/", "z"), ("/a/", "a")]
+
+
 def test_a_replacement_that_fails_midway_leaves_the_catalog_as_it_was(spark, load):
     failing = spark.range(9).selectExpr(
         "id AS seq", "if(id < 8, 'k', raise_error('lost')) AS book_key"

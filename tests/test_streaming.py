@@ -169,3 +169,10 @@ def test_late_and_repeated_fetches_count_once_on_their_day(feed):
     )
     days = [(date(2024, 3, 1), 2, 1, 1, 0.5), (date(2024, 3, 28), 1, 0, 0, 0.0)]
     assert_same_rows(rows_of(feed.output.read("counts")), days)
+
+
+def test_a_new_stream_cannot_hide_behind_the_batches_of_an_old_one(spark, feed):
+    for number in (0, 0, 1):
+        feed.output.publish({"counts": spark.range(1)}, number)
+    with pytest.raises(FileExistsError, match="another stream"):
+        feed.output.publish({"counts": spark.range(1)}, 0)
