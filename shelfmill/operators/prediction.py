@@ -41,11 +41,12 @@ def with_plane_estimate(
 
 
 def with_predicted_category(
-    books: DataFrame, labelled: DataFrame, features: int = 2**16, smoothing: float = 0.1
+    books: DataFrame, labelled: DataFrame, features: int = 2**16, smoothing: float = 0.3
 ) -> DataFrame:
     """Add ``predicted_category`` to ``books``, learnt from the ``category`` of ``labelled`` ones.
 
-    The model is naive Bayes over hashed words and tags, so its size is categories times
+    The model is complement naive Bayes (Rennie et al., 2003), which does not favour the large
+    categories as the plain kind does. Words and tags are hashed, so its size is categories times
     ``features`` whatever the catalog's. Its counts are whole numbers, so the same books give the
     same model. Without labelled books the prediction is null.
     """
@@ -61,6 +62,7 @@ def with_predicted_category(
                 predictionCol="_predicted",
                 probabilityCol="",
                 rawPredictionCol="",
+                modelType="complement",
                 smoothing=smoothing,
             ),
         ]
