@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfmill.functions import json_text
 from shelfmill.functions.sql import once, quoted
 from shelfmill.operators.relational import aggregate, extend, project, stack
-from shelfmill.runtime import materialize
+from shelfmill.runtime import materialize, setting
 
 # A nested schema: each member's type, or the schema of the object it holds.
 Schema = dict[str, "str | Schema"]
@@ -19,8 +19,6 @@ Schema = dict[str, "str | Schema"]
 # More paths than this means that member names hold data, and no table can have such a schema.
 MAX_SCHEMA_PATHS = 10_000
 
-_OBJECT = "map<string, variant>"
-
 
 def describe_paths(documents: DataFrame) -> DataFrame:
     """Each dotted member ``path`` with ``n_present``, its non-null values, and ``inferred_type``.
@@ -83,31 +81,25 @@ def _member_kinds(documents: DataFrame) -> DataFrame:
     """Count values per path of names ``steps`` and JSON ``kind``, one nesting level per pass.
 
     Objects with the same members of the same types are counted first, and only one of them is
-    taken apart. A document that repeats a member name has no such shape and stands for itself.
+    taken apart. Of a repeated member name, the last value counts.
     """
-    shape = "coalesce(schema_of_variant(try_parse_json(document)), document)"
-    per_shape = aggregate(
-        project(documents, "document", shape=once(shape)),
-        ["shape"],
-        n="count(*)",
-        example="any_value(document)",
-    )
-    members = once(json_text.parse("example", _OBJECT))
-    objects = project(per_shape, "n", steps="CAST(array() AS array<string>)", members=members)
-    levels = []
-    while True:
-        level = materialize(_count_members(objects))
-        levels.append(level.drop("nested"))
-        deeper = level.where("kind = 'object'")
-        if deeper.isEmpty():
-            return stack(*levels)
-        objects = project(deeper, "n", "steps", members=f"CAST(nested AS {_OBJECT})")
+    with setting(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        per_shape = aggregate(
+            project(documents, "document", shape=once("schema_of_variant(parse_json(document))")),
+            ["shape"],
+            n="count(*)",
+            nested="parse_json(any_value(document))",
+        )
+        objects, levels = extend(per_shape, steps="CAST(array() AS array<string>)"), []
+        while not levels or not objects.isEmpty():
+            level = materialize(_count_members(objects))
+            levels.append(level.drop("nested"))
+            objects = level.where("kind = 'object'")
+    return stack(*levels)
 
 
 def _count_members(objects: DataFrame) -> DataFrame:
-    comes_again = "array_contains(slice(map_keys(members), i + 2, size(members)), member.key)"
-    last_of_each = f"filter(map_entries(members), (member, i) -> NOT {comes_again})"
-    values = objects.selectExpr("steps", "n", f"inline({last_of_each})")
+    values = objects.selectExpr("steps", "n", "explode(CAST(nested AS map<string, variant>))")
     counted = aggregate(
         extend(values, shape="schema_of_variant(value)"),
         ["steps", "key", "shape"],

@@ -45,7 +45,8 @@ def mongodb_catalog(
 ) -> Catalog:
     """A catalog in MongoDB. The MongoDB Spark connector, version 10 or later, must be installed.
 
-    Documents are upserted by ``seq`` in batches, so a retried task stores nothing twice.
+    Documents are upserted by ``seq`` in batches, so a retried task stores nothing twice. Clearing,
+    refreshing and compacting rewrite the collection in place, and keep no earlier version.
     """
     options = {
         "connection.uri": uri,

@@ -3,11 +3,12 @@ import os
 import pytest
 
 from shelfmill.plans.load import Load
+from shelfmill.runtime import setting
 from shelfmill.session import build_session
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import OutputFolder
 from tests import awkward_shop
-from tests.support import QueryRuns, frame, setting, write_tables
+from tests.support import QueryRuns, frame, write_tables
 
 # Tiny inputs never repay the optimizing compiler, a concurrent garbage collector or RocksDB.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

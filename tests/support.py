@@ -2,7 +2,6 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -120,16 +119,6 @@ def assert_same_rows(actual, expected):
         assert same, f"{got!r:.600} != {wanted!r:.600}"
 
 
-@contextmanager
-def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _sorted_tuples(rows):
     tuples = (tuple(row.values()) if isinstance(row, dict) else row for row in rows)
     return sorted(tuples, key=_sort_key)

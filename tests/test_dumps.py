@@ -5,10 +5,11 @@ import json
 import pytest
 
 from shelfmill.operators import documents, dumps
+from shelfmill.runtime import setting
 from shelfmill.sources.dump_files import read_dumps, write_dump
 from shelfmill.sources.link_lists import read_links
 from shelfmill.sources.text import read_lines
-from tests.support import frame, rows_of, setting, values
+from tests.support import frame, rows_of, values
 
 STATUSES = {
     '{"book_key": "/a/"},': "good",
@@ -84,11 +85,10 @@ def test_overrides_replace_nested_types_and_keep_the_rest(spark):
 
 
 def test_a_repeated_member_counts_once_with_its_last_value(spark):
-    found = frame(
-        spark, {"document": "string"}, [('{"a": "x", "a": 1.0, "b": 12345678901234567890}',)]
-    )
-    described = values(documents.describe_paths(found), "path", "n_present", "inferred_type")
-    assert described == [("a", 1, "double"), ("b", 1, "bigint")]
+    text = '{"a": "x", "a": 1.0, "b": 12345678901234567890, "c": {"d": 1, "d": true}}'
+    paths = documents.describe_paths(frame(spark, {"document": "string"}, [(text,)]))
+    described = values(paths, "path", "n_present", "inferred_type")
+    assert described == [("a", 1, "double"), ("b", 1, "bigint"), ("c.d", 1, "boolean")]
 
 
 @pytest.mark.parametrize("n_books", [0, 1, 300])

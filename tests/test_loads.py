@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from shelfmill.operators.pages import PageRange
 from shelfmill.plans import collect
 from shelfmill.plans.restore import restore_dumps
+from shelfmill.runtime import setting
 from shelfmill.shop import Shop
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.dump_files import read_dumps, write_dump
-from tests.support import BASE, CAPTCHA, book_page, frame, listing_page, setting, shelf, values
+from tests.support import BASE, CAPTCHA, book_page, frame, listing_page, shelf, values
 
 OLD = ("/old/", "stored")
 DUMP = [

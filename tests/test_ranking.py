@@ -13,7 +13,8 @@ from shelfmill.operators.ranking import (
     with_running_offset,
 )
 from shelfmill.operators.sampling import uniform_sample
-from tests.support import frame, setting, values
+from shelfmill.runtime import setting
+from tests.support import frame, values
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 VALUES = {

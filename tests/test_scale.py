@@ -8,8 +8,9 @@ from shelfmill.operators import dumps, pages
 from shelfmill.operators.dedup import first_per_key, prefiltered
 from shelfmill.operators.joins import lookup
 from shelfmill.queries.index import named_queries
+from shelfmill.runtime import setting
 from shelfmill.sources.tables import read_table
-from tests.support import setting, values
+from tests.support import values
 
 QUERIES = named_queries()
 
