@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """As :func:`materialize`, for large or wide rows: compact, and readable column by column.
+
+    The folder is new, and is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, name)
+    frame.write.parquet(folder, compression="zstd")
+    own_folder, files = open_path(spark, folder)
+    files.deleteOnExit(own_folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A Hadoop path and its file system, which may be any that Spark can write to."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the block. Its lineage stays, so lost blocks are recomputed."""

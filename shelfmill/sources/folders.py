@@ -12,22 +12,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.relational import conform
-from shelfmill.runtime import together
+from shelfmill.runtime import open_path, together
 from shelfmill.schema import Columns, ddl
 
 _MARKER = "_PUBLISHED"
 
 
-def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """A Hadoop path and its file system, which may be any that Spark can write to."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 @dataclass(frozen=True)
 class OutputFolder:
     """A folder of numbered versions, of which the highest complete one is current."""
