@@ -29,6 +29,7 @@ def components(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACT
     ``edges`` has the bigint columns ``node`` and ``root``, in either order.
     """
     contract, edges = _contraction(edges_per_contraction), _directed(edges)
+    n_cores = edges.sparkSession.sparkContext.defaultParallelism
     while True:
         edges = materialize(edges.mapInArrow(contract, "node bigint, root bigint"))
         n_edges, n_nodes, n_unsettled = _progress(edges)
@@ -37,7 +38,7 @@ def components(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACT
             break
         moved = _small_star(materialize(_large_star(edges, node_bytes)), node_bytes)
         # The fuller a task, the more of its edges meet.
-        edges = _directed(moved).coalesce(ceil(n_edges / edges_per_contraction))
+        edges = _directed(moved).coalesce(max(n_cores, ceil(n_edges / edges_per_contraction)))
     sizes = aggregate(edges, ["root"], size="count(*) + 1")
     members = lookup(edges, sizes, ["root"], spread_by=["node"], table_bytes=node_bytes)
     return stack(members, project(sizes, "root", "size", node="root"))
