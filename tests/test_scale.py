@@ -10,15 +10,11 @@ from shelfmill.operators.joins import lookup
 from shelfmill.queries.index import named_queries
 from shelfmill.runtime import setting
 from shelfmill.sources.tables import read_table
-from tests.support import values
+from tests.support import plan_of, values
 
 QUERIES = named_queries()
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_ranks_read_three_columns_and_take_one_even_shuffle_each(spark, sample_dir):
     plan = plan_of(QUERIES["ordinal_ranks"](spark, sample_dir))
     assert "ReadSchema: struct<seq:bigint,date_release:int,date_writing:int>" in plan
