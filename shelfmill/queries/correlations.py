@@ -11,7 +11,7 @@ from shelfmill.operators.ranking import with_ranks
 from shelfmill.operators.relational import keep_present, project, stack
 from shelfmill.operators.taxonomy import with_category
 from shelfmill.plans.reports import RATINGS, VOTES_AND_REVIEWS, YEARS, CorrelationReport, run_report
-from shelfmill.runtime import application_folder, materialize
+from shelfmill.runtime import materialize, results_folder
 from shelfmill.sources.tables import read_table, read_tables
 
 PAGES_AND_PRICE = Couple("volume", "buy_price")
@@ -50,7 +50,7 @@ def correlation_report_raw(
     ranked: bool = False,
 ) -> DataFrame:
     """The correlation report of any two fields; by default price against page count, unranked."""
-    frame, folder = read_table(spark, data_dir, table), application_folder(spark, "correlation")
+    frame, folder = read_table(spark, data_dir, table), results_folder(spark, "correlation")
     summary = run_report(CorrelationReport(couple, ranked), frame, folder)["summary"]
     return project(summary, "n_pairs", "spearman", *_MOMENTS, "slope", "intercept", "slope_stderr")
 
@@ -151,6 +151,6 @@ def _pairs(spark: SparkSession, data_dir: str, couple: Couple) -> DataFrame:
 
 
 def _rank_report(spark: SparkSession, data_dir: str, couple: Couple, name: str) -> DataFrame:
-    books, folder = read_table(spark, data_dir, "books"), application_folder(spark, name)
+    books, folder = read_table(spark, data_dir, "books"), results_folder(spark, name)
     summary = run_report(CorrelationReport(couple), books, folder)["summary"]
     return project(summary, "n_pairs", "spearman", "slope", "intercept", rank_covariance="cov_xy")

@@ -8,26 +8,26 @@ from shelfmill.functions.sql import literal, quoted
 from shelfmill.operators import counting, taxonomy
 from shelfmill.operators.relational import project, stack
 from shelfmill.plans import reports
-from shelfmill.runtime import application_folder
+from shelfmill.runtime import results_folder
 from shelfmill.sources.tables import read_table, read_tables
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 authors with the most books. Also publishes the leaderboard and its sunburst."""
-    books, folder = read_table(spark, data_dir, "books"), application_folder(spark, "top_authors")
+    books, folder = read_table(spark, data_dir, "books"), results_folder(spark, "top_authors")
     return reports.run_report(reports.TOP_AUTHORS, books, folder)["leaderboard"]
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 genre groups with the most books. Also publishes the leaderboard and its sunburst."""
     books, groups = read_tables(spark, data_dir, "books", "genre_groups")
-    folder = application_folder(spark, "top_genres")
+    folder = results_folder(spark, "top_genres")
     return reports.run_report(reports.TOP_GENRES, books, folder, groups)["leaderboard"]
 
 
 def top_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 years with the most releases. Also publishes the leaderboard and its bars."""
-    books, folder = read_table(spark, data_dir, "books"), application_folder(spark, "top_years")
+    books, folder = read_table(spark, data_dir, "books"), results_folder(spark, "top_years")
     return reports.run_report(reports.TOP_YEARS, books, folder)["leaderboard"]
 
 
@@ -36,7 +36,7 @@ def run_tasks_by_name(
 ) -> DataFrame:
     """Run the six standard questions, publish each one's tables and give one line about each."""
     books, groups = read_tables(spark, data_dir, "books", "genre_groups")
-    return reports.run_tasks(names, books, application_folder(spark, "tasks"), groups)
+    return reports.run_tasks(names, books, results_folder(spark, "tasks"), groups)
 
 
 def counting_report(

@@ -11,7 +11,7 @@ from shelfmill.operators.pages import PageRange
 from shelfmill.operators.relational import extend, project, stack
 from shelfmill.page_reader import PAGE, Selector
 from shelfmill.plans.collect import export_listing_links
-from shelfmill.runtime import application_folder, fresh_folder, materialize, spread
+from shelfmill.runtime import fresh_folder, materialize, results_folder, spread
 from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.tables import read_table, read_tables
 from shelfmill.sources.text import read_lines
@@ -42,7 +42,7 @@ def flag_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     flags = project(pages.fetch_outcomes(both), "page_kind", "seq", "url", "is_blocked")
     flags = materialize(flags.distinct())
-    quarantine = OutputFolder(spark, application_folder(spark, "quarantine"))
+    quarantine = OutputFolder(spark, results_folder(spark, "quarantine"))
     quarantine.publish({"blocked_pages": flags.where("is_blocked").drop("is_blocked")})
     return flags
 

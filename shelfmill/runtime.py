@@ -16,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RESULTS_FOLDER_SETTING = "spark.shelfmill.results.dir"
 
 # Stored bytes that keep one core busy long enough to repay a shuffle, when every byte is parsed.
 _BYTES_WORTH_A_TASK = 128 * 1024
@@ -44,6 +45,16 @@ def application_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/shelfmill-{spark.sparkContext.applicationId}/{name}"
 
 
+def results_folder(spark: SparkSession, name: str) -> str:
+    """Where the named query ``name`` publishes its tables, replacing those of its last run.
+
+    That is below ``spark.shelfmill.results.dir``. If it is unset, results last only as long as the
+    application's scratch space.
+    """
+    lasting = spark.conf.get(RESULTS_FOLDER_SETTING, None)
+    return f"{lasting.rstrip('/')}/{name}" if lasting else application_folder(spark, name)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A shared path that nothing has used yet."""
     return application_folder(spark, f"{name}-{uuid.uuid4().hex}")
@@ -90,12 +101,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the actions that run inside the block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
