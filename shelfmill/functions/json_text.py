@@ -4,11 +4,14 @@
 and turns numbers into strings on request. Members read as ``variant`` keep their JSON type.
 """
 
-from shelfmill.functions.sql import literal, options, quoted
+from shelfmill.functions.sql import let, literal, options, quoted
 from shelfmill.schema import Columns, ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = literal(r'"(?:[^"\\]++|\\.)*+"')
+_MAY_BE_NO_STRING = literal(r'\A(?:[-0-9"{\[]|true\z|false\z)')
+
 # For the column types that ``from_json`` would coerce to: the variant types that really fit.
 _FITTING_VARIANTS = {
     "string": ("STRING",),
@@ -21,30 +24,28 @@ def parse(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, {options(_STANDARD_JSON)})"
 
 
-def probe(element: str, member: str) -> str:
-    """Check an array element with or without its comma, and decode one ``member`` of it.
+def probe(element: str, member: str, *, with_comma: bool = True) -> str:
+    """A struct: whether ``element`` ``is_object``, and the ``text`` of its string ``member``.
 
-    The result is for :func:`is_object` and :func:`probed_text`. The text is parsed as the first
-    item of ``{"items": [..., null], "sealed": true}``: the parser finds two items and reaches the
-    seal only if the text is exactly one value.
+    The element must be exactly one JSON object, and may end in a comma if ``with_comma``. It is
+    parsed as the middle item of an array, between two seals made from its own hash. It cannot hold
+    those itself, so the parser finds three items and both seals only if it is one value.
     """
-    comma = f"if(endswith({element}, ','), '', ',')"
-    envelope = f"""concat('{{"items":[', {element}, {comma}, 'null],"sealed":true}}')"""
-    schema = f"items array<struct<{quoted(member)}: variant>>, sealed boolean, damage string"
+    comma = f"if(endswith({element}, ','), '', ',')" if with_comma else "','"
+    seal = """'{"sealed with":', seal, '}'"""
+    envelope = f"""concat('{{"items":[', {seal}, ',', {element}, {comma}, {seal}, ']}}')"""
+    schema = f"items array<struct<{quoted(member)}: string, `sealed with`: string>>, damage string"
     settings = options({**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
-    return f"from_json({envelope}, {literal(schema)}, {settings})"
-
-
-def is_object(probed: str) -> str:
-    """Whether the probed text is one complete JSON object. Never null."""
-    intact = f"{probed}.damage IS NULL AND {probed}.sealed AND array_size({probed}.items) = 2"
-    return f"(({intact} AND get({probed}.items, 0) IS NOT NULL) IS TRUE)"
-
-
-def probed_text(probed: str, member: str) -> str:
-    """The probed member of a complete object, if it is a JSON string; otherwise null."""
-    text = fitting_member(f"get({probed}.items, 0)", member, "string")
-    return f"if({is_object(probed)}, {text}, NULL)"
+    sealed = " AND ".join(f"get(found.items, {i}).`sealed with` = seal" for i in (0, 2))
+    intact = f"found.damage IS NULL AND array_size(found.items) = 3 AND {sealed}"
+    is_object = f"({intact} AND get(found.items, 1) IS NOT NULL) IS TRUE"
+    # Other values arrive as their JSON text, so a text that could be one needs a second look.
+    text = f"get(found.items, 1).{quoted(member)}"
+    checked = fitting_member(members(element, {member: "string"}), member, "string")
+    text = f"if({is_object}, if({text} RLIKE {_MAY_BE_NO_STRING}, {checked}, {text}), NULL)"
+    parsed = f"from_json({envelope}, {literal(schema)}, {settings})"
+    verdict = f"named_struct('is_object', {is_object}, 'text', {text})"
+    return let("seal", f"string(xxhash64({element}))", let("found", parsed, verdict))
 
 
 def members(text: str, columns: Columns) -> str:
@@ -64,19 +65,57 @@ def fitting_member(decoded: str, name: str, kind: str) -> str:
     return f"if(schema_of_variant({member}) IN ({fitting}), try_cast({member} AS {kind}), NULL)"
 
 
-def json_kind(variant_type: str) -> str:
-    """Name the JSON type behind a ``schema_of_variant`` result; null for JSON null.
+def all_values(document: str) -> str:
+    """Every non-null member of an object and of the objects in it: (path, depth, kind, text).
 
-    A number is ``bigint`` if it was written without point or exponent, otherwise ``double``.
-    The mixed items of an array count as ``string``.
+    Paths are dotted, and arrays are not entered. ``kind`` is string, bigint for a number written
+    without point or exponent, double, boolean, array or object. ``text`` is a string's content or
+    any other value's JSON. Of a name that one object repeats, the last value counts.
     """
-    too_long_for_64_bits = literal(r"\ADECIMAL\((19|[23][0-9]),0\)")
-    return f"""CASE
-        WHEN {variant_type} IN ('STRING', 'VARIANT') THEN 'string'
-        WHEN {variant_type} = 'BIGINT' THEN 'bigint'
-        WHEN {variant_type} = 'BOOLEAN' THEN 'boolean'
-        WHEN startswith({variant_type}, 'ARRAY') THEN 'array'
-        WHEN startswith({variant_type}, 'OBJECT') THEN 'object'
-        WHEN {variant_type} RLIKE {too_long_for_64_bits} THEN 'bigint'
-        WHEN {variant_type} = 'DOUBLE' OR startswith({variant_type}, 'DECIMAL') THEN 'double'
+    value = "struct<path: string, depth: int, kind: string, text: string>"
+    start = f"""named_struct(
+        'seen', CAST(array() AS array<{value}>),
+        'level', CAST({_direct_values(document, "''", "0")} AS array<{value}>))"""
+    inside = _direct_values("parent.text", "concat(parent.path, '.')", "parent.depth + 1")
+    deeper = f"flatten(transform(filter(walk.level, v -> v.kind = 'object'), parent -> {inside}))"
+    step = f"named_struct('seen', concat(walk.seen, walk.level), 'level', {deeper})"
+    # Objects cannot be nested more deeply than there are braces.
+    levels = f"sequence(1, regexp_count({document}, '[{{]'))"
+    advance = f"(walk, unused) -> if(size(walk.level) = 0, walk, {step})"
+    return f"aggregate({levels}, {start}, {advance}, walk -> walk.seen)"
+
+
+def typed_value(value: str, column_type: str) -> str:
+    """One of :func:`all_values` as ``column_type``; null if it does not fit. All fit a string."""
+    fitting = {
+        "int": "'bigint'",
+        "bigint": "'bigint'",
+        "double": "'bigint', 'double'",
+        "boolean": "'boolean'",
+    }
+    if column_type == "string":
+        return f"{value}.text"
+    if column_type.startswith("array"):
+        items = parse(f"{value}.text", "array<string>" if column_type == "array" else column_type)
+        return f"if({value}.kind = 'array', {items}, NULL)"
+    if column_type not in fitting:
+        raise ValueError(f"A member is read as string, array or one of {list(fitting)}")
+    fits = f"{value}.kind IN ({fitting[column_type]})"
+    return f"if({fits}, try_cast({value}.text AS {column_type}), NULL)"
+
+
+def _direct_values(text: str, prefix: str, depth: str) -> str:
+    """Read with all strings emptied, a value's JSON tells its kind by its first character."""
+    entries = f"map_entries({parse(text, 'map<string, string>')})"
+    emptied = parse(f"""regexp_replace({text}, {_STRING}, '""')""", "map<string, string>")
+    kind = """CASE left(bare, 1)
+        WHEN '' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        ELSE if(bare RLIKE '[^-0-9]', 'double', 'bigint')
     END"""
+    value = f"""named_struct(
+        'path', concat({prefix}, entry.key), 'depth', {depth}, 'kind', {kind}, 'text', entry.value)"""
+    is_last = "NOT repeats OR NOT exists(slice(own, i + 2, size(own)), v -> v.path = one.path)"
+    counted = f"filter(own, (one, i) -> one.text IS NOT NULL AND ({is_last}))"
+    counted = let("repeats", "size(array_distinct(own.path)) < size(own)", counted)
+    return let("own", f"zip_with({entries}, map_values({emptied}), (entry, bare) -> {value})", counted)

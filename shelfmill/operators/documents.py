@@ -1,131 +1,69 @@
 """Schemas for sparse JSON documents that were stored without one.
 
 Documents are a DataFrame with a column ``document`` of JSON objects; a comma behind one does no
-harm. Every document counts towards the schema; none is sampled.
+harm. Every document counts towards the schema; none is sampled. Member names may hold data, so
+the schema is a table, and only the paths that a caller names are ever collected from it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from shelfmill.functions import json_text
-from shelfmill.functions.sql import once, quoted
-from shelfmill.operators.relational import aggregate, extend, project, stack
-from shelfmill.runtime import materialize, setting
+from shelfmill.functions.sql import let, literal, once
+from shelfmill.operators.relational import aggregate, extend, project
 
-# A nested schema: each member's type, or the schema of the object it holds.
-Schema = dict[str, "str | Schema"]
-
-# More paths than this means that member names hold data, and no table can have such a schema.
-MAX_SCHEMA_PATHS = 10_000
+# The type of each dotted path: string, bigint, int, double, boolean or array.
+Schema = Mapping[str, str]
 
 
 def describe_paths(documents: DataFrame) -> DataFrame:
-    """Each dotted member ``path`` with ``n_present``, its non-null values, and ``inferred_type``.
+    """Each dotted ``path`` that holds more than objects, with ``n_present`` and ``inferred_type``.
 
-    Objects are entered and give no row of their own; arrays are not entered.
+    ``n_present`` counts the documents with a non-null value there. Whole and other numbers together
+    are doubles, and any other mixture is a string. Names are compared exactly.
     """
-    leaves = _member_kinds(documents).where("kind != 'object'")
-    return aggregate(
-        extend(leaves, path="array_join(steps, '.')"),
+    # A document gives one row per value, and one more, without a kind, for each of its paths.
+    kinds = "transform(found, v -> named_struct('path', v.path, 'kind', v.kind))"
+    paths = "transform(array_distinct(found.path), p -> named_struct('path', p, 'kind', NULL))"
+    rows = let("found", json_text.all_values("document"), f"concat({kinds}, {paths})")
+    described = aggregate(
+        documents.selectExpr(f"inline({rows})"),
         ["path"],
-        n_present="sum(n)",
-        inferred_type=_common_type("kind"),
-    )
-
-
-def infer_schema(documents: DataFrame) -> Schema:
-    """The schema that the documents imply. A member of mixed types is a string."""
-    per_path = aggregate(
-        _member_kinds(documents), ["steps"], kind=_common_type("kind"), item=_common_type("item")
+        n_present="count_if(kind IS NULL)",
+        inferred_type="""CASE
+            WHEN every(kind = 'bigint') THEN 'bigint'
+            WHEN every(kind IN ('bigint', 'double')) THEN 'double'
+            WHEN every(kind = 'boolean') THEN 'boolean'
+            WHEN every(kind = 'array') THEN 'array'
+            WHEN NOT every(kind = 'object') THEN 'string'
+        END""",
     )
-    paths = per_path.orderBy("steps").limit(MAX_SCHEMA_PATHS + 1).collect()
-    if len(paths) > MAX_SCHEMA_PATHS:
-        raise ValueError(f"The documents have more than {MAX_SCHEMA_PATHS} different member paths")
-    objects: dict[tuple[str, ...], Schema] = {(): {}}
-    for steps, kind, item in paths:
-        parent = objects.get(tuple(steps[:-1]))
-        if parent is None:
-            continue
-        if kind == "object":
-            parent[steps[-1]] = objects[tuple(steps)] = {}
-        elif kind == "array":
-            is_plain = item in ("bigint", "double", "boolean")
-            parent[steps[-1]] = f"array<{item if is_plain else 'string'}>"
-        else:
-            parent[steps[-1]] = kind
-    return objects[()]
+    return described.where("inferred_type IS NOT NULL")
 
 
-def override(schema: Schema, types: Mapping[str, str], *, only_missing: bool = False) -> Schema:
-    """A copy of ``schema`` with the ``types`` of dotted paths replaced, or added if missing."""
-    changed = dict(schema)
-    for path, kind in types.items():
-        name, _, deeper = path.partition(".")
-        held = changed.get(name)
-        if deeper:
-            inner = held if isinstance(held, dict) else {}
-            changed[name] = override(inner, {deeper: kind}, only_missing=only_missing)
-        elif held is None or not only_missing:
-            changed[name] = kind
-    return changed
+def infer_schema(documents: DataFrame, paths: Sequence[str]) -> dict[str, str]:
+    """The inferred type of each of ``paths``; string for one that holds no value but objects."""
+    described = describe_paths(documents)
+    found = described.where(described["path"].isin(list(paths))).collect()
+    return dict.fromkeys(paths, "string") | {row.path: row.inferred_type for row in found}
 
 
 def read_documents(documents: DataFrame, schema: Schema) -> DataFrame:
-    """Turn ``document`` into a struct of ``schema``. A member that does not fit is null."""
-    others = [name for name in documents.columns if name != "document"]
-    return project(documents, *others, document=once(json_text.parse("document", _type(schema))))
+    """Add a column for each path of ``schema``; all other members stay in ``document``.
 
-
-def _member_kinds(documents: DataFrame) -> DataFrame:
-    """Count values per path of names ``steps`` and JSON ``kind``, one nesting level per pass.
-
-    Objects with the same members of the same types are counted first, and only one of them is
-    taken apart. Of a repeated member name, the last value counts.
+    A dot in a path steps into an object. Each value is judged alone: one whose JSON type does not
+    fit is null, and is never coerced.
     """
-    with setting(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        per_shape = aggregate(
-            project(documents, "document", shape=once("schema_of_variant(parse_json(document))")),
-            ["shape"],
-            n="count(*)",
-            nested="parse_json(any_value(document))",
-        )
-        objects, levels = extend(per_shape, steps="CAST(array() AS array<string>)"), []
-        while not levels or not objects.isEmpty():
-            level = materialize(_count_members(objects))
-            levels.append(level.drop("nested"))
-            objects = level.where("kind = 'object'")
-    return stack(*levels)
-
-
-def _count_members(objects: DataFrame) -> DataFrame:
-    values = objects.selectExpr("steps", "n", "explode(CAST(nested AS map<string, variant>))")
-    counted = aggregate(
-        extend(values, shape="schema_of_variant(value)"),
-        ["steps", "key", "shape"],
-        n="sum(n)",
-        nested="any_value(if(startswith(shape, 'OBJECT'), value, NULL))",
-    )
-    item_shape = "if(startswith(shape, 'ARRAY<'), substring(shape, 7, length(shape) - 7), NULL)"
-    return project(
-        counted.where("shape != 'VOID'"),
-        "n",
-        "nested",
-        steps="concat(steps, array(key))",
-        kind=json_text.json_kind("shape"),
-        item=json_text.json_kind(item_shape),
-    )
-
-
-def _common_type(kind: str) -> str:
-    return f"""CASE
-        WHEN min({kind}) = max({kind}) THEN min({kind})
-        WHEN every({kind} IN ('bigint', 'double')) THEN 'double'
-        ELSE 'string'
-    END"""
-
-
-def _type(schema: Schema | str) -> str:
-    if isinstance(schema, str):
-        return schema
-    return f"struct<{', '.join(f'{quoted(name)}: {_type(held)}' for name, held in schema.items())}>"
+    columns = {
+        path: let("one", value_at("_values", path), json_text.typed_value("one", column_type))
+        for path, column_type in schema.items()
+    }
+    parsed = extend(documents, _values=once(json_text.all_values("document")))
+    return project(parsed, *documents.columns, **columns)
+
+
+def value_at(values: str, path: str) -> str:
+    """That one of ``json_text.all_values`` to which the steps of ``path`` lead, or null."""
+    is_wanted = f"v.path = {literal(path)} AND v.depth = {path.count('.')}"
+    return f"get(filter({values}, v -> {is_wanted}), 0)"

@@ -34,14 +34,13 @@ def classify(lines: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """
     probe = json_text.probe("line_text", shop.member("book_key"))
     probed = extend(lines, _probe=once(f"if({LINE_KIND} = 'record', {probe}, NULL)"))
-    key = json_text.probed_text("_probe", shop.member("book_key"))
-    status = f"""CASE
+    status = """CASE
         WHEN _probe IS NULL THEN NULL
-        WHEN {key} IS NOT NULL THEN 'good'
-        WHEN {json_text.is_object("_probe")} THEN 'keyless'
+        WHEN _probe.text IS NOT NULL THEN 'good'
+        WHEN _probe.is_object THEN 'keyless'
         ELSE 'broken'
     END"""
-    return project(probed, *lines.columns, status=status, book_key=key)
+    return project(probed, *lines.columns, status=status, book_key="_probe.text")
 
 
 def good_records(lines: DataFrame, shop: Shop = SHOP) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checking, reading, restoring and exporting dumps."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from shelfmill.operators.relational import aggregate, extend, keep_present, proj
 from shelfmill.plans.reports import RATINGS
 from shelfmill.plans.restore import restore_dumps
 from shelfmill.queries.workspace import load_into_copy, load_into_new_catalog
-from shelfmill.runtime import application_folder, fresh_folder, spread
+from shelfmill.runtime import fresh_folder, results_folder, spread
 from shelfmill.schema import VALUE_FIELDS
 from shelfmill.sources.dump_files import read_dumps, write_dump
 from shelfmill.sources.folders import OutputFolder
@@ -26,7 +27,7 @@ def validate_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record line with its status and some members. Bad lines are published for repair."""
     lines = _lines(spark, data_dir)
-    quarantine = OutputFolder(spark, application_folder(spark, "dump_quarantine"))
+    quarantine = OutputFolder(spark, results_folder(spark, "dump_quarantine"))
     quarantine.publish({"bad_records": dumps.bad_records(lines)})
     decoded = dumps.decode(keep_present(dumps.classify(lines), "status"))
     members = ("book_key", "book_name", "subscr_price", "volume", "genres_all")
@@ -92,8 +93,11 @@ def export_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back the catalog up as dump files, restore those into a new catalog and show its records."""
-    load = load_into_new_catalog(spark)
+    """Back the catalog up as dump files, restore those into a new catalog and show its records.
+
+    The restore is strict, so an export with a wrong frame or count fails instead of losing books.
+    """
+    load = replace(load_into_new_catalog(spark), strict=True)
     restore_dumps(_exported_lines(spark, data_dir), load)
     return load.catalog.read().selectExpr("book_key", "line_no - 1 AS record_no", *VALUE_FIELDS)
 
@@ -107,20 +111,12 @@ def scan_with_schema_override(
     spark: SparkSession, data_dir: str, overrides: Mapping[str, str] = TYPE_OVERRIDES
 ) -> DataFrame:
     """The dumps' records read with their inferred schema, but with some types replaced."""
-    records = _documents(spark, data_dir)
-    shown = {**TYPE_OVERRIDES, "crawl.headless": "boolean", "reviews_count": "bigint"}
-    inferred = documents.override(documents.infer_schema(records), shown, only_missing=True)
-    return project(
-        documents.read_documents(records, documents.override(inferred, overrides)),
-        "dump_id",
-        "line_no",
-        "book_key",
-        votes_count_shop="document.votes_count_shop",
-        date_release="document.date_release",
-        crawl_page="document.crawl.page",
-        crawl_headless="try_cast(document.crawl.headless AS boolean)",
-        reviews_count="try_cast(document.reviews_count AS bigint)",
-    )
+    paths = ["votes_count_shop", "date_release", "crawl.page", "crawl.headless", "reviews_count"]
+    records = _documents(spark, data_dir).drop("book_key")
+    schema = documents.infer_schema(records, ["book_key", *paths])
+    schema |= {"crawl.headless": "boolean", "reviews_count": "bigint", **overrides}
+    typed = documents.read_documents(records, schema).drop("document")
+    return typed.withColumnsRenamed({path: path.replace(".", "_") for path in schema})
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

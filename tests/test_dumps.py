@@ -5,18 +5,23 @@ import json
 import pytest
 
 from shelfmill.operators import documents, dumps
+from shelfmill.queries.dumps import scan_with_schema_override
 from shelfmill.runtime import setting
 from shelfmill.sources.dump_files import read_dumps, write_dump
 from shelfmill.sources.link_lists import read_links
 from shelfmill.sources.text import read_lines
-from tests.support import frame, rows_of, values
+from tests.support import frame, rows_of, values, write_tables
 
 STATUSES = {
     '{"book_key": "/a/"},': "good",
     ' {"book_key": ""} ': "good",
     '{"book_key": 1, "book_key": "/a/"}': "good",
     '{"book\\u005fkey": "/a/", "x": {"y": 1, "y": 2}, "z": "}, \\""}': "good",
+    '{"book_key": "17"},': "good",
+    '{"book_key": "{}"}': "good",
     "{}": "keyless",
+    '{"book_key": true}': "keyless",
+    '{"book_key":{"a":1,"a":2}}': "keyless",
     '{"book_key": 7}': "keyless",
     '{"book_key": ["/a/"]}': "keyless",
     '{"BOOK_KEY": "/a/"}': "keyless",
@@ -30,6 +35,8 @@ STATUSES = {
     '{"book_key": "/a/", "x": tru}': "broken",
     '{"book_key": "/a/", "x": NaN}': "broken",
     '{"book_key": "/a/",}': "broken",
+    '{"book_key":"a"},null],"x":[1': "broken",
+    '{}],"items":[{},{"book_key":"a"}': "broken",
     "{'book_key': '/a/'}": "broken",
     '[{"book_key": "/a/"}]': "broken",
     '""': "broken",
@@ -70,18 +77,59 @@ def test_overrides_replace_nested_types_and_keep_the_rest(spark):
     found = frame(
         spark, {"document": "string"}, zip([*texts, '{"g": {"h": 1}, "f": [], "i": null}'])
     )
-    schema = documents.infer_schema(found)
-    changed = documents.override(schema, {"a.b": "double", "new.deep": "int"})
-
+    schema = documents.infer_schema(found, ["a.b", "a.c", "d.e", "f", "g"])
     assert schema == {
-        "a": {"b": "string", "c": "boolean"},
+        "a.b": "string",
+        "a.c": "boolean",
         "d.e": "bigint",
-        "f": "array<double>",
+        "f": "array",
         "g": "string",
     }
-    assert changed == schema | {"a": {"b": "double", "c": "boolean"}, "new": {"deep": "int"}}
-    read = documents.read_documents(found, changed)
-    assert values(read, "document.a.b", "document.f") == [(None, []), (None, [0.5]), (1.0, [1.0])]
+    changed = schema | {"a.b": "double", "f": "array<double>", "new.deep": "int"}
+    assert values(documents.read_documents(found, changed), "`a.b`", "f", "g", "`new.deep`") == [
+        (None, [], '{"h":1}', None),
+        (None, [0.5], None, None),
+        (1.0, [1.0], "1", None),
+    ]
+
+
+def test_overridden_reads_judge_each_value_alone_among_any_number_of_paths(spark, tmp_path):
+    odd = [
+        {"reviews_count": 17.9, "crawl": {"headless": "no"}, "votes_count_shop": "1"},
+        {"reviews_count": "17", "crawl": {"headless": 1, "page": 12}},
+        {"Reviews_Count": 5, "crawl.headless": True, "votes_count_shop": 3},
+        {"reviews_count": 2**63, "crawl": {"Headless": True, "page": "07"}},
+        {"reviews_count": 17, "crawl": {"headless": False}},
+    ]
+    records = [*odd, *({"stock": {f"shop {n}": n}} for n in range(20_000))]
+    rows = [(1, n, json.dumps({"book_key": "k", **one})) for n, one in enumerate(records)]
+    result = scan_with_schema_override(spark, write_tables(tmp_path, dump_lines=rows))
+    shown = ("line_no", "reviews_count", "crawl_headless", "crawl_page", "votes_count_shop")
+    found = values(result, *shown)
+    assert len(found) == len(records)
+    assert found[:5] == [
+        (0, None, None, None, None),
+        (1, None, None, "12", None),
+        (2, None, None, None, 3.0),
+        (3, None, None, "07", None),
+        (4, 17, False, None, None),
+    ]
+
+
+def test_numbers_are_typed_as_written_and_a_document_counts_once_per_path(spark):
+    texts = [
+        f'{{"long": {10**40}, "round": {10**19}.0, "power": 1e2, "a.b": 1, "a": {{"b": 2}}}}',
+        '{"a": 5, "quoted": "a \\" 1", "only": {"objects": {}}}',
+    ]
+    paths = documents.describe_paths(frame(spark, {"document": "string"}, zip(texts)))
+    assert values(paths, "path", "n_present", "inferred_type") == [
+        ("a", 2, "string"),
+        ("a.b", 1, "bigint"),
+        ("long", 1, "bigint"),
+        ("power", 1, "double"),
+        ("quoted", 1, "string"),
+        ("round", 1, "double"),
+    ]
 
 
 def test_a_repeated_member_counts_once_with_its_last_value(spark):
