@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.sql import listed, quoted
 from shelfmill.functions.text import strip
+from shelfmill.operators.joins import with_salt
 from shelfmill.operators.ranking import with_row_number
 from shelfmill.operators.relational import aggregate, extend, keep_present, project
 from shelfmill.runtime import materialize
@@ -60,11 +61,18 @@ def leaderboard(counts: DataFrame, column: str, k: int = DEFAULT_TOP) -> DataFra
 def top_k_per_group(counts: DataFrame, group: str, column: str, k: int = DEFAULT_TOP) -> DataFrame:
     """Each group's ``k`` largest rows, with their ``rank`` and ``share`` of the group's total.
 
-    For a k of up to 1,000, Spark applies the rank limit inside each partition before the shuffle,
-    so the task of a hot group receives k rows per partition, not the group.
+    A hot group is first ranked in salted parts, so its task receives k rows per salt at most. For
+    a k of up to 1,000, Spark applies the rank limit inside each partition and needs no such step.
     """
-    window = f"PARTITION BY {quoted(group)} ORDER BY n_books DESC, {quoted(column)}"
-    leaders = extend(counts, rank=f"row_number() OVER ({window})").where(f"rank <= {k}")
+
+    def best(rows: DataFrame, *by: str) -> DataFrame:
+        window = f"PARTITION BY {listed(by)} ORDER BY n_books DESC, {quoted(column)}"
+        return extend(rows, rank=f"row_number() OVER ({window})").where(f"rank <= {k}")
+
+    candidates = counts
+    if k > int(counts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        candidates = best(with_salt(counts, [column]), group, "_salt").drop("rank", "_salt")
+    leaders = best(candidates, group)
     totals = aggregate(counts, [group], _total="sum(n_books)")
     joined = leaders.join(totals, group)
     return project(joined, group, "rank", column, "n_books", share="n_books / _total")
