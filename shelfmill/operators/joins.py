@@ -15,6 +15,9 @@ NUMBER_ROW_BYTES = 32
 # Salts reach reducers by hash; several for each even out the collisions.
 _SALTS_PER_REDUCER = 4
 
+# With more keys than this in each word, a Bloom filter would pass over a third of all other rows.
+_KEYS_PER_WORD = 25
+
 
 def lookup(
     rows: DataFrame,
@@ -49,23 +52,25 @@ def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return extend(rows, _salt=f"pmod(xxhash64({listed(spread_by)}), {salts})")
 
 
-def sieve(table: DataFrame, asked: DataFrame, key: str = "book_key") -> tuple[DataFrame, DataFrame]:
-    """Split ``table`` at its scan into the rows whose key may be ``asked``, and all others.
+def sieve(table: DataFrame, asked: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``table`` at its scan into the rows whose ``keys`` may be ``asked``, and all others.
 
-    This keeps a small load from shuffling a large table. The asked keys become a Bloom filter,
-    held as a table of 64-bit words whose number is fixed by the session's broadcast limit. Every
-    row with an asked key passes. Few others do, until millions of keys begin to fill the filter.
+    This keeps a small load from shuffling a large table. The asked keys, by default ``book_key``,
+    become a Bloom filter, held as a table of 64-bit words whose number is fixed by the session's
+    broadcast limit. Every row with an asked key passes, and few others. So many keys as would fill
+    the filter get none, and then all rows pass. ``asked`` is read twice.
     """
     n_words = broadcast_limit(table.sparkSession) // NUMBER_ROW_BYTES
-    if n_words < 1 or fits_broadcast(table):
+    if n_words < 1 or fits_broadcast(table) or asked.count() > _KEYS_PER_WORD * n_words:
         return table, table.limit(0)
-    word = f"pmod(xxhash64({quoted(key)}), {n_words})"
-    bits = " | ".join(f"shiftleft(1L, (hash({quoted(key)}) >> {at}) & 63)" for at in (0, 6, 12))
-    words = aggregate(project(asked, key, _word=word), ["_word"], _bits=f"bit_or({bits})")
+    key = listed(keys or ["book_key"])
+    word = f"pmod(xxhash64({key}), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, (hash({key}) >> {at}) & 63)" for at in (0, 6, 12))
+    words = aggregate(project(asked, _word=word, _own=bits), ["_word"], _bits="bit_or(_own)")
     passes = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
     return tuple(table.join(F.broadcast(words), passes, how) for how in ("semi", "anti"))
 
 
-def prefiltered(table: DataFrame, asked: DataFrame, key: str = "book_key") -> DataFrame:
+def prefiltered(table: DataFrame, asked: DataFrame, *keys: str) -> DataFrame:
     """The rows that pass the :func:`sieve`, for an exact join with ``asked`` to finish."""
-    return sieve(table, asked, key)[0]
+    return sieve(table, asked, *keys)[0]
