@@ -6,12 +6,15 @@ marker says that it is complete. Nothing is deleted; :meth:`OutputFolder.superse
 may go.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.relational import conform
@@ -19,6 +22,27 @@ from shelfmill.runtime import open_path, together
 from shelfmill.schema import Columns, ddl
 
 _MARKER = "_PUBLISHED"
+_NEWEST = "_NEWEST"
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file from the driver."""
+    file, files = open_path(spark, path)
+    with closing(files.create(file, True)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """Read what :func:`write_note` wrote."""
+    file, files = open_path(spark, path)
+    with closing(files.open(file)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file, files = open_path(spark, path)
+    return files.exists(file)
 
 
 @dataclass(frozen=True)
@@ -34,11 +58,12 @@ class OutputFolder:
         pattern, files = open_path(self.spark, f"{self.path}/{prefix}-*/{_MARKER}")
         markers = files.globStatus(pattern) or ()
         names = sorted(marker.getPath().getParent().getName() for marker in markers)
-        return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in names}
+        return {_number(name): f"{self.path}/{name}" for name in names}
 
     def current(self) -> str | None:
         """The path of the current version; None before the first one is complete."""
-        return next(reversed(self.versions().values()), None)
+        name = self._current_name()
+        return name and f"{self.path}/{name}"
 
     def superseded(self) -> list[str]:
         """The paths of the complete versions before the current one."""
@@ -46,7 +71,8 @@ class OutputFolder:
 
     def next_number(self) -> int:
         """The number after the current version's. Versions are counted from 0."""
-        return max(self.versions(), default=-1) + 1
+        name = self._current_name()
+        return _number(name) + 1 if name else 0
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
@@ -56,11 +82,12 @@ class OutputFolder:
         """
         if number is None:
             number = self.next_number()
-        elif number == 0 and self.next_number() > 1:
+        elif number + 1 < self.next_number():
             raise FileExistsError(f"{self.path} holds the batches of another stream")
-        path = f"{self.path}/{_prefix(number)}-{uuid.uuid4().hex[:8]}"
-        yield path
-        marker, files = open_path(self.spark, f"{path}/{_MARKER}")
+        name = f"{_prefix(number)}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{name}"
+        write_note(self.spark, f"{self.path}/{_NEWEST}", name)
+        marker, files = open_path(self.spark, f"{self.path}/{name}/{_MARKER}")
         files.createNewFile(marker)
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> str:
@@ -72,11 +99,21 @@ class OutputFolder:
 
     def read(self, table: str, number: int | None = None) -> DataFrame:
         """A table of the current version, or of version ``number``."""
-        path = self.current() if number is None else self.versions(number).get(number)
+        is_current = number in (None, self.next_number() - 1)
+        path = self.current() if is_current else self.versions(number).get(number)
         if path is None:
             raise FileNotFoundError(f"No such version has been published in {self.path}")
         return self.spark.read.parquet(f"{path}/{table}")
 
+    def _current_name(self) -> str | None:
+        """A version is noted just before it is marked, so only a crash calls for a listing."""
+        with suppress(Py4JJavaError, ValueError):
+            if exists(self.spark, f"{self.path}/{_NEWEST}"):
+                name = read_note(self.spark, f"{self.path}/{_NEWEST}")
+                if exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+                    return name
+        return next((path.rpartition("/")[2] for path in reversed(self.versions().values())), None)
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -114,3 +151,7 @@ class FileTable:
 
 def _prefix(number: int) -> str:
     return f"v{number:010d}"
+
+
+def _number(name: str) -> int:
+    return int(name[1:].split("-")[0])
