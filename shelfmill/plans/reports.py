@@ -129,23 +129,29 @@ def run_report(
     return tables
 
 
-def run_tasks(
+def publish_tasks(
     names: Sequence[str], books: DataFrame, output: str, taxonomy: DataFrame | None = None
-) -> DataFrame:
-    """Run standard questions by name, side by side, each into the folder ``<output>/<name>``.
-
-    One row per task: ``task_name``, ``n_input`` and either ``top_total`` or ``spearman``.
-    """
+) -> dict[str, Tables]:
+    """Run standard questions by name, side by side, each into the folder ``<output>/<name>``."""
     unknown = sorted(set(names) - set(TASKS))
     if unknown or not names:
         raise ValueError(f"Unknown tasks {unknown}; choose at least one of {list(TASKS)}")
     by_genre = [name for name in names if TASKS[name] is TOP_GENRES]
     if by_genre and taxonomy is None:
         raise ValueError(f"The task {by_genre[0]} needs a taxonomy")
+    runs = {
+        name: partial(run_report, TASKS[name], books, f"{output}/{name}", taxonomy)
+        for name in names
+    }
+    return dict(zip(runs, together(books.sparkSession, *runs.values())))
 
-    def run(name: str) -> DataFrame:
-        tables = run_report(TASKS[name], books, f"{output}/{name}", taxonomy)
-        return extend(TASKS[name].overview(tables, books, taxonomy), task_name=literal(name))
 
-    overviews = together(books.sparkSession, *(partial(run, name) for name in dict.fromkeys(names)))
+def run_tasks(
+    names: Sequence[str], books: DataFrame, output: str, taxonomy: DataFrame | None = None
+) -> DataFrame:
+    """:func:`publish_tasks`, then per ``task_name``: ``n_input``, ``top_total`` or ``spearman``."""
+    overviews = (
+        extend(TASKS[name].overview(tables, books, taxonomy), task_name=literal(name))
+        for name, tables in publish_tasks(names, books, output, taxonomy).items()
+    )
     return conform(stack(*overviews), _OVERVIEW)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = "selections counts correlations estimates catalog cleaning pages loads dumps".split()
+_TOPICS = (
+    "selections counts correlations estimates catalog cleaning pages loads dumps collection"
+).split()
 
 
 def named_queries() -> dict[str, Query]:

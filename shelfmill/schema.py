@@ -89,6 +89,7 @@ SCRAPED_FIELDS: Columns = {
 TABLES: Mapping[str, Columns] = {
     "books": BOOKS,
     "book_pages": FETCHED_PAGES,
+    "full_pages": FETCHED_PAGES,
     "listing_pages": FETCHED_PAGES,
     "link_files": {
         "file_id": "bigint",
@@ -98,6 +99,7 @@ TABLES: Mapping[str, Columns] = {
     },
     "link_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
     "dump_lines": {"dump_id": "bigint", "line_no": "bigint", "line_text": "string"},
+    "catalog_documents": {"storage_id": "bigint", "document": "string"},
     "scraped_fields": SCRAPED_FIELDS,
     "genre_groups": {"genre_label": "string", "category": "string", "priority": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},

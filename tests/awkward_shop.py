@@ -10,6 +10,7 @@ from datetime import UTC, datetime, timedelta
 from html import escape
 
 from shelfmill.schema import BOOK_FIELDS
+from shelfmill.sources.collection import LEGACY_MEMBERS
 from tests.support import BASE, CAPTCHA
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -78,6 +79,8 @@ def tables(seed=7):
             (3, "u", '<NAV><li><A HREF="/a?x=1&amp;y">1<li>none<li><a>2</a></NAV><h1>open <b>end'),
             (4, "u", "<!-- <h1>no</h1> --><script>'<h1>'</script><div class='bad ad'>&lt;ad&gt;"),
         ],
+        "full_pages": _deliveries(draw, [(_url(draw), _book_html(draw)) for _ in range(40)]),
+        "catalog_documents": [(7 * n, _document(draw)) for n in draw.sample(range(300), 150)],
     }
 
 
@@ -229,3 +232,15 @@ def _dump(draw, dump_id):
     lines = ["[", f'{{"count": {size}}}' + "," * bool(size), *records, "]"]
     damaged = {2: lines[1:], 3: lines[:-1], 4: lines + ["", ""], 5: lines[:1] + lines[2:]}
     return damaged.get(dump_id, lines)
+
+
+def _document(draw):
+    if draw.random() < 0.1:
+        return draw.choice([*BAD_LINES, '{"key": 7}', '{"key": "/x/"},', '{"Key": "/x/"}', ""])
+    drift = [{"volume": "320"}, {"volume": 2**63}, {"reviews_count": 17.9}, {"date_site": "2020"}]
+    drift += [{"Reviews_Count": 4}, {"series": 2}, {"series": {"no": 2, "of": None}}, {"": {}}]
+    drift += [{"crawl.page": 1, "crawl": {"page": 2.5}}, {"crawl.page": 3, "crawl": {"page": 9}}]
+    drift += [{"stock": {f"shop {draw.randrange(99)}": 10**40, "`'${x}": 1}}, {"storage_id": True}]
+    drift += [{"buy_price": {"amount": 1}}, {"author": ["a", 1, {"b": 2}]}, {"other_values": 1e20}]
+    members = {LEGACY_MEMBERS.get(name, name): value for name, value in _book(draw).items()}
+    return json.dumps(members | draw.choice(drift), ensure_ascii=draw.random() < 0.5)

@@ -12,11 +12,13 @@ import duckdb
 import numpy as np
 
 from shelfmill.operators.records import SCRAPED_COLUMNS
-from shelfmill.queries import cleaning_sql
-from shelfmill.schema import VALUE_FIELDS
+from shelfmill.queries import cleaning_sql, dumps_sql
+from shelfmill.queries.collection import DRIFTED_TYPES
+from shelfmill.schema import BOOK_FIELDS, VALUE_FIELDS
+from shelfmill.sources.collection import LEGACY_MEMBERS
 from tests import plain_html
 from tests.plain_html import is_blocked, is_usable, key_of, links_of, listing_of
-from tests.support import arrow_table, stored_rows
+from tests.support import arrow_table, run_sql, stored_rows
 
 _TYPING_STATEMENTS = (
     cleaning_sql.CLEAN_RATINGS,
@@ -39,12 +41,12 @@ def fetches(data_dir, table):
 
 
 @cache
-def page_records(data_dir):
+def page_records(data_dir, table="book_pages"):
     """The typed record of every usable book fetch: texts from a tree, typed by DuckDB."""
     records = {
         page["seq"]: {"page_seq": page["seq"], "book_key": key_of(page["url"])}
         | {"fetched_at": page["fetched_at"], **plain_html.texts_of(page["html"])}
-        for page in fetches(data_dir, "book_pages")
+        for page in fetches(data_dir, table)
         if page["usable"]
     }
     scraped = [
@@ -60,8 +62,8 @@ def page_records(data_dir):
     return list(records.values())
 
 
-def first_records(data_dir):
-    return {record["book_key"]: record for record in reversed(page_records(data_dir))}
+def first_records(data_dir, table="book_pages"):
+    return {record["book_key"]: record for record in reversed(page_records(data_dir, table))}
 
 
 def stored_keys(data_dir):
@@ -237,23 +239,111 @@ def refresh_catalog_upsert(data_dir):
     return pick(rows, "book_key", "page_seq", "action", *shown)
 
 
-def infer_document_schema(data_dir):
-    types = defaultdict(list)
+def path_values(members, prefix=""):
+    for name, value in members.items():
+        if value is not None:
+            yield prefix + name, value
+        if isinstance(value, dict):
+            yield from path_values(value, f"{prefix}{name}.")
 
-    def visit(prefix, members):
-        for name, value in members.items():
-            if isinstance(value, dict):
-                visit(f"{prefix}{name}.", value)
-            elif value is not None:
-                types[prefix + name].append(type(value))
 
-    for _, _, document in dump_documents(data_dir):
-        visit("", document)
+def inferred_paths(documents):
+    """Each path's type, and its values with the numbers of their documents."""
+    found = defaultdict(list)
+    for number, document in enumerate(documents):
+        for path, value in path_values(document):
+            found[path].append((number, value))
     names = [({int}, "bigint"), ({int, float}, "double"), ({bool}, "boolean"), ({list}, "array")]
-    return [
-        (path, len(found), next((name for fit, name in names if set(found) <= fit), "string"))
-        for path, found in types.items()
-    ]
+    for path, held in found.items():
+        if (types := {type(value) for _, value in held}) != {dict}:
+            yield path, next((name for fit, name in names if types <= fit), "string"), held
+
+
+def infer_document_schema(data_dir):
+    paths = inferred_paths(document for _, _, document in dump_documents(data_dir))
+    return [(path, len(dict(held)), kind) for path, kind, held in paths]
+
+
+def collection_documents(data_dir):
+    """``(storage_id, document)`` of every stored book, in order."""
+    for row in sorted(stored_rows(data_dir, "catalog_documents"), key=itemgetter("storage_id")):
+        try:
+            document = json.loads(row["document"])
+        except ValueError:
+            continue
+        if isinstance(document, dict) and isinstance(document.get("key"), str):
+            yield row["storage_id"], document
+
+
+def fitting(value, kind):
+    bits = {"int": 31, "bigint": 63}.get(kind)
+    if bits:
+        return value if type(value) is int and -(2**bits) <= value < 2**bits else None
+    if kind == "double":
+        return float(value) if type(value) in (int, float) else None
+    return value if type(value) is str else None
+
+
+def migrate_collection(data_dir):
+    rows = []
+    for path, kind, held in inferred_paths(one for _, one in collection_documents(data_dir)):
+        written, kept, numbers = DRIFTED_TYPES.get(path, kind), held, []
+        if written in ("bigint", "double"):
+            kept = [(number, value) for number, value in held if fitting(value, written) is not None]
+            numbers = [float(value) for _, value in kept]
+        extremes = min(numbers, default=None), max(numbers, default=None)
+        rows.append((path, kind, written, len(dict(held)), len(dict(kept)), *extremes))
+    return rows
+
+
+def report_from_collection(data_dir):
+    def column(name):
+        member = LEGACY_MEMBERS.get(name, name)
+        return [fitting(one.get(member), BOOK_FIELDS[name]) for _, one in documents]
+
+    documents, rows = list(collection_documents(data_dir)), []
+    for question, cells, k in [
+        ("authors", column("author"), 20),
+        ("genres", map(categories(data_dir).get, column("genre")), 10),
+        ("release_years", column("date_release"), 5),
+    ]:
+        counts = Counter(cell for cell in cells if cell is not None)
+        top = enumerate(sorted(counts, key=lambda cell: (-counts[cell], cell))[:k], 1)
+        rows += [(question, rank, str(cell), counts[cell], None, None, None) for rank, cell in top]
+    for question, x, y, unusable in [
+        ("ratings", "average_rating_shop", "average_rating_club", {None, 0}),
+        ("votes_reviews", "votes_count_shop", "reviews_count", {None, 0}),
+        ("years", "date_release", "date_writing", {None}),
+    ]:
+        pairs = [pair for pair in zip(column(x), column(y)) if unusable.isdisjoint(pair)]
+        statistics = [None] * 3
+        if pairs:
+            axes = np.array(pairs).T
+            average = [(axis[:, None] > axis).sum(1) - (axis[:, None] < axis).sum(1) for axis in axes]
+            line = np.polyfit(*axes.argsort(kind="stable").argsort() + 1, 1)
+            statistics = map(float, [np.corrcoef(*average)[0, 1], *line])
+        rows.append((question, 0, None, len(pairs), *statistics))
+    return rows
+
+
+def load_all_sources_and_publish(data_dir):
+    shown = ("book_key", "source", "author", "genre", "reviews_count")
+    books = sorted(stored_rows(data_dir, "books"), key=itemgetter("seq"))
+    restored = f"""{dumps_sql.WITH_DUMPS}
+        SELECT book_key, 'dump' AS source, {dumps_sql.members(*shown[2:])}
+        FROM added ORDER BY dump_id, line_no"""
+    records = [book | {"source": "stored"} for book in books] + run_sql(data_dir, restored)
+    uploads = pick(stored_rows(data_dir, "link_files"), "file_id", "mime_type")
+    lines = sorted(pick(stored_rows(data_dir, "link_lines"), "file_id", "line_no", "line_text"))
+    links = [("link_file", link) for file, _, link in lines if (file, "text/plain") in uploads]
+    links += [("listing", link) for _, link in walk(data_dir, "new")]
+    pages = first_records(data_dir) | first_records(data_dir, "full_pages")
+    known = {"", *pick(records, "book_key")}
+    for source, link in links:
+        if (key := key_of(link)) not in known and key in pages:
+            known.add(key)
+            records.append(pages[key] | {"source": source})
+    return [(number, *record) for number, record in enumerate(pick(records, *shown), 1)]
 
 
 def lowest_connected(edges):
