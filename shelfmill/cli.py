@@ -4,20 +4,25 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.pages import PageRange
-from shelfmill.plans import collect, reports
+from shelfmill.plans import collect, migration, reports
 from shelfmill.plans.load import Load
 from shelfmill.plans.restore import restore_dumps
+from shelfmill.plans.resumable import LINES_PER_SLICE, Progress, collect_resumably
 from shelfmill.queries.index import named_queries
+from shelfmill.runtime import RESULTS_FOLDER_SETTING, setting
 from shelfmill.session import build_session
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
+from shelfmill.sources.collection import Collection
 from shelfmill.sources.dump_files import read_dumps, write_dump
-from shelfmill.sources.folders import OutputFolder
+from shelfmill.sources.folders import OutputFolder, exists
+from shelfmill.sources.link_lists import read_link_lists
 from shelfmill.sources.tables import read_parquet, read_stream
 from shelfmill.sources.text import read_lines
 from shelfmill.streaming import loads
@@ -45,13 +50,21 @@ def collect_listing(spark: SparkSession, args: Namespace) -> None:
 
 def collect_links(spark: SparkSession, args: Namespace) -> None:
     """Load the books named in text files, one link per line."""
-    lines = read_lines(spark, *args.files).where(f"line_no >= {args.start_index}")
     pages, load = _book_pages(spark, args), _load(spark, args)
-    if args.offsets:
-        offsets = collect.offsets_table(spark, args.offsets)
-        _say_stored(collect.collect_resumably(lines, pages, load, offsets))
-    else:
+    if not args.offsets:
+        lines = read_lines(spark, *args.files).where(f"line_no >= {args.start_index}")
         _say_stored(collect.collect_lines(lines, pages, load))
+        return
+    outcome = collect_resumably(
+        read_link_lists(spark, *args.files),
+        pages,
+        load,
+        Progress.at(spark, args.offsets),
+        start_index=args.start_index,
+        lines_per_slice=args.lines_per_slice,
+        should_stop=lambda: exists(spark, f"{args.offsets}/STOP"),
+    )
+    print(f"Stored {outcome.n_stored} books" + ("" if outcome.is_finished else " and stopped"))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -82,8 +95,24 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
-    """Make the catalog a copy of a Parquet table of books."""
-    Catalog.at(spark, args.catalog).adopt(read_parquet(spark, args.books, "books"))
+    """Make the catalog a copy of a Parquet table of books, or of JSON documents."""
+    if args.documents:
+        books = _collection(spark, args.books, args.shop).books()
+    else:
+        books = read_parquet(spark, args.books, "books")
+    Catalog.at(spark, args.catalog).adopt(books)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Move JSON documents into a typed table, and show what each member path kept."""
+    output, overrides = OutputFolder(spark, args.output), dict(args.override)
+    migration.migrate(_collection(spark, args.documents, args.shop), overrides, output)
+    migration.migration_report(output).orderBy("n_present", ascending=False).show(50, False)
+
+
+def merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the catalog as few large files, without changing a row."""
+    Catalog.at(spark, args.catalog).merge_files()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +134,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    with setting(spark, RESULTS_FOLDER_SETTING, args.publish) if args.publish else nullcontext():
+        result = named_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -141,8 +171,9 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(collect_links, catalog, pages, loading)
     option("files", nargs="+", help="link lists, each a file or a folder of parts")
-    option("--start-index", type=int, default=0, help="the first line to read, counted from 0")
-    option("--offsets", help="folder that remembers how far each of these files has been read")
+    option("--start-index", type=int, default=-1, help="the first line, from 0; beats any offset")
+    option("--offsets", help="folder for progress and log; a file STOP in it ends the run early")
+    option("--lines-per-slice", type=int, default=LINES_PER_SLICE, help="how often to save")
 
     option = add(watch, catalog, pages, loading)
     option("--checkpoint", required=True)
@@ -152,10 +183,19 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, catalog, pages)
     add(restore, catalog, loading)("dumps", nargs="+", help="each a file or a folder of parts")
     add(export, catalog)("output", help="a folder that does not exist yet")
-    add(adopt, catalog)("books", help="with the book fields and a unique seq")
     add(compact, catalog)
+    add(merge_files, catalog)
     add(count, catalog)
 
+    option = add(adopt, catalog)
+    option("books", help="with the book fields and a unique seq")
+    option("--documents", action="store_true", help="the table has storage_id and document instead")
+
+    option = add(migrate)
+    option("documents", help="Parquet table of storage_id and document")
+    option("--output", required=True)
+    option("--override", nargs=2, action="append", default=[], metavar=("PATH", "TYPE"))
+
     option = add(report, catalog)
     option("tasks", nargs="+", choices=reports.TASKS, metavar="TASK", help="%(choices)s")
     option("--output", required=True)
@@ -165,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
     option("data_dir")
     option("--output", help="write Parquet here instead of showing the first rows")
+    option("--publish", help="a lasting folder for the tables that the query publishes")
     return parser
 
 
@@ -177,6 +218,10 @@ def _load(spark: SparkSession, args: Namespace) -> Load:
     return Load(catalog, audit, clear=args.clear, strict=args.strict, shop=args.shop)
 
 
+def _collection(spark: SparkSession, path: str, shop: Shop) -> Collection:
+    return Collection(read_parquet(spark, path, "catalog_documents"), shop.dump_members)
+
+
 def _book_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.pages, "book_pages")
 

@@ -14,7 +14,8 @@ from shelfmill.functions.markup import has_class
 from shelfmill.functions.sql import all_of, literal, once, quoted
 from shelfmill.operators.dedup import first_per_key
 from shelfmill.operators.extraction import extract
-from shelfmill.operators.relational import extend, project
+from shelfmill.operators.joins import prefiltered
+from shelfmill.operators.relational import extend, project, stack
 from shelfmill.runtime import spread
 from shelfmill.shop import SHOP, Shop
 
@@ -55,15 +56,29 @@ def blocked_fetches(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
     return pages.where(is_blocked(shop)).drop("html").distinct()
 
 
+def ranked_crawls(*crawls: DataFrame) -> DataFrame:
+    """Several page tables as one. A book's first page comes from the first crawl that has one."""
+    return stack(*(extend(pages, crawl_no=str(number)) for number, pages in enumerate(crawls)))
+
+
 def usable_book_pages(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """``book_key``, ``page_seq`` and ``html`` of every usable delivery."""
-    key = urls.book_key("url", shop.base_url)
-    return project(pages.where(is_usable(shop)), book_key=key, page_seq="seq", html="html")
+    usable, key = pages.where(is_usable(shop)), urls.book_key("url", shop.base_url)
+    return project(usable, *_crawl_rank(pages), book_key=key, page_seq="seq", html="html")
 
 
 def first_book_pages(usable: DataFrame) -> DataFrame:
     """The earliest of each book's :func:`usable_book_pages`."""
-    return first_per_key(usable, ["book_key"], ["page_seq"])
+    return first_per_key(usable, ["book_key"], [*_crawl_rank(usable), "page_seq"])
+
+
+def first_pages_of(wanted: DataFrame, pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
+    """The materialized rows ``wanted``, one per key, each with its book's first usable page.
+
+    The pages of other books are thinned out at the scan, before any HTML is sorted or shuffled.
+    """
+    usable = prefiltered(usable_book_pages(pages, shop), wanted)
+    return first_book_pages(usable).join(wanted, "book_key")
 
 
 def with_listing(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
@@ -97,3 +112,7 @@ def listed_links(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
 def with_book_key(frame: DataFrame, url: str, shop: Shop = SHOP) -> DataFrame:
     """Add the ``book_key`` of the column ``url``."""
     return extend(frame, book_key=urls.book_key(quoted(url), shop.base_url))
+
+
+def _crawl_rank(pages: DataFrame) -> list[str]:
+    return [name for name in pages.columns if name == "crawl_no"]

@@ -6,27 +6,27 @@ catalog lacks is parsed. Every load returns the records it stored.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfmill.functions.sql import literal
-from shelfmill.operators.dedup import first_per_key, last_per_key
+from shelfmill.functions.text import to_int
+from shelfmill.operators.dedup import distinct_keys, first_per_key, last_per_key
 from shelfmill.operators.joins import lookup, prefiltered
 from shelfmill.operators.pages import (
     PageRange,
     blocked_fetches,
-    first_book_pages,
+    first_pages_of,
     listed_links,
     select_ranges,
     usable_book_pages,
     with_book_key,
 )
-from shelfmill.operators.records import page_texts, parse_pages, typed_fields
-from shelfmill.operators.relational import aggregate, extend, keep_present, project, stack
+from shelfmill.operators.records import parse_pages
+from shelfmill.operators.relational import keep_present, project, stack
 from shelfmill.plans.load import Load
-from shelfmill.runtime import materialize, spread
+from shelfmill.runtime import materialize
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
-from shelfmill.sources.folders import FileTable, OutputFolder
 from shelfmill.sources.link_lists import LINK_LIST_TYPE, start_offset
 from shelfmill.sources.text import write_lines
 
@@ -39,12 +39,15 @@ _FILE_ORDER = ("file_id", "line_no")
 
 def ingest_pages(book_pages: DataFrame, load: Load) -> DataFrame:
     """Load every book that has a usable page, in the order the pages were fetched."""
-    new_pages = load.wanted(first_book_pages(usable_book_pages(book_pages, load.shop)))
-    return load.commit(
-        parse_pages(new_pages, load.shop, strict=load.strict),
-        ["page_seq"],
-        {"blocked_book_pages": blocked_fetches(book_pages, load.shop)},
-    )
+    new_keys = materialize(load.wanted(distinct_keys(with_book_key(book_pages, "url", load.shop))))
+    set_aside = {"blocked_book_pages": blocked_fetches(book_pages, load.shop)}
+    return store_pages(first_pages_of(new_keys, book_pages, load.shop), load, set_aside)
+
+
+def store_pages(pages: DataFrame, load: Load, set_aside: Mapping[str, DataFrame]) -> DataFrame:
+    """Parse and store the pages of new books, one per key, in the order they were fetched."""
+    records = materialize(parse_pages(pages, load.shop, strict=load.strict))
+    return load.commit(load.catalog.numbered(records, ["page_seq"]), set_aside)
 
 
 def collect_listing(
@@ -78,52 +81,30 @@ def collect_link_files(
     Uploads that are not plain text are rejected whole and reported.
     """
     is_text = f"mime_type <=> {literal(LINK_LIST_TYPE)}"
-    offsets = project(
-        link_files.where(is_text), "file_id", start=start_offset("start_index", "checkpoint_text")
-    )
+    start = start_offset("start_index", to_int("checkpoint_text"))
+    offsets = project(link_files.where(is_text), "file_id", start=start)
     lines = lookup(link_lines, offsets, ["file_id"], spread_by=["line_no"])
     mentions = _line_mentions(lines.where("line_no >= start"), load.shop)
     set_aside = {"rejected_uploads": link_files.where(f"NOT {is_text}")}
     return _collect(mentions, _FILE_ORDER, book_pages, load, set_aside)
 
 
-def offsets_table(spark: SparkSession, path: str) -> FileTable:
-    """Where :func:`collect_resumably` remembers the next line of each link file."""
-    return FileTable(OutputFolder(spark, path), {"file_id": "bigint", "next_line": "bigint"})
-
-
-def collect_resumably(
-    link_lines: DataFrame,
-    book_pages: DataFrame,
-    load: Load,
-    offsets: FileTable,
-    stops: DataFrame | None = None,
-) -> DataFrame:
-    """Load the books of link files from their saved ``offsets`` on, and save the new offsets.
+def refresh_catalog(book_pages: DataFrame, catalog: Catalog, shop: Shop = SHOP) -> DataFrame:
+    """Upsert each book from its latest usable page that has a title, which error pages lack.
 
-    ``stops`` has ``file_id`` and ``stop_line``, the line of a file before which this run ends.
-    Books are stored before offsets are saved. If the save is lost, the next run reads the same
-    lines again and finds their books known.
+    One page per book is parsed. Only where that has no title are the book's older pages read.
     """
-    saved = offsets.read()
-    lines = lookup(link_lines, saved, ["file_id"], "left", spread_by=["line_no"])
-    lines = lines.where("(line_no < next_line) IS NOT TRUE")
-    if stops is not None:
-        lines = lookup(lines, stops, ["file_id"], "left", spread_by=["line_no"])
-        lines = lines.where("(line_no >= stop_line) IS NOT TRUE")
-    earlier_runs = offsets.folder.next_number()
-    mentions = extend(_line_mentions(lines, load.shop), run_no=str(earlier_runs + 1))
-    stored = _collect(mentions, _FILE_ORDER, book_pages, load, {})
-    reached = stack(saved, project(lines, "file_id", next_line="line_no + 1"))
-    offsets.replace(aggregate(reached, ["file_id"], next_line="max(next_line)"))
-    return stored
-
-
-def refresh_catalog(book_pages: DataFrame, catalog: Catalog, shop: Shop = SHOP) -> DataFrame:
-    """Upsert each book from its latest usable page that has a title, which error pages lack."""
-    texts = page_texts(spread(usable_book_pages(book_pages, shop)), shop)
-    latest = last_per_key(keep_present(texts, "book_name"), ["book_key"], ["page_seq"])
-    return catalog.upsert(typed_fields(latest, ["book_key", "page_seq"], shop=shop), ["page_seq"])
+    usable = usable_book_pages(book_pages, shop)
+    latest = materialize(parse_pages(last_per_key(usable, ["book_key"], ["page_seq"]), shop))
+    fresh = keep_present(latest, "book_name")
+    untitled = project(latest.where("book_name IS NULL"), "book_key", last_seq="page_seq")
+    if not untitled.isEmpty():
+        older = lookup(prefiltered(usable, untitled), untitled, ["book_key"], spread_by=["page_seq"])
+        older = parse_pages(older.where("page_seq < last_seq").drop("last_seq"), shop)
+        titled = last_per_key(keep_present(older, "book_name"), ["book_key"], ["page_seq"])
+        fresh = stack(fresh, materialize(titled))
+    catalog.upsert(fresh, ["page_seq"])
+    return fresh
 
 
 def _walk(selected_pages: DataFrame, shop: Shop) -> DataFrame:
@@ -144,10 +125,8 @@ def _collect(
     set_aside: Mapping[str, DataFrame],
 ) -> DataFrame:
     """Load each mentioned book at its first mention, if it has a usable page."""
-    wanted = materialize(load.wanted(first_per_key(mentions, ["book_key"], order)))
-    pages = first_book_pages(prefiltered(usable_book_pages(book_pages, load.shop), wanted))
+    wanted = load.admitted(first_per_key(mentions, ["book_key"], order), order)
     return load.commit(
-        parse_pages(pages.join(wanted, "book_key"), load.shop, strict=load.strict),
-        order,
+        parse_pages(first_pages_of(wanted, book_pages, load.shop), load.shop, strict=load.strict),
         {**set_aside, "blocked_book_pages": blocked_fetches(book_pages, load.shop)},
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from shelfmill.runtime import together
+from shelfmill.runtime import materialize, together
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import OutputFolder
@@ -33,16 +33,18 @@ class Load:
         return replace(self, audit=audit, batch=number)
 
     def wanted(self, candidates: DataFrame) -> DataFrame:
-        """Those of ``candidates``, one per key, that this load would store."""
+        """Those of ``candidates``, narrow rows with one per key, that this load would store."""
         return candidates if self.clear else self.catalog.unknown(candidates)
 
-    def commit(
-        self, records: DataFrame, arrival: Sequence[str], set_aside: Mapping[str, DataFrame]
-    ) -> DataFrame:
-        """Store and return ``records``, and publish the tables ``set_aside``."""
+    def admitted(self, candidates: DataFrame, arrival: Sequence[str]) -> DataFrame:
+        """The :meth:`wanted` candidates, materialized with the ``seq`` that each book will have."""
+        return materialize(self.catalog.numbered(self.wanted(candidates), arrival))
+
+    def commit(self, records: DataFrame, set_aside: Mapping[str, DataFrame]) -> DataFrame:
+        """Store and return ``records``, which have a ``seq``, and publish the tables set aside."""
         stored, _ = together(
             records.sparkSession,
-            lambda: self.catalog.store(records, arrival, clear=self.clear),
+            lambda: self.catalog.store(records, clear=self.clear),
             lambda: self.audit.publish(set_aside, self.batch),
         )
         return stored

@@ -1,4 +1,8 @@
-"""Loads from dumps. The first record of a key wins whole, and only the winners are decoded."""
+"""Loads from dumps. The first record of a key wins whole.
+
+Each line is classified once, and only its key and place go on to be compared. The text of the
+winners is then picked up at the scan and decoded, so that of known books is never shuffled.
+"""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -6,8 +10,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shelfmill.operators.dedup import first_per_key
-from shelfmill.operators.dumps import CheckedDumps, bad_records, decode, good_records
+from shelfmill.operators.dumps import CheckedDumps, classify, decode
+from shelfmill.operators.joins import prefiltered
+from shelfmill.operators.relational import project
 from shelfmill.plans.load import Load
+from shelfmill.runtime import materialize
 
 _DUMP_ORDER = ("dump_id", "line_no")
 
@@ -15,9 +22,10 @@ _DUMP_ORDER = ("dump_id", "line_no")
 def restore_dumps(lines: DataFrame, load: Load) -> DataFrame:
     """Load the good records of all sound dumps, and return those that were stored.
 
-    Frames are checked before anything is written. Unsound dumps are rejected whole, and if no
-    dump is sound the catalog is left alone even when it was to be cleared. A wrong count is
-    reported but does not stop its dump. A strict load refuses unsound dumps and bad records.
+    Frames and counts are checked before anything is written. Unsound dumps are rejected whole, and
+    if no dump is sound the catalog is left alone even when it was to be cleared. A wrong count is
+    reported but does not stop its dump. A strict load refuses unsound dumps, bad records and wrong
+    counts, which are the only sign that a dump has lost one of its part files.
     """
     dumps = CheckedDumps(lines)
     reports = {
@@ -26,6 +34,10 @@ def restore_dumps(lines: DataFrame, load: Load) -> DataFrame:
     }
     if load.strict and (unsound := reports["rejected_dumps"].first()):
         raise ValueError(f"Dump {unsound.dump_id} is not a complete dump")
+    if load.strict and (wrong := reports["wrong_counts"].first()):
+        raise ValueError(
+            f"Dump {wrong.dump_id} declares {wrong.declared_count} records but has {wrong.n_records}"
+        )
     if dumps.n_sound == 0:
         load = replace(load, clear=False)
     return restore_records(dumps.sound_lines, load, reports)
@@ -35,8 +47,13 @@ def restore_records(
     lines: DataFrame, load: Load, reports: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Load good records without looking at frames; broken and keyless lines are set aside."""
-    set_aside = {**(reports or {}), "bad_records": bad_records(lines, load.shop)}
-    if load.strict and (bad := set_aside["bad_records"].first()):
+    classified = classify(lines, load.shop).where("status IS NOT NULL")
+    if_bad = "if(status = 'good', NULL, line_text)"
+    found = materialize(project(classified, *_DUMP_ORDER, "status", "book_key", line_text=if_bad))
+    bad_records = project(found.where("status != 'good'"), *_DUMP_ORDER, "line_text", "status")
+    if load.strict and (bad := bad_records.first()):
         raise ValueError(f"Line {bad.line_no} of dump {bad.dump_id} is {bad.status}")
-    winners = load.wanted(first_per_key(good_records(lines, load.shop), ["book_key"], _DUMP_ORDER))
-    return load.commit(decode(winners, load.shop), _DUMP_ORDER, set_aside)
+    keys = project(found.where("status = 'good'"), "book_key", *_DUMP_ORDER)
+    winners = load.admitted(first_per_key(keys, ["book_key"], _DUMP_ORDER), _DUMP_ORDER)
+    records = prefiltered(lines, winners, *_DUMP_ORDER).join(winners, list(_DUMP_ORDER))
+    return load.commit(decode(records, load.shop), {**(reports or {}), "bad_records": bad_records})

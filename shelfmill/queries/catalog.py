@@ -6,7 +6,7 @@ from shelfmill.operators.dedup import first_per_key
 from shelfmill.operators.editions import cluster_editions
 from shelfmill.operators.profiling import completeness
 from shelfmill.operators.relational import aggregate, project
-from shelfmill.runtime import fresh_folder
+from shelfmill.runtime import fresh_folder, materialize
 from shelfmill.schema import BOOK_FIELDS, BOOKS
 from shelfmill.sources.document_store import json_catalog
 from shelfmill.sources.folders import FileTable, OutputFolder
@@ -38,9 +38,19 @@ def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_editions(read_table(spark, data_dir, "books"))
 
 
-def document_store_read_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the books that a store of JSON documents lacks, in batches, and scan it back."""
+def document_store_read_write(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
+    """Fill a store of JSON documents in several loads, and scan it back.
+
+    Each load offers all books that had arrived by then. It scans the store for their keys, and
+    appends only the first record of each key that is not there yet.
+    """
     store = json_catalog(spark, fresh_folder(spark, "documents"))
-    books = first_per_key(read_table(spark, data_dir, "books"), ["book_key"], ["seq"])
-    store.store(store.unknown(books).withColumnRenamed("seq", "arrival"), ["arrival"])
+    books = read_table(spark, data_dir, "books").withColumnRenamed("seq", "arrival")
+    shares = ", ".join(f"{n} / {n_loads}" for n in range(1, n_loads + 1))
+    moments = aggregate(books, at=f"approx_percentile(arrival, array({shares}))").collect()[0].at
+    for moment in [*(moments or [])[:-1], None]:
+        offered = books if moment is None else books.where(f"arrival <= {moment}")
+        new_keys = store.unknown(aggregate(offered, ["book_key"], arrival="min(arrival)"))
+        numbered = materialize(store.numbered(project(new_keys, "arrival"), ["arrival"]))
+        store.store(offered.join(numbered, "arrival"))
     return project(store.read(), *BOOK_FIELDS)

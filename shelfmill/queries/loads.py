@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.counting import leaderboard
-from shelfmill.operators.pages import PageRange
-from shelfmill.operators.relational import aggregate, keep_present, project, with_scalar
+from shelfmill.operators.dumps import decode, good_records
+from shelfmill.operators.joins import lookup
+from shelfmill.operators.pages import PageRange, ranked_crawls
+from shelfmill.operators.relational import aggregate, keep_present, project
 from shelfmill.operators.taxonomy import with_category
 from shelfmill.plans import collect
+from shelfmill.plans.load import Load
+from shelfmill.plans.update import Sources, update_and_publish
 from shelfmill.queries.workspace import load_into_copy
+from shelfmill.runtime import fresh_folder
+from shelfmill.sources.catalog import Catalog
+from shelfmill.sources.dump_files import read_dumps
+from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.tables import read_table, read_tables
 
 
@@ -70,19 +78,52 @@ def rebuild_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the catalog up to date from each book's latest page, and show what befell each row."""
     catalog = load_into_copy(spark, data_dir).catalog
-    before = aggregate(catalog.read(), last_seq="max(seq)")
+    first_new_seq = catalog.table.next_seq()
     collect.refresh_catalog(read_table(spark, data_dir, "book_pages"), catalog)
-    return with_scalar(catalog.read(), "_before", before).selectExpr(
+    return catalog.read().selectExpr(
         "book_key",
         "coalesce(page_seq, seq) AS source_seq",
-        """CASE WHEN page_seq IS NULL THEN 'kept'
-            WHEN seq <= _before.last_seq THEN 'updated' ELSE 'inserted' END AS action""",
+        f"""CASE WHEN page_seq IS NULL THEN 'kept'
+            WHEN seq < {first_new_seq} THEN 'updated' ELSE 'inserted' END AS action""",
         "book_name",
         "average_rating_shop",
         "votes_count_shop",
     )
 
 
+def load_all_sources_and_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Update a catalog from dumps, link files and the listing; publish its reports and a backup.
+
+    Everything is written below ``output``, by default a new folder. A catalog that is not there yet
+    starts as a copy of ``books``. The result has one row per record of the backup, with the load
+    that added it. A book's page is taken from ``full_pages`` if it is there.
+    """
+    output = output or fresh_folder(spark, "update")
+    load = Load(Catalog.at(spark, f"{output}/catalog"), OutputFolder(spark, f"{output}/audit"))
+    if OutputFolder(spark, f"{output}/catalog").current() is None:
+        load.catalog.adopt(read_table(spark, data_dir, "books"))
+    sources = Sources(
+        *read_tables(spark, data_dir, "dump_lines", "link_files", "link_lines", "listing_pages"),
+        ranked_crawls(*read_tables(spark, data_dir, "full_pages", "book_pages")),
+        read_table(spark, data_dir, "genre_groups"),
+    )
+    backup = decode(good_records(read_dumps(spark, update_and_publish(sources, load, output))))
+    source = """CASE WHEN dump_id IS NOT NULL THEN 'dump' WHEN file_id IS NOT NULL THEN 'link_file'
+        WHEN page_number IS NOT NULL THEN 'listing' END"""
+    added = keep_present(project(load.catalog.read(), "book_key", source=source), "source")
+    records = project(backup, "line_no", "book_key", "author", "genre", "reviews_count")
+    return lookup(records, added, ["book_key"], "left", spread_by=["line_no"]).selectExpr(
+        "line_no - 1 AS record_no",
+        "book_key",
+        "coalesce(source, 'stored') AS source",
+        "author",
+        "genre",
+        "reviews_count",
+    )
+
+
 def _merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     load = load_into_copy(spark, data_dir)
     collect.ingest_pages(read_table(spark, data_dir, "book_pages"), load)

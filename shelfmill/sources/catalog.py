@@ -1,6 +1,6 @@
 """The stored catalog. It expects one writer at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,20 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.dedup import first_per_key, unknown_to
 from shelfmill.operators.joins import lookup, sieve
-from shelfmill.operators.relational import aggregate, extend, project, stack, with_scalar
-from shelfmill.runtime import materialize
+from shelfmill.operators.relational import aggregate, extend, project, stack
+from shelfmill.runtime import fits_broadcast, materialize
 from shelfmill.schema import CATALOG
-from shelfmill.sources.folders import FileTable, OutputFolder
+from shelfmill.sources.folders import OutputFolder
+from shelfmill.sources.keyed_table import KeyedTable
 
 
 class Table(Protocol):
-    """Where a catalog's rows are kept."""
+    """Where a catalog's rows are kept. :class:`KeyedTable` says what each method does."""
 
     def read(self) -> DataFrame: ...
 
-    def append(self, rows: DataFrame) -> None: ...
+    def near(self, keys: DataFrame) -> DataFrame: ...
 
-    def replace(self, rows: DataFrame) -> None: ...
+    def next_seq(self) -> int: ...
+
+    def append(self, rows: DataFrame) -> DataFrame: ...
+
+    def replace(self, rows: DataFrame) -> DataFrame: ...
+
+    def revise(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None: ...
+
+
+def absent_from(table: Table, candidates: DataFrame) -> DataFrame:
+    """Those of ``candidates``, narrow rows with one per ``book_key``, whose key is not stored."""
+    known = project(table.read(), "book_key")
+    if not fits_broadcast(known):
+        candidates = materialize(candidates)
+        known = table.near(candidates)
+    return unknown_to(candidates, known)
 
 
 @dataclass(frozen=True)
@@ -33,7 +49,7 @@ class Catalog:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Catalog":
         """The Parquet catalog in the folder ``path``. The first load creates it."""
-        return cls(FileTable(OutputFolder(spark, path), CATALOG))
+        return cls(KeyedTable(OutputFolder(spark, path), CATALOG))
 
     def read(self) -> DataFrame:
         """The rows stored now; later loads do not show in the result."""
@@ -45,49 +61,46 @@ class Catalog:
         return self
 
     def unknown(self, candidates: DataFrame) -> DataFrame:
-        """Those of ``candidates``, one per ``book_key``, whose key is not stored."""
-        return unknown_to(candidates, self.read())
+        """The candidates that are :func:`absent_from` the catalog."""
+        return absent_from(self.table, candidates)
 
-    def store(
-        self, records: DataFrame, arrival: Sequence[str], *, clear: bool = False
-    ) -> DataFrame:
-        """Append ``records`` in the order of the ``arrival`` columns, and return them.
+    def numbered(self, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
+        """Add a ``seq`` above all stored ones, ascending with the ``arrival`` columns.
 
-        They are all computed before the catalog is touched. With ``clear`` they replace it.
+        It comes from Spark's row ids, which ascend with a sort and need no counting pass. Number
+        keys before their records are fetched, so that no wide row is sorted.
         """
-        records = materialize(records)
-        numbered = self._numbered(records, arrival, continuing=not clear)
-        (self.table.replace if clear else self.table.append)(numbered)
-        return records
+        seq = f"{self.table.next_seq()}L + monotonically_increasing_id()"
+        return extend(rows.orderBy(*arrival), seq=seq)
 
-    def upsert(self, records: DataFrame, arrival: Sequence[str]) -> DataFrame:
-        """Let each record, one per key, replace its key's stored rows or be added; return them.
+    def store(self, records: DataFrame, *, clear: bool = False) -> DataFrame:
+        """Append :meth:`numbered` records and return them. With ``clear`` they replace the catalog.
+
+        They are all computed before any of them shows.
+        """
+        return self.table.replace(records) if clear else self.table.append(records)
+
+    def upsert(self, records: DataFrame, arrival: Sequence[str]) -> None:
+        """Let each of the materialized ``records``, one per key, replace its key's rows or be added.
 
         A replacement takes the ``seq`` of the key's first row, so a repeat changes nothing.
         """
-        records = materialize(records)
-        affected, untouched = sieve(self.read(), records)
-        places = aggregate(affected, ["book_key"], seq="min(seq)")
-        replaced = project(records, "book_key", _is_replaced="true")
-        marked = lookup(affected, replaced, ["book_key"], "left", spread_by=["seq"])
-        kept = marked.where("_is_replaced IS NULL")
-        updated = records.join(places, "book_key")
-        inserted = self._numbered(records.join(places, "book_key", "left_anti"), arrival)
-        self.table.replace(stack(untouched, kept, updated, inserted))
-        return records
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            affected, untouched = sieve(stored, records)
+            places = aggregate(affected, ["book_key"], seq="min(seq)")
+            replaced = project(records, "book_key", _is_replaced="true")
+            marked = lookup(affected, replaced, ["book_key"], "left", spread_by=["seq"])
+            updated = records.join(places, "book_key")
+            inserted = self.numbered(records.join(places, "book_key", "left_anti"), arrival)
+            return stack(untouched, marked.where("_is_replaced IS NULL"), updated, inserted)
+
+        self.table.revise(records, upserted)
 
     def compact(self) -> None:
         """Keep only the first row of each key."""
         self.table.replace(first_per_key(self.read(), ["book_key"], ["seq"]))
 
-    def _numbered(
-        self, records: DataFrame, arrival: Sequence[str], *, continuing: bool = True
-    ) -> DataFrame:
-        """Sort and take Spark's row ids: they ascend with the sort and need no counting pass."""
-        ordered = extend(records.orderBy(*arrival), _place="monotonically_increasing_id()")
-        if not continuing:
-            return ordered.withColumnRenamed("_place", "seq")
-        end = aggregate(self.read(), next_seq="coalesce(max(seq) + 1, 0)")
-        return project(
-            with_scalar(ordered, "_end", end), *records.columns, seq="_end.next_seq + _place"
-        )
+    def merge_files(self) -> None:
+        """Rewrite many small loads as few large files, without changing a row."""
+        self.table.replace(self.read())

@@ -1,52 +1,110 @@
 """Catalogs kept as sparse documents: in a document database, or as JSON files.
 
-Both give an ordinary :class:`Catalog`, so every load and report works on them unchanged.
+Both give an ordinary :class:`Catalog`, so every load and report works on them unchanged. Both take
+``members``, the documents' own names for fields, and ``overrides``, other types to read fields as.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.operators.relational import conform
+from shelfmill.functions.sql import quoted
+from shelfmill.operators.ranking import with_row_number
+from shelfmill.operators.relational import aggregate, conform, extend, project, stack
 from shelfmill.runtime import materialize
 from shelfmill.schema import CATALOG, Columns, ddl
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import FileTable, OutputFolder
 
+# Documents of another application are numbered from here, so they come before all later loads.
+_FIRST_FOREIGN_SEQ = -(2**62)
+
 
 @dataclass(frozen=True)
 class ConnectorTable:
-    """A table behind any Spark data source. Executors read and write it in parallel."""
+    """Documents behind any Spark data source. Executors read and write them in parallel."""
 
     spark: SparkSession
     source: str
     options: Mapping[str, str] = field(repr=False)
-    columns: Columns = field(default_factory=lambda: CATALOG)
+    columns: Columns
 
     def read(self) -> DataFrame:
-        """Scan with the declared schema, which leaves out the store's own document id."""
         return self.spark.read.load(format=self.source, schema=ddl(self.columns), **self.options)
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        rows.write.save(format=self.source, mode="append", **self.options)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite")
+        rows.write.save(format=self.source, mode="overwrite", **self.options)
+
+
+@dataclass(frozen=True)
+class DocumentTable:
+    """A catalog's table over a ``store`` whose columns are the members of ``columns``, in order.
+
+    With ``foreign_ids`` the member for ``seq`` may also hold ids that are no numbers, but ascend
+    with time as MongoDB's own do. Such documents are numbered in that order at every read.
+    """
+
+    store: ConnectorTable | FileTable
+    columns: Columns
+    foreign_ids: bool = False
+
+    def read(self) -> DataFrame:
+        rows = self.store.read().toDF(*self.columns)
+        if not self.foreign_ids:
+            return rows
+        is_own = "try_cast(seq AS bigint) IS NOT NULL"
+        foreign = with_row_number(rows.where(f"NOT {is_own}"), ["seq"], "_place").drop("seq")
+        foreign = extend(foreign, seq=f"{_FIRST_FOREIGN_SEQ} + _place")
+        return stack(conform(rows.where(is_own), self.columns), conform(foreign, self.columns))
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        return self._unnumbered()
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def next_seq(self) -> int:
+        return aggregate(self._unnumbered(), seq="coalesce(max(seq) + 1, 0)").collect()[0].seq
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        return self._write(self.store.append, rows)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return self._write(self.store.replace, rows)
+
+    def revise(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        self.replace(change(self.read()))
+
+    def _unnumbered(self) -> DataFrame:
+        members = dict(zip(self.columns, map(quoted, self.store.columns)))
+        members["seq"] = f"try_cast({members['seq']} AS bigint)"
+        return project(self.store.read(), **members)
+
+    def _write(self, write: Callable[[DataFrame], None], rows: DataFrame) -> DataFrame:
         # The rows may derive from this table, which a retried task would find half written.
         settled = materialize(conform(rows, self.columns))
-        settled.write.save(format=self.source, mode=mode, **self.options)
+        write(settled.toDF(*self.store.columns))
+        return settled
 
 
 def mongodb_catalog(
-    spark: SparkSession, uri: str, database: str, collection: str = "books", batch_size: int = 512
+    spark: SparkSession,
+    uri: str,
+    database: str,
+    collection: str = "books",
+    batch_size: int = 512,
+    *,
+    members: Mapping[str, str] | None = None,
+    overrides: Columns | None = None,
+    foreign_ids: bool = False,
 ) -> Catalog:
     """A catalog in MongoDB. The MongoDB Spark connector, version 10 or later, must be installed.
 
-    Documents are upserted by ``seq`` in batches, so a retried task stores nothing twice. Clearing,
-    refreshing and compacting rewrite the collection in place, and keep no earlier version.
+    ``seq`` is stored as ``_id``, which is always indexed, and documents are upserted by it in
+    batches, so a retried task stores nothing twice. Set ``foreign_ids`` for a collection that
+    another application began. Clearing, refreshing and compacting rewrite the collection in place:
+    they keep no earlier version, and no member that is not a column of the catalog.
     """
     options = {
         "connection.uri": uri,
@@ -55,12 +113,30 @@ def mongodb_catalog(
         "maxBatchSize": str(batch_size),
         "ignoreNullValues": "true",
         "operationType": "replace",
-        "idFieldList": "seq",
+        "idFieldList": "_id",
     }
-    return Catalog(ConnectorTable(spark, "mongodb", options))
-
-
-def json_catalog(spark: SparkSession, path: str, batch_size: int = 100_000) -> Catalog:
+    columns = {**CATALOG, **(overrides or {})}
+    stored = _as_members(columns, {**(members or {}), "seq": "_id"})
+    if foreign_ids:
+        stored["_id"] = "string"
+    store = ConnectorTable(spark, "mongodb", options, stored)
+    return Catalog(DocumentTable(store, columns, foreign_ids))
+
+
+def json_catalog(
+    spark: SparkSession,
+    path: str,
+    batch_size: int = 100_000,
+    *,
+    members: Mapping[str, str] | None = None,
+    overrides: Columns | None = None,
+) -> Catalog:
     """A catalog as JSON Lines files of at most ``batch_size`` documents, without null members."""
     options = {"maxRecordsPerFile": str(batch_size), "ignoreNullFields": "true"}
-    return Catalog(FileTable(OutputFolder(spark, path), CATALOG, "json", options))
+    columns = {**CATALOG, **(overrides or {})}
+    store = FileTable(OutputFolder(spark, path), _as_members(columns, members or {}), "json", options)
+    return Catalog(DocumentTable(store, columns))
+
+
+def _as_members(columns: Columns, members: Mapping[str, str]) -> dict[str, str]:
+    return {members.get(name, name): kind for name, kind in columns.items()}

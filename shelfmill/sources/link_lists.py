@@ -1,28 +1,46 @@
 """Plain-text lists of book links, one per line, that can be read from an offset."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.functions.sql import literal
+from shelfmill.functions.sql import constant_at, literal
 from shelfmill.functions.text import strip, to_int
-from shelfmill.operators.relational import project
+from shelfmill.operators.relational import extend, project
+from shelfmill.runtime import open_path
 from shelfmill.sources.text import read_lines
 
 LINK_LIST_TYPE = "text/plain"
 
 
-def start_offset(start_index: str, checkpoint_text: str) -> str:
+def start_offset(start_index: str, saved_offset: str) -> str:
     """An expression for the first line to read.
 
-    An explicit index of 0 or more beats the saved checkpoint, and a checkpoint that is missing,
-    negative or unreadable means 0.
+    An explicit index of 0 or more beats the saved offset, and one that is null or negative means 0.
     """
-    return f"if({start_index} >= 0, {start_index}, greatest({to_int(checkpoint_text)}, 0))"
+    return f"if({start_index} >= 0, {start_index}, greatest({saved_offset}, 0))"
+
+
+def read_link_lists(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of some link lists, each read once, with ``file_no``, its place among ``paths``.
+
+    ``file_id`` comes from a list's full path, so it is the same in any company and any order.
+    """
+    ids = {_file_id(spark, path): path for path in paths}
+    lines = read_lines(spark, *ids.values()).withColumnRenamed("file_id", "file_no")
+    return extend(lines, file_id=constant_at(list(ids), "int(file_no)"))
 
 
 def read_links(
     spark: SparkSession, path: str, start_index: int = -1, checkpoint_text: str | None = None
 ) -> DataFrame:
     """``line_index`` and the stripped ``link`` of each line from the :func:`start_offset` on."""
-    offset = start_offset(literal(start_index), f"string({literal(checkpoint_text)})")
+    offset = start_offset(literal(start_index), to_int(f"string({literal(checkpoint_text)})"))
     remaining = read_lines(spark, path).where(f"line_no >= {offset}")
     return project(remaining, line_index="line_no", link=strip("line_text"))
+
+
+def _file_id(spark: SparkSession, path: str) -> int:
+    file, files = open_path(spark, path)
+    digest = sha256(files.makeQualified(file).toString().encode()).digest()
+    return int.from_bytes(digest[:8]) >> 1

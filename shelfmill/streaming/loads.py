@@ -7,25 +7,23 @@ is known, not a state store. That also makes a replayed batch add nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmill.operators.dedup import distinct_keys, unknown_to
-from shelfmill.operators.joins import prefiltered
 from shelfmill.operators.pages import (
     PageRange,
     blocked_fetches,
-    first_book_pages,
     listed_links,
     select_ranges,
     usable_book_pages,
     with_book_key,
 )
-from shelfmill.operators.records import parse_pages
 from shelfmill.operators.relational import aggregate, extend, project, stack
 from shelfmill.plans import collect, restore
 from shelfmill.plans.load import Load
-from shelfmill.runtime import materialize, together
 from shelfmill.shop import SHOP, Shop
-from shelfmill.sources.folders import FileTable, OutputFolder
+from shelfmill.sources.catalog import Catalog, absent_from
+from shelfmill.sources.folders import OutputFolder
+from shelfmill.sources.keyed_table import KeyedTable
 from shelfmill.streaming.batches import for_each_batch
+from shelfmill.streaming.waiting_room import WaitingRoom
 
 
 def ingest_pages(book_pages: DataFrame, load: Load, checkpoint: str) -> DataStreamWriter:
@@ -57,83 +55,47 @@ def collect_listing(
 ) -> DataStreamWriter:
     """Add a book once both its link on a listing and its page have arrived, in either order."""
     _refuse_clearing(load)
-    shop, waiting = load.shop, _WaitingRoom(book_pages.sparkSession, checkpoint)
+    shop, waiting = load.shop, WaitingRoom(book_pages.sparkSession, checkpoint, load.catalog)
 
     def step(batch: DataFrame, number: int) -> None:
         listings = select_ranges(batch.where("is_listing").drop("is_listing"), pages, shop=shop)
         fetched = batch.where("NOT is_listing").drop("is_listing")
-        waiting.admit(
-            distinct_keys(with_book_key(listed_links(listings, shop), "link", shop)),
-            load.wanted(first_book_pages(usable_book_pages(fetched, shop))),
-            number,
-        )
         set_aside = {
             "blocked_listing_pages": blocked_fetches(listings, shop),
             "blocked_book_pages": blocked_fetches(fetched, shop),
         }
-        records = parse_pages(waiting.linked_pages(load), shop, strict=load.strict)
-        load.for_batch(number).commit(records, ["page_seq"], set_aside)
+        waiting.match(
+            project(with_book_key(listed_links(listings, shop), "link", shop), "book_key"),
+            usable_book_pages(fetched, shop),
+            lambda matched: collect.store_pages(matched, load.for_batch(number), set_aside),
+        )
 
     both = stack(extend(listing_pages, is_listing="true"), extend(book_pages, is_listing="false"))
     return for_each_batch(both, step, f"{checkpoint}/stream")
 
 
-def queue_table(spark: SparkSession, path: str) -> FileTable:
+def queue_table(spark: SparkSession, path: str) -> KeyedTable:
     """A fetch queue: each key with the ``seq`` of the first listing page that linked it."""
-    return FileTable(OutputFolder(spark, path), {"book_key": "string", "first_seq": "bigint"})
+    return KeyedTable(OutputFolder(spark, path), {"book_key": "string", "first_seq": "bigint"})
 
 
 def discover_links(
-    listing_pages: DataFrame, books: DataFrame, queue: FileTable, checkpoint: str, shop: Shop = SHOP
+    listing_pages: DataFrame,
+    catalog: Catalog,
+    queue: KeyedTable,
+    checkpoint: str,
+    shop: Shop = SHOP,
 ) -> DataStreamWriter:
-    """Queue each linked key that ``books`` lacks, once, when it is first seen."""
+    """Queue each linked key that the catalog lacks, once, when it is first seen."""
 
     def step(batch: DataFrame, _number: int) -> None:
         links = with_book_key(listed_links(batch, shop), "link", shop)
-        known = stack(project(books, "book_key"), project(queue.read(), "book_key"))
         found = aggregate(links.where("book_key != ''"), ["book_key"], first_seq="min(seq)")
-        queue.append(unknown_to(materialize(found), known))
+        queue.append(absent_from(queue, catalog.unknown(found)))
 
     return for_each_batch(listing_pages, step, checkpoint)
 
 
-class _WaitingRoom:
-    """Links and pages that wait for each other, in Parquet tables beside the checkpoint.
-
-    Either may wait for ever. A join of the two streams would hold all HTML in the state store, and
-    pair each link of a promoted book with each of its pages. Repeated rows do no harm here.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        page_columns = {"book_key": "string", "page_seq": "bigint", "html": "string"}
-        self._spark = spark
-        self._links = FileTable(OutputFolder(spark, f"{folder}/links"), {"book_key": "string"})
-        self._pages = FileTable(
-            OutputFolder(spark, f"{folder}/pages"), {**page_columns, "batch": "bigint"}
-        )
-
-    def admit(self, keys: DataFrame, pages: DataFrame, batch: int) -> None:
-        together(
-            self._spark,
-            lambda: self._links.append(keys),
-            lambda: self._pages.append(extend(pages, batch=str(batch))),
-        )
-
-    def linked_pages(self, load: Load) -> DataFrame:
-        """The first page of each linked book that is not stored yet.
-
-        Books are matched on their keys alone. HTML is read only from the batches that hold a
-        match, since Parquet's statistics let the scan skip the files of all others.
-        """
-        pages = self._pages.read()
-        unstored = load.wanted(aggregate(pages, ["book_key"], batch="min(batch)"))
-        matched = materialize(unstored.join(distinct_keys(self._links.read()), "book_key", "semi"))
-        # At most one number per batch comes back.
-        batches = [row.batch for row in distinct_keys(matched, "batch").collect()]
-        candidates = prefiltered(pages.where(pages["batch"].isin(batches)), matched)
-        return first_book_pages(candidates).join(matched, "book_key", "semi").drop("batch")
-
-
 def _refuse_clearing(load: Load) -> None:
     if load.clear:
         raise ValueError("A stream cannot clear the catalog: every batch would replace the last")

@@ -1,17 +1,24 @@
 """A catalog's life on the command line."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfmill.cli import main
 from shelfmill.sources.catalog import Catalog
-from tests.support import arrow_table, book_page, listing_page, shelf
+from shelfmill.sources.folders import OutputFolder
+from tests.support import CAPTCHA, arrow_table, book_page, listing_page, shelf, values, write_tables
 
 
-def test_collect_export_restore_and_report(spark, tmp_path, capsys):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
     def run(command):
         main(command.format(tmp_path).split(), spark)
         return capsys.readouterr().out
 
+    return run
+
+
+def test_collect_export_restore_and_report(spark, tmp_path, run):
     (tmp_path / "pages").mkdir()
     pages = [book_page(seq, f"/{title}/", title) for seq, title in enumerate("abc")]
     pq.write_table(arrow_table("book_pages", pages), tmp_path / "pages/0.parquet")
@@ -26,6 +33,7 @@ def test_collect_export_restore_and_report(spark, tmp_path, capsys):
     assert run("export {0}/dump --catalog {0}/catalog") == "Exported 3 books\n"
     assert run("restore {0}/dump --catalog {0}/copy --audit {0}/audit") == "Stored 3 books\n"
     assert run("refresh --catalog {0}/copy --pages {0}/pages") == "Stored 3 books\n"
+    run("merge-files --catalog {0}/copy")
     assert run("count --catalog {0}/copy") == "3\n"
     assert "n_input" in run("report count_books_by_year --catalog {0}/copy --output {0}/reports")
     copy = Catalog.at(spark, f"{tmp_path}/copy")
@@ -35,3 +43,45 @@ def test_collect_export_restore_and_report(spark, tmp_path, capsys):
 def test_a_named_query_is_shown(spark, sample_dir, capsys):
     main(["query", "catalog_count", sample_dir], spark)
     assert "n_keys" in capsys.readouterr().out
+
+
+def test_offsets_follow_their_files_and_yield_to_an_explicit_index(tmp_path, run):
+    def fetch(titles):
+        pages = [book_page(ord(title), f"/{title}/", title) for title in titles]
+        pq.write_table(arrow_table("book_pages", pages), tmp_path / f"pages/{titles}.parquet")
+
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "one").write_text("/a/\n/b/\n")
+    (tmp_path / "two").write_text("/c/\n/d/\n")
+    command = "collect-links --catalog {0}/c --audit {0}/a --pages {0}/pages --offsets {0}/o "
+    fetch("bcd")
+    assert run(command + "{0}/one") == "Stored 1 books\n"
+    fetch("a")
+    (tmp_path / "o/STOP").touch()
+    assert run(command + "{0}/two {0}/./one --lines-per-slice 1") == "Stored 1 books and stopped\n"
+    assert run(command + "{0}/two {0}/one") == "Stored 1 books\n"
+    assert run(command + "{0}/two {0}/one --start-index 0") == "Stored 1 books\n"
+
+
+def test_documents_are_adopted_or_migrated(spark, tmp_path, run):
+    documents = [(5, '{"id": "/a/", "book_name": "a", "n": "x"}'), (3, '{"id": "/b/", "n": 1}')]
+    pq.write_table(arrow_table("catalog_documents", documents), tmp_path / "documents")
+    (tmp_path / "shop").write_text('{"dump_members": {"book_key": "id"}}')
+    run("--shop {0}/shop adopt --documents {0}/documents --catalog {0}/catalog")
+    assert shelf(Catalog.at(spark, f"{tmp_path}/catalog")) == [("/b/", None), ("/a/", "a")]
+    assert "n_kept" in run("--shop {0}/shop migrate {0}/documents --output {0}/t --override n double")
+    typed = OutputFolder(spark, f"{tmp_path}/t").read("books")
+    assert values(typed, "storage_id", "id", "n") == [(3, "/b/", 1.0), (5, "/a/", None)]
+
+
+def test_quarantines_are_published_where_the_caller_says(spark, tmp_path, run):
+    # The cut-off record is made up for the test.
+    lines = [(1, 0, '{"book_key": "/a/"},'), (1, 1, '{"book_k'), (2, 5, "{},")]
+    pages = [(1, "u", CAPTCHA), (1, "u", CAPTCHA), (2, "v", "")]
+    write_tables(tmp_path / "in", dump_lines=lines, book_pages=pages, listing_pages=pages[:1])
+    for name in ("read_dump_records", "flag_blocked_pages"):
+        run(f"query {name} {{0}}/in --publish {{0}}/out")
+    bad = OutputFolder(spark, f"{tmp_path}/out/dump_quarantine").read("bad_records")
+    assert values(bad, *bad.columns) == [(*lines[1], "broken"), (*lines[2], "keyless")]
+    blocked = OutputFolder(spark, f"{tmp_path}/out/quarantine").read("blocked_pages")
+    assert values(blocked, *blocked.columns) == [("book", 1, "u"), ("listing", 1, "u")]

@@ -11,9 +11,13 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from shelfmill.plans import reports
 from shelfmill.plans.collect import ingest_pages
+from shelfmill.plans.migration import migrate
+from shelfmill.sources.collection import LEGACY_MEMBERS, Collection
 from shelfmill.sources.document_store import json_catalog, mongodb_catalog
-from tests.support import book_page, frame, shelf
+from shelfmill.sources.folders import OutputFolder
+from tests.support import book_page, frame, shelf, values
 
 
 def stand_in_connector():
@@ -23,10 +27,13 @@ def stand_in_connector():
         def __init__(self, options, schema):
             self.folder, self.names = Path(options["connection.uri"]), schema.names
             self.id_field = options["idFieldList"]
+            self.id_type = str if schema[self.id_field].dataType.typeName() == "string" else int
 
         def read(self, partition):
             for path in self.folder.glob("*.json"):
-                yield tuple(map(json.loads(path.read_text()).get, self.names))
+                document = json.loads(path.read_text())
+                document[self.id_field] = self.id_type(document[self.id_field])
+                yield tuple(map(document.get, self.names))
 
         def write(self, iterator):
             for row in iterator:
@@ -42,7 +49,10 @@ def stand_in_connector():
             return Collection(self.options, schema)
 
         def writer(self, schema, overwrite):
-            return Collection(self.options, schema)
+            collection = Collection(self.options, schema)
+            for path in collection.folder.glob("*.json") if overwrite else ():
+                path.unlink()
+            return collection
 
     return Connector
 
@@ -58,6 +68,47 @@ def test_loads_work_through_a_connector(spark, tmp_path, load):
     spark.dataSource.register(stand_in_connector())
     catalog = mongodb_catalog(spark, str(tmp_path), "shop")
     ingest_overlapping_pages(spark, replace(load, catalog=catalog))
+    catalog.adopt(catalog.read().where("book_name != 'b'"))
+    assert shelf(catalog) == [("/a/", "a"), ("/c/", "c")]
+
+
+def test_a_collection_of_another_application_takes_reports_and_loads(spark, tmp_path, load):
+    spark.dataSource.register(stand_in_connector())
+    for number, key in [(0xB, "/b/"), (0xA, "/z/")]:
+        document = {"_id": f"65e1{number:020x}", "key": key, "date_site": 2020, "volume": 1.5}
+        (tmp_path / f"{document['_id']}.json").write_text(json.dumps(document))
+    layout = {"members": LEGACY_MEMBERS, "overrides": {"volume": "double"}, "foreign_ids": True}
+    catalog = mongodb_catalog(spark, str(tmp_path), "shop", **layout)
+
+    board = reports.TOP_YEARS.tables(catalog.read())["leaderboard"]
+    assert values(board, "date_release", "n_books") == [(2020, 2)]
+    pages = [book_page(seq, f"/{title}/", title) for seq, title in enumerate("cba")]
+    ingest_pages(frame(spark, "book_pages", pages), replace(load, catalog=catalog))
+    stored = [row[1:] for row in values(catalog.read(), "seq", "book_key", "volume")]
+    assert stored == [("/z/", 1.5), ("/b/", 1.5), ("/c/", None), ("/a/", None)]
+    assert all("key" in json.loads(path.read_text()) for path in tmp_path.glob("*.json"))
+
+
+def test_documents_as_text_are_typed_overridden_and_sorted_from_strays(spark, tmp_path):
+    rows = [
+        (7, '{"key": "/a/", "volume": 1.5, "date_site": 2020, "crawl": {"page": 3}, "age": "6"}'),
+        (8, '{"key": 8}'),
+        (9, '{"key": "/b/"},'),
+    ]
+    table = frame(spark, {"id": "bigint", "document": "string"}, rows)
+    collection = Collection(table, LEGACY_MEMBERS, order="id")
+    shown = ("seq", "book_key", "volume", "date_release", "age")
+    assert values(collection.books(), *shown) == [(7, "/a/", None, 2020, None)]
+    overridden = collection.books({"volume": "double", "date_release": "string", "crawl.page": "int"})
+    assert values(overridden, *shown, "`crawl.page`") == [(7, "/a/", 1.5, "2020", None, 3)]
+
+    output = OutputFolder(spark, str(tmp_path))
+    migrate(collection, {"volume": "bigint", "absent": "double"}, output, max_columns=2)
+    assert values(output.read("strays"), "id", "document") == rows[1:]
+    (book,) = output.read("books").collect()
+    assert (book.id, book.volume, book.age) == (7, None, "6")
+    others = [(value.path, value.whole, value.text) for value in book.other_values]
+    assert others == [("crawl.page", 3, None), ("date_site", 2020, None), ("key", None, "/a/")]
 
 
 def test_json_documents_are_sparse_and_batched(spark, tmp_path, load):

@@ -1,18 +1,23 @@
 """What loads do to the catalog and the audit folder. The damaged input is made up for the tests."""
 
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from shelfmill.operators.pages import PageRange
+from shelfmill.operators.records import parse_pages
 from shelfmill.plans import collect
 from shelfmill.plans.restore import restore_dumps
+from shelfmill.plans.resumable import Progress, collect_resumably
+from shelfmill.queries import dumps as dump_queries
 from shelfmill.runtime import setting
 from shelfmill.shop import Shop
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.dump_files import read_dumps, write_dump
-from tests.support import BASE, CAPTCHA, book_page, frame, listing_page, shelf, values
+from tests.support import BASE, CAPTCHA, book_page, frame, listing_page, shelf, values, write_tables
 
 OLD = ("/old/", "stored")
 DUMP = [
@@ -98,18 +103,37 @@ def test_uploads_that_are_not_text_are_rejected(spark, pages, load):
 
 def test_a_stopped_collect_resumes_and_survives_lost_offsets(spark, tmp_path, pages, load):
     lines = link_lines(spark, ["/a/", "/z/", "/a/"], ["/z/"])
-    stops = frame(spark, {"file_id": "bigint", "stop_line": "bigint"}, [(0, 1), (1, 0)])
-    offsets, lost = (collect.offsets_table(spark, f"{tmp_path}/{name}") for name in "ab")
-
-    assert collect.collect_resumably(lines, pages, load, offsets, stops).count() == 1
-    assert values(offsets.read(), "file_id", "next_line") == [(0, 1)]
-    assert collect.collect_resumably(lines, pages, load, offsets).count() == 1
-    assert values(offsets.read(), "file_id", "next_line") == [(0, 3), (1, 1)]
-    assert collect.collect_resumably(lines, pages, load, lost).count() == 0
+    progress, lost = (Progress.at(spark, f"{tmp_path}/{name}") for name in "ab")
+
+    run = partial(collect_resumably, lines, pages, load)
+    assert run(progress, lines_per_slice=1, should_stop=lambda: True) == (1, False)
+    assert values(progress.offsets(), "file_id", "next_line") == [(0, 1)]
+    assert run(progress) == (1, True)
+    assert values(progress.offsets(), "file_id", "next_line") == [(0, 3), (1, 1)]
+    assert run(lost) == (0, True)
     runs = values(load.catalog.read(), "run_no", "book_key")
     assert runs == [(None, "/old/"), (1, "/a/"), (2, "/z/")]
 
 
+def test_a_collect_that_fails_in_its_second_slice_ends_like_any_other(spark, tmp_path, pages, load):
+    class Unlucky(Progress):
+        def save(self, log, run_no):
+            if self.n_runs():
+                raise OSError("disk full")
+            super().save(log, run_no)
+
+    lines = link_lines(spark, ["/a/", "", "/z/", "/old/"], ["/failed/", "/z/"])
+    with pytest.raises(OSError, match="disk full"):
+        collect_resumably(lines, pages, load, Unlucky.at(spark, str(tmp_path)), lines_per_slice=2)
+    progress = Progress.at(spark, str(tmp_path))
+    assert (load.catalog.read().count(), values(progress.offsets(), "next_line")) == (3, [2])
+
+    collect_resumably(lines, pages, load, progress, lines_per_slice=3)
+    assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/z/", "z")]
+    outcomes = [row[2] for row in values(progress.log(), "file_id", "line_no", "outcome")]
+    assert outcomes == ["added", "empty", "added", "known", "no_page", "known"]
+
+
 def test_small_loads_into_a_large_catalog_find_their_keys(spark, pages, load):
     keys = "if(id = 7, '/z/', sha2(string(id), 256)) AS book_key"
     load.catalog.adopt(spark.range(20_000).selectExpr("id AS seq", keys))
@@ -132,6 +156,18 @@ def test_refresh_replaces_all_rows_of_a_key_in_place(spark, pages, load):
     assert values(load.catalog.read(), *once.columns) == values(once, *once.columns)
 
 
+def test_refresh_parses_one_page_per_book_unless_it_has_no_title(spark, pages, load, monkeypatch):
+    def watched(chosen, shop):
+        parsed.extend(values(chosen, "page_seq"))
+        return parse_pages(chosen, shop)
+
+    parsed, hot = [], [book_page(seq, "/hot/", seq) for seq in range(1000, 2000)]
+    monkeypatch.setattr(collect, "parse_pages", watched)
+    collect.refresh_catalog(pages.union(frame(spark, "book_pages", hot)), load.catalog)
+    assert parsed == [5, 6, 7, 1999, 3]
+    assert dict(shelf(load.catalog)).items() >= {("/old/", "refetched"), ("/hot/", "1999")}
+
+
 def test_restore_merges_sound_dumps_and_reports_the_rest(spark, load):
     lines = dump_lines(spark, ["[", '{"count": 1},', '{"book_key": "/unfinished/"}'], DUMP)
     assert [restore_dumps(lines, load).count() for _ in range(2)] == [2, 0]
@@ -155,7 +191,12 @@ def test_only_a_sound_dump_clears_the_catalog(spark, load):
 
 
 @pytest.mark.parametrize(
-    ("dump", "reason"), [(DUMP[:-1], "not a complete"), (DUMP, "of dump 0 is")]
+    ("dump", "reason"),
+    [
+        (DUMP[:-1], "not a complete"),
+        (DUMP, "declares 9 records but has 6"),
+        (["[", '{"count": 6},', *DUMP[2:]], "of dump 0 is"),
+    ],
 )
 def test_a_strict_restore_refuses_damage(spark, load, dump, reason):
     with pytest.raises(ValueError, match=reason):
@@ -163,6 +204,22 @@ def test_a_strict_restore_refuses_damage(spark, load, dump, reason):
     assert shelf(load.catalog) == [OLD]
 
 
+def test_a_dump_that_lost_a_middle_part_is_refused(spark, tmp_path, load, monkeypatch):
+    def write_and_lose(books, path):
+        with setting(spark, "spark.sql.files.maxRecordsPerFile", "1"):
+            write_dump(books, path)
+        next(part for part in Path(path).glob("part-*") if "/b/" in part.read_text()).unlink()
+
+    books = [(1, "/a/"), (2, "/b/"), (3, "/c/")]
+    write_and_lose(frame(spark, "books", books), f"{tmp_path}/dump")
+    with pytest.raises(ValueError, match="declares 3 records but has 2"):
+        restore_dumps(read_dumps(spark, f"{tmp_path}/dump"), replace(load, clear=True, strict=True))
+    assert shelf(load.catalog) == [OLD]
+    monkeypatch.setattr(dump_queries, "write_dump", write_and_lose)
+    with pytest.raises(ValueError, match="declares 3 records but has 2"):
+        dump_queries.dump_round_trip(spark, write_tables(tmp_path / "tables", books=books))
+
+
 def test_another_shop_has_its_own_addresses_and_member_names(spark, tmp_path, load):
     shop = Shop("https://other.example", "[^?]+", dump_members={"book_key": "id", "book_name": "t"})
     load, address = replace(load, shop=shop), f"{shop.base_url}/new/digital/page-1/"

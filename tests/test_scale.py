@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether a job survives large, skewed tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from shelfmill.operators import dumps, pages
+from shelfmill.operators.counting import top_k_per_group
 from shelfmill.operators.dedup import first_per_key, prefiltered
 from shelfmill.operators.joins import lookup
+from shelfmill.plans import collect, restore
 from shelfmill.queries.index import named_queries
 from shelfmill.runtime import setting
 from shelfmill.sources.tables import read_table
@@ -31,7 +34,38 @@ def test_filters_do_not_repeat_the_parsing(spark, sample_dir):
     links = pages.listed_links(read_table(spark, sample_dir, "listing_pages")).where("link > 'a'")
     assert plan_of(links).count("ArrowEvalPython") == 1
     records = dumps.good_records(read_table(spark, sample_dir, "dump_lines"))
-    assert plan_of(records).count("from_json") == 1
+    assert plan_of(records).count('{"items":[') == 1
+
+
+@pytest.mark.parametrize(
+    ("module", "job", "reader", "table", "wide"),
+    [
+        (collect, "ingest_pages", "parse_pages", "book_pages", "html"),
+        (restore, "restore_records", "decode", "dump_lines", "line_text"),
+    ],
+)
+def test_text_of_known_books_is_dropped_at_its_scan(
+    spark, sample_dir, load, module, job, reader, table, wide
+):
+    load.catalog.adopt(read_table(spark, sample_dir, "books"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4000"),
+        patch.object(module, reader, wraps=getattr(module, reader)) as watched,
+    ):
+        getattr(module, job)(read_table(spark, sample_dir, table), load)
+        plan = plan_of(watched.call_args.args[0])
+    above_scan, _ = re.split(rf"FileScan parquet \[[^]]*{wide}#", plan)
+    first_stage = re.split("Exchange|Sort", above_scan)[-1]
+    assert re.search("BroadcastHashJoin .*LeftSemi", first_stage)
+    assert "from_json" not in plan
+
+
+def test_a_hot_group_is_ranked_in_parts_for_a_large_k(spark):
+    counts = spark.range(9000).selectExpr("id % 2 AS shelf", "id AS name", "id % 97 + 1 AS n_books")
+    leaders = top_k_per_group(counts, "shelf", "name", 1500)
+    best = sorted(range(0, 9000, 2), key=lambda name: -(name % 97))[:1500]
+    assert values(leaders.where("shelf = 0"), "rank", "name") == list(enumerate(best, 1))
+    assert "_salt" in plan_of(leaders)
 
 
 def test_hot_groups_shrink_before_they_are_shuffled(spark, sample_dir):

@@ -2,15 +2,21 @@
 
 import os
 from datetime import UTC, date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfmill.plans.reports import RATINGS
+from shelfmill.runtime import setting
+from shelfmill.session import SETTINGS
 from shelfmill.sources.folders import OutputFolder
+from shelfmill.sources.keyed_table import KeyedTable
 from shelfmill.sources.tables import read_stream
 from shelfmill.streaming import loads, monitors
 from shelfmill.streaming.batches import drain, run_one_batch
+from shelfmill.streaming.waiting_room import WaitingRoom
 from tests.support import (
     BASE,
     CAPTCHA,
@@ -107,24 +113,52 @@ def test_links_and_pages_wait_for_each_other_across_restarts(feed, load):
     assert shelf(load.catalog) == [OLD, ("/early/", "first"), ("/late/", "late")]
 
 
+def test_over_many_batches_only_the_unmatched_wait(spark, feed, load):
+    def arrive(table, number, rows):
+        pq.write_table(arrow_table(table, rows), feed.folder / f"{table}/{number}.parquet")
+
+    streams = feed.stream("listing_pages"), feed.stream("book_pages")
+    room = WaitingRoom(spark, feed.checkpoint, load.catalog)
+    linked, fetched = {"/old/"}, {"/old/"}
+    for number in range(10):
+        links = [f"/early{number - 1}/"] * bool(number) + [f"/late{number}/", "/old/"]
+        pages = [f"/early{number}/", *[f"/late{number - 1}/"] * bool(number), "/early0/"]
+        arrive("listing_pages", number, [listing_page(number, 1, *links)])
+        arrive("book_pages", number, [book_page(9 * number + i, k, k) for i, k in enumerate(pages)])
+        if number == 4:
+            # The books of this batch are stored, but their keys do not get to leave the room.
+            with patch.object(KeyedTable, "revise", side_effect=OSError("lost")):
+                with pytest.raises(StreamingQueryException, match="lost"):
+                    drain(loads.collect_listing(*streams, load, feed.checkpoint))
+        drain(loads.collect_listing(*streams, load, feed.checkpoint))
+        linked.update(links)
+        fetched.update(pages)
+        assert values(room.pending.read(), "book_key") == sorted(linked ^ fetched)
+    assert sorted(shelf(load.catalog)[1:]) == [(key, key) for key in sorted(linked & fetched)][:-1]
+    assert room.pages.read().count() <= 4
+
+
 def test_each_unknown_link_is_queued_once(spark, feed, load):
     queue = loads.queue_table(spark, f"{feed.folder}/queue")
     listings = feed.stream("listing_pages")
     feed.run(
-        loads.discover_links(listings, load.catalog.read(), queue, feed.checkpoint),
+        loads.discover_links(listings, load.catalog, queue, feed.checkpoint),
         {"listing_pages": [listing_page(2, 1, "/a/", "/old/", BASE), listing_page(1, 1, "/a/")]},
         {"listing_pages": [listing_page(3, 2, "/a/", "/b/")]},
     )
     assert values(queue.read(), "book_key", "first_seq") == [("/a/", 1), ("/b/", 3)]
 
 
-def test_an_outsider_can_enter_the_leaderboard(feed):
-    feed.run(
-        monitors.track_leaderboard(
-            feed.stream("books"), "author", feed.output, feed.checkpoint, k=2
-        ),
-        *({"books": [{"author": name} for name in batch]} for batch in ("aaaabbc", "cc")),
-    )
+def test_an_outsider_can_enter_the_leaderboard_after_the_shipped_store_restarts(spark, feed):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    with setting(spark, store, SETTINGS[store]):
+        feed.run(
+            monitors.track_leaderboard(
+                feed.stream("books"), "author", feed.output, feed.checkpoint, k=2
+            ),
+            *({"books": [{"author": name} for name in batch]} for batch in ("aaaabbc", "cc")),
+        )
+    assert list(feed.folder.glob("checkpoint/state/**/*.changelog"))
     boards = [
         values(feed.output.read("leaderboard", n), "rank", "author", "n_books") for n in (0, 1)
     ]
