@@ -53,14 +53,6 @@ def lines_with_words(text: str) -> str:
     return f"filter(split({text}, '\\n'), line -> line RLIKE {literal(WORD)})"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """The expression ``body``, in which ``name`` stands for ``value``, evaluated once.
-
-    Catalyst would copy a column's expression into a lambda, and so evaluate it per element.
-    """
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def identified(docs: DataFrame, *columns: str) -> DataFrame:
     """One row per ``doc_id`` with ``columns``, for operators that refer to documents by id.
 

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.sql import literal
-from shelfmill.llm.corpus import lines_with_words, let
+from shelfmill.functions.sql import let, literal
+from shelfmill.llm.corpus import lines_with_words
 from shelfmill.operators.relational import aggregate, project
 
 LANES = 128

@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.sql import literal, options
+from shelfmill.functions.sql import let, literal, options
 from shelfmill.llm import addresses
-from shelfmill.llm.corpus import TEXT_BYTES, let
+from shelfmill.llm.corpus import TEXT_BYTES
 from shelfmill.llm.hierarchy import doubles, posterior_without, smoothed_shares, summed, with_priors
 from shelfmill.llm.texts import map_texts, slices
 from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup

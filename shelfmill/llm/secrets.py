@@ -55,9 +55,13 @@ ENCODINGS = {
 
 FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "[SECRET]"
+MIN_CANDIDATE_LENGTH = 20
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-_UNBROKEN = re.compile(r"[A-Za-z0-9]{20,}")
+# With every key character turned into "k", candidates are found by a plain substring search.
+_AS_KEY_OR_GAP = bytes(b" k"[chr(byte) in f"{ascii_letters}{digits}+/_-"] for byte in range(256))
+_UNBROKEN = re.compile(f"[A-Za-z0-9]{{{MIN_CANDIDATE_LENGTH},}}")
+# A match of any pattern holds one of these, unless it is long enough to be in a candidate.
+_CUES = (b"passw", b"secret", b"token", b"api_key", b"apikey", b"akia")
 
 # The share of truly random strings that the battery may fail.
 _BATTERY_SIZE = 0.001
@@ -190,14 +194,18 @@ def _chi_squared_below(value: float, freedom: int, noncentrality: float = 0.0) -
 
 def _candidates(text: str) -> list[tuple[int, int]]:
     """Each long run, then its long unbroken parts: a key often follows a prefix or a path."""
-    places = []
-    for run in _CANDIDATE.finditer(text):
-        parts = (part.span() for part in _UNBROKEN.finditer(text, *run.span()))
-        places += dict.fromkeys([run.span(), *parts])
+    marked, places, end = text.encode("ascii", "replace").translate(_AS_KEY_OR_GAP) + b" ", [], 0
+    while (start := marked.find(b"k" * MIN_CANDIDATE_LENGTH, end)) >= 0:
+        end = marked.index(b" ", start)
+        parts = (part.span() for part in _UNBROKEN.finditer(text, start, end))
+        places += dict.fromkeys([(start, end), *parts])
     return places
 
 
 def _spans(text: str, thresholds: dict[str, int]) -> list[Span]:
+    candidates, lowered = _candidates(text), text.encode().lower()
+    if not candidates and not any(cue in lowered for cue in _CUES):
+        return []
     spans = [
         Span(kind, *match.span(match.lastindex))
         for kind, (pattern, least) in PATTERNS.items()
@@ -207,7 +215,7 @@ def _spans(text: str, thresholds: dict[str, int]) -> list[Span]:
     covered = bytearray(len(text))
     for _, start, end in spans:
         covered[start:end] = b"\x01" * (end - start)
-    for start, end in _candidates(text):
+    for start, end in candidates:
         if 0 in covered[start:end]:
             stratum, surprise = trial(text[start:end])
             if surprise >= thresholds.get(stratum, math.inf):

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.sql import literal, named, once
-from shelfmill.llm.corpus import TEXT, WORDS, let, lines_with_words
+from shelfmill.functions.sql import let, literal, named, once
+from shelfmill.llm.corpus import TEXT, WORDS, lines_with_words
 from shelfmill.operators.relational import extend
 
 SYMBOL = "[#*$%&|<>]"
