@@ -140,7 +140,8 @@ def _forests(members: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             for bucket in batch["members"]:
                 nodes, bits = (column.to_numpy() for column in bucket.values.flatten())
-                left, right = np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= max_distance)
+                distances = np.bitwise_count((bits[:, None] ^ bits).view(np.uint64))
+                left, right = np.nonzero(distances <= max_distance)
                 tree = np.arange(len(nodes))
                 while (tree[left] != tree[right]).any():
                     np.minimum.at(tree, left, tree[right])
