@@ -7,10 +7,12 @@ wins among equal scores, and a character without a piece of its own may be unkno
 than the lowest score. Scores add up in double precision, as in the ``tokenizers`` library.
 """
 
+import heapq
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -63,30 +65,32 @@ def piece_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable[
     """
     matcher = ahocorasick.Automaton()
     for piece, score in scores.items():
-        matcher.add_word(piece, (len(piece), score))
+        matcher.add_word(piece, (len(piece), score, 1))
     matcher.make_automaton()
+    characters = {piece for piece in scores if len(piece) == 1}
     unknown_score = min(scores.values()) - UNKNOWN_PENALTY
 
+    def matches(text: str) -> Iterable[tuple[int, tuple[int, float, int | None]]]:
+        """By last character, then longest first: length, score, and pieces unless runs fuse."""
+        if characters.issuperset(text):
+            return matcher.iter(text)
+        unknown = (
+            (place, (1, unknown_score, len(character.encode()) if byte_fallback else None))
+            for place, character in enumerate(text)
+            if character not in characters
+        )
+        return heapq.merge(matcher.iter(text), unknown, key=itemgetter(0))
+
     def viterbi(text: str) -> int:
-        best, counts, after_unknown = [0.0], [0], False
-        matches = matcher.iter(text)
-        match = next(matches, None)
-        for last, character in enumerate(text):
-            top, count, length = -math.inf, 0, 0
-            # Matches with the same end come longest first, so only a higher score replaces one.
-            while match and match[0] == last:
-                length, score = match[1]
-                if best[-length] + score > top:
-                    top, count = best[-length] + score, counts[-length] + 1
-                match = next(matches, None)
-            is_unknown = length != 1 and best[-1] + unknown_score > top
-            if is_unknown:
-                added = len(character.encode()) if byte_fallback else not after_unknown
-                top, count = best[-1] + unknown_score, counts[-1] + added
-            after_unknown = is_unknown
-            best.append(top)
-            counts.append(count)
-        return counts[-1]
+        # Both lists go by a path's last character. Their extra entry, at -1, is the empty path.
+        best, counts, last_unknown = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1), None
+        for last, (length, score, pieces) in matches(text):
+            score += best[last - length]
+            if score > best[last]:
+                if pieces is None:
+                    pieces, last_unknown = int(last_unknown != last - 1), last
+                best[last], counts[last] = score, counts[last - length] + pieces
+        return counts[len(text) - 1]
 
     # Words can be counted apart unless a piece, or a run of unknowns, reaches into the next one.
     if "▁" not in scores or not all(map(_WORD.fullmatch, scores)):
