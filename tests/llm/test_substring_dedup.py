@@ -4,13 +4,17 @@ import random
 import re
 from itertools import groupby
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmill.llm.corpus import read_documents
+from shelfmill.llm.queries import repeated_passages
+from shelfmill.llm.queries_sql import REPEATED_PASSAGES
 from shelfmill.llm.substring_dedup import remove_repeats
 from shelfmill.runtime import setting
 from tests.llm.samples import documents, one_per_id, prose
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def plain_removal(rows, width=20):
@@ -38,6 +42,13 @@ def test_removal_equals_that_of_all_windows(corpus):
     assert removal(docs) == plain_removal(rows)
 
 
+def test_the_named_query_equals_its_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{sample_dir}/documents.parquet"))
+        expected = connection.execute(REPEATED_PASSAGES).fetchall()
+    assert_same_rows(rows_of(repeated_passages(spark, sample_dir)), expected)
+
+
 @pytest.mark.parametrize(("window", "anchor", "batch"), [(20, 8, 7), (9, 2, 500), (5, 5, 40)])
 def test_spliced_mutated_and_periodic_texts(spark, no_broadcasts, window, anchor, batch):
     draw = random.Random(window)
