@@ -1,13 +1,14 @@
 """Tokenize documents and cut the long ones into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -20,6 +21,9 @@ END_ID = 0
 
 ID_TYPE = np.dtype("<u4")
 
+_BYTES_AT_A_TIME = 2**21
+_REMEMBERED_BYTES = 2**23
+
 # The first bytes of all white space in UTF-8.
 _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -35,48 +39,59 @@ def cut_pieces(
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. Executors need not have it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or _plain_tokenizer(definition.value)
-            parts = slices(batch)
-            for rows, encoded in zip(parts, encode(tokenizer, [rows["text"] for rows in parts])):
-                yield _pieces(rows["doc_id"], *encoded, capacity, end_id)
+            encoder = encoder or WordEncoder(shared.value)
+            for rows in slices(batch, len(batch) * _BYTES_AT_A_TIME // max(batch.nbytes, 1) + 1):
+                yield _pieces(rows["doc_id"], *encoder.encode(rows["text"]), capacity, end_id)
 
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return project(docs, doc_id="bigint(doc_id)", text=VALID_TEXT).mapInArrow(cut, columns)
 
 
-def encode(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each array of texts: the ids of all of them, and how many belong to each text.
+class WordEncoder:
+    """A tokenizer that encodes a word once and then remembers it, within a fixed amount of memory.
 
-    A byte-level tokenizer encodes words apart, so each distinct word of all the parts is encoded
-    only once. Other tokenizers get the texts as they are.
+    That is exact for a byte-level tokenizer, which encodes words apart. Others get whole texts.
     """
-    boundaries = _word_boundaries(tokenizer)
-    if boundaries is None:
-        for texts in parts:
-            yield _encode_each(tokenizer, texts)
-        return
-    divided = [_words(texts, boundaries) for texts in parts]
-    numbered = pa.chunked_array([words for words, _ in divided]).dictionary_encode()
-    numbered, start = numbered.combine_chunks(), 0
-    distinct = [_grouped(*_encode_each(tokenizer, some)) for some in slices(numbered.dictionary)]
-    ids_by_word = pa.concat_arrays([pa.array([], pa.binary()), *distinct])
-    for words, first_words in divided:
-        _, ends, ids = ids_by_word.take(numbered.indices.slice(start, len(words))).buffers()
-        bounds = np.frombuffer(ends, np.int32)[first_words] // ID_TYPE.itemsize
-        yield np.frombuffer(ids, ID_TYPE, bounds[-1]), np.diff(bounds).astype(np.int64)
-        start += len(words)
 
-
-def _plain_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def __init__(self, tokenizer: Tokenizer, remembered_bytes: int = _REMEMBERED_BYTES):
+        self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
+        self._boundaries = _word_boundaries(tokenizer)
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and how many belong to each."""
+        if self._boundaries is None:
+            return _encode_each(self._tokenizer, texts)
+        words, first_words = _words(texts, self._boundaries)
+        numbered = words.dictionary_encode()
+        _, ends, ids = self._ids_of(numbered.dictionary).take(numbered.indices).buffers()
+        bounds = np.frombuffer(ends, np.int32)[first_words] // ID_TYPE.itemsize
+        return np.frombuffer(ids, ID_TYPE, bounds[-1]), np.diff(bounds).astype(np.int64)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > self._remembered_bytes:
+            # Common words tend to be met early.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        found = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        encoded = (_grouped(*_encode_each(self._tokenizer, some)) for some in slices(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._known_ids.take(places)
 
 
 def _word_boundaries(tokenizer: Tokenizer) -> np.ndarray | None:

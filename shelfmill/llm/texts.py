@@ -37,6 +37,6 @@ def map_texts(
     return frame.mapInArrow(read_batches, schema)
 
 
-def slices(rows: pa.Array | pa.RecordBatch) -> list:
+def slices(rows: pa.Array | pa.RecordBatch, size: int = _ROWS_AT_A_TIME) -> list:
     """Views of a few rows each, so that what is made from one at a time stays small."""
-    return [rows.slice(start, _ROWS_AT_A_TIME) for start in range(0, len(rows), _ROWS_AT_A_TIME)]
+    return [rows.slice(start, size) for start in range(0, len(rows), size)]
