@@ -1,14 +1,18 @@
-"""Counts against a real unigram tokenizer with the same vocabulary."""
+"""Counts against real tokenizers with the same vocabulary."""
 
 import random
+import struct
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from shelfmill.llm.corpus import tokenizer_file
-from shelfmill.llm.token_counts import count_tokens, piece_counter, vocabulary
-from tests.support import assert_same_rows, values
+from shelfmill.llm.token_counts import PieceCounter, count_tokens, vocabulary
+from tests.support import assert_same_rows, rows_of
+
+UNIGRAM, BPE = 1, 2
+NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
 def unigram_tokenizer(scores, byte_fallback):
@@ -16,30 +20,53 @@ def unigram_tokenizer(scores, byte_fallback):
     return Unigram([("<unk>", 0.0), *fallbacks, *scores.items()], 0, byte_fallback)
 
 
-def test_counts_equal_those_of_the_tokenizer(corpus):
+def sentencepiece_model(scores, byte_fallback, model_type):
+    """A model file written by hand, field by field, in the protocol buffer format."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    pieces = [
+        piece("<unk>", 0, UNKNOWN),
+        *(piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)),
+        *(piece(text, score, NORMAL) for text, score in scores.items()),
+    ]
+    trainer = field(2, bytes([0x18, model_type, 0x98, 0x02, byte_fallback]))
+    return SentencePieceProcessor(model_proto=b"".join(pieces) + trainer)
+
+
+def test_counts_equal_those_of_the_tokenizers(corpus):
     rows, docs = corpus
     path = tokenizer_file("piece_bpe_32k.model")
-    processor = SentencePieceProcessor(model_file=path)
-    tokenizer = unigram_tokenizer(*vocabulary(processor))
-    expected = [(row[0], len(tokenizer.tokenize(processor.normalize(row[1] or "")))) for row in rows]
-    assert_same_rows(values(count_tokens(docs, path), "doc_id", "n_tokens"), expected)
+    bpe = SentencePieceProcessor(model_file=path)
+    unigram = unigram_tokenizer(*vocabulary(bpe))
+    texts = [(row[0], row[1] or "") for row in rows]
+    expected = [(i, len(unigram.tokenize(bpe.normalize(t))), len(bpe.encode(t))) for i, t in texts]
+    assert_same_rows(rows_of(count_tokens(docs, path, with_bpe=True)), expected)
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("inner", ["ab", "ab▁"])
-def test_ties_and_unknown_characters_go_as_in_the_tokenizer(byte_fallback, inner):
+def test_ties_and_unknown_characters_go_as_in_the_tokenizers(byte_fallback, inner):
     draw = random.Random(1)
     for _ in range(150):
         tails = ("".join(draw.choices(inner, k=draw.randrange(4))) for _ in range(14))
         pieces = sorted({draw.choice("ab▁é") + tail for tail in tails})
         scores = {piece: -float(draw.choice([len(piece), 2])) for piece in pieces}
-        count = piece_counter(scores, byte_fallback)
-        tokenizer = unigram_tokenizer(scores, byte_fallback)
+        unigram, bpe = (sentencepiece_model(scores, byte_fallback, one) for one in (UNIGRAM, BPE))
+        other_unigram = unigram_tokenizer(scores, byte_fallback)
+        counter = PieceCounter(*vocabulary(unigram))
+        count = counter.by_words([counter.viterbi, counter.merged])
         for length in range(40):
-            text = "".join(draw.choices("aaabbb▁▁é中", k=length))
-            assert count(text) == len(tokenizer.tokenize(text)), (text, scores)
+            text = "".join(draw.choices("aaabbb  é中", k=length))
+            found = count(unigram.normalize(text))
+            assert found == (len(unigram.encode(text)), len(bpe.encode(text))), (text, scores)
+            assert found[0] == len(other_unigram.tokenize(unigram.normalize(text)))
 
 
 def test_among_equal_scores_the_longest_last_piece_wins_even_with_more_pieces():
     scores = {"a": -1.0, "b": -1.0, "cd": -1.0, "abc": -2.0, "d": -1.0}
-    assert piece_counter(scores, False)("abcd") == 3
+    assert PieceCounter(scores, False).viterbi("abcd") == 3
