@@ -83,7 +83,7 @@ def train_model(docs: DataFrame) -> TrigramModel:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Per row of (``page_id``, ``url``, ``html``): its ``host``, ``declared`` language and ``text``.
+    """Per ``page_id``, from its ``url`` and ``html``: ``host``, ``declared`` language, ``text``.
 
     The text leaves out markup, scripts, menus and footers, which are often in another language.
     """

@@ -121,7 +121,7 @@ class PieceCounter:
         return count_words if are_apart else count
 
     def _matches(self, text: str) -> Iterable[tuple[int, tuple[str, int, float, int | None]]]:
-        """By last character, then longest first: piece, length, score, and count unless it fuses."""
+        """By last character, then longest first: piece, length, score, count unless it fuses."""
         if self._characters.issuperset(text):
             return self._matcher.iter(text)
         unknown = (

@@ -77,7 +77,7 @@ def test_named_queries_report_their_operators(spark, data_dir):
 
     expected = {
         queries.near_duplicate_groups: (201, {"component_id": 1}),
-        queries.secret_spans: (300, {"spans": "assign:11:19", "base_sha256": digest("assign:11:19")}),
+        queries.secret_spans: (300, {"n_assign": 1, "base_sha256": digest("assign:11:19")}),
         queries.corpus_languages: (None, {"page_id": 1, "lang": "en"}),
         queries.document_fingerprints: (1, {}),
         queries.packed_pieces: (1, {"piece": 0, "start": 0}),

@@ -41,7 +41,7 @@ def test_fingerprints_are_sums_of_paragraph_vectors(corpus):
 def test_order_and_blank_lines_do_not_matter_but_counts_do(spark):
     shuffled = random.Random(1).sample(PARAGRAPHS, len(PARAGRAPHS))
     texts = ["\n".join(PARAGRAPHS), "\n \n".join(shuffled), "\n".join(PARAGRAPHS + PARAGRAPHS[:1])]
-    found = values(fingerprints.fingerprint_documents(documents(spark, texts)), "doc_id", "fingerprint")
+    found = sorted(fingerprints.fingerprint_documents(documents(spark, texts)).collect())
     assert found[0][1] == found[1][1] != found[2][1]
 
 

@@ -65,7 +65,7 @@ def test_spans_are_in_code_points_and_short_matches_are_dropped(spark):
         "token=secret: abcdefghij",
     ]
     first = [("assign", 12, 52), ("hex", 12, 52), ("access", 54, 70)]
-    assert sorted(found(documents(spark, texts))) == [(0, first), (1, [("random", 65, 96)]), (2, [])]
+    assert dict(found(documents(spark, texts))) == {0: first, 1: [("random", 65, 96)], 2: []}
 
 
 def test_random_keys_are_discovered_and_long_names_are_not(spark):
@@ -107,8 +107,9 @@ def test_the_battery_has_its_nominal_moments_on_random_strings(encoding):
 def test_redaction_replaces_exactly_the_spans(corpus):
     def masked(text):
         hidden = {i for _, start, end in plain_spans(text) for i in range(start, end)}
-        shown = ("[SECRET]" * (i - 1 not in hidden) if i in hidden else c for i, c in enumerate(text))
-        return "".join(shown)
+        return "".join(
+            "[SECRET]" * (i - 1 not in hidden) if i in hidden else c for i, c in enumerate(text)
+        )
 
     rows, docs = corpus
     redacted = secrets.redact_secrets(docs)

@@ -61,8 +61,8 @@ def test_a_group_of_mutually_close_fingerprints_gives_few_links(spark):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 3000)
-    docs = documents(spark, [prose(2, 99), text, text.upper(), text + " more", None, " ", (1, text)])
-    docs = with_clashing_columns(docs)
+    rows = [prose(2, 99), text, text.upper(), text + " more", None, " ", (1, text)]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [0, 1, 4]

@@ -26,7 +26,8 @@ def plain_removal(rows, width=20):
             if window in seen:
                 removed.update(range(start, start + width))
             seen.add(window)
-        runs = [list(run) for is_cut, run in groupby(range(len(words)), removed.__contains__) if is_cut]
+        stretches = groupby(range(len(words)), removed.__contains__)
+        runs = [list(run) for is_removed, run in stretches if is_removed]
         repeats = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = " ".join(word for i, word in enumerate(words) if i not in removed)
         results.append((doc_id, len(words), len(removed), repeats, kept))
