@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.sql import literal
+from shelfmill.functions.sql import literal, quoted
 from shelfmill.operators import charts, correlation, ellipse
 from shelfmill.operators.correlation import Couple
 from shelfmill.operators.counting import DEFAULT_TOP, count_by, leaderboard
@@ -46,7 +46,10 @@ class CountingReport:
         return {"leaderboard": board, "chart": self.chart(board, self.column, self.caption)}
 
     def overview(self, tables: Tables, frame: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
-        used = project(self._counts(frame, taxonomy), used="n_books")
+        if self.by_taxonomy:
+            used = project(self._counts(frame, taxonomy), used="n_books")
+        else:
+            used = aggregate(frame, used=f"count({quoted(self.column)})")
         kept = project(tables["leaderboard"], kept="n_books")
         return aggregate(
             stack(used, kept), n_input="coalesce(sum(used), 0)", top_total="coalesce(sum(kept), 0)"
