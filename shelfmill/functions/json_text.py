@@ -113,9 +113,10 @@ def _direct_values(text: str, prefix: str, depth: str) -> str:
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
         ELSE if(bare RLIKE '[^-0-9]', 'double', 'bigint')
     END"""
-    value = f"""named_struct(
-        'path', concat({prefix}, entry.key), 'depth', {depth}, 'kind', {kind}, 'text', entry.value)"""
+    path = f"concat({prefix}, entry.key)"
+    value = f"named_struct('path', {path}, 'depth', {depth}, 'kind', {kind}, 'text', entry.value)"
+    own = f"zip_with({entries}, map_values({emptied}), (entry, bare) -> {value})"
     is_last = "NOT repeats OR NOT exists(slice(own, i + 2, size(own)), v -> v.path = one.path)"
     counted = f"filter(own, (one, i) -> one.text IS NOT NULL AND ({is_last}))"
     counted = let("repeats", "size(array_distinct(own.path)) < size(own)", counted)
-    return let("own", f"zip_with({entries}, map_values({emptied}), (entry, bare) -> {value})", counted)
+    return let("own", own, counted)

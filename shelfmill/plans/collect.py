@@ -99,8 +99,8 @@ def refresh_catalog(book_pages: DataFrame, catalog: Catalog, shop: Shop = SHOP)
     fresh = keep_present(latest, "book_name")
     untitled = project(latest.where("book_name IS NULL"), "book_key", last_seq="page_seq")
     if not untitled.isEmpty():
-        older = lookup(prefiltered(usable, untitled), untitled, ["book_key"], spread_by=["page_seq"])
-        older = parse_pages(older.where("page_seq < last_seq").drop("last_seq"), shop)
+        met = lookup(prefiltered(usable, untitled), untitled, ["book_key"], spread_by=["page_seq"])
+        older = parse_pages(met.where("page_seq < last_seq").drop("last_seq"), shop)
         titled = last_per_key(keep_present(older, "book_name"), ["book_key"], ["page_seq"])
         fresh = stack(fresh, materialize(titled))
     catalog.upsert(fresh, ["page_seq"])

@@ -97,7 +97,7 @@ def _kept_values(documents: DataFrame, paths: DataFrame) -> DataFrame:
         table_bytes=aggregate(paths, size=size).collect()[0].size,
     )
     value = "struct(path, depth, kind, text, written_type)"
-    fits = (f"WHEN '{kind}' THEN {json_text.typed_value(value, kind)} IS NOT NULL" for kind in _SLOTS)
+    fits = (f"WHEN '{one}' THEN {json_text.typed_value(value, one)} IS NOT NULL" for one in _SLOTS)
     kept = f"if(CASE written_type {' '.join(fits)} END, {value}, NULL)"
     return aggregate(typed, ["seq"], _kept=f"sort_array(collect_list({kept}))")
 

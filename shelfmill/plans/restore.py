@@ -35,9 +35,8 @@ def restore_dumps(lines: DataFrame, load: Load) -> DataFrame:
     if load.strict and (unsound := reports["rejected_dumps"].first()):
         raise ValueError(f"Dump {unsound.dump_id} is not a complete dump")
     if load.strict and (wrong := reports["wrong_counts"].first()):
-        raise ValueError(
-            f"Dump {wrong.dump_id} declares {wrong.declared_count} records but has {wrong.n_records}"
-        )
+        counts = f"declares {wrong.declared_count} records but has {wrong.n_records}"
+        raise ValueError(f"Dump {wrong.dump_id} {counts}")
     if dumps.n_sound == 0:
         load = replace(load, clear=False)
     return restore_records(dumps.sound_lines, load, reports)

@@ -81,7 +81,7 @@ class Catalog:
         return self.table.replace(records) if clear else self.table.append(records)
 
     def upsert(self, records: DataFrame, arrival: Sequence[str]) -> None:
-        """Let each of the materialized ``records``, one per key, replace its key's rows or be added.
+        """Let the materialized ``records``, one per key, replace their keys' rows or be added.
 
         A replacement takes the ``seq`` of the key's first row, so a repeat changes nothing.
         """

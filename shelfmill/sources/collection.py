@@ -38,7 +38,7 @@ class Collection:
     order: str = "storage_id"
 
     def documents(self) -> DataFrame:
-        """``seq``, ``book_key`` and ``document`` of each row that is one object with a string key."""
+        """``seq``, ``book_key`` and ``document`` of the rows that are objects with a text key."""
         return self._keyed().where("book_key IS NOT NULL")
 
     def strays(self) -> DataFrame:
@@ -49,7 +49,7 @@ class Collection:
     def books(self, overrides: Schema | None = None) -> DataFrame:
         """``seq`` and the book fields. A member that is absent, null or unfit gives null.
 
-        ``overrides`` maps a field to another type, or a dotted path to the type of a further column.
+        ``overrides`` maps a field to another type, or a dotted path to the type of a new column.
         """
         shop, overrides = Shop(dump_members=self.members), overrides or {}
         documents = self.documents()

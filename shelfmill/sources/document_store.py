@@ -134,7 +134,8 @@ def json_catalog(
     """A catalog as JSON Lines files of at most ``batch_size`` documents, without null members."""
     options = {"maxRecordsPerFile": str(batch_size), "ignoreNullFields": "true"}
     columns = {**CATALOG, **(overrides or {})}
-    store = FileTable(OutputFolder(spark, path), _as_members(columns, members or {}), "json", options)
+    stored = _as_members(columns, members or {})
+    store = FileTable(OutputFolder(spark, path), stored, "json", options)
     return Catalog(DocumentTable(store, columns))
 
 

@@ -26,7 +26,7 @@ _NEWEST = "_NEWEST"
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file from the driver."""
+    """Write a small JSON file, without a Spark job."""
     file, files = open_path(spark, path)
     with closing(files.create(file, True)) as stream:
         stream.write(json.dumps(content).encode())

@@ -42,7 +42,7 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows of fixed ``columns``, one of them ``book_key``. It reads as empty until it is written."""
+    """Rows of fixed ``columns``, one of them ``book_key``. It is empty until it is written."""
 
     folder: OutputFolder
     columns: Columns

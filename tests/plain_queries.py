@@ -289,7 +289,7 @@ def migrate_collection(data_dir):
     for path, kind, held in inferred_paths(one for _, one in collection_documents(data_dir)):
         written, kept, numbers = DRIFTED_TYPES.get(path, kind), held, []
         if written in ("bigint", "double"):
-            kept = [(number, value) for number, value in held if fitting(value, written) is not None]
+            kept = [(n, value) for n, value in held if fitting(value, written) is not None]
             numbers = [float(value) for _, value in kept]
         extremes = min(numbers, default=None), max(numbers, default=None)
         rows.append((path, kind, written, len(dict(held)), len(dict(kept)), *extremes))
@@ -319,7 +319,7 @@ def report_from_collection(data_dir):
         statistics = [None] * 3
         if pairs:
             axes = np.array(pairs).T
-            average = [(axis[:, None] > axis).sum(1) - (axis[:, None] < axis).sum(1) for axis in axes]
+            average = [np.sign(axis[:, None] - axis).sum(axis=1) for axis in axes]
             line = np.polyfit(*axes.argsort(kind="stable").argsort() + 1, 1)
             statistics = map(float, [np.corrcoef(*average)[0, 1], *line])
         rows.append((question, 0, None, len(pairs), *statistics))

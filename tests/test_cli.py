@@ -69,7 +69,8 @@ def test_documents_are_adopted_or_migrated(spark, tmp_path, run):
     (tmp_path / "shop").write_text('{"dump_members": {"book_key": "id"}}')
     run("--shop {0}/shop adopt --documents {0}/documents --catalog {0}/catalog")
     assert shelf(Catalog.at(spark, f"{tmp_path}/catalog")) == [("/b/", None), ("/a/", "a")]
-    assert "n_kept" in run("--shop {0}/shop migrate {0}/documents --output {0}/t --override n double")
+    shown = run("--shop {0}/shop migrate {0}/documents --output {0}/t --override n double")
+    assert "n_kept" in shown
     typed = OutputFolder(spark, f"{tmp_path}/t").read("books")
     assert values(typed, "storage_id", "id", "n") == [(3, "/b/", 1.0), (5, "/a/", None)]
 

@@ -99,7 +99,8 @@ def test_documents_as_text_are_typed_overridden_and_sorted_from_strays(spark, tm
     collection = Collection(table, LEGACY_MEMBERS, order="id")
     shown = ("seq", "book_key", "volume", "date_release", "age")
     assert values(collection.books(), *shown) == [(7, "/a/", None, 2020, None)]
-    overridden = collection.books({"volume": "double", "date_release": "string", "crawl.page": "int"})
+    types = {"volume": "double", "date_release": "string", "crawl.page": "int"}
+    overridden = collection.books(types)
     assert values(overridden, *shown, "`crawl.page`") == [(7, "/a/", 1.5, "2020", None, 3)]
 
     output = OutputFolder(spark, str(tmp_path))

@@ -14,7 +14,8 @@ N_BOOKS = 20_000
 
 @pytest.fixture
 def catalog(spark, load):
-    return load.catalog.adopt(spark.range(N_BOOKS).selectExpr("id AS seq", "string(id) AS book_key"))
+    books = spark.range(N_BOOKS).selectExpr("id AS seq", "string(id) AS book_key")
+    return load.catalog.adopt(books)
 
 
 def records(spark, *rows):

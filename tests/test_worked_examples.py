@@ -54,7 +54,7 @@ ANSWERS = {
     ],
     "preview_restore": [(0, 1, 1, 1), (1, 0, 1, 1), (2, 0, 0, 0)],
     "dump_conflicts": [(0, 2, "/d/", 5, ["reviews_count", "votes_count_shop"])],
-    "field_completeness": [(name, n, blank, n / 5) for name, (n, blank) in PRESENT_AND_BLANK.items()],
+    "field_completeness": [(name, *n, n[0] / 5) for name, n in PRESENT_AND_BLANK.items()],
     "parse_error_report": [
         ("rating_shop_text", 2, 0, None, None),
         ("rating_club_text", 0, 0, None, None),
