@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shelfmill.operators.relational import aggregate, conform, extend, project, stack
-from shelfmill.runtime import fits_broadcast, open_path
+from shelfmill.runtime import fits_broadcast, open_path, together
 from shelfmill.schema import Columns, ddl
 from shelfmill.sources.folders import OutputFolder, read_note, write_note
 
@@ -67,11 +67,11 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as they were written."""
-        return self._commit(self._writes(), rows)
+        return self._commit(self._writes(), self._write(rows))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them. They may be computed from the table."""
-        return self._commit([], rows)
+        return self._commit([], self._write(rows))
 
     def revise(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the buckets of ``keys``, as ``change`` returns their rows.
@@ -82,9 +82,13 @@ class KeyedTable:
         if not buckets:
             return
         rows = self._scan(writes, buckets, origin="split_part(_metadata.file_path, '/', -2)")
-        n_leaving = dict(aggregate(rows, ["origin"], n_rows="count(*)").collect())
+        n_leaving, new = together(
+            self.folder.spark,
+            lambda: dict(aggregate(rows, ["origin"], n_rows="count(*)").collect()),
+            lambda: self._write(change(rows.drop("origin"))),
+        )
         kept = [w.without(buckets, n_leaving[w.name]) if w.name in n_leaving else w for w in writes]
-        self._commit([write for write in kept if write.n_rows], change(rows.drop("origin")))
+        self._commit([write for write in kept if write.n_rows], new)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer needs, while no write is under way."""
@@ -116,11 +120,10 @@ class KeyedTable:
             return conform(spark.range(0), columns).limit(0)
         return stack(*scans)
 
-    def _commit(self, kept: Sequence[_Write], rows: DataFrame) -> DataFrame:
+    def _commit(self, kept: Sequence[_Write], new: _Write) -> DataFrame:
         if len(kept) >= MAX_WRITES:
             by_size, half = sorted(kept, key=attrgetter("n_rows")), len(kept) // 2
             kept = [self._write(self._scan(by_size[:half])), *by_size[half:]]
-        new = self._write(rows)
         with self.folder.new_version() as version:
             contents = [write._asdict() for write in (*kept, new) if write.n_rows]
             write_note(self.folder.spark, f"{version}/{_CONTENTS}", contents)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.operators.joins import prefiltered
 from shelfmill.operators.pages import first_book_pages
 from shelfmill.operators.relational import aggregate, extend, project, stack
-from shelfmill.runtime import materialize, together
+from shelfmill.runtime import fits_broadcast, materialize, together
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.keyed_table import KeyedTable
@@ -46,11 +46,12 @@ class WaitingRoom:
         waiting = extend(self.pending.near(arrived), is_linked="page_seq IS NULL")
         met = _merged(stack(arrived, waiting.join(arrived, "book_key", "semi")))
         unstored = materialize(self._catalog.unknown(met))
-        complete = unstored.where("is_linked AND page_seq IS NOT NULL")
+        complete = project(unstored.where("is_linked AND page_seq IS NOT NULL"), *_PENDING)
         unlinked = project(unstored.where("NOT is_linked"), *_PENDING)
+        held = self._held(complete)
         together(
             self._spark,
-            lambda: store(_pages_at(project(complete, *_PENDING), pages, self._held(complete))),
+            lambda: store(_pages_at(complete, pages, held)),
             lambda: self.pages.append(_pages_at(unlinked, pages)),
         )
         staying = unstored.where("NOT is_linked OR page_seq IS NULL")
@@ -61,6 +62,8 @@ class WaitingRoom:
 
     def _held(self, wanted: DataFrame) -> DataFrame:
         """Pages are stored as they come, so a range of ``page_seq`` skips most of the files."""
+        if fits_broadcast(held := self.pages.read()):
+            return held
         first, last = aggregate(wanted, first="min(page_seq)", last="max(page_seq)").collect()[0]
         held = self.pages.near(wanted)
         return held.where(held["page_seq"].between(first, last))
