@@ -28,6 +28,19 @@ def components(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACT
 
     ``edges`` has the bigint columns ``node`` and ``root``, in either order.
     """
+    stars, node_bytes = _settled(edges, edges_per_contraction)
+    sizes = aggregate(stars, ["root"], size="count(*) + 1")
+    members = lookup(stars, sizes, ["root"], spread_by=["node"], table_bytes=node_bytes)
+    return stack(members, project(sizes, "root", "size", node="root"))
+
+
+def roots(edges: DataFrame) -> DataFrame:
+    """As :func:`components`, without the sizes and without rows for the roots themselves."""
+    return _settled(edges, EDGES_PER_CONTRACTION)[0]
+
+
+def _settled(edges: DataFrame, edges_per_contraction: int) -> tuple[DataFrame, int]:
+    """An edge from each node to its root, and the size of a table with a row for every node."""
     contract, edges = _contraction(edges_per_contraction), _directed(edges)
     n_cores = edges.sparkSession.sparkContext.defaultParallelism
     while True:
@@ -35,13 +48,10 @@ def components(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACT
         n_edges, n_nodes, n_unsettled = _progress(edges)
         node_bytes = n_nodes * NUMBER_ROW_BYTES
         if n_unsettled == 0:
-            break
+            return edges, node_bytes
         moved = _small_star(materialize(_large_star(edges, node_bytes)), node_bytes)
         # The fuller a task, the more of its edges meet.
         edges = _directed(moved).coalesce(max(n_cores, ceil(n_edges / edges_per_contraction)))
-    sizes = aggregate(edges, ["root"], size="count(*) + 1")
-    members = lookup(edges, sizes, ["root"], spread_by=["node"], table_bytes=node_bytes)
-    return stack(members, project(sizes, "root", "size", node="root"))
 
 
 def _directed(edges: DataFrame) -> DataFrame:
