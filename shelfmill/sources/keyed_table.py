@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shelfmill.functions.sql import constant_at
 from shelfmill.operators.relational import aggregate, conform, extend, project, stack
 from shelfmill.runtime import fits_broadcast, open_path, together
 from shelfmill.schema import Columns, ddl
@@ -76,11 +77,15 @@ class KeyedTable:
     def revise(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the buckets of ``keys``, as ``change`` returns their rows.
 
-        It must keep the rows of other keys, and may add rows of these keys only.
+        It must keep the rows of other keys, and may add rows of these keys only. If most buckets
+        are concerned, all are rewritten, so that readers need not skip more rows than they use.
         """
         writes, buckets = self._writes(), _buckets_of(keys)
         if not buckets:
             return
+        if len(buckets) > N_BUCKETS // 2:
+            self.replace(change(self._scan(writes)))
+            return
         rows = self._scan(writes, buckets, origin="split_part(_metadata.file_path, '/', -2)")
         n_leaving, new = together(
             self.folder.spark,
@@ -145,7 +150,12 @@ def _buckets_of(keys: DataFrame) -> list[int]:
 
 
 def _is_among(buckets: set[int]) -> str:
-    others = set(range(N_BUCKETS)) - buckets
-    if len(buckets) <= len(others):
+    """A list of a few buckets is pushed down to Parquet. Many would prune little, and are bits."""
+    if len(buckets) == N_BUCKETS:
+        return "true"
+    if len(buckets) <= N_BUCKETS // 4:
         return f"key_bucket IN ({', '.join(map(str, sorted(buckets)))})"
-    return f"key_bucket NOT IN ({', '.join(map(str, sorted(others)))})" if others else "true"
+    words = [0] * (N_BUCKETS // 32)
+    for bucket in buckets:
+        words[bucket // 32] |= 1 << bucket % 32
+    return f"getbit({constant_at(words, 'key_bucket >> 5')}, key_bucket & 31) = 1"
