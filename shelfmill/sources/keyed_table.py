@@ -23,7 +23,7 @@ from shelfmill.sources.folders import OutputFolder, read_note, write_note
 
 N_BUCKETS = 4096
 
-# A write that would make the list longer takes the smaller half of the earlier ones along.
+# A write that would make the list longer first merges the smallest of the earlier ones.
 MAX_WRITES = 32
 
 _BUCKET = f"int(pmod(xxhash64('bucket', book_key), {N_BUCKETS}))"
@@ -127,8 +127,9 @@ class KeyedTable:
 
     def _commit(self, kept: Sequence[_Write], new: _Write) -> DataFrame:
         if len(kept) >= MAX_WRITES:
-            by_size, half = sorted(kept, key=attrgetter("n_rows")), len(kept) // 2
-            kept = [self._write(self._scan(by_size[:half])), *by_size[half:]]
+            by_size = sorted(kept, key=attrgetter("n_rows"))
+            n_merged = worth_merging([write.n_rows for write in by_size])
+            kept = [self._write(self._scan(by_size[:n_merged])), *by_size[n_merged:]]
         with self.folder.new_version() as version:
             contents = [write._asdict() for write in (*kept, new) if write.n_rows]
             write_note(self.folder.spark, f"{version}/{_CONTENTS}", contents)
@@ -145,6 +146,15 @@ class KeyedTable:
         return new._replace(**found.asDict())
 
 
+def worth_merging(sizes: Sequence[int]) -> int:
+    """How many of the ascending ``sizes`` to merge: two or more, but never the largest quarter.
+
+    The result should be twice the size of any of its parts, so that no row is rewritten often.
+    """
+    choices = range(2, 3 * len(sizes) // 4 + 1)
+    return max((n for n in choices if 2 * sizes[n - 1] <= sum(sizes[:n])), default=2)
+
+
 def _buckets_of(keys: DataFrame) -> list[int]:
     return [row.bucket for row in project(keys, bucket=_BUCKET).distinct().collect()]
 

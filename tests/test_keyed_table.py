@@ -54,7 +54,7 @@ def test_small_files_are_merged_without_changing_a_row(spark, load):
             expected.append((seq, "/repeated/"))
             catalog.store(frame(spark, "books", expected[-1:]))
     files = catalog.read().inputFiles()
-    assert len(files) == 4 and values(catalog.read(), "seq", "book_key") == expected
+    assert len(files) <= 4 and values(catalog.read(), "seq", "book_key") == expected
     assert not any(folder in file for folder in catalog.table.superseded() for file in files)
 
     catalog.merge_files()
@@ -63,6 +63,25 @@ def test_small_files_are_merged_without_changing_a_row(spark, load):
     assert all(any(folder in file for folder in catalog.table.superseded()) for file in files)
 
 
+def test_a_long_stream_rewrites_each_row_only_a_few_times():
+    sizes, n_rewritten, n_batches = [], 0, 100_000
+    for _ in range(n_batches):
+        if len(sizes) >= keyed_table.MAX_WRITES:
+            n_merged = keyed_table.worth_merging(sizes)
+            sizes[:n_merged] = [sum(sizes[:n_merged])]
+            n_rewritten += sizes[0]
+        sizes = sorted([1, *sizes])
+    assert n_rewritten < 10 * n_batches
+
+
+@pytest.mark.parametrize("n_changed", [1500, 9000])
+def test_large_upserts_keep_every_other_row(spark, catalog, n_changed):
+    changed = records(spark, *((str(2 * n), "new") for n in range(n_changed)))
+    catalog.upsert(changed, ["book_key"])
+    expected = [(n, "new" if n % 2 == 0 and n < 2 * n_changed else None) for n in range(N_BOOKS)]
+    assert values(catalog.read(), "seq", "book_name") == expected
+
+
 def test_the_current_version_is_found_without_a_listing_unless_a_write_crashed(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     for _ in range(3):
