@@ -101,9 +101,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pieces each document has in its best-scoring segmentation, and under BPE."""
+    """How many pieces each document has in its best-scoring segmentation, and as encoded."""
     docs = read_documents(spark, data_dir)
-    return token_counts.count_tokens(docs, tokenizer_file(COUNTING_VOCABULARY), with_bpe=True)
+    return token_counts.count_tokens(docs, tokenizer_file(COUNTING_VOCABULARY), with_encoder=True)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

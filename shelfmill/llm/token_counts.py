@@ -10,11 +10,11 @@ than the lowest score. Scores add up in double precision, as in the ``tokenizers
 import heapq
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import lru_cache, partial
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache
 from operator import itemgetter
 from pathlib import Path
+from string import punctuation, whitespace
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -26,30 +26,32 @@ from shelfmill.operators.relational import project
 
 UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile("▁+[^▁]*|[^▁]+")
-_REMEMBERED = 200_000
+_WORD = "▁+[^▁]*|[^▁]+"
+_LETTER = r"[^\W\d_]"
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
 
 
-def count_tokens(docs: DataFrame, model_path: str, *, with_bpe: bool = False) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, *, with_encoder: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and ``n_tokens``, without a shuffle and without special tokens.
 
     ``model_path`` is a SentencePiece file, which executors need not have. Its normalizer is
-    applied, and its pieces and scores are read as a unigram model. A file that was trained as BPE
-    encodes differently; ``with_bpe`` adds its exact count as ``n_bpe_tokens``.
+    applied, and its pieces and scores are read as a unigram model. ``with_encoder`` adds the count
+    of the file's own encoder, ``n_encoded``, which differs if the file was trained as BPE.
 
     Texts are counted whole; a null or empty one has no tokens. Each row is answered by itself,
     also if it repeats another or has no id.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
-    columns = ["n_tokens", "n_bpe_tokens"] if with_bpe else ["n_tokens"]
 
     def start_reader() -> Callable[[str], tuple[int, ...]]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        counter = PieceCounter(*vocabulary(processor))
-        count = counter.by_words([counter.viterbi, counter.merged][: len(columns)])
-        return lambda text: count(processor.normalize(text))
+        count = piece_counter(*vocabulary(processor))
+        if with_encoder:
+            return lambda text: (count(processor.normalize(text)), len(processor.encode(text)))
+        return lambda text: (count(processor.normalize(text)),)
 
+    columns = ["n_tokens", "n_encoded"] if with_encoder else ["n_tokens"]
     texts = project(docs, "doc_id", text=VALID_TEXT)
     return map_texts(texts, start_reader, dict.fromkeys(columns, "bigint"))
 
@@ -63,81 +65,55 @@ def vocabulary(processor: SentencePieceProcessor) -> tuple[dict[str, float], boo
     return scores, any(map(processor.is_byte, ids))
 
 
-class PieceCounter:
-    """Counts the pieces of normalized texts.
+def piece_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable[[str], int]:
+    """A function from normalized text to the number of pieces in its best segmentation.
 
-    Unknown characters count as their UTF-8 bytes with ``byte_fallback``, else as one per run. The
-    recursions keep lists by a path's last character, whose extra entry, at -1, is the empty path.
+    Unknown characters count as their UTF-8 bytes with ``byte_fallback``, else as one per run.
     """
+    matcher = ahocorasick.Automaton()
+    for piece, score in scores.items():
+        matcher.add_word(piece, (len(piece), score, 1))
+    matcher.make_automaton()
+    characters = {piece for piece in scores if len(piece) == 1}
+    unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+
+    def matches(text: str) -> Iterable[tuple[int, tuple[int, float, int | None]]]:
+        """By last character, then longest first: length, score, and pieces unless runs fuse."""
+        if characters.issuperset(text):
+            return matcher.iter(text)
+        unknown = (
+            (place, (1, unknown_score, len(character.encode()) if byte_fallback else None))
+            for place, character in enumerate(text)
+            if character not in characters
+        )
+        return heapq.merge(matcher.iter(text), unknown, key=itemgetter(0))
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
-        self._scores, self._byte_fallback = scores, byte_fallback
-        self._characters = {piece for piece in scores if len(piece) == 1}
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._stay_apart = lru_cache(_REMEMBERED)(partial(_survive_merging, scores))
-        self._matcher = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._matcher.add_word(piece, (piece, len(piece), score, 1))
-        self._matcher.make_automaton()
-
-    def viterbi(self, text: str) -> int:
-        """The number of pieces in the segmentation with the highest total score."""
+    def viterbi(text: str) -> int:
+        # Both lists go by a path's last character. Their extra entry, at -1, is the empty path.
         best, counts, last_unknown = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1), None
-        for last, (_, length, score, n_pieces) in self._matches(text):
+        for last, (length, score, pieces) in matches(text):
             score += best[last - length]
             if score > best[last]:
-                if n_pieces is None:
-                    n_pieces, last_unknown = int(last_unknown != last - 1), last
-                best[last], counts[last] = score, counts[last - length] + n_pieces
+                if pieces is None:
+                    pieces, last_unknown = int(last_unknown != last - 1), last
+                best[last], counts[last] = score, counts[last - length] + pieces
         return counts[len(text) - 1]
 
-    def merged(self, text: str) -> int:
-        """The number of pieces that BPE leaves, which always makes the best merge, leftmost first.
-
-        Its result is the one segmentation in which merging would keep every two neighbours apart.
-        """
-        pieces, counts = [None] * len(text) + [""], [0] * (len(text) + 1)
-        for last, (piece, length, _, n_pieces) in self._matches(text):
-            if pieces[last] is None and self._stay_apart(pieces[last - length], piece):
-                if n_pieces is None:
-                    n_pieces = int(last == 0 or pieces[last - 1] in self._scores)
-                pieces[last], counts[last] = piece, counts[last - length] + n_pieces
-        return counts[len(text) - 1]
-
-    def by_words(self, methods: Sequence[Callable[[str], int]]) -> Callable[[str], tuple[int, ...]]:
-        """A function that gives a text's count by each of ``methods``, and remembers its words."""
-
-        def count(text: str) -> tuple[int, ...]:
-            return tuple([method(text) for method in methods])
-
-        def count_words(text: str) -> tuple[int, ...]:
-            words = _WORD.findall(text) or [""]
-            counts = [recall(w) if len(w) <= _LONGEST_REMEMBERED else count(w) for w in words]
-            return tuple(map(sum, zip(*counts)))
-
-        recall = lru_cache(_REMEMBERED)(count)
-        # Words can be counted apart unless a piece, or a run of unknowns, reaches into the next.
-        are_apart = "▁" in self._scores and all(map(_WORD.fullmatch, self._scores))
-        return count_words if are_apart else count
-
-    def _matches(self, text: str) -> Iterable[tuple[int, tuple[str, int, float, int | None]]]:
-        """By last character, then longest first: piece, length, score, count unless it fuses."""
-        if self._characters.issuperset(text):
-            return self._matcher.iter(text)
-        unknown = (
-            (i, (one, 1, self._unknown_score, len(one.encode()) if self._byte_fallback else None))
-            for i, one in enumerate(text)
-            if one not in self._characters
-        )
-        return heapq.merge(self._matcher.iter(text), unknown, key=itemgetter(0))
-
-
-def _survive_merging(scores: Mapping[str, float], left: str, right: str) -> bool:
-    symbols = list(left + right)
-    while len(symbols) > 1:
-        merges = [scores.get(one + other, -math.inf) for one, other in pairwise(symbols)]
-        if max(merges) == -math.inf:
-            break
-        first = merges.index(max(merges))
-        symbols[first : first + 2] = [symbols[first] + symbols[first + 1]]
-    return symbols == ([left, right] if left else [right])
+    words, remembered = _word_pattern(scores, byte_fallback), lru_cache(_REMEMBERED_WORDS)(viterbi)
+    return lambda text: sum(
+        remembered(word) if len(word) <= _LONGEST_REMEMBERED else viterbi(word)
+        for word in words.findall(text)
+    )
+
+
+def _word_pattern(scores: Mapping[str, float], byte_fallback: bool) -> re.Pattern:
+    """Stretches that can be counted apart, since no piece or run of unknowns reaches beyond one."""
+    if "▁" not in scores or not all(re.fullmatch(_WORD, piece) for piece in scores):
+        return re.compile("(?s).+")
+    after_letters = set(re.findall(f"(?s)(?<={_LETTER}).", "▁".join(scores)))
+    marks = (mark for mark in punctuation + whitespace if byte_fallback or mark in scores)
+    ends = re.escape("".join(mark for mark in marks if mark not in after_letters))
+    stretches = [f"▁*+{_LETTER}++(?=[▁{ends}])", _WORD]
+    if byte_fallback and not any("\n" in piece for piece in scores):
+        stretches.insert(1, r"[^▁\n]*+\n")
+    return re.compile("|".join(stretches))

@@ -8,10 +8,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from shelfmill.llm.corpus import tokenizer_file
-from shelfmill.llm.token_counts import PieceCounter, count_tokens, vocabulary
+from shelfmill.llm.token_counts import count_tokens, piece_counter, vocabulary
 from tests.support import assert_same_rows, rows_of
 
-UNIGRAM, BPE = 1, 2
+UNIGRAM = 1
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
@@ -20,7 +20,7 @@ def unigram_tokenizer(scores, byte_fallback):
     return Unigram([("<unk>", 0.0), *fallbacks, *scores.items()], 0, byte_fallback)
 
 
-def sentencepiece_model(scores, byte_fallback, model_type):
+def sentencepiece_model(scores, byte_fallback):
     """A model file written by hand, field by field, in the protocol buffer format."""
 
     def field(number, content):
@@ -34,7 +34,7 @@ def sentencepiece_model(scores, byte_fallback, model_type):
         *(piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)),
         *(piece(text, score, NORMAL) for text, score in scores.items()),
     ]
-    trainer = field(2, bytes([0x18, model_type, 0x98, 0x02, byte_fallback]))
+    trainer = field(2, bytes([0x18, UNIGRAM, 0x98, 0x02, byte_fallback]))
     return SentencePieceProcessor(model_proto=b"".join(pieces) + trainer)
 
 
@@ -45,28 +45,27 @@ def test_counts_equal_those_of_the_tokenizers(corpus):
     unigram = unigram_tokenizer(*vocabulary(bpe))
     texts = [(row[0], row[1] or "") for row in rows]
     expected = [(i, len(unigram.tokenize(bpe.normalize(t))), len(bpe.encode(t))) for i, t in texts]
-    assert_same_rows(rows_of(count_tokens(docs, path, with_bpe=True)), expected)
+    assert_same_rows(rows_of(count_tokens(docs, path, with_encoder=True)), expected)
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
-@pytest.mark.parametrize("inner", ["ab", "ab▁"])
+@pytest.mark.parametrize("inner", ["ab", "ab▁", "aabb.\n"])
 def test_ties_and_unknown_characters_go_as_in_the_tokenizers(byte_fallback, inner):
     draw = random.Random(1)
     for _ in range(150):
         tails = ("".join(draw.choices(inner, k=draw.randrange(4))) for _ in range(14))
-        pieces = sorted({draw.choice("ab▁é") + tail for tail in tails})
+        pieces = sorted({draw.choice("ab▁é.") + tail for tail in tails})
         scores = {piece: -float(draw.choice([len(piece), 2])) for piece in pieces}
-        unigram, bpe = (sentencepiece_model(scores, byte_fallback, one) for one in (UNIGRAM, BPE))
+        unigram = sentencepiece_model(scores, byte_fallback)
         other_unigram = unigram_tokenizer(scores, byte_fallback)
-        counter = PieceCounter(*vocabulary(unigram))
-        count = counter.by_words([counter.viterbi, counter.merged])
+        count = piece_counter(*vocabulary(unigram))
         for length in range(40):
-            text = "".join(draw.choices("aaabbb  é中", k=length))
+            text = "".join(draw.choices("aaabbb  é中.!\n", k=length))
             found = count(unigram.normalize(text))
-            assert found == (len(unigram.encode(text)), len(bpe.encode(text))), (text, scores)
-            assert found[0] == len(other_unigram.tokenize(unigram.normalize(text)))
+            assert found == len(unigram.encode(text)), (text, scores)
+            assert found == len(other_unigram.tokenize(unigram.normalize(text)))
 
 
 def test_among_equal_scores_the_longest_last_piece_wins_even_with_more_pieces():
     scores = {"a": -1.0, "b": -1.0, "cd": -1.0, "abc": -2.0, "d": -1.0}
-    assert PieceCounter(scores, False).viterbi("abcd") == 3
+    assert piece_counter(scores, False)("abcd") == 3
