@@ -7,7 +7,7 @@ lost or written twice.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,7 +23,6 @@ from shelfmill.plans.load import Load
 from shelfmill.runtime import materialize, stored, together
 from shelfmill.schema import Columns, ddl
 from shelfmill.sources.folders import OutputFolder, read_note, write_note
-from shelfmill.sources.link_lists import start_offset
 
 LINES_PER_SLICE = 1_000_000
 
@@ -65,7 +64,14 @@ class Progress:
 
     def save(self, log: DataFrame, run_no: int) -> None:
         """Add the ``log`` of a slice, and move each of its files' offsets behind it."""
-        reached = aggregate(log, ["file_id"], next_line="max(line_no) + 1")
+        self._publish(aggregate(log, ["file_id"], next_line="max(line_no) + 1"), log, run_no)
+
+    def restart(self, lines: DataFrame, start_index: int) -> None:
+        """Move the offsets of all files of ``lines`` to ``start_index``."""
+        starts = aggregate(lines, ["file_id"], next_line=f"{start_index}L")
+        self._publish(starts, starts.limit(0), self.n_runs())
+
+    def _publish(self, reached: DataFrame, log: DataFrame, run_no: int) -> None:
         offsets = stack(reached, self.offsets().join(reached, "file_id", "anti"))
         with self.folder.new_version() as version:
             together(
@@ -96,10 +102,15 @@ def collect_resumably(
 
     Files are read by ``file_no`` if the lines have one, else by ``file_id``; an offset belongs to
     the ``file_id``. A ``start_index`` of 0 or more beats all saved offsets. ``should_stop`` is
-    asked between slices. Pages and catalog are scanned once per run, not once per slice.
+    asked between slices. A run that resumes another never clears the catalog, since it would not
+    read that run's lines again. Pages and catalog are scanned once per run, not once per slice.
     """
     run_no = progress.n_runs() + 1
-    lines = _pending(link_lines, progress, start_index, load)
+    if start_index >= 0:
+        progress.restart(link_lines, start_index)
+    elif run_no > 1:
+        load = replace(load, clear=False)
+    lines = _pending(link_lines, progress, load)
     lines = materialize(extend(lines, slice=f"(place - 1) DIV {lines_per_slice}"))
     mentions = materialize(first_per_key(lines.where("book_key != ''"), ["book_key"], ["place"]))
     known = _stored_by(mentions, load)
@@ -121,10 +132,10 @@ def collect_resumably(
     return Outcome(n_stored, True)
 
 
-def _pending(link_lines: DataFrame, progress: Progress, start_index: int, load: Load) -> DataFrame:
+def _pending(link_lines: DataFrame, progress: Progress, load: Load) -> DataFrame:
     """The keys of the lines still to read, with their ``place`` among them, from 1."""
     lines = lookup(link_lines, progress.offsets(), ["file_id"], "left", spread_by=["line_no"])
-    lines = lines.where(f"line_no >= {start_offset(str(start_index), 'next_line')}")
+    lines = lines.where("line_no >= coalesce(next_line, 0)")
     order = [name for name in ("file_no", "file_id", "line_no") if name in lines.columns]
     keyed = project(with_book_key(lines, "line_text", load.shop), *order, "book_key")
     return with_row_number(materialize(keyed), order, "place")

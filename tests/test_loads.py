@@ -134,6 +134,15 @@ def test_a_collect_that_fails_in_its_second_slice_ends_like_any_other(spark, tmp
     assert outcomes == ["added", "empty", "added", "known", "no_page", "known"]
 
 
+def test_a_rebuild_that_is_stopped_and_resumed_loses_no_book(spark, tmp_path, pages, load):
+    lines, progress = link_lines(spark, ["/a/"], ["/z/"]), Progress.at(spark, f"{tmp_path}/done")
+    progress.restart(lines, 1)
+    run = partial(collect_resumably, lines, pages, replace(load, clear=True), progress)
+    run(start_index=0, lines_per_slice=1, should_stop=lambda: True)
+    run()
+    assert shelf(load.catalog) == [("/a/", "a"), ("/z/", "z")]
+
+
 def test_small_loads_into_a_large_catalog_find_their_keys(spark, pages, load):
     keys = "if(id = 7, '/z/', sha2(string(id), 256)) AS book_key"
     load.catalog.adopt(spark.range(20_000).selectExpr("id AS seq", keys))
