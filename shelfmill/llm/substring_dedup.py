@@ -83,24 +83,21 @@ def remove_repeats(
 
 def _seeds(anchors: DataFrame) -> DataFrame:
     """The ``starts`` of anchors that came first, ``shift`` words away, in a tile of ``origin``."""
+    in_order = "PARTITION BY anchor ORDER BY doc_id, start"
     leaders = extend(
         anchors.where("copies > 0"),
-        first="min(struct(doc_id, start)) OVER (PARTITION BY anchor)",
-        n_found="sum(copies) OVER (PARTITION BY anchor)",
+        origin=f"first(doc_id) OVER ({in_order} ROWS UNBOUNDED PRECEDING)",
+        origin_start=f"first(start) OVER ({in_order} ROWS UNBOUNDED PRECEDING)",
+        recurs=f"copies > 1 OR lead(start) OVER ({in_order}) IS NOT NULL",
     )
-    shared = project(leaders.where("n_found > 1"), "anchor", "doc_id", "start", "first")
-    shared, is_first = stored(shared, "shared-anchors"), "first = struct(doc_id, start)"
-    firsts = project(shared.where(is_first), "anchor", "first")
+    is_first = "(origin = doc_id AND origin_start = start)"
+    shared = stored(leaders.where(f"recurs OR NOT {is_first}"), "shared-anchors")
+    firsts = project(shared.where(is_first), "anchor", "origin", "origin_start")
     followers = project(anchors.where("copies = 0"), "anchor", "doc_id", "start")
     later = stack(
         shared.where(f"NOT {is_first}"), lookup(followers, firsts, ["anchor"], spread_by=["doc_id"])
     )
-    placed = extend(
-        later,
-        origin="first.doc_id",
-        tile=f"first.start DIV {_TILE_WORDS}",
-        shift="first.start - start",
-    )
+    placed = extend(later, tile=f"origin_start DIV {_TILE_WORDS}", shift="origin_start - start")
     return aggregate(placed, ["doc_id", "origin", "tile", "shift"], starts="collect_list(start)")
 
 
