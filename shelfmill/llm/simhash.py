@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from shelfmill.llm.corpus import TEXT_BYTES, identified
 from shelfmill.llm.texts import map_texts
-from shelfmill.operators.components import components
+from shelfmill.operators.components import roots
 from shelfmill.operators.joins import lookup
 from shelfmill.operators.relational import aggregate, extend, project, stack
 from shelfmill.runtime import materialize
@@ -68,8 +68,9 @@ def close_links(nodes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
     """
     # A larger bucket varies in more bits than may differ, so every split makes it smaller.
     bucket_limit = max(bucket_limit, 2**max_distance)
-    all_bits = nodes.sparkSession.range(1).selectExpr(_blocks("-1L", max_distance)).scalar()
-    crowded, links = extend(nodes, bucket="0L").withColumn("blocks", all_bits), []
+    dealt = (range(block, 64, max_distance + 1) for block in range(max_distance + 1))
+    masks = ", ".join(" | ".join(f"shiftleft(1L, {bit})" for bit in bits) for bits in dealt)
+    crowded, links = extend(nodes, bucket="0L", blocks=f"array({masks})"), []
     while True:
         members = materialize(_split(crowded, max_distance, bucket_limit))
         settled = members.where(f"size <= {bucket_limit}")
@@ -88,8 +89,8 @@ def _grouped(
     hashed = materialize(map_texts(texts, lambda: read, {"bits": "bigint"}))
     # Exact copies collapse here, before the shuffle, however many there are.
     nodes = aggregate(hashed, ["bits"], node="min(doc_id)")
-    roots = components(close_links(nodes, max_distance, bucket_limit))
-    groups = project(nodes.join(roots, "node", "left"), "bits", component_id="coalesce(root, node)")
+    rooted = nodes.join(roots(close_links(nodes, max_distance, bucket_limit)), "node", "left")
+    groups = project(rooted, "bits", component_id="coalesce(root, node)")
     joined = lookup(hashed, groups, ["bits"], spread_by=["doc_id"])
     return project(joined, "doc_id", "bits", "component_id")
 
