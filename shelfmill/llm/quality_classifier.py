@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from shelfmill.functions.sql import literal, quoted
 from shelfmill.llm.corpus import MAX_TRAINING_ROWS, TEXT_BYTES, training_rows
 from shelfmill.llm.hierarchy import with_priors
-from shelfmill.llm.texts import map_texts
+from shelfmill.llm.texts import map_texts, slices
 from shelfmill.operators.relational import extend, project
 from shelfmill.runtime import materialize
 
@@ -66,13 +66,14 @@ def train_classifier(
     """
     examples = training_rows(project(docs, "doc_id", text=TEXT_BYTES), labels, max_training_rows)
     described = map_texts(examples, lambda: _feature_row, {"features": "array<float>"})
-    table = described.toArrow().sort_by("doc_id")
+    table = described.toArrow()
     good = table["good"].to_numpy().astype(float)
     if len(set(good)) < 2:
         return TextClassifier(np.zeros(N_FEATURES), 0.0, 1.0)
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    centre = features.mean(axis=0, dtype=float)
-    fitted = _logistic_fit(np.column_stack([features - centre, np.ones(len(good))]), good)
+    parts = (part for chunk in table["features"].chunks for part in slices(chunk))
+    blocks = [part.flatten().to_numpy().reshape(-1, N_FEATURES) for part in parts]
+    centre = sum(block.sum(axis=0, dtype=float) for block in blocks) / len(good)
+    fitted = _logistic_fit(blocks, centre, good)
     base_log_odds = float(np.log(good.mean() / (1 - good.mean())))
     intercept = float(fitted[-1] - centre @ fitted[:-1]) - base_log_odds
     return TextClassifier(fitted[:-1], intercept, base_log_odds)
@@ -143,22 +144,33 @@ def _repeated_share(n_distinct: int, n: int) -> float:
     return 1 - n_distinct / n if n > 0 else 0.0
 
 
-def _logistic_fit(design: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Newton's method for ridge logistic regression, with steps halved until they improve."""
+def _logistic_fit(blocks: list[np.ndarray], centre: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Newton's method for ridge logistic regression, with steps halved until they improve.
 
-    def loss(weights: np.ndarray) -> float:
-        margins = (2 * good - 1) * (design @ weights)
-        return np.logaddexp(0, -margins).sum() + _PENALTY * weights @ weights / 2
-
-    weights = np.zeros(design.shape[1])
+    The examples are centred a block at a time, so that no copy of them all is made.
+    """
+    answers = np.split(good, np.cumsum([len(block) for block in blocks])[:-1])
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, slope = _PENALTY * weights @ weights / 2, _PENALTY * weights
+        curvature = _PENALTY * np.eye(len(weights))
+        for block, wanted in zip(blocks, answers):
+            design = np.column_stack([block - centre, np.ones(len(block))])
+            log_odds = design @ weights
+            predicted = (1 + np.tanh(log_odds / 2)) / 2
+            scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
+            loss += np.logaddexp(0, (1 - 2 * wanted) * log_odds).sum()
+            slope += design.T @ (predicted - wanted)
+            curvature += scaled.T @ scaled
+        return loss, slope, curvature
+
+    weights = np.zeros(N_FEATURES + 1)
+    loss, slope, curvature = evaluate(weights)
     for _ in range(_MAX_NEWTON_STEPS):
-        predicted = (1 + np.tanh(design @ weights / 2)) / 2
-        slope = design.T @ (predicted - good) + _PENALTY * weights
-        scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _PENALTY * np.eye(len(weights)), slope)
+        step = np.linalg.solve(curvature, slope)
         if slope @ step < 1e-6:
             break
-        while loss(weights - step) > loss(weights):
+        while (tried := evaluate(weights - step))[0] > loss:
             step /= 2
-        weights -= step
+        weights, (loss, slope, curvature) = weights - step, tried
     return weights
