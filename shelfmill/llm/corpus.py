@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, VariantType
 
-from shelfmill.functions.sql import listed, literal
+from shelfmill.functions.sql import listed, literal, quoted
 from shelfmill.operators.relational import aggregate, project
 from shelfmill.operators.sampling import uniform_sample
 from shelfmill.schema import ddl
@@ -57,13 +58,13 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     """One row per ``doc_id`` with ``columns``, for operators that refer to documents by id.
 
     A row without an id is left out. Of rows that share an id, the one whose ``columns`` sort last
-    stands for the document. Only the ids are shuffled, unless one of them does repeat.
+    stands for the document; maps and variants, which have no order, sort as their text. Only the
+    ids are shuffled, unless one of them does repeat.
     """
     named = project(docs, "doc_id", *columns).where("doc_id IS NOT NULL")
     if aggregate(named, ["doc_id"], n_rows="count(*)").where("n_rows > 1").count() == 0:
         return named
-    last = aggregate(named, ["doc_id"], last=f"max(struct({listed(columns)}))")
-    return last.selectExpr("doc_id", "last.*")
+    return _last_per_id(named)
 
 
 def training_rows(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -75,6 +76,22 @@ def training_rows(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     verdicts = aggregate(known, ["doc_id"], good="min(quality) > 0")
     chosen = rows.join(F.broadcast(uniform_sample(verdicts, limit, ["doc_id"])), "doc_id")
-    others = [name for name in chosen.columns if name != "doc_id"]
-    last = aggregate(chosen, ["doc_id"], last=f"max(struct({listed(others)}))")
-    return last.selectExpr("doc_id", "last.*")
+    return _last_per_id(chosen)
+
+
+def _last_per_id(rows: DataFrame) -> DataFrame:
+    kinds = {field.name: field.dataType for field in rows.schema if field.name != "doc_id"}
+    row = f"struct({listed(kinds)})"
+    last = f"max({row})"
+    if not all(map(_has_order, kinds.values())):
+        keys = (quoted(n) if _has_order(kinds[n]) else f"string({quoted(n)})" for n in kinds)
+        last = f"max_by({row}, struct({', '.join(keys)}))"
+    return aggregate(rows, ["doc_id"], last=last).selectExpr("doc_id", "last.*")
+
+
+def _has_order(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_order(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _has_order(kind.elementType)
+    return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
