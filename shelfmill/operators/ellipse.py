@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row
 
 from shelfmill.functions.sql import all_of, literal
 from shelfmill.functions.statistics import mahalanobis
-from shelfmill.operators.correlation import linear_fit
+from shelfmill.operators.correlation import joint_linear_fit, joint_table, linear_fit
 from shelfmill.operators.relational import extend, project, with_scalar
 from shelfmill.runtime import cached
 
@@ -46,16 +46,15 @@ def outliers(pairs: DataFrame, deviations: float = DEFAULT_DEVIATIONS) -> DataFr
 def trimmed_fits(pairs: DataFrame, deviations: float = 4.0, max_fits: int = 30) -> DataFrame:
     """Fit, drop the pairs outside the ellipse and fit again, until none is outside.
 
-    One row per fit: ``round_no``, ``n_pairs``, ``n_outside``, ``slope`` and ``intercept``. Each
-    fit is one aggregation over the cached values, filtered by the ellipses so far; the pairs are
-    never shuffled or rewritten.
+    One row per fit: ``round_no``, ``n_pairs``, ``n_outside``, ``slope`` and ``intercept``. The
+    pairs are read once, into a joint table of counts, so equal pairs are tested and fitted as one.
     """
     inside: list[str] = []
     history: list[str] = []
-    with cached(project(pairs, "x", "y")) as values:
+    with cached(joint_table(pairs)) as joint:
 
         def fit_inside() -> Row:
-            return linear_fit(values.where(all_of(inside))).collect()[0]
+            return joint_linear_fit(joint.where(all_of(inside))).collect()[0]
 
         fit = fit_inside()
         for number in range(1, max_fits + 1):
