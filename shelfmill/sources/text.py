@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.operators.joins import lookup
 from shelfmill.operators.ranking import with_running_offset
 from shelfmill.operators.relational import aggregate, project, stack
-from shelfmill.runtime import materialize, shuffle_partitions
+from shelfmill.runtime import materialize, shuffle_partitions, stored
 
 # Spark numbers its part files with five digits; beyond that, name order is not number order.
 _MAX_PART_FILES = 100_000
@@ -29,8 +29,8 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text`` of some texts, both numbers counted from 0.
 
     A line's number is its place in its file split plus the length of all earlier splits, so only
-    one row per split is sorted. The scan is materialized because a second one could be split
-    differently.
+    one row per split is sorted. A second scan could be split differently, as it is once executors
+    come or go, so the first is kept: compressed, and in columns, so that counting reads no text.
     """
     scans = (
         project(
@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
         )
         for file_id, path in enumerate(paths)
     )
-    lines, split = materialize(stack(*scans)), ["file_id", "part", "split_start"]
+    lines, split = stored(stack(*scans), "lines"), ["file_id", "part", "split_start"]
     splits = materialize(aggregate(lines, split, n_lines="count(*)", first_id="min(row_id)"))
     placed = with_running_offset(splits, split[1:], "n_lines", "lines_before", by=split[:1])
     numbered = lookup(lines, placed, split, spread_by=["row_id"], table_bytes=_size(splits))
