@@ -10,26 +10,35 @@ than the lowest score. Scores add up in double precision, as in the ``tokenizers
 import heapq
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, compress, count
 from operator import itemgetter
 from pathlib import Path
 from string import punctuation, whitespace
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from shelfmill.llm.corpus import VALID_TEXT
-from shelfmill.llm.texts import map_texts
+from shelfmill.llm.texts import slices
 from shelfmill.operators.relational import project
+from shelfmill.schema import ddl
 
 UNKNOWN_PENALTY = 10.0
 
 _WORD = "▁+[^▁]*|[^▁]+"
 _LETTER = r"[^\W\d_]"
 _REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 64
+_LONGEST_COMMON_WORD = 64
+_BYTES_AT_A_TIME = 2**19
+
+# Protocol buffer fields, which override a model file's own when they are appended to it: the model
+# type BPE, and a normalizer with no character map, no added prefix and no trimming of spaces.
+_TYPE_BPE = bytes.fromhex("1202 1802")
+_NO_NORMALIZER = bytes.fromhex("1a06 1200 1800 2000")
 
 
 def count_tokens(docs: DataFrame, model_path: str, *, with_encoder: bool = False) -> DataFrame:
@@ -43,17 +52,54 @@ def count_tokens(docs: DataFrame, model_path: str, *, with_encoder: bool = False
     also if it repeats another or has no id.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
-
-    def start_reader() -> Callable[[str], tuple[int, ...]]:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        count = piece_counter(*vocabulary(processor))
-        if with_encoder:
-            return lambda text: (count(processor.normalize(text)), len(processor.encode(text)))
-        return lambda text: (count(processor.normalize(text)),)
-
-    columns = ["n_tokens", "n_encoded"] if with_encoder else ["n_tokens"]
-    texts = project(docs, "doc_id", text=VALID_TEXT)
-    return map_texts(texts, start_reader, dict.fromkeys(columns, "bigint"))
+    columns = ["doc_id", "n_tokens", "n_encoded"] if with_encoder else ["doc_id", "n_tokens"]
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = None
+        for batch in batches:
+            counter = counter or TextCounter(model.value, with_encoder)
+            for rows in slices(batch, len(batch) * _BYTES_AT_A_TIME // max(batch.nbytes, 1) + 1):
+                counts = counter.count(rows["text"].to_pylist())
+                yield pa.record_batch([rows["doc_id"], *counts], columns)
+
+    texts = project(docs, doc_id="bigint(doc_id)", text=VALID_TEXT)
+    return texts.mapInArrow(count_batches, ddl(dict.fromkeys(columns, "bigint")))
+
+
+class TextCounter:
+    """Counts a word once and then remembers it, within a fixed amount of memory."""
+
+    def __init__(self, model: bytes, with_encoder: bool):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        pieces = vocabulary(self._processor)
+        self._pattern, self._viterbi = _word_pattern(*pieces), _viterbi(*pieces)
+        self._with_encoder = with_encoder
+        self._word_encoder = _word_encoder(self._processor) if with_encoder else None
+        # A word's two counts share one number, 32 bits each, so that one sum adds up both.
+        self._known: dict[str, int] = {}
+
+    def count(self, texts: list[str]) -> list[np.ndarray]:
+        """The columns of counts that :func:`count_tokens` gives for ``texts``."""
+        split = [self._pattern.findall(self._processor.normalize(text)) for text in texts]
+        new = list(set().union(*split).difference(self._known))
+        counts = self._viterbi(new)
+        if self._word_encoder is not None:
+            counts |= _encoded_lengths(self._word_encoder, new) << 32
+        self._known.update(zip(new, counts.tolist()))
+        totals = [sum(map(self._known.__getitem__, words)) for words in split]
+        self._forget(word for word in new if len(word) > _LONGEST_COMMON_WORD)
+        n_encoded, n_tokens = np.divmod(np.array(totals, np.int64), 2**32)
+        if self._with_encoder and self._word_encoder is None:
+            n_encoded = _encoded_lengths(self._processor, texts)
+        return [n_tokens, n_encoded] if self._with_encoder else [n_tokens]
+
+    def _forget(self, long_words: Iterable[str]) -> None:
+        for word in long_words:
+            del self._known[word]
+        if len(self._known) > _REMEMBERED_WORDS:
+            # Common words tend to be met early, so the later half goes.
+            while len(self._known) > _REMEMBERED_WORDS // 2:
+                self._known.popitem()
 
 
 def vocabulary(processor: SentencePieceProcessor) -> tuple[dict[str, float], bool]:
@@ -70,25 +116,58 @@ def piece_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable[
 
     Unknown characters count as their UTF-8 bytes with ``byte_fallback``, else as one per run.
     """
-    matcher = ahocorasick.Automaton()
-    for piece, score in scores.items():
-        matcher.add_word(piece, (len(piece), score, 1))
+    pattern, viterbi = _word_pattern(scores, byte_fallback), _viterbi(scores, byte_fallback)
+    return lambda text: int(viterbi(pattern.findall(text)).sum())
+
+
+def _encoded_lengths(processor: SentencePieceProcessor, texts: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, processor.encode(texts, num_threads=1)), np.int64, len(texts))
+
+
+def _word_encoder(processor: SentencePieceProcessor) -> SentencePieceProcessor | None:
+    """An encoder of normalized words, if their counts are sure to add up to that of their text.
+
+    They are for BPE, whose every merge makes a piece, unless some pieces are marked as unused.
+    """
+    if any(map(processor.is_unused, range(processor.get_piece_size()))):
+        return None
+    model = processor.serialized_model_proto()
+    try:
+        as_bpe = SentencePieceProcessor(model_proto=model + _TYPE_BPE).serialized_model_proto()
+        encoder = SentencePieceProcessor(model_proto=model + _NO_NORMALIZER)
+    except RuntimeError:
+        # A file may hold samples of its own output, and then refuses to load once altered.
+        return None
+    return encoder if as_bpe == model else None
+
+
+def _viterbi(scores: Mapping[str, float], byte_fallback: bool) -> Callable[[list[str]], np.ndarray]:
+    """A function from words to the number of pieces in the best segmentation of each."""
+    spelled = set("".join(scores))
+    gap = next(character for character in map(chr, count(1)) if character not in spelled)
+    # The automaton tries first characters in turn, so the gap leads, as a piece that never wins.
+    entries, matcher = {gap: -math.inf, **scores}, ahocorasick.Automaton()
+    for number, piece in enumerate(entries):
+        matcher.add_word(piece, number)
     matcher.make_automaton()
+    steps = [(len(piece), score, 1) for piece, score in entries.items()]
+    lengths, values = np.fromiter(map(len, entries), int), np.fromiter(entries.values(), float)
     characters = {piece for piece in scores if len(piece) == 1}
     unknown_score = min(scores.values()) - UNKNOWN_PENALTY
 
     def matches(text: str) -> Iterable[tuple[int, tuple[int, float, int | None]]]:
         """By last character, then longest first: length, score, and pieces unless runs fuse."""
+        known = ((last, steps[piece]) for last, piece in matcher.iter(text))
         if characters.issuperset(text):
-            return matcher.iter(text)
+            return known
         unknown = (
             (place, (1, unknown_score, len(character.encode()) if byte_fallback else None))
             for place, character in enumerate(text)
             if character not in characters
         )
-        return heapq.merge(matcher.iter(text), unknown, key=itemgetter(0))
+        return heapq.merge(known, unknown, key=itemgetter(0))
 
-    def viterbi(text: str) -> int:
+    def alone(text: str) -> int:
         # Both lists go by a path's last character. Their extra entry, at -1, is the empty path.
         best, counts, last_unknown = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1), None
         for last, (length, score, pieces) in matches(text):
@@ -99,11 +178,33 @@ def piece_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable[
                 best[last], counts[last] = score, counts[last - length] + pieces
         return counts[len(text) - 1]
 
-    words, remembered = _word_pattern(scores, byte_fallback), lru_cache(_REMEMBERED_WORDS)(viterbi)
-    return lambda text: sum(
-        remembered(word) if len(word) <= _LONGEST_REMEMBERED else viterbi(word)
-        for word in words.findall(text)
-    )
+    def in_step(words: list[str]) -> np.ndarray:
+        """The same recursion in many short words at once. A gap holds the empty path."""
+        sizes = np.fromiter(map(len, words), int, len(words)) + 1
+        gaps, text = sizes.cumsum() - 1, gap.join(words) + gap
+        lasts, pieces = np.fromiter(chain.from_iterable(matcher.iter(text)), int).reshape(-1, 2).T
+        depths = np.arange(len(text)) - np.repeat(gaps - sizes, sizes)
+        turns = (depths[lasts] * _LONGEST_COMMON_WORD - lengths[pieces]).astype(np.int16)
+        order = np.argsort(turns, kind="stable")
+        best, counts = np.full(len(text), -math.inf), np.zeros(len(text), np.int64)
+        best[gaps] = 0.0
+        for turn in np.split(order, np.flatnonzero(np.diff(turns[order])) + 1):
+            last, length = lasts[turn], lengths[pieces[turn[0]]]
+            score = values[pieces[turn]] + best[last - length]
+            better = score > best[last]
+            last = last[better]
+            best[last], counts[last] = score[better], counts[last - length] + 1
+        return counts[gaps - 1]
+
+    def viterbi(words: list[str]) -> np.ndarray:
+        common = [len(w) <= _LONGEST_COMMON_WORD and characters.issuperset(w) for w in words]
+        is_rare, counts = ~np.array(common, bool), np.zeros(len(words), np.int64)
+        counts[is_rare] = [alone(words[place]) for place in np.flatnonzero(is_rare)]
+        if any(common):
+            counts[~is_rare] = in_step(list(compress(words, common)))
+        return counts
+
+    return viterbi
 
 
 def _word_pattern(scores: Mapping[str, float], byte_fallback: bool) -> re.Pattern:
@@ -115,5 +216,5 @@ def _word_pattern(scores: Mapping[str, float], byte_fallback: bool) -> re.Patter
     ends = re.escape("".join(mark for mark in marks if mark not in after_letters))
     stretches = [f"▁*+{_LETTER}++(?=[▁{ends}])", _WORD]
     if byte_fallback and not any("\n" in piece for piece in scores):
-        stretches.insert(1, r"[^▁\n]*+\n")
+        stretches[1:] = [r"▁+[^▁\n]*", r"[^▁\n]+", r"\n"]
     return re.compile("|".join(stretches))

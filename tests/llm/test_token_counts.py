@@ -2,16 +2,18 @@
 
 import random
 import struct
+from unittest.mock import patch
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
+from shelfmill.llm import token_counts
 from shelfmill.llm.corpus import tokenizer_file
-from shelfmill.llm.token_counts import count_tokens, piece_counter, vocabulary
+from shelfmill.llm.token_counts import TextCounter, count_tokens, piece_counter, vocabulary
 from tests.support import assert_same_rows, rows_of
 
-UNIGRAM = 1
+UNIGRAM, BPE, WHOLE_WORDS = 1, 2, 3
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
@@ -20,7 +22,7 @@ def unigram_tokenizer(scores, byte_fallback):
     return Unigram([("<unk>", 0.0), *fallbacks, *scores.items()], 0, byte_fallback)
 
 
-def sentencepiece_model(scores, byte_fallback):
+def sentencepiece_model(scores, byte_fallback, model_type=UNIGRAM):
     """A model file written by hand, field by field, in the protocol buffer format."""
 
     def field(number, content):
@@ -34,7 +36,7 @@ def sentencepiece_model(scores, byte_fallback):
         *(piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)),
         *(piece(text, score, NORMAL) for text, score in scores.items()),
     ]
-    trainer = field(2, bytes([0x18, UNIGRAM, 0x98, 0x02, byte_fallback]))
+    trainer = field(2, bytes([0x18, model_type, 0x98, 0x02, byte_fallback]))
     return SentencePieceProcessor(model_proto=b"".join(pieces) + trainer)
 
 
@@ -66,6 +68,25 @@ def test_ties_and_unknown_characters_go_as_in_the_tokenizers(byte_fallback, inne
             assert found == len(other_unigram.tokenize(unigram.normalize(text)))
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE, WHOLE_WORDS])
+def test_remembering_and_forgetting_words_changes_no_count(model_type, byte_fallback):
+    draw = random.Random(2)
+    for inner in ["ab", "ab▁", "aabb.\n"] * 30:
+        tails = ("".join(draw.choices(inner, k=draw.randrange(4))) for _ in range(20))
+        pieces = sorted({"▁", *(draw.choice("ab▁é.") + tail for tail in tails)})
+        scores = {piece: -float(draw.randint(1, 4)) for piece in pieces}
+        processor = sentencepiece_model(scores, byte_fallback, model_type)
+        unigram = unigram_tokenizer(scores, byte_fallback)
+        counter = TextCounter(processor.serialized_model_proto(), with_encoder=True)
+        with patch.object(token_counts, "_REMEMBERED_WORDS", 8):
+            for lengths in (range(1), range(20), range(20, 40), range(40, 60)):
+                texts = ["".join(draw.choices("aaabbb  é中.!\n", k=n)) for n in lengths]
+                best = [len(unigram.tokenize(processor.normalize(text))) for text in texts]
+                encoded = [len(processor.encode(text)) for text in texts]
+                assert list(map(list, counter.count(texts))) == [best, encoded], (texts, scores)
+
+
 def test_among_equal_scores_the_longest_last_piece_wins_even_with_more_pieces():
     scores = {"a": -1.0, "b": -1.0, "cd": -1.0, "abc": -2.0, "d": -1.0}
     assert piece_counter(scores, False)("abcd") == 3
