@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.llm import (
+    collocations,
     decision_lists,
+    fill_in_middle,
     fingerprints,
+    html_extraction,
     language_id,
     mixing,
     packing,
@@ -24,6 +27,7 @@ from shelfmill.sources.tables import read_table
 SOURCE_WEIGHTS = (5, 2, 1)
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+INFILLING_SEED = 7
 
 # Documents have no address. Their source stands for the host, and their language for its section.
 DOCUMENT_SITE = ("source", "lang")
@@ -117,3 +121,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     cleaned = substring_dedup.remove_repeats(read_documents(spark, data_dir))
     return project(cleaned, "doc_id", "n_words", "n_removed", kept_sha256="sha2(text, 256)")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at the weakest cut, and ``n`` all words.
+    """
+    best = collocations.strongest(collocations.collocations(read_documents(spark, data_dir)))
+    counts = {"a": "n_phrase", "l": "n_left", "r": "n_right", "n": "n_words", "score": "score"}
+    return project(best, "lang", "rank", "phrase", **counts)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text, without whatever surrounds it."""
+    extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return project(extracted, "page_id", "url", "text", n_chars="bigint(length(text))")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut at lines and rearranged, with digests of that and of its undoing."""
+    examples = fill_in_middle.rearrange(read_documents(spark, data_dir), seed=INFILLING_SEED)
+    return project(
+        examples.withColumnRenamed("n_units", "n"),
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        output_sha256="sha2(text, 256)",
+        restored_sha256=f"sha2({fill_in_middle.restored()}, 256)",
+    )

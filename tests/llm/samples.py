@@ -2,6 +2,9 @@
 
 import random
 
+import duckdb
+import pyarrow.parquet as pq
+
 from shelfmill.llm.corpus import DOCUMENTS, LABELS
 from tests.support import frame
 
@@ -15,7 +18,8 @@ SYLLABLES = {
 CLASHING = (
     "bits bucket size node root component_id spans fingerprint words lines counts length offset "
     "piece sequence_id piece_key kept good quality evidence belief priors host row_id queue target "
-    "repeat position taken start end anchor n_words n_tokens n_rows last _salt partition lane"
+    "repeat position taken start end anchor n_words n_tokens n_rows last _salt partition lane "
+    "window n path phrase score rank form digest h1 n_units prefix_chars"
 ).split()
 
 
@@ -67,3 +71,12 @@ def one_per_id(rows):
     """The rows that operators use when they refer to documents by id."""
     ordered = sorted((row for row in rows if row[0] is not None), key=lambda row: row[1] or "")
     return sorted({row[0]: row for row in ordered}.values())
+
+
+def corpus_sql(data_dir, statement):
+    """The rows of a DuckDB statement over a folder's ``documents``."""
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
+        cursor = connection.execute(statement)
+        names = [column[0] for column in cursor.description]
+        return [dict(zip(names, row)) for row in cursor.fetchall()]
