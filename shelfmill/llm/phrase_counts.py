@@ -2,10 +2,11 @@
 
 Every word starts one *window*: itself and the next few words of its piece. Once the windows are
 sorted, those that begin with the same phrase are neighbours, so a single pass counts the phrases of
-every length (Berberich and Bedathur, 2013). Only one row per word is shuffled, not one per phrase.
+every length (Berberich and Bedathur, 2013). One window per word is shuffled, not every phrase.
 
-Tasks sort and count their own windows first, and the sort is cut into ranges of whole windows. A
-very common word or pair therefore spreads over many tasks, whose sums are added afterwards.
+Tasks sort and count their own windows first, and :mod:`shelfmill.llm.sorted_runs` merges them in
+ranges of whole windows. A very common word or pair therefore spreads over many ranges, whose sums
+are added afterwards.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfmill.llm.corpus import VALID_TEXT
+from shelfmill.llm.sorted_runs import differs_from_previous, summarize_in_order
 from shelfmill.llm.texts import slices
 from shelfmill.operators.relational import aggregate, project
 
@@ -45,9 +47,8 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
     # Encoded, a language is one word, and can be the first of each of its windows.
     lang = "url_encode(make_valid_utf8(coalesce(lang, 'und')))"
     texts = project(docs, lang=f"binary({lang})", text=f"binary({VALID_TEXT})")
-    windows = texts.mapInArrow(partial(_sorted_runs, max_words), "window binary, n bigint")
-    stream = windows.repartitionByRange("window").sortWithinPartitions("window")
-    sums = stream.mapInArrow(partial(_prefix_sums, min_count), "path array<string>, n bigint")
+    runs, sum_up = partial(_sorted_runs, max_words), partial(_prefix_sums, min_count)
+    sums = summarize_in_order(texts, runs, sum_up, {"path": "array<string>", "n": "bigint"})
     frequent = aggregate(sums, ["path"], n="sum(n)").where(f"n >= {min_count}")
     return project(frequent, lang="url_decode(path[0])", words="slice(path, 2, size(path))", n="n")
 
@@ -56,12 +57,12 @@ def _sorted_runs(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         by_language = batch.sort_by("lang")
         for rows in slices(by_language, len(batch) * _BYTES_AT_A_TIME // max(batch.nbytes, 1) + 1):
-            starts = np.flatnonzero(_differs_from_previous(rows["lang"])).tolist()
+            starts = np.flatnonzero(differs_from_previous(rows["lang"])).tolist()
             for start, end in zip(starts, [*starts[1:], len(rows)]):
                 tokens = _tokens(b".".join(rows["text"][start:end].to_pylist()))
                 for first in range(0, len(tokens), _WINDOWS_AT_A_TIME):
                     some = tokens.slice(first, _WINDOWS_AT_A_TIME + max_words - 1)
-                    yield from slices(_sorted_run(rows["lang"][start], some, max_words), 2**16)
+                    yield _sorted_run(rows["lang"][start], some, max_words)
 
 
 def _tokens(text: bytes) -> pa.Array:
@@ -93,7 +94,7 @@ def _sorted_run(lang: pa.Scalar, tokens: pa.Array, max_words: int) -> pa.RecordB
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     words = (vocabulary.take(column[order[firsts]]) for column in columns)
     windows = pc.binary_join_element_wise(lang, b" ", *words, b"")
-    return pa.record_batch({"window": windows, "n": np.diff(firsts, append=len(order))})
+    return pa.record_batch({"key": windows, "n": np.diff(firsts, append=len(order))})
 
 
 def _sort_keys(columns: list[np.ndarray], base: int) -> np.ndarray:
@@ -106,15 +107,15 @@ def _sort_keys(columns: list[np.ndarray], base: int) -> np.ndarray:
     return keys
 
 
-def _prefix_sums(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases of sorted windows that are frequent in a batch, or may go on beyond its ends."""
-    for batch in filter(len, batches):
-        paths = pc.split_pattern(batch["window"].cast(pa.string()), " ")
-        offsets, counts = paths.offsets.to_numpy(), batch["n"].to_numpy()
+def _prefix_sums(min_count: int, run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The phrases of sorted windows that are frequent in a stretch, or may go on beyond it."""
+    for stretch in slices(run, 2**15):
+        paths = pc.split_pattern(stretch["key"].view(pa.string()), " ")
+        offsets, counts = paths.offsets.to_numpy(), stretch["n"].to_numpy()
         first, last = offsets[:-1], offsets[1:] - 1
-        is_new = np.zeros(len(batch), bool)
+        is_new = np.zeros(len(stretch), bool)
         for depth in range((last - first).max()):
-            is_new |= _differs_from_previous(paths.values.take(np.minimum(first + depth, last)))
+            is_new |= differs_from_previous(paths.values.take(np.minimum(first + depth, last)))
             starts = np.flatnonzero(is_new)
             sums = np.add.reduceat(counts, starts)
             wanted = sums >= min_count
@@ -122,7 +123,3 @@ def _prefix_sums(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             wanted &= (last - first)[starts] > depth
             phrases = pc.list_slice(paths.take(starts[wanted]), 0, depth + 1)
             yield pa.record_batch({"path": phrases, "n": sums[wanted]})
-
-
-def _differs_from_previous(values: pa.Array) -> np.ndarray:
-    return np.append(True, pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False))

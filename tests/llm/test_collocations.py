@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from shelfmill.llm import collocations, phrase_counts, queries, queries_sql
+from shelfmill.llm import collocations, phrase_counts, queries, queries_sql, sorted_runs
 from shelfmill.runtime import setting
 from tests.llm.samples import ODD_ROWS, corpus_sql, documents, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, values
@@ -79,6 +79,19 @@ def test_phrases_that_cross_blocks_batches_and_ranges_are_whole(spark, max_words
     assert values(collocations.strongest(found, 40), "lang", "rank", "phrase") == ranked
 
 
+def test_ranges_that_exceed_memory_are_cut_until_they_fit(spark):
+    rows = [*crowded_rows(), *((None, "w" * 9000 + " of the", "en") for _ in range(9))]
+    with (
+        patch.multiple(sorted_runs, BYTES_IN_MEMORY=6000, PARTS_OF_A_LARGE_RANGE=40),
+        patch.object(sorted_runs, "stored", wraps=sorted_runs.stored) as passes,
+    ):
+        counts = phrase_counts.count_phrases(documents(spark, rows), 4, 3).collect()
+    assert passes.call_count > 2
+    assert sorted(((row.lang, *row.words), row.n) for row in counts) == sorted(
+        plain_counts(rows, 4, 3).items()
+    )
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     a, left, right = 3 * 10**18 - 1, 5 * 10**18, 7 * 10**18
     counts = {"": 9 * 10**18, "x": left, "y": right, "x y": a}
