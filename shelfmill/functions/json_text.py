@@ -2,6 +2,9 @@
 
 ``from_json`` alone is too forgiving for a restore: it ignores whatever follows the first value
 and turns numbers into strings on request. Members read as ``variant`` keep their JSON type.
+
+Variants still respell numbers. Where every digit matters, a text is :func:`tagged` first. All its
+scalars are strings then, which ``from_json`` hands over unchanged at any depth.
 """
 
 from shelfmill.functions.sql import let, literal, options, quoted
@@ -9,9 +12,14 @@ from shelfmill.schema import Columns, ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = literal(r'"(?:[^"\\]++|\\.)*+"')
+_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_SCALAR = literal(rf'"{_CONTENT}"|([-+.0-9A-Za-z]++)')
+_TAGGED_SCALAR = literal(rf'"(?::{_CONTENT}(")|([^":]*+):")')
 _MAY_BE_NO_STRING = literal(r'\A(?:[-0-9"{\[]|true\z|false\z)')
 
+# The step that stands for every index of an array in a place. No escaped name is spelled so.
+ANY_INDEX = "~*"
+
 # For the column types that ``from_json`` would coerce to: the variant types that really fit.
 _FITTING_VARIANTS = {
     "string": ("STRING",),
@@ -65,24 +73,89 @@ def fitting_member(decoded: str, name: str, kind: str) -> str:
     return f"if(schema_of_variant({member}) IN ({fitting}), try_cast({member} AS {kind}), NULL)"
 
 
+def sparse_object(struct: str) -> str:
+    """A struct as a JSON object without its null fields."""
+    return f"to_json({struct}, {options({'ignoreNullFields': 'true'})})"
+
+
+def tagged(text: str) -> str:
+    """Valid JSON with each string or name ``"s"`` as ``":s"``, and any other scalar as ``"7:"``."""
+    return f"""regexp_replace({text}, {_SCALAR}, {literal('"$2:$1"')})"""
+
+
+def entries(tagged_object: str) -> str:
+    """The ``key`` and the tagged ``value`` of each member. Of a repeated name the last counts."""
+    listed = f"map_entries({parse(tagged_object, 'map<string, string>')})"
+    is_last = "NOT exists(slice(listed, i + 2, size(listed)), later -> later.key = one.key)"
+    all_differ = "size(array_distinct(listed.key)) = size(listed)"
+    counted = f"if({all_differ}, listed, filter(listed, (one, i) -> {is_last}))"
+    entry = "named_struct('key', substr(one.key, 2), 'value', one.value)"
+    return f"transform({let('listed', listed, counted)}, one -> {entry})"
+
+
+def tagged_member(key: str, value: str) -> str:
+    """One of :func:`entries` as it stands in its tagged object; null for a null value."""
+    is_scalar = f"startswith({value}, ':') OR endswith({value}, ':')"
+    name = as_string(f"concat(':', {key})")
+    return f"concat({name}, ':', if({is_scalar}, {as_string(value)}, {value}))"
+
+
+def kind_of(value: str) -> str:
+    """A tagged value's JSON type. A number is bigint without a point or exponent, else double."""
+    return f"""CASE char(ascii({value}))
+        WHEN ':' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+        ELSE if({value} RLIKE '[.eE]', 'double', 'bigint')
+    END"""
+
+
+def text_of(value: str) -> str:
+    """A tagged string's content, or the JSON of any other value with its numbers as written."""
+    return f"""CASE WHEN startswith({value}, ':') THEN substr({value}, 2)
+        WHEN endswith({value}, ':') THEN btrim({value}, ':')
+        ELSE regexp_replace({value}, {_TAGGED_SCALAR}, {literal("$2$1$2$3")})
+    END"""
+
+
+def source_text(value: str) -> str:
+    """The JSON of a tagged value."""
+    return f"if(startswith({value}, ':'), {as_string(f'substr({value}, 2)')}, {text_of(value)})"
+
+
+def as_string(text: str) -> str:
+    """A text as a JSON string."""
+    return f"btrim(to_json(array({text})), '[]')"
+
+
 def all_values(document: str) -> str:
     """Every non-null member of an object and of the objects in it: (path, depth, kind, text).
 
-    Paths are dotted, and arrays are not entered. ``kind`` is string, bigint for a number written
-    without point or exponent, double, boolean, array or object. ``text`` is a string's content or
-    any other value's JSON. Of a name that one object repeats, the last value counts.
+    Paths are dotted, and arrays are not entered. See :func:`kind_of` and :func:`text_of`.
     """
-    value = "struct<path: string, depth: int, kind: string, text: string>"
-    start = f"""named_struct(
-        'seen', CAST(array() AS array<{value}>),
-        'level', CAST({_direct_values(document, "''", "0")} AS array<{value}>))"""
-    inside = _direct_values("parent.text", "concat(parent.path, '.')", "parent.depth + 1")
-    deeper = f"flatten(transform(filter(walk.level, v -> v.kind = 'object'), parent -> {inside}))"
-    step = f"named_struct('seen', concat(walk.seen, walk.level), 'level', {deeper})"
-    # Objects cannot be nested more deeply than there are braces.
-    levels = f"sequence(1, regexp_count({document}, '[{{]'))"
-    advance = f"(walk, unused) -> if(size(walk.level) = 0, walk, {step})"
-    return f"aggregate({levels}, {start}, {advance}, walk -> walk.seen)"
+    path = "concat_ws('.', parent.path, member.key)"
+    member = f"named_struct('path', {path}, 'depth', parent.depth + 1, 'value', member.value)"
+    children = f"transform({entries('parent.value')}, member -> {member})"
+    found = _descendants(document, {"path": "string(NULL)", "depth": "-1"}, children, "{")
+    return f"filter({found}, node -> node.kind != 'null')"
+
+
+def all_nodes(document: str) -> str:
+    """Everything inside an object, at any depth: (pointer, place, kind, text).
+
+    ``pointer`` is the JSON Pointer (RFC 6901), and ``place`` the same with ``ANY_INDEX`` for each
+    index. See :func:`kind_of` and :func:`text_of`.
+    """
+
+    def node(step: str, general_step: str, value: str) -> str:
+        return f"""named_struct('pointer', concat(parent.pointer, '/', {step}),
+            'place', concat(parent.place, '/', {general_step}), 'value', {value})"""
+
+    name = "replace(replace(member.key, '~', '~0'), '/', '~1')"
+    members = f"transform({entries('parent.value')}, member -> {node(name, name, 'member.value')})"
+    item = node("string(i)", literal(ANY_INDEX), "item")
+    items = f"transform({parse('parent.value', 'array<string>')}, (item, i) -> {item})"
+    children = f"if(startswith(parent.value, '['), {items}, {members})"
+    return _descendants(document, {"pointer": "''", "place": "''"}, children, "{[")
 
 
 def typed_value(value: str, column_type: str) -> str:
@@ -104,19 +177,24 @@ def typed_value(value: str, column_type: str) -> str:
     return f"if({fits}, try_cast({value}.text AS {column_type}), NULL)"
 
 
-def _direct_values(text: str, prefix: str, depth: str) -> str:
-    """Read with all strings emptied, a value's JSON tells its kind by its first character."""
-    entries = f"map_entries({parse(text, 'map<string, string>')})"
-    emptied = parse(f"""regexp_replace({text}, {_STRING}, '""')""", "map<string, string>")
-    kind = """CASE left(bare, 1)
-        WHEN '' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-        ELSE if(bare RLIKE '[^-0-9]', 'double', 'bigint')
-    END"""
-    path = f"concat({prefix}, entry.key)"
-    value = f"named_struct('path', {path}, 'depth', {depth}, 'kind', {kind}, 'text', entry.value)"
-    own = f"zip_with({entries}, map_values({emptied}), (entry, bare) -> {value})"
-    is_last = "NOT repeats OR NOT exists(slice(own, i + 2, size(own)), v -> v.path = one.path)"
-    counted = f"filter(own, (one, i) -> one.text IS NOT NULL AND ({is_last}))"
-    counted = let("repeats", "size(array_distinct(own.path)) < size(own)", counted)
-    return let("own", own, counted)
+def _descendants(document: str, root: dict[str, str], children: str, openers: str) -> str:
+    """Go level by level into the values that begin with one of ``openers``.
+
+    A node has the fields of ``root`` and a tagged ``value``; ``children`` are those of ``parent``.
+    """
+    fields = "".join(f"'{name}', {start}, " for name, start in root.items())
+    top = f"array(named_struct({fields}'value', {tagged(document)}))"
+    is_entered = " OR ".join(f"startswith(node.value, '{opener}')" for opener in openers)
+    entered = f"filter(deeper, node -> {is_entered})"
+    step = let(
+        "deeper",
+        f"flatten(transform(walk.level, parent -> {children}))",
+        f"named_struct('seen', concat(walk.seen, deeper), 'level', {entered})",
+    )
+    # Values cannot be nested more deeply than there are brackets.
+    levels = f"sequence(1, regexp_count({document}, {literal(r'[{\[]')}))"
+    start = let("top", top, "named_struct('seen', slice(top, 1, 0), 'level', top)")
+    advance = f"(walk, unused) -> if(size(walk.level) = 0, walk, {step})"
+    own = "".join(f"node.{name} AS {name}, " for name in root)
+    described = f"struct({own}{kind_of('node.value')} AS kind, {text_of('node.value')} AS text)"
+    return f"transform(aggregate({levels}, {start}, {advance}).seen, node -> {described})"

@@ -4,15 +4,18 @@ A dump is a JSON array with one element per line: ``[``, a ``{"count": N}`` head
 and ``]``. Lines are handled independently, so one huge dump spreads over the whole cluster.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfmill.functions import json_text
-from shelfmill.functions.sql import listed, literal, names_where, once
+from shelfmill.functions.sql import let, listed, literal, named, names_where, once, options
 from shelfmill.operators.dedup import distinct_keys, first_per_key
 from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup, prefiltered
 from shelfmill.operators.relational import aggregate, extend, project
 from shelfmill.runtime import materialize
-from shelfmill.schema import BOOK_FIELDS, VALUE_FIELDS
+from shelfmill.schema import BOOK_FIELDS, REMAINDER, VALUE_FIELDS
 from shelfmill.shop import SHOP, Shop
 
 _HEADER = literal(r'\A\{"count": ([0-9]+)\},?\z')
@@ -69,6 +72,53 @@ def decode(records: DataFrame, shop: Shop = SHOP) -> DataFrame:
     return project(extend(records, _members=once(json_text.members(text, members))), *kept, **typed)
 
 
+def decode_whole(records: DataFrame, shop: Shop = SHOP, ignored: Sequence[str] = ()) -> DataFrame:
+    """As :func:`decode`, with the ``REMAINDER`` from which :func:`encode` gives the record back.
+
+    Every member but the ``ignored`` ones keeps its name, JSON type and digits, but not its place.
+    """
+    fields = decode(extend(records, _record="line_text"), shop)
+    names = [*map(shop.member, VALUE_FIELDS), shop.member("book_key"), *ignored]
+    # A member is as good as its field if it is tagged like this. Of a list, the bracket tells.
+    as_tagged = {"string": "concat(':', {})", "array<string>": "nvl2({}, '[', NULL)"}
+    number = "concat(string({}), ':')"
+    spellings = [as_tagged.get(BOOK_FIELDS[name], number).format(name) for name in VALUE_FIELDS]
+    place = f"int(array_position(array({', '.join(map(literal, names))}), entry.key)) - 1"
+    placed = f"struct(entry.key AS name, entry.value AS value, {place} AS place)"
+    members = f"transform({json_text.entries(json_text.tagged('_record'))}, entry -> {placed})"
+    is_held = "get(spellings, m.place) <=> if(startswith(m.value, '['), '[', m.value)"
+    is_lost = f"m.place < {len(VALUE_FIELDS)} AND NOT {is_held}"
+    lost = let("spellings", f"array({', '.join(spellings)})", f"filter({members}, m -> {is_lost})")
+
+    text, name = json_text.source_text("m.value"), json_text.as_string("m.name")
+    others = f"transform(filter(_lost, m -> m.place < 0), m -> concat({name}, ':', {text}))"
+    field = f"get(array({', '.join(map(literal, VALUE_FIELDS))}), m.place)"
+    as_written = f"struct({field} AS field, {text} AS json)"
+    verbatim = f"transform(filter(_lost, m -> m.place >= 0), m -> {as_written})"
+    as_object = f"concat('{{', array_join({others}, ','), '}}')"
+    return extend(
+        extend(fields, _lost=lost),
+        other_members=f"if(array_min(_lost.place) < 0, {as_object}, NULL)",
+        verbatim=f"if(array_max(_lost.place) >= 0, {verbatim}, NULL)",
+    ).drop("_record", "_lost")
+
+
+def encode(columns: Sequence[str], shop: Shop = SHOP) -> str:
+    """An expression for a book as a JSON object: its non-null fields, and any ``REMAINDER``."""
+    has_remainder = set(REMAINDER) <= set(columns)
+    unless_verbatim = "if(array_contains(verbatim.field, '{0}'), NULL, {0})"
+    value = unless_verbatim.format if has_remainder else str
+    members = ", ".join(named({shop.member(name): value(name) for name in BOOK_FIELDS}))
+    fields = json_text.sparse_object(f"struct({members})")
+    if not has_remainder:
+        return fields
+    names = options({one: json.dumps(shop.member(one), ensure_ascii=False) for one in VALUE_FIELDS})
+    verbatim = f"transform(verbatim, one -> concat({names}[one.field], ':', one.json))"
+    others = "nullif(substr(other_members, 2, length(other_members) - 2), '')"
+    # The fields come last, so they count if another member has a name that this shop gives them.
+    return f"concat('{{', concat_ws(',', {others}, {verbatim}, substr({fields}, 2)))"
+
+
 def frames(lines: DataFrame, **more_aggregates: str) -> DataFrame:
     """One row per dump: whether its frame is sound and its count right. No JSON is parsed."""
     last_line = "max(if(kind = 'blank', NULL, line_no))"

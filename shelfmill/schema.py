@@ -46,6 +46,14 @@ VALUE_FIELDS = tuple(name for name in BOOK_FIELDS if name != "book_key")
 # ``seq`` is arrival order: unique and increasing, with gaps.
 BOOKS: Columns = {"seq": "bigint", **BOOK_FIELDS}
 
+# What the fields cannot tell of a record that came as JSON. ``other_members`` is an object of its
+# members that are no field. ``verbatim`` has the JSON of each field that was null or unfit, or a
+# number that would be spelled differently.
+REMAINDER: Columns = {
+    "other_members": "string",
+    "verbatim": "array<struct<field: string, json: string>>",
+}
+
 # Where a catalog row came from. A load fills the columns that apply to it.
 PROVENANCE: Columns = {
     "page_seq": "bigint",
@@ -53,11 +61,13 @@ PROVENANCE: Columns = {
     "file_id": "bigint",
     "dump_id": "bigint",
     "line_no": "bigint",
+    "collect_id": "string",
+    "pass_no": "int",
     "run_no": "int",
     "parse_errors": "array<string>",
 }
 
-CATALOG: Columns = {**BOOKS, **PROVENANCE}
+CATALOG: Columns = {**BOOKS, **REMAINDER, **PROVENANCE}
 
 FETCHED_PAGES: Columns = {
     "seq": "bigint",

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.functions.sql import literal, named, options
+from shelfmill.functions.sql import literal
+from shelfmill.operators.dumps import encode
 from shelfmill.operators.relational import aggregate, project, stack
-from shelfmill.schema import BOOK_FIELDS, BOOKS
+from shelfmill.schema import BOOKS, REMAINDER
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.text import read_lines, write_lines
 
@@ -13,17 +14,17 @@ def write_dump(books: DataFrame, path: str, shop: Shop = SHOP) -> int:
     """Export ``books`` in arrival order to the new folder ``path``, and return their number.
 
     Joined in name order, the files are one JSON array: a ``{"count": N}`` header, then one record
-    per line. A record holds the book's non-null fields; ``seq`` and provenance stay behind.
+    per line. A record holds the book's non-null fields and whatever else it was restored with;
+    ``seq`` and provenance stay behind.
     """
     count, last_seq = aggregate(books, n="count(*)", last_seq="max(seq)").collect()[0]
     header = f'{{"count": {count}}}' + ("," if count else "")
     frame = books.sparkSession.sql(
         f"VALUES (0, '['), (1, {literal(header)}), (3, ']') AS frame(section, frame_line)"
     )
-    members = ", ".join(named({shop.member(name): name for name in BOOK_FIELDS}))
-    document = f"to_json(struct({members}), {options({'ignoreNullFields': 'true'})})"
-    record_line = f"concat({document}, if(seq = {literal(last_seq)}, '', ','))"
-    rows = stack(project(books, *BOOKS, section="2"), frame)
+    exported = [*BOOKS, *(name for name in REMAINDER if name in books.columns)]
+    record_line = f"concat({encode(exported, shop)}, if(seq = {literal(last_seq)}, '', ','))"
+    rows = stack(project(books, *exported, section="2"), frame)
     write_lines(rows, ["section", "seq"], f"coalesce(frame_line, {record_line})", path)
     return count
 

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -67,6 +68,23 @@ def listing_page(seq, number, *keys):
     return seq, f"{BASE}/new/page-{number}/", cards
 
 
+def random_json(draw, depth=2):
+    """The text of a value, with numbers that no type prints that way and names that repeat."""
+    scalars = "7 -0 12.0 4.50 1e2 1e400 0.12345678901234567890123 true false null".split()
+    scalars += [str(2**31), str(10**40), *map(json.dumps, ["", "7", ":", "7:", '{"\\ж\n', "[]"])]
+    if depth == 0 or draw.random() < 0.6:
+        return draw.choice(scalars)
+    inner = [random_json(draw, depth - 1) for _ in range(draw.randrange(4))]
+    names = map(json.dumps, draw.choices(["a", "A", "", "a/b~", "~*", "0"], k=len(inner)))
+    members = (f"{name} : {value}" for name, value in zip(names, inner))
+    return draw.choice([f"[{', '.join(inner)}]", f"{{{', '.join(members)}}}"])
+
+
+def exact_json(text):
+    """A decoded value whose numbers keep their spelling."""
+    return json.loads(text, parse_int=str.encode, parse_float=str.encode)
+
+
 def shelf(catalog):
     """A catalog's keys and titles in arrival order, which must be unambiguous."""
     rows = values(catalog.read(), "seq", "book_key", "book_name")
