@@ -1,6 +1,6 @@
 """A document collection that another application filled: JSON texts, no schema and no ``seq``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from shelfmill.functions import json_text
 from shelfmill.functions.sql import once, quoted
 from shelfmill.operators.documents import Schema, read_documents
-from shelfmill.operators.dumps import decode
+from shelfmill.operators.dumps import decode_whole
+from shelfmill.operators.nested import NestedTable, read_nested
 from shelfmill.operators.relational import extend, project
-from shelfmill.schema import BOOKS
+from shelfmill.schema import BOOKS, REMAINDER
 from shelfmill.shop import Shop
 
 # What the shop's earlier application calls the fields that it names differently.
@@ -29,13 +30,16 @@ LEGACY_MEMBERS = {
 class Collection:
     """``rows`` with a JSON ``document`` and a unique whole number, ``order``, that grew with time.
 
-    ``members`` maps a field to its name in the documents wherever the two differ. Nothing here
-    writes to the collection.
+    ``members`` maps a field to its name in the documents wherever the two differ. The columns
+    ``carried`` stay with their documents, and the members ``ignored`` belong to the store.
+    Nothing here writes to the collection; ``document_store.collection_catalog`` does.
     """
 
     rows: DataFrame
     members: Mapping[str, str] = field(default_factory=dict)
     order: str = "storage_id"
+    carried: Sequence[str] = ()
+    ignored: Sequence[str] = ()
 
     def documents(self) -> DataFrame:
         """``seq``, ``book_key`` and ``document`` of the rows that are objects with a text key."""
@@ -47,7 +51,7 @@ class Collection:
         return project(strays, **{self.order: "seq"}, document="document")
 
     def books(self, overrides: Schema | None = None) -> DataFrame:
-        """``seq`` and the book fields. A member that is absent, null or unfit gives null.
+        """``seq``, the book fields and their remainder. An absent, null or unfit member gives null.
 
         ``overrides`` maps a field to another type, or a dotted path to the type of a new column.
         """
@@ -57,12 +61,22 @@ class Collection:
             paths = {shop.member(name): column_type for name, column_type in overrides.items()}
             aliases = [f"_override{i}" for i in range(len(overrides))]
             documents = read_documents(documents, paths).toDF(*documents.columns, *aliases)
-        fields = decode(documents.withColumnRenamed("document", "line_text"), shop)
         overridden = {name: f"_override{i}" for i, name in enumerate(overrides)}
-        return project(fields, **{name: name for name in BOOKS} | overridden)
+        as_read = {name: quoted(name) for name in (*BOOKS, *REMAINDER, *self.carried)}
+        return project(self.decoded(documents), **as_read | overridden)
+
+    def decoded(self, documents: DataFrame) -> DataFrame:
+        """Replace the text of some :meth:`documents` by their fields and remainder."""
+        records = documents.withColumnRenamed("document", "line_text")
+        return decode_whole(records, Shop(dump_members=self.members), self.ignored)
+
+    def nested(self, overrides: Schema | None = None) -> NestedTable:
+        """The stored books with all their members, typed by their whole inferred schema."""
+        documents = project(self.documents(), "document", **{self.order: "seq"})
+        return read_nested(documents, self.order, overrides)
 
     def _keyed(self) -> DataFrame:
         key = self.members.get("book_key", "book_key")
-        rows = project(self.rows, seq=f"bigint({quoted(self.order)})", document="document")
+        rows = project(self.rows, "document", *self.carried, seq=f"bigint({quoted(self.order)})")
         probed = extend(rows, _probe=once(json_text.probe("document", key, with_comma=False)))
-        return project(probed, "seq", book_key="_probe.text", document="document")
+        return project(probed, "seq", *self.carried, book_key="_probe.text", document="document")
