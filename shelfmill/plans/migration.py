@@ -1,7 +1,9 @@
 """Move a collection without a schema into a typed table, and tell what each path kept.
 
 The table has a column for each overridden path and for the commonest others. However many more
-there are, their values stay in ``other_values``, each with its path and typed like a column.
+there are, their values stay in ``other_values``, each with its path and by its own JSON type. So
+does any value that its column cannot hold exactly, such as a number in a column of texts or an
+array of mixed items. Every document is laid out by itself, without a shuffle.
 """
 
 from collections.abc import Mapping
@@ -10,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions import json_text
-from shelfmill.functions.sql import literal, quoted
+from shelfmill.functions.sql import literal, once, options, quoted
 from shelfmill.operators.documents import Schema, describe_paths
-from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup
 from shelfmill.operators.relational import aggregate, extend, project
 from shelfmill.runtime import materialize
 from shelfmill.sources.collection import Collection
@@ -20,13 +21,17 @@ from shelfmill.sources.folders import OutputFolder
 
 MAX_COLUMNS = 64
 
-# The member of an entry of ``other_values`` that holds each type.
-_SLOTS = {
-    "bigint": "whole",
-    "double": "number",
-    "boolean": "flag",
-    "string": "text",
-    "array": "items",
+_TYPES = ("bigint", "double", "boolean", "string", "array")
+_ONLY_TEXTS = literal(r'\A\[(?:(?:"(?:[^"\\]++|\\.)*+"|null),?)*+\]\z')
+
+# An entry of ``other_values``. ``json`` is the source text of a number, an array or an object.
+_ENTRY = {
+    "path": "v.path",
+    "whole": json_text.typed_value("v", "bigint"),
+    "number": json_text.typed_value("v", "double"),
+    "flag": json_text.typed_value("v", "boolean"),
+    "text": "if(v.kind = 'string', v.text, NULL)",
+    "json": "if(v.kind IN ('string', 'boolean'), NULL, v.text)",
 }
 
 
@@ -38,41 +43,74 @@ def migrate(
     Each path is written as its inferred type, unless ``overrides`` names another. A value whose
     JSON type does not fit is left out; every value fits a string.
     """
-    if not set(overrides.values()) <= set(_SLOTS):
-        raise ValueError(f"A path is written as one of {list(_SLOTS)}")
+    if not set(overrides.values()) <= set(_TYPES):
+        raise ValueError(f"A path is written as one of {list(_TYPES)}")
     documents = collection.documents()
-    cases = "".join(f"WHEN path = {literal(p)} THEN {literal(t)} " for p, t in overrides.items())
-    written_type = f"CASE {cases}ELSE inferred_type END" if cases else "inferred_type"
+    written_type = f"coalesce({_type_of('path', overrides)}, inferred_type)"
     paths = materialize(extend(describe_paths(documents), written_type=written_type))
     columns = _column_paths(paths, overrides, max_columns, collection.order)
-    books = _laid_out(_kept_values(documents, paths), columns, collection.order)
+    books = retyped(documents, columns, overrides, collection.order)
     paths = paths.withColumn("is_column", paths["path"].isin(list(columns)))
     output.publish({"books": books, "paths": paths, "strays": collection.strays()})
 
 
+def retyped(
+    documents: DataFrame, columns: Mapping[str, str], overrides: Schema, order: str
+) -> DataFrame:
+    """Each document's id as ``order``, a typed column per path of ``columns``, ``other_values``."""
+    kind, column_kind = _type_of("v.path", {**columns, **overrides}), _type_of("v.path", columns)
+    fits = (f"WHEN '{one}' THEN {json_text.typed_value('v', one)} IS NOT NULL" for one in _TYPES)
+    found = json_text.all_values("document")
+    kept = f"sort_array(filter({found}, v -> CASE {kind} {' '.join(fits)} ELSE true END))"
+    rows = extend(project(documents, "seq", _kept=once(kept)), _paths="_kept.path")
+
+    def cell(path: str) -> str:
+        value = f"get(_kept, int(array_position(_paths, {literal(path)})) - 1)"
+        typed = json_text.typed_value(value, columns[path])
+        is_list = columns[path] == "array"
+        return f"if({value}.text RLIKE {_ONLY_TEXTS}, {typed}, NULL)" if is_list else typed
+
+    is_exact = f"""CASE {column_kind}
+        WHEN 'string' THEN v.kind = 'string' WHEN 'array' THEN v.text RLIKE {_ONLY_TEXTS}
+        ELSE {column_kind} IS NOT NULL END"""
+    others = f"filter(_kept, (v, i) -> NOT {is_exact} OR v.path <=> get(_paths, i - 1))"
+    entry = ", ".join(f"{value} AS {name}" for name, value in _ENTRY.items())
+    other_values = f"transform({others}, v -> struct({entry}))"
+    laid_out = rows.selectExpr("seq", *map(cell, columns), other_values)
+    return laid_out.toDF(order, *columns, "other_values")
+
+
 def migration_report(output: OutputFolder) -> DataFrame:
     """Per path: its types, ``n_present`` before, and ``n_kept`` and the extremes as written."""
     books, paths = output.read("books"), output.read("paths")
-    entries = ["CAST(NULL AS struct<path: string, number: double>)"]
+    entries = ["CAST(NULL AS struct<path: string, is_other: boolean, number: double>)"]
     for path, kind in project(paths.where("is_column"), "path", "written_type").collect():
         number = f"double({quoted(path) if kind in ('bigint', 'double') else 'NULL'})"
-        entry = f"named_struct('path', {literal(path)}, 'number', {number})"
+        is_other = kind != "bigint"
+        entry = f"struct({literal(path)} AS path, {is_other} AS is_other, {number} AS number)"
         entries.append(f"if({quoted(path)} IS NULL, NULL, {entry})")
-    other = "named_struct('path', v.path, 'number', coalesce(v.number, double(v.whole)))"
+    other = "struct(v.path AS path, v.whole IS NULL AS is_other, v.number AS number)"
     found = f"concat(array({', '.join(entries)}), transform(other_values, v -> {other}))"
-    # A path that one document holds twice counts once.
-    marked = "struct(v.path, v.number, NOT v.path <=> get(found, i - 1).path AS is_first)"
+    # A path that one document holds twice counts once; a whole number within 64 bits sorts first.
+    is_first = "NOT v.path <=> get(found, i - 1).path AS is_first"
+    marked = f"transform(found, (v, i) -> struct(v.path, v.is_other, v.number, {is_first}))"
     values = project(books, found=f"sort_array(array_compact({found}))")
-    written = aggregate(
-        values.selectExpr(f"inline(transform(found, (v, i) -> {marked}))"),
-        ["path"],
-        n_kept="count_if(is_first)",
-        min_number="min(number)",
-        max_number="max(number)",
+    counts = {"n": "count_if(is_first)", "low": "min(number)", "high": "max(number)"}
+    written = aggregate(values.selectExpr(f"inline({marked})"), ["path", "is_other"], **counts)
+
+    counted = "FILTER (WHERE written_type != 'bigint' OR NOT is_other)"
+    if_number = "if(written_type IN ('bigint', 'double'), {}, NULL)".format
+    return aggregate(
+        paths.join(written, "path", "left"),
+        ["path", "inferred_type", "written_type", "n_present"],
+        n_kept=f"coalesce(sum(n) {counted}, 0)",
+        min_number=if_number(f"min(low) {counted}"),
+        max_number=if_number(f"max(high) {counted}"),
     )
-    report = paths.join(written, "path", "left").fillna({"n_kept": 0})
-    shown = ("path", "inferred_type", "written_type", "n_present")
-    return project(report, *shown, "n_kept", "min_number", "max_number")
+
+
+def _type_of(path: str, types: Mapping[str, str]) -> str:
+    return f"try_element_at(CAST({options(types)} AS map<string, string>), {path})"
 
 
 def _column_paths(paths: DataFrame, overrides: Schema, limit: int, order: str) -> dict[str, str]:
@@ -84,35 +122,3 @@ def _column_paths(paths: DataFrame, overrides: Schema, limit: int, order: str) -
             taken.add(row.path.lower())
             columns[row.path] = row.written_type
     return columns
-
-
-def _kept_values(documents: DataFrame, paths: DataFrame) -> DataFrame:
-    """Per ``seq``, the values that fit their path's type, as ``_kept`` in the order of paths."""
-    size = f"coalesce(sum(octet_length(path) + {NUMBER_ROW_BYTES}), 0)"
-    typed = lookup(
-        documents.selectExpr("seq", f"inline({json_text.all_values('document')})"),
-        project(paths, "path", "written_type"),
-        ["path"],
-        spread_by=["seq"],
-        table_bytes=aggregate(paths, size=size).collect()[0].size,
-    )
-    value = "struct(path, depth, kind, text, written_type)"
-    fits = (f"WHEN '{one}' THEN {json_text.typed_value(value, one)} IS NOT NULL" for one in _SLOTS)
-    kept = f"if(CASE written_type {' '.join(fits)} END, {value}, NULL)"
-    return aggregate(typed, ["seq"], _kept=f"sort_array(collect_list({kept}))")
-
-
-def _laid_out(rows: DataFrame, columns: Mapping[str, str], order: str) -> DataFrame:
-    cells = [
-        json_text.typed_value(f"get(_kept, int(array_position(_paths, {literal(path)})) - 1)", kind)
-        for path, kind in columns.items()
-    ]
-    in_column = f"v.path IN ({', '.join(map(literal, columns))})" if columns else "false"
-    others = f"filter(_kept, (v, i) -> NOT {in_column} OR v.path <=> get(_paths, i - 1))"
-    slots = ", ".join(
-        f"if(v.written_type = '{kind}', {json_text.typed_value('v', kind)}, NULL) AS {slot}"
-        for kind, slot in _SLOTS.items()
-    )
-    other_values = f"transform({others}, v -> struct(v.path AS path, {slots}))"
-    laid_out = extend(rows, _paths="_kept.path").selectExpr("seq", *cells, other_values)
-    return laid_out.toDF(order, *columns, "other_values")
