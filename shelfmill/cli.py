@@ -12,22 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.operators.pages import PageRange
 from shelfmill.plans import collect, migration, reports
 from shelfmill.plans.load import Load
+from shelfmill.plans.progress import Progress
 from shelfmill.plans.restore import restore_dumps
-from shelfmill.plans.resumable import LINES_PER_SLICE, Progress, collect_resumably
+from shelfmill.plans.resumable import LINES_PER_SLICE, collect_uploads
 from shelfmill.queries.index import named_queries
 from shelfmill.runtime import RESULTS_FOLDER_SETTING, setting
 from shelfmill.session import build_session
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.collection import Collection
+from shelfmill.sources.document_store import collection_catalog, json_catalog
 from shelfmill.sources.dump_files import read_dumps, write_dump
 from shelfmill.sources.folders import OutputFolder, exists
-from shelfmill.sources.link_lists import read_link_lists
+from shelfmill.sources.loaded_table import Written
 from shelfmill.sources.tables import read_parquet, read_stream
 from shelfmill.sources.text import read_lines
 from shelfmill.streaming import loads
 from shelfmill.streaming.batches import drain
 
+_DOCUMENT_CATALOGS = {"collection": collection_catalog, "json": json_catalog}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or in a session of its own."""
@@ -55,8 +59,8 @@ def collect_links(spark: SparkSession, args: Namespace) -> None:
         lines = read_lines(spark, *args.files).where(f"line_no >= {args.start_index}")
         _say_stored(collect.collect_lines(lines, pages, load))
         return
-    outcome = collect_resumably(
-        read_link_lists(spark, *args.files),
+    outcome = collect_uploads(
+        args.files,
         pages,
         load,
         Progress.at(spark, args.offsets),
@@ -79,8 +83,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace or add each book from its latest page."""
-    catalog = Catalog.at(spark, args.catalog)
-    _say_stored(collect.refresh_catalog(_book_pages(spark, args), catalog, args.shop))
+    catalog, audit = _catalog(spark, args), args.audit and OutputFolder(spark, args.audit)
+    _say_stored(collect.refresh_catalog(_book_pages(spark, args), catalog, args.shop, audit))
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
@@ -90,17 +94,27 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the catalog as a JSON dump."""
-    books = Catalog.at(spark, args.catalog).read()
+    books = _catalog(spark, args).read()
     print(f"Exported {write_dump(books, args.output, args.shop)} books")
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Make the catalog a copy of a Parquet table of books, or of JSON documents."""
-    if args.documents:
-        books = _collection(spark, args.books, args.shop).books()
+    catalog = _catalog(spark, args)
+    if not args.documents:
+        catalog.adopt(read_parquet(spark, args.books, "books"))
+    elif args.format == "collection":
+        catalog.table.files.replace(read_parquet(spark, args.books, "catalog_documents"))
     else:
-        books = read_parquet(spark, args.books, "books")
-    Catalog.at(spark, args.catalog).adopt(books)
+        catalog.adopt(_collection(spark, args.books, args.shop).books())
+
+
+def unfold(spark: SparkSession, args: Namespace) -> None:
+    """Print the whole nested schema of JSON documents, and write them as a table of that schema."""
+    table = _collection(spark, args.documents, args.shop).nested(dict(args.override)).table
+    table.printSchema()
+    if args.output:
+        table.write.parquet(args.output)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
@@ -111,24 +125,24 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_files(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the catalog as few large files, without changing a row."""
-    Catalog.at(spark, args.catalog).merge_files()
+    """Rewrite the catalog and its revisions as few large files, without changing a row."""
+    _catalog(spark, args).merge_files()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep only the first record of each key."""
-    Catalog.at(spark, args.catalog).compact()
+    _catalog(spark, args).compact()
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
     """Print the number of stored books."""
-    print(Catalog.at(spark, args.catalog).read().count())
+    print(_catalog(spark, args).read().count())
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Answer standard questions and publish their tables."""
     taxonomy = read_parquet(spark, args.taxonomy, "genre_groups") if args.taxonomy else None
-    books = Catalog.at(spark, args.catalog).read()
+    books = _catalog(spark, args).read()
     reports.run_tasks(args.tasks, books, args.output, taxonomy).show(truncate=False)
 
 
@@ -150,6 +164,12 @@ def _parser() -> argparse.ArgumentParser:
 
     catalog, pages, loading = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     catalog.add_argument("--catalog", required=True, help="folder of the catalog")
+    catalog.add_argument(
+        "--format",
+        choices=["parquet", *_DOCUMENT_CATALOGS],
+        default="parquet",
+        help="typed columns, rows of storage_id and document, or JSON Lines",
+    )
     pages.add_argument("--pages", required=True, help="Parquet table of fetched book pages")
     loading.add_argument("--audit", required=True, help="folder for whatever is set aside")
     loading.add_argument("--clear", action="store_true", help="replace the catalog")
@@ -180,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--files-per-batch", type=int)
     option("--every", help='keep running, with a batch as often as "1 minute"')
 
-    add(refresh, catalog, pages)
+    add(refresh, catalog, pages)("--audit", help="folder for the blocked pages")
     add(restore, catalog, loading)("dumps", nargs="+", help="each a file or a folder of parts")
     add(export, catalog)("output", help="a folder that does not exist yet")
     add(compact, catalog)
@@ -196,6 +216,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True)
     option("--override", nargs=2, action="append", default=[], metavar=("PATH", "TYPE"))
 
+    option = add(unfold)
+    option("documents", help="Parquet table of storage_id and document")
+    option("--output", help="a folder that does not exist yet")
+    option("--override", nargs=2, action="append", default=[], metavar=("PATH", "TYPE"))
+
     option = add(report, catalog)
     option("tasks", nargs="+", choices=reports.TASKS, metavar="TASK", help="%(choices)s")
     option("--output", required=True)
@@ -213,8 +238,14 @@ def _shop(path: str) -> Shop:
     return Shop(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
+    if args.format == "parquet":
+        return Catalog.at(spark, args.catalog)
+    return _DOCUMENT_CATALOGS[args.format](spark, args.catalog, members=args.shop.dump_members)
+
+
 def _load(spark: SparkSession, args: Namespace) -> Load:
-    catalog, audit = Catalog.at(spark, args.catalog), OutputFolder(spark, args.audit)
+    catalog, audit = _catalog(spark, args), OutputFolder(spark, args.audit)
     return Load(catalog, audit, clear=args.clear, strict=args.strict, shop=args.shop)
 
 
@@ -226,5 +257,5 @@ def _book_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.pages, "book_pages")
 
 
-def _say_stored(records: DataFrame) -> None:
-    print(f"Stored {records.count()} books")
+def _say_stored(written: Written) -> None:
+    print(f"Stored {written.n_rows} books")

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame
 from shelfmill.functions import urls
 from shelfmill.functions.markup import has_class
 from shelfmill.functions.sql import all_of, literal, once, quoted
-from shelfmill.operators.dedup import first_per_key
 from shelfmill.operators.extraction import extract
-from shelfmill.operators.joins import prefiltered
-from shelfmill.operators.relational import extend, project, stack
+from shelfmill.operators.relational import extend, project
 from shelfmill.runtime import spread
 from shelfmill.shop import SHOP, Shop
 
@@ -51,34 +49,10 @@ def fetch_outcomes(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
     return extend(pages, is_failed="html IS NULL", is_blocked=is_blocked(shop)).drop("html")
 
 
-def blocked_fetches(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
-    """Each blocked fetch once, with what is needed to fetch it again."""
-    return pages.where(is_blocked(shop)).drop("html").distinct()
-
-
-def ranked_crawls(*crawls: DataFrame) -> DataFrame:
-    """Several page tables as one. A book's first page comes from the first crawl that has one."""
-    return stack(*(extend(pages, crawl_no=str(number)) for number, pages in enumerate(crawls)))
-
-
 def usable_book_pages(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
     """``book_key``, ``page_seq`` and ``html`` of every usable delivery."""
     usable, key = pages.where(is_usable(shop)), urls.book_key("url", shop.base_url)
-    return project(usable, *_crawl_rank(pages), book_key=key, page_seq="seq", html="html")
-
-
-def first_book_pages(usable: DataFrame) -> DataFrame:
-    """The earliest of each book's :func:`usable_book_pages`."""
-    return first_per_key(usable, ["book_key"], [*_crawl_rank(usable), "page_seq"])
-
-
-def first_pages_of(wanted: DataFrame, pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
-    """The materialized rows ``wanted``, one per key, each with its book's first usable page.
-
-    The pages of other books are thinned out at the scan, before any HTML is sorted or shuffled.
-    """
-    usable = prefiltered(usable_book_pages(pages, shop), wanted)
-    return first_book_pages(usable).join(wanted, "book_key")
+    return project(usable, book_key=key, page_seq="seq", html="html")
 
 
 def with_listing(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
@@ -99,10 +73,26 @@ def listed_links(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
     The page's columns other than ``html`` are kept.
     """
     usable = spread(pages.where(is_usable(shop)))
-    cards = extract(usable, {"_hrefs": shop.card_links}).distinct()
+    return resolved_links(extract(usable, {"_hrefs": shop.card_links}).distinct())
+
+
+def read_cards(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
+    """Replace the ``html`` of listing pages by ``is_blocked`` and the ``_hrefs`` of usable ones."""
     kept = [name for name in pages.columns if name != "html"]
+    flagged = extend(pages, is_blocked=once(is_blocked(shop)))
+    readable = project(flagged, *kept, "is_blocked", html="if(is_blocked, NULL, html)")
+    return extract(readable, {"_hrefs": shop.card_links})
+
+
+def resolved_links(cards: DataFrame, *, keep_pages: bool = False) -> DataFrame:
+    """A row with ``link_no`` and ``link`` for each of a page's ``_hrefs``. Works on streams too.
+
+    With ``keep_pages``, a page without links has one row in which both are null.
+    """
+    kept = [name for name in cards.columns if name != "_hrefs"]
+    each = "posexplode_outer" if keep_pages else "posexplode"
     hrefs = extend(cards, _base=urls.unwrapped("url")).selectExpr(
-        *map(quoted, kept), "_base", "posexplode(_hrefs) AS (link_no, _written)"
+        *map(quoted, kept), "_base", f"{each}(_hrefs) AS (link_no, _written)"
     )
     cleaned = extend(hrefs, _href=urls.unwrapped("_written"))
     joined = extend(cleaned, _joined=once(urls.joined("_base", "_href")))
@@ -112,7 +102,3 @@ def listed_links(pages: DataFrame, shop: Shop = SHOP) -> DataFrame:
 def with_book_key(frame: DataFrame, url: str, shop: Shop = SHOP) -> DataFrame:
     """Add the ``book_key`` of the column ``url``."""
     return extend(frame, book_key=urls.book_key(quoted(url), shop.base_url))
-
-
-def _crawl_rank(pages: DataFrame) -> list[str]:
-    return [name for name in pages.columns if name == "crawl_no"]

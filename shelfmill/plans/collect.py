@@ -1,63 +1,79 @@
 """Loads from stored pages: all of them, those a listing links, or those named in link files.
 
 Parsing is the costly step, so it comes last: only the first usable page of each book that the
-catalog lacks is parsed. Every load returns the records it stored.
+catalog lacks is read again and parsed. Every load returns what it has written.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfmill.functions.sql import literal
 from shelfmill.functions.text import to_int
-from shelfmill.operators.dedup import distinct_keys, first_per_key, last_per_key
-from shelfmill.operators.joins import lookup, prefiltered
+from shelfmill.operators.dedup import first_per_key, last_per_key
+from shelfmill.operators.joins import lookup
+from shelfmill.operators.page_index import ADDRESS, PageIndex, PageSource, read_chosen
 from shelfmill.operators.pages import (
     PageRange,
-    blocked_fetches,
-    first_pages_of,
     listed_links,
+    read_cards,
+    resolved_links,
     select_ranges,
-    usable_book_pages,
     with_book_key,
 )
 from shelfmill.operators.records import parse_pages
 from shelfmill.operators.relational import keep_present, project, stack
 from shelfmill.plans.load import Load
-from shelfmill.runtime import materialize
+from shelfmill.runtime import materialize, spread
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
+from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.link_lists import LINK_LIST_TYPE, start_offset
+from shelfmill.sources.loaded_table import Written
 from shelfmill.sources.text import write_lines
 
 NEW_BOOKS = PageRange("new")
 FREE_BOOKS = PageRange("free")
 
+# Several loads from the same pages can share one pass over them.
+BookPages = DataFrame | PageIndex
+
 _LISTING_ORDER = ("page_number", "listing_seq", "link_no")
 _FILE_ORDER = ("file_id", "line_no")
 
 
-def ingest_pages(book_pages: DataFrame, load: Load) -> DataFrame:
+def ingest_pages(book_pages: BookPages, load: Load) -> Written:
     """Load every book that has a usable page, in the order the pages were fetched."""
-    new_keys = materialize(load.wanted(distinct_keys(with_book_key(book_pages, "url", load.shop))))
-    set_aside = {"blocked_book_pages": blocked_fetches(book_pages, load.shop)}
-    return store_pages(first_pages_of(new_keys, book_pages, load.shop), load, set_aside)
+    index = PageIndex.of(book_pages, load.shop)
+    set_aside = {"blocked_book_pages": index.blocked()}
+    return store_pages(index.first_pages(), ["page_seq"], index.open_files, load, set_aside)
 
 
-def store_pages(pages: DataFrame, load: Load, set_aside: Mapping[str, DataFrame]) -> DataFrame:
-    """Parse and store the pages of new books, one per key, in the order they were fetched."""
-    records = materialize(parse_pages(pages, load.shop, strict=load.strict))
-    return load.commit(load.catalog.numbered(records, ["page_seq"]), set_aside)
+def store_pages(
+    candidates: DataFrame,
+    arrival: Sequence[str],
+    source: PageSource,
+    load: Load,
+    set_aside: Mapping[str, DataFrame],
+) -> Written:
+    """Parse and store the new books among ``candidates``, which have one page address per key."""
+    load = load.begin()
+    parse = partial(parse_pages, shop=load.shop, strict=load.strict)
+    chosen = load.admitted(candidates, arrival)
+    return load.commit(read_chosen(chosen, source, load.shop, parse), set_aside)
 
 
 def collect_listing(
-    listing_pages: DataFrame, book_pages: DataFrame, load: Load, pages: PageRange = NEW_BOOKS
-) -> DataFrame:
+    listing_pages: DataFrame, book_pages: BookPages, load: Load, pages: PageRange = NEW_BOOKS
+) -> Written:
     """Load the books that a range of listing pages links, in the order of their first links."""
-    walked = select_ranges(listing_pages, pages, shop=load.shop)
-    mentions = with_book_key(_walk(walked, load.shop), "link", load.shop).drop("link")
-    set_aside = {"blocked_listing_pages": blocked_fetches(walked, load.shop)}
-    return _collect(mentions, _LISTING_ORDER, book_pages, load, set_aside)
+    walked = spread(select_ranges(listing_pages, pages, shop=load.shop))
+    cards = materialize(read_cards(walked, load.shop))
+    links = resolved_links(project(cards, "page_number", "url", "_hrefs", listing_seq="seq"))
+    mentions = project(with_book_key(links, "link", load.shop), "book_key", *_LISTING_ORDER)
+    blocked = cards.where("is_blocked").drop("is_blocked", "_hrefs").distinct()
+    return _collect(mentions, _LISTING_ORDER, book_pages, load, {"blocked_listing_pages": blocked})
 
 
 def export_listing_links(
@@ -68,14 +84,14 @@ def export_listing_links(
     write_lines(first_per_key(links, ["link"], _LISTING_ORDER), _LISTING_ORDER, "link", path)
 
 
-def collect_lines(link_lines: DataFrame, book_pages: DataFrame, load: Load) -> DataFrame:
+def collect_lines(link_lines: DataFrame, book_pages: BookPages, load: Load) -> Written:
     """Load the books that ``link_lines`` name, in file and line order."""
     return _collect(_line_mentions(link_lines, load.shop), _FILE_ORDER, book_pages, load, {})
 
 
 def collect_link_files(
-    link_files: DataFrame, link_lines: DataFrame, book_pages: DataFrame, load: Load
-) -> DataFrame:
+    link_files: DataFrame, link_lines: DataFrame, book_pages: BookPages, load: Load
+) -> Written:
     """Load the books named in uploads, each file from its start index or checkpoint.
 
     Uploads that are not plain text are rejected whole and reported.
@@ -89,22 +105,31 @@ def collect_link_files(
     return _collect(mentions, _FILE_ORDER, book_pages, load, set_aside)
 
 
-def refresh_catalog(book_pages: DataFrame, catalog: Catalog, shop: Shop = SHOP) -> DataFrame:
+def refresh_catalog(
+    book_pages: BookPages, catalog: Catalog, shop: Shop = SHOP, audit: OutputFolder | None = None
+) -> Written:
     """Upsert each book from its latest usable page that has a title, which error pages lack.
 
     One page per book is parsed. Only where that has no title are the book's older pages read.
+    Blocked pages are published to ``audit``.
     """
-    usable = usable_book_pages(book_pages, shop)
-    latest = materialize(parse_pages(last_per_key(usable, ["book_key"], ["page_seq"]), shop))
+    index = PageIndex.of(book_pages, shop)
+
+    def parsed(pages: DataFrame) -> DataFrame:
+        parse = partial(parse_pages, shop=shop)
+        records = read_chosen(materialize(pages), index.open_files, shop, parse)
+        return materialize(records.drop(*ADDRESS))
+
+    latest = parsed(last_per_key(index.usable(), ["book_key"], ["page_seq"]))
     fresh = keep_present(latest, "book_name")
     untitled = project(latest.where("book_name IS NULL"), "book_key", last_seq="page_seq")
     if not untitled.isEmpty():
-        met = lookup(prefiltered(usable, untitled), untitled, ["book_key"], spread_by=["page_seq"])
-        older = parse_pages(met.where("page_seq < last_seq").drop("last_seq"), shop)
-        titled = last_per_key(keep_present(older, "book_name"), ["book_key"], ["page_seq"])
-        fresh = stack(fresh, materialize(titled))
-    catalog.upsert(fresh, ["page_seq"])
-    return fresh
+        met = lookup(index.usable(), untitled, ["book_key"], spread_by=ADDRESS)
+        older = keep_present(parsed(met.where("page_seq < last_seq").drop("last_seq")), "book_name")
+        fresh = stack(fresh, materialize(last_per_key(older, ["book_key"], ["page_seq"])))
+    if audit:
+        audit.publish({"blocked_book_pages": index.blocked()})
+    return catalog.upsert(fresh, ["page_seq"])
 
 
 def _walk(selected_pages: DataFrame, shop: Shop) -> DataFrame:
@@ -120,13 +145,12 @@ def _line_mentions(lines: DataFrame, shop: Shop) -> DataFrame:
 def _collect(
     mentions: DataFrame,
     order: Sequence[str],
-    book_pages: DataFrame,
+    book_pages: BookPages,
     load: Load,
     set_aside: Mapping[str, DataFrame],
-) -> DataFrame:
+) -> Written:
     """Load each mentioned book at its first mention, if it has a usable page."""
-    wanted = load.admitted(first_per_key(mentions, ["book_key"], order), order)
-    return load.commit(
-        parse_pages(first_pages_of(wanted, book_pages, load.shop), load.shop, strict=load.strict),
-        {**set_aside, "blocked_book_pages": blocked_fetches(book_pages, load.shop)},
-    )
+    index = PageIndex.of(book_pages, load.shop)
+    fetched = first_per_key(mentions, ["book_key"], order).join(index.first_pages(), "book_key")
+    set_aside = {**set_aside, "blocked_book_pages": index.blocked()}
+    return store_pages(fetched, order, index.open_files, load, set_aside)

@@ -9,6 +9,7 @@ from shelfmill.runtime import materialize, together
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import OutputFolder
+from shelfmill.sources.loaded_table import Written
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,10 @@ class Load:
         audit = OutputFolder(self.audit.spark, f"{self.audit.path}/batches")
         return replace(self, audit=audit, batch=number)
 
+    def begin(self) -> "Load":
+        """This load on the catalog as it is now. It fails if another one stores something first."""
+        return replace(self, catalog=self.catalog.pinned())
+
     def wanted(self, candidates: DataFrame) -> DataFrame:
         """Those of ``candidates``, narrow rows with one per key, that this load would store."""
         return candidates if self.clear else self.catalog.unknown(candidates)
@@ -40,8 +45,8 @@ class Load:
         """The :meth:`wanted` candidates, materialized with the ``seq`` that each book will have."""
         return materialize(self.catalog.numbered(self.wanted(candidates), arrival))
 
-    def commit(self, records: DataFrame, set_aside: Mapping[str, DataFrame]) -> DataFrame:
-        """Store and return ``records``, which have a ``seq``, and publish the tables set aside."""
+    def commit(self, records: DataFrame, set_aside: Mapping[str, DataFrame]) -> Written:
+        """Store ``records``, which have a ``seq``, and publish the tables set aside."""
         stored, _ = together(
             records.sparkSession,
             lambda: self.catalog.store(records, clear=self.clear),

@@ -1,4 +1,4 @@
-"""Loads from dumps. The first record of a key wins whole.
+"""Loads from dumps. The first record of a key wins whole, with the members that are no field.
 
 Each line is classified once, and only its key and place go on to be compared. The text of the
 winners is then picked up at the scan and decoded, so that of known books is never shuffled.
@@ -10,16 +10,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shelfmill.operators.dedup import first_per_key
-from shelfmill.operators.dumps import CheckedDumps, classify, decode
+from shelfmill.operators.dumps import CheckedDumps, classify, decode_whole
 from shelfmill.operators.joins import prefiltered
 from shelfmill.operators.relational import project
 from shelfmill.plans.load import Load
 from shelfmill.runtime import materialize
+from shelfmill.sources.loaded_table import Written
 
 _DUMP_ORDER = ("dump_id", "line_no")
 
 
-def restore_dumps(lines: DataFrame, load: Load) -> DataFrame:
+def restore_dumps(lines: DataFrame, load: Load) -> Written:
     """Load the good records of all sound dumps, and return those that were stored.
 
     Frames and counts are checked before anything is written. Unsound dumps are rejected whole, and
@@ -44,8 +45,9 @@ def restore_dumps(lines: DataFrame, load: Load) -> DataFrame:
 
 def restore_records(
     lines: DataFrame, load: Load, reports: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
+) -> Written:
     """Load good records without looking at frames; broken and keyless lines are set aside."""
+    load = load.begin()
     classified = classify(lines, load.shop).where("status IS NOT NULL")
     if_bad = "if(status = 'good', NULL, line_text)"
     found = materialize(project(classified, *_DUMP_ORDER, "status", "book_key", line_text=if_bad))
@@ -55,4 +57,5 @@ def restore_records(
     keys = project(found.where("status = 'good'"), "book_key", *_DUMP_ORDER)
     winners = load.admitted(first_per_key(keys, ["book_key"], _DUMP_ORDER), _DUMP_ORDER)
     records = prefiltered(lines, winners, *_DUMP_ORDER).join(winners, list(_DUMP_ORDER))
-    return load.commit(decode(records, load.shop), {**(reports or {}), "bad_records": bad_records})
+    set_aside = {**(reports or {}), "bad_records": bad_records}
+    return load.commit(decode_whole(records, load.shop), set_aside)

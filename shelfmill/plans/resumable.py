@@ -1,33 +1,33 @@
-"""A collect over link files that may be stopped, or may crash, at any moment.
+"""A collect over link lists that may be stopped, or may crash, at any moment.
 
 The lines are worked off in slices. Each slice stores its books, and then publishes its log and the
 new offsets together. If it fails in between, the next run reads the same lines again, and sees
-from the books' provenance that those very lines added them. So neither a book nor a log entry is
-lost or written twice.
+from the books' provenance that those very lines, in this pass of this collect, added them. So
+neither a book nor a log entry is lost or written twice.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from shelfmill.functions.sql import literal
 from shelfmill.operators.dedup import first_per_key
-from shelfmill.operators.joins import lookup, prefiltered
-from shelfmill.operators.pages import blocked_fetches, first_pages_of, with_book_key
+from shelfmill.operators.joins import lookup
+from shelfmill.operators.page_index import PageIndex, read_chosen
+from shelfmill.operators.pages import with_book_key
 from shelfmill.operators.ranking import with_row_number
 from shelfmill.operators.records import parse_pages
-from shelfmill.operators.relational import aggregate, conform, extend, project, stack
+from shelfmill.operators.relational import aggregate, extend, keep_present, project, stack
 from shelfmill.plans.load import Load
+from shelfmill.plans.progress import Progress
 from shelfmill.runtime import materialize, stored, together
-from shelfmill.schema import Columns, ddl
-from shelfmill.sources.folders import OutputFolder, read_note, write_note
+from shelfmill.sources.link_lists import LINE_DIGEST, checked, moved, read_unfinished
 
 LINES_PER_SLICE = 1_000_000
 
-_OFFSETS = {"file_id": "bigint", "next_line": "bigint"}
-_LOG = {"file_id": "bigint", "line_no": "bigint", "book_key": "string", "outcome": "string"}
+_LINE = ["file_id", "pass_no", "line_no"]
 
 
 class Outcome(NamedTuple):
@@ -37,127 +37,106 @@ class Outcome(NamedTuple):
     is_finished: bool
 
 
-@dataclass(frozen=True)
-class Progress:
-    """What the runs of one collect have finished, as one version of ``folder`` per slice."""
-
-    folder: OutputFolder
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "Progress":
-        """The progress in the folder ``path``. The first slice creates it."""
-        return cls(OutputFolder(spark, path))
-
-    def offsets(self) -> DataFrame:
-        """The ``next_line`` of each ``file_id`` that has been begun."""
-        current = self.folder.current()
-        return self._read("offsets", _OFFSETS, [current] if current else [])
-
-    def log(self) -> DataFrame:
-        """Each finished line's ``book_key`` and ``outcome``: empty, known, no_page or added."""
-        return self._read("log", _LOG, list(self.folder.versions().values()))
-
-    def n_runs(self) -> int:
-        """How many runs have saved their progress."""
-        current = self.folder.current()
-        return read_note(self.folder.spark, f"{current}/run.json") if current else 0
-
-    def save(self, log: DataFrame, run_no: int) -> None:
-        """Add the ``log`` of a slice, and move each of its files' offsets behind it."""
-        self._publish(aggregate(log, ["file_id"], next_line="max(line_no) + 1"), log, run_no)
-
-    def restart(self, lines: DataFrame, start_index: int) -> None:
-        """Move the offsets of all files of ``lines`` to ``start_index``."""
-        starts = aggregate(lines, ["file_id"], next_line=f"{start_index}L")
-        self._publish(starts, starts.limit(0), self.n_runs())
-
-    def _publish(self, reached: DataFrame, log: DataFrame, run_no: int) -> None:
-        offsets = stack(reached, self.offsets().join(reached, "file_id", "anti"))
-        with self.folder.new_version() as version:
-            together(
-                self.folder.spark,
-                partial(offsets.write.parquet, f"{version}/offsets"),
-                partial(conform(log, _LOG).write.parquet, f"{version}/log"),
-            )
-            write_note(self.folder.spark, f"{version}/run.json", run_no)
-
-    def _read(self, table: str, columns: Columns, versions: list[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not versions:
-            return conform(spark.range(0), columns).limit(0)
-        return spark.read.schema(ddl(columns)).parquet(*(f"{path}/{table}" for path in versions))
+def collect_uploads(
+    paths: Sequence[str],
+    book_pages: DataFrame | PageIndex,
+    load: Load,
+    progress: Progress,
+    *,
+    start_index: int = -1,
+    **options,
+) -> Outcome:
+    """:func:`collect_resumably` from text files, without copying their finished splits again."""
+    known_splits = progress.splits() if start_index < 0 else progress.splits().limit(0)
+    lines, bookmarks, splits = read_unfinished(progress.offsets(), known_splits, *paths)
+    progress.save_splits(splits)
+    return collect_resumably(
+        lines, book_pages, load, progress, start_index=start_index, bookmarks=bookmarks, **options
+    )
 
 
 def collect_resumably(
     link_lines: DataFrame,
-    book_pages: DataFrame,
+    book_pages: DataFrame | PageIndex,
     load: Load,
     progress: Progress,
     *,
     start_index: int = -1,
+    bookmarks: DataFrame | None = None,
     lines_per_slice: int = LINES_PER_SLICE,
     should_stop: Callable[[], bool] = lambda: False,
 ) -> Outcome:
-    """Load the books that ``link_lines`` name, from each file's saved offset on.
+    """Load the books that ``link_lines`` name, from where each file was left.
+
+    Files are read by ``file_no`` if the lines have one, else by ``file_id``. One that no longer
+    begins with the lines read before is read from its start. A caller who has checked that passes
+    the resulting ``bookmarks``, and need not pass the lines before them. A ``start_index`` of 0 or
+    more beats all offsets. ``should_stop`` is asked between slices.
 
-    Files are read by ``file_no`` if the lines have one, else by ``file_id``; an offset belongs to
-    the ``file_id``. A ``start_index`` of 0 or more beats all saved offsets. ``should_stop`` is
-    asked between slices. A run that resumes another never clears the catalog, since it would not
-    read that run's lines again. Pages and catalog are scanned once per run, not once per slice.
+    A run that resumes a file never clears the catalog, since it would not read the earlier lines
+    again. Pages and catalog are searched once per run, not once per slice.
     """
-    run_no = progress.n_runs() + 1
     if start_index >= 0:
-        progress.restart(link_lines, start_index)
-    elif run_no > 1:
-        load = replace(load, clear=False)
+        bookmarks = moved(progress.offsets(), link_lines, start_index)
+    elif bookmarks is None:
+        bookmarks = checked(progress.offsets(), link_lines)
+    clear = load.clear and (start_index >= 0 or bookmarks.where("next_line > 0").isEmpty())
+    load = replace(load, clear=clear).begin()
+    progress.begin(bookmarks, reopen_others=clear)
+
+    run_no, index = progress.n_runs() + 1, PageIndex.of(book_pages, load.shop)
     lines = _pending(link_lines, progress, load)
-    lines = materialize(extend(lines, slice=f"(place - 1) DIV {lines_per_slice}"))
-    mentions = materialize(first_per_key(lines.where("book_key != ''"), ["book_key"], ["place"]))
-    known = _stored_by(mentions, load)
-    wanted = mentions.join(known, "book_key", "anti")
-    wanted = materialize(extend(wanted, seq=f"{load.catalog.table.next_seq()}L + place"))
-    pages = _by_slice(first_pages_of(wanted, book_pages, load.shop), "pages")
-    log = _by_slice(_with_outcomes(lines, known, pages), "log")
-    load.audit.publish({"blocked_book_pages": blocked_fetches(book_pages, load.shop)})
+    in_slices = {"run_no": str(run_no), "slice": f"(place - 1) DIV {lines_per_slice}"}
+    lines = materialize(extend(lines, **in_slices))
+    mentions = first_per_key(lines.where("book_key != ''"), ["book_key"], ["place"])
+    wanted = load.wanted(mentions).join(index.first_pages(), "book_key", "left")
+    seq, collect_id = f"{load.catalog.table.next_seq()}L + place", literal(progress.collect_id())
+    wanted = materialize(extend(wanted, seq=seq, collect_id=collect_id))
+    # A run that crashed is either the last one that saved anything, or the one after it.
+    is_recent = f"collect_id = {collect_id} AND run_no >= {run_no - 1} AND {not clear}"
+    pages = read_chosen(keep_present(wanted, "page_seq"), index.open_files, load.shop)
+    pages, log, _ = together(
+        link_lines.sparkSession,
+        lambda: _by_slice(pages, "pages"),
+        lambda: _by_slice(_outcomes(lines, wanted, load.catalog.read().where(is_recent)), "log"),
+        lambda: load.audit.publish({"blocked_book_pages": index.blocked()}),
+    )
 
     n_slices = aggregate(lines, n="coalesce(max(slice), 0) + 1").collect()[0].n
     n_stored = 0
     for number in range(n_slices):
         if number and should_stop():
             return Outcome(n_stored, False)
-        due = extend(pages.where(f"slice = {number}"), run_no=str(run_no))
-        records = parse_pages(due, load.shop, strict=load.strict)
-        n_stored += load.catalog.store(records, clear=load.clear and number == 0).count()
+        records = parse_pages(pages.where(f"slice = {number}"), load.shop, strict=load.strict)
+        n_stored += load.catalog.store(records, clear=clear and number == 0).n_rows
         progress.save(log.where(f"slice = {number}"), run_no)
     return Outcome(n_stored, True)
 
 
 def _pending(link_lines: DataFrame, progress: Progress, load: Load) -> DataFrame:
-    """The keys of the lines still to read, with their ``place`` among them, from 1."""
-    lines = lookup(link_lines, progress.offsets(), ["file_id"], "left", spread_by=["line_no"])
-    lines = lines.where("line_no >= coalesce(next_line, 0)")
+    """The keys and digests of the lines still to read, with their ``place`` among them, from 1."""
+    offsets = progress.offsets().drop("digest")
+    lines = lookup(link_lines, offsets, ["file_id"], spread_by=["line_no"])
+    keyed = with_book_key(lines.where("line_no >= next_line"), "line_text", load.shop)
     order = [name for name in ("file_no", "file_id", "line_no") if name in lines.columns]
-    keyed = project(with_book_key(lines, "line_text", load.shop), *order, "book_key")
-    return with_row_number(materialize(keyed), order, "place")
-
-
-def _stored_by(mentions: DataFrame, load: Load) -> DataFrame:
-    """The mentioned keys that count as stored, and the line that added each, if one did."""
-    rows = prefiltered(load.catalog.table.near(mentions), mentions)
-    known = aggregate(rows, ["book_key"], added_by="min(struct(file_id, line_no))")
-    return materialize(known.limit(0) if load.clear else known.join(mentions, "book_key", "semi"))
+    narrow = project(keyed, *order, "pass_no", "book_key", digest=LINE_DIGEST)
+    return with_row_number(materialize(narrow), order, "place")
 
 
-def _with_outcomes(lines: DataFrame, known: DataFrame, pages: DataFrame) -> DataFrame:
-    books = stack(known, project(pages, "book_key", added_by="struct(file_id, line_no)"))
+def _outcomes(lines: DataFrame, wanted: DataFrame, recent_books: DataFrame) -> DataFrame:
+    """Add each line's ``outcome``. A pending line among ``recent_books`` was stored by a crash."""
+    unsaved = lines.join(recent_books, [*_LINE, "book_key"], "semi")
+    fates = stack(
+        project(wanted, "book_key", first_place="place", has_page="page_seq IS NOT NULL"),
+        project(unsaved, "book_key", first_place="place", has_page="true"),
+    )
     outcome = """CASE
         WHEN book_key = '' THEN 'empty'
-        WHEN added_by IS NULL THEN 'no_page'
-        WHEN added_by = struct(file_id, line_no) THEN 'added'
+        WHEN NOT has_page THEN 'no_page'
+        WHEN place = first_place THEN 'added'
         ELSE 'known'
     END"""
-    met = lookup(lines, books, ["book_key"], "left", spread_by=["place"])
-    return project(met, "slice", "file_id", "line_no", "book_key", outcome=outcome)
+    return extend(lookup(lines, fates, ["book_key"], "left", spread_by=["place"]), outcome=outcome)
 
 
 def _by_slice(rows: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.urls import book_key
+from shelfmill.operators.page_index import PageIndex
 from shelfmill.operators.relational import project
 from shelfmill.plans import collect, reports
 from shelfmill.plans.load import Load
@@ -16,7 +16,7 @@ from shelfmill.sources.folders import OutputFolder
 
 @dataclass(frozen=True)
 class Sources:
-    """The tables that an update reads. ``book_pages`` may be several ``pages.ranked_crawls``."""
+    """The tables that an update reads. ``book_pages`` may be several ``ranked_crawls``."""
 
     dump_lines: DataFrame
     link_files: DataFrame
@@ -38,7 +38,7 @@ def update_and_publish(sources: Sources, load: Load, output: str) -> str:
     def step(name: str, *, clear: bool = False) -> Load:
         return replace(load, audit=OutputFolder(spark, f"{load.audit.path}/{name}"), clear=clear)
 
-    pages = sources.book_pages.where(f"{book_key('url', load.shop.base_url)} != ''")
+    pages = PageIndex.of(sources.book_pages, load.shop).where("book_key != ''")
     uploads = project(
         sources.link_files, "file_id", "mime_type", start_index="0L", checkpoint_text="''"
     )

@@ -7,9 +7,9 @@ from shelfmill.operators.editions import cluster_editions
 from shelfmill.operators.profiling import completeness
 from shelfmill.operators.relational import aggregate, project
 from shelfmill.runtime import fresh_folder, materialize
-from shelfmill.schema import BOOK_FIELDS, BOOKS
+from shelfmill.schema import BOOK_FIELDS
 from shelfmill.sources.document_store import json_catalog
-from shelfmill.sources.folders import FileTable, OutputFolder
+from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.tables import read_table
 
 
@@ -27,10 +27,10 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog with only the first record of each key, and show how many each had."""
     books, folder = read_table(spark, data_dir, "books"), fresh_folder(spark, "compacted")
-    compacted = FileTable(OutputFolder(spark, folder), {**BOOKS, "n_copies": "bigint"})
-    compacted.replace(first_per_key(books, ["book_key"], ["seq"], count_as="n_copies"))
+    compacted = OutputFolder(spark, folder)
+    compacted.publish({"books": first_per_key(books, ["book_key"], ["seq"], count_as="n_copies")})
     shown = ("book_key", "seq", "author", "votes_count_shop", "buy_price", "tags_all", "n_copies")
-    return project(compacted.read(), *shown)
+    return project(compacted.read("books"), *shown)
 
 
 def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,24 @@
-"""Work on a document collection that another application filled, which stays unchanged."""
+"""Work on a document collection that another application filled. Only copies of it are changed."""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.functions import json_text
 from shelfmill.functions.sql import literal, quoted
+from shelfmill.operators.dumps import good_records
 from shelfmill.operators.relational import conform, extend, project, stack
 from shelfmill.plans import migration, reports
-from shelfmill.runtime import results_folder, spread, stored
+from shelfmill.plans.collect import refresh_catalog
+from shelfmill.plans.restore import restore_dumps
+from shelfmill.queries.workspace import load_into_new_catalog
+from shelfmill.runtime import fresh_folder, results_folder, spread, stored, together
+from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.collection import LEGACY_MEMBERS, Collection
+from shelfmill.sources.document_store import collection_catalog
+from shelfmill.sources.dump_files import read_dumps, write_dump
 from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.tables import read_table
 
@@ -26,6 +36,8 @@ DRIFTED_TYPES = {
     "date_site": "string",
 }
 
+NESTED_OVERRIDES = {"crawl.page": "bigint", "buy_price": "double"}
+
 _ANSWERS = {
     "question": "string",
     "rank": "int",
@@ -83,8 +95,100 @@ def migrate_collection(
     return migration.migration_report(folder)
 
 
+def scan_nested_collection(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "catalog_documents",
+    overrides: Mapping[str, str] = NESTED_OVERRIDES,
+) -> DataFrame:
+    """Read JSON documents with their whole nested schema, and show every scalar of that table.
+
+    ``Collection.nested`` gives the table itself.
+    """
+    collection = _collection(spark, data_dir, table, LEGACY_MEMBERS, "storage_id")
+    return collection.nested(overrides).scalars()
+
+
+def refresh_collection_in_place(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "catalog_documents",
+    members: Mapping[str, str] = LEGACY_MEMBERS,
+) -> DataFrame:
+    """Write refetched books back into a copy of a collection, and show what befell each document.
+
+    An inserted document is shown under the ``seq`` of its page, and any other under its id.
+    """
+    folder, source = fresh_folder(spark, "collection"), _documents(spark, data_dir, table)
+    catalog = collection_catalog(spark, f"{folder}/documents", members=members, begin_with=source)
+    first_new_id, audit = catalog.table.next_seq(), OutputFolder(spark, f"{folder}/audit")
+    refresh_catalog(read_table(spark, data_dir, "book_pages"), catalog, audit=audit)
+
+    rows = extend(spread(catalog.table.collection().rows), text="document")
+    after = Collection(rows, members, carried=["text", "page_seq"])
+    action = f"""CASE WHEN page_seq IS NULL THEN 'kept'
+        WHEN seq < {first_new_id} THEN 'updated' ELSE 'inserted' END"""
+    books = extend(after.books(), member_names="sort_array(array_distinct(json_object_keys(text)))")
+    strays = project(after.strays(), seq="storage_id", text="document")
+    return extend(stack(books, strays), action=action).selectExpr(
+        "action",
+        "if(action = 'inserted', page_seq, seq) AS source_id",
+        *("book_key", "book_name", "votes_count_shop", "member_names"),
+        "if(action = 'kept', text, NULL) AS kept_text",
+        "if(action = 'kept', NULL, text) AS new_text",
+    )
+
+
+def restore_and_export_whole_records(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "catalog_documents",
+    members: Mapping[str, str] = LEGACY_MEMBERS,
+) -> DataFrame:
+    """Restore the dumps, and a backup of a collection, into a catalog each and export those again.
+
+    The result has every leaf of every exported record, so it shows that none was lost or altered.
+    """
+    collection = _collection(spark, data_dir, table, members, "storage_id")
+    legacy = Shop(dump_members=members)
+    backups = OutputFolder(spark, results_folder(spark, "collection_backup"))
+
+    def backed_up() -> DataFrame:
+        with backups.new_version() as version:
+            collection.strays().write.parquet(f"{version}/strays")
+            write_dump(stored(collection.books(), "books"), f"{version}/dump", legacy)
+        return _exported_leaves("collection", read_dumps(spark, f"{version}/dump"), legacy)
+
+    uploads = spread(read_table(spark, data_dir, "dump_lines"))
+    return stack(*together(spark, partial(_exported_leaves, "uploads", uploads, SHOP), backed_up))
+
+
+def _exported_leaves(source: str, dump_lines: DataFrame, shop: Shop) -> DataFrame:
+    spark = dump_lines.sparkSession
+    load, export = replace(load_into_new_catalog(spark), shop=shop), fresh_folder(spark, "dump")
+    restore_dumps(dump_lines, load)
+    write_dump(load.catalog.read(), export, shop)
+    records = good_records(spread(read_dumps(spark, export)), shop)
+    nodes = records.selectExpr("*", f"inline({json_text.all_nodes('line_text')})")
+    return nodes.where("kind NOT IN ('object', 'array') OR text IN ('{}', '[]')").selectExpr(
+        f"{literal(source)} AS source",
+        "line_no - 1 AS record_no",
+        "book_key",
+        "pointer",
+        "CASE kind WHEN 'bigint' THEN 'integer' WHEN 'double' THEN 'float' ELSE kind END AS kind",
+        "if(kind IN ('string', 'boolean', 'bigint'), text, NULL) AS text_value",
+        "double(if(kind = 'double', text, NULL)) AS float_value",
+    )
+
+
+def _documents(
+    spark: SparkSession, data_dir: str, table: str, order: str = "storage_id"
+) -> DataFrame:
+    reader = spark.read.schema(f"{quoted(order)} bigint, document string")
+    return reader.parquet(f"{data_dir}/{table}.parquet")
+
+
 def _collection(
     spark: SparkSession, data_dir: str, table: str, members: Mapping[str, str], order: str
 ) -> Collection:
-    reader = spark.read.schema(f"{quoted(order)} bigint, document string")
-    return Collection(spread(reader.parquet(f"{data_dir}/{table}.parquet")), members, order)
+    return Collection(spread(_documents(spark, data_dir, table, order)), members, order)

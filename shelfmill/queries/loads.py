@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.operators.counting import leaderboard
 from shelfmill.operators.dumps import decode, good_records
 from shelfmill.operators.joins import lookup
-from shelfmill.operators.pages import PageRange, ranked_crawls
+from shelfmill.operators.page_index import ranked_crawls
+from shelfmill.operators.pages import PageRange
 from shelfmill.operators.relational import aggregate, keep_present, project
 from shelfmill.operators.taxonomy import with_category
 from shelfmill.plans import collect
@@ -102,7 +103,7 @@ def load_all_sources_and_publish(
     """
     output = output or fresh_folder(spark, "update")
     load = Load(Catalog.at(spark, f"{output}/catalog"), OutputFolder(spark, f"{output}/audit"))
-    if OutputFolder(spark, f"{output}/catalog").current() is None:
+    if not load.catalog.table.exists():
         load.catalog.adopt(read_table(spark, data_dir, "books"))
     sources = Sources(
         *read_tables(spark, data_dir, "dump_lines", "link_files", "link_lines", "listing_pages"),

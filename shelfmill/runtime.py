@@ -5,7 +5,7 @@ import posixpath
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -88,6 +88,17 @@ def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root, so that it means the same everywhere."""
+    hadoop_path, files = open_path(spark, path)
+    return files.makeQualified(hadoop_path).toString()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``. What it reads keeps them in any later plan."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the block. Its lineage stays, so lost blocks are recomputed."""

@@ -1,43 +1,40 @@
-"""The stored catalog. It expects one writer at a time."""
+"""The stored catalog."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.operators.dedup import first_per_key, unknown_to
-from shelfmill.operators.joins import lookup, sieve
+from shelfmill.operators.dedup import distinct_keys
+from shelfmill.operators.joins import lookup
 from shelfmill.operators.relational import aggregate, extend, project, stack
-from shelfmill.runtime import fits_broadcast, materialize
+from shelfmill.runtime import materialize
 from shelfmill.schema import CATALOG
-from shelfmill.sources.folders import OutputFolder
 from shelfmill.sources.keyed_table import KeyedTable
+from shelfmill.sources.loaded_table import Written
 
 
 class Table(Protocol):
     """Where a catalog's rows are kept. :class:`KeyedTable` says what each method does."""
 
-    def read(self) -> DataFrame: ...
+    def pinned(self) -> "Table": ...
 
-    def near(self, keys: DataFrame) -> DataFrame: ...
+    def read(self) -> DataFrame: ...
 
     def next_seq(self) -> int: ...
 
-    def append(self, rows: DataFrame) -> DataFrame: ...
+    def unknown(self, candidates: DataFrame) -> DataFrame: ...
+
+    def holders(self, keys: DataFrame, kept: str) -> DataFrame: ...
 
-    def replace(self, rows: DataFrame) -> DataFrame: ...
+    def append(self, rows: DataFrame) -> Written: ...
 
-    def revise(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None: ...
+    def revise(self, rows: DataFrame) -> Written: ...
 
+    def replace(self, rows: DataFrame) -> Written: ...
 
-def absent_from(table: Table, candidates: DataFrame) -> DataFrame:
-    """Those of ``candidates``, narrow rows with one per ``book_key``, whose key is not stored."""
-    known = project(table.read(), "book_key")
-    if not fits_broadcast(known):
-        candidates = materialize(candidates)
-        known = table.near(candidates)
-    return unknown_to(candidates, known)
+    def rewrite(self, only: DataFrame | None = None) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -49,7 +46,11 @@ class Catalog:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Catalog":
         """The Parquet catalog in the folder ``path``. The first load creates it."""
-        return cls(KeyedTable(OutputFolder(spark, path), CATALOG))
+        return cls(KeyedTable(spark, path, CATALOG))
+
+    def pinned(self) -> "Catalog":
+        """The catalog for one job, which fails to write if another job has written since."""
+        return Catalog(self.table.pinned())
 
     def read(self) -> DataFrame:
         """The rows stored now; later loads do not show in the result."""
@@ -61,8 +62,8 @@ class Catalog:
         return self
 
     def unknown(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are :func:`absent_from` the catalog."""
-        return absent_from(self.table, candidates)
+        """Those of ``candidates``, narrow rows with one per ``book_key``, that are not stored."""
+        return self.table.unknown(candidates)
 
     def numbered(self, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
         """Add a ``seq`` above all stored ones, ascending with the ``arrival`` columns.
@@ -73,34 +74,33 @@ class Catalog:
         seq = f"{self.table.next_seq()}L + monotonically_increasing_id()"
         return extend(rows.orderBy(*arrival), seq=seq)
 
-    def store(self, records: DataFrame, *, clear: bool = False) -> DataFrame:
-        """Append :meth:`numbered` records and return them. With ``clear`` they replace the catalog.
+    def store(self, records: DataFrame, *, clear: bool = False) -> Written:
+        """Append :meth:`numbered` records. With ``clear`` they replace the catalog.
 
         They are all computed before any of them shows.
         """
         return self.table.replace(records) if clear else self.table.append(records)
 
-    def upsert(self, records: DataFrame, arrival: Sequence[str]) -> None:
+    def upsert(self, records: DataFrame, arrival: Sequence[str]) -> Written:
         """Let the materialized ``records``, one per key, replace their keys' rows or be added.
 
-        A replacement takes the ``seq`` of the key's first row, so a repeat changes nothing.
+        Nothing else is written. A replacement keeps the ``seq`` and the ``other_members`` of the
+        row that it replaces, so a repeat changes nothing.
         """
-
-        def upserted(stored: DataFrame) -> DataFrame:
-            affected, untouched = sieve(stored, records)
-            places = aggregate(affected, ["book_key"], seq="min(seq)")
-            replaced = project(records, "book_key", _is_replaced="true")
-            marked = lookup(affected, replaced, ["book_key"], "left", spread_by=["seq"])
-            updated = records.join(places, "book_key")
-            inserted = self.numbered(records.join(places, "book_key", "left_anti"), arrival)
-            return stack(untouched, marked.where("_is_replaced IS NULL"), updated, inserted)
-
-        self.table.revise(records, upserted)
+        catalog = self.pinned()
+        held = materialize(catalog.table.holders(records, "other_members"))
+        unheld = records.join(distinct_keys(held), "book_key", "anti").drop("seq")
+        added = materialize(project(catalog.numbered(unheld, arrival), "book_key", "seq"))
+        places = stack(held, added)
+        return catalog.table.revise(
+            lookup(places, records.drop("seq", "other_members"), ["book_key"], spread_by=["seq"])
+        )
 
     def compact(self) -> None:
         """Keep only the first row of each key."""
-        self.table.replace(first_per_key(self.read(), ["book_key"], ["seq"]))
+        table = self.table.pinned()
+        table.rewrite(project(aggregate(table.read(), ["book_key"], seq="min(seq)"), "seq"))
 
     def merge_files(self) -> None:
-        """Rewrite many small loads as few large files, without changing a row."""
-        self.table.replace(self.read())
+        """Rewrite many small loads and revisions as few large files, without changing a row."""
+        self.table.pinned().rewrite()

@@ -1,126 +1,125 @@
-"""Catalogs kept as sparse documents: in a document database, or as JSON files.
+"""Catalogs kept as JSON documents in a folder: as JSON Lines, or as Parquet rows of id and text.
 
-Both give an ordinary :class:`Catalog`, so every load and report works on them unchanged. Both take
+Both are an ordinary :class:`Catalog`, so every load and report works on them unchanged. Both take
 ``members``, the documents' own names for fields, and ``overrides``, other types to read fields as.
+A load adds documents and a refresh writes those of its keys again, by id. All others, strays
+included, keep their exact text.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.functions.sql import quoted
-from shelfmill.operators.ranking import with_row_number
-from shelfmill.operators.relational import aggregate, conform, extend, project, stack
-from shelfmill.runtime import materialize
-from shelfmill.schema import CATALOG, Columns, ddl
+from shelfmill.functions import json_text
+from shelfmill.functions.sql import listed
+from shelfmill.operators.dedup import unknown_to
+from shelfmill.operators.dumps import encode
+from shelfmill.operators.joins import lookup, prefiltered
+from shelfmill.operators.relational import conform, extend, project, stack
+from shelfmill.schema import CATALOG, PROVENANCE, Columns, ddl
+from shelfmill.shop import Shop
 from shelfmill.sources.catalog import Catalog
-from shelfmill.sources.folders import FileTable, OutputFolder
-
-# Documents of another application are numbered from here, so they come before all later loads.
-_FIRST_FOREIGN_SEQ = -(2**62)
+from shelfmill.sources.collection import Collection
+from shelfmill.sources.loaded_table import LoadedTable, Written
 
 
 @dataclass(frozen=True)
-class ConnectorTable:
-    """Documents behind any Spark data source. Executors read and write them in parallel."""
+class DocumentTable:
+    """A catalog's table over ``files`` of documents. A document's id is its book's ``seq``."""
+
+    files: LoadedTable
+    members: Mapping[str, str]
+    overrides: Columns
+
+    def collection(self) -> Collection:
+        """The documents as they are stored now."""
+        return self._collection(self.files.read())
 
-    spark: SparkSession
-    source: str
-    options: Mapping[str, str] = field(repr=False)
-    columns: Columns
+    def pinned(self) -> "DocumentTable":
+        return replace(self, files=self.files.pinned())
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(format=self.source, schema=ddl(self.columns), **self.options)
+        return self.collection().books(self.overrides)
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.save(format=self.source, mode="append", **self.options)
+    def next_seq(self) -> int:
+        return self.files.next_seq()
 
-    def replace(self, rows: DataFrame) -> None:
-        rows.write.save(format=self.source, mode="overwrite", **self.options)
+    def unknown(self, candidates: DataFrame) -> DataFrame:
+        return unknown_to(candidates, self.collection().documents())
 
+    def holders(self, keys: DataFrame, kept: str) -> DataFrame:
+        """Every document of the asked keys, since none is ever deleted. Only these are decoded."""
+        collection, keys = self.collection(), project(keys, "book_key")
+        near = prefiltered(collection.documents(), keys)
+        asked = collection.decoded(lookup(near, keys, ["book_key"], spread_by=["seq"]))
+        return project(asked, "book_key", "seq", kept)
 
-@dataclass(frozen=True)
-class DocumentTable:
-    """A catalog's table over a ``store`` whose columns are the members of ``columns``, in order.
+    def append(self, rows: DataFrame) -> Written:
+        return self._as_books(self.files.append(self._encoded(rows)))
 
-    With ``foreign_ids`` the member for ``seq`` may also hold ids that are no numbers, but ascend
-    with time as MongoDB's own do. Such documents are numbered in that order at every read.
-    """
+    def revise(self, rows: DataFrame) -> Written:
+        return self._as_books(self.files.revise(self._encoded(rows)))
 
-    store: ConnectorTable | FileTable
-    columns: Columns
-    foreign_ids: bool = False
+    def replace(self, rows: DataFrame) -> Written:
+        return self._as_books(self.files.replace(self._encoded(rows)))
 
-    def read(self) -> DataFrame:
-        rows = self.store.read().toDF(*self.columns)
-        if not self.foreign_ids:
-            return rows
-        is_own = "try_cast(seq AS bigint) IS NOT NULL"
-        foreign = with_row_number(rows.where(f"NOT {is_own}"), ["seq"], "_place").drop("seq")
-        foreign = extend(foreign, seq=f"{_FIRST_FOREIGN_SEQ} + _place")
-        return stack(conform(rows.where(is_own), self.columns), conform(foreign, self.columns))
+    def rewrite(self, only: DataFrame | None = None) -> None:
+        """Texts are copied as they are, and strays always stay."""
+        if only is not None:
+            strays = project(self.collection().strays(), self.files.order)
+            only = stack(only.toDF(self.files.order), strays)
+        self.files.rewrite(only)
 
-    def near(self, keys: DataFrame) -> DataFrame:
-        return self._unnumbered()
+    def _collection(self, rows: DataFrame) -> Collection:
+        ignored = ("seq", *PROVENANCE) if isinstance(self.files, _JsonLines) else ()
+        return Collection(rows, self.members, self.files.order, tuple(PROVENANCE), ignored)
 
-    def next_seq(self) -> int:
-        return aggregate(self._unnumbered(), seq="coalesce(max(seq) + 1, 0)").collect()[0].seq
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        books = conform(rows, {name: self.overrides.get(name, CATALOG[name]) for name in CATALOG})
+        document = encode(books.columns, Shop(dump_members=self.members))
+        return project(books, *PROVENANCE, **{self.files.order: "seq"}, document=document)
+
+    def _as_books(self, written: Written) -> Written:
+        return replace(written, rows=self._collection(written.rows).books(self.overrides))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        return self._write(self.store.append, rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return self._write(self.store.replace, rows)
+class _JsonLines(LoadedTable):
+    """One document per line, with the table's other columns as its last members."""
 
-    def revise(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        self.replace(change(self.read()))
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        lines = self.spark.read.load(list(paths), "text", "value string, load int", **options)
+        found = extend(lines, _own=json_text.parse("value", ddl(self._own_members())))
+        return found.selectExpr("_own.*", "value AS document", "load")
 
-    def _unnumbered(self) -> DataFrame:
-        members = dict(zip(self.columns, map(quoted, self.store.columns)))
-        members["seq"] = f"try_cast({members['seq']} AS bigint)"
-        return project(self.store.read(), **members)
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        own = json_text.sparse_object(f"struct({listed(self._own_members())})")
+        line = f"concat(left(document, length(document) - 1), ',', substr({own}, 2))"
+        project(rows, value=line).write.option("maxRecordsPerFile", self.rows_per_file).text(folder)
 
-    def _write(self, write: Callable[[DataFrame], None], rows: DataFrame) -> DataFrame:
-        # The rows may derive from this table, which a retried task would find half written.
-        settled = materialize(conform(rows, self.columns))
-        write(settled.toDF(*self.store.columns))
-        return settled
+    def _own_members(self) -> Columns:
+        return {name: kind for name, kind in self.columns.items() if name != "document"}
 
 
-def mongodb_catalog(
+def collection_catalog(
     spark: SparkSession,
-    uri: str,
-    database: str,
-    collection: str = "books",
-    batch_size: int = 512,
+    path: str,
     *,
     members: Mapping[str, str] | None = None,
     overrides: Columns | None = None,
-    foreign_ids: bool = False,
+    order: str = "storage_id",
+    begin_with: DataFrame | None = None,
 ) -> Catalog:
-    """A catalog in MongoDB. The MongoDB Spark connector, version 10 or later, must be installed.
+    """A catalog as Parquet rows of an id, ``order``, and a JSON ``document``.
 
-    ``seq`` is stored as ``_id``, which is always indexed, and documents are upserted by it in
-    batches, so a retried task stores nothing twice. Set ``foreign_ids`` for a collection that
-    another application began. Clearing, refreshing and compacting rewrite the collection in place:
-    they keep no earlier version, and no member that is not a column of the catalog.
+    If the folder is new, it starts as an exact copy of the rows ``begin_with``. Provenance is kept
+    in columns beside the documents, which hold nothing but their books.
     """
-    options = {
-        "connection.uri": uri,
-        "database": database,
-        "collection": collection,
-        "maxBatchSize": str(batch_size),
-        "ignoreNullValues": "true",
-        "operationType": "replace",
-        "idFieldList": "_id",
-    }
-    columns = {**CATALOG, **(overrides or {})}
-    stored = _as_members(columns, {**(members or {}), "seq": "_id"})
-    if foreign_ids:
-        stored["_id"] = "string"
-    store = ConnectorTable(spark, "mongodb", options, stored)
-    return Catalog(DocumentTable(store, columns, foreign_ids))
+    columns = {order: "bigint", "document": "string", **PROVENANCE}
+    files = LoadedTable(spark, path, columns, key=order, order=order)
+    if begin_with is not None and not (new := files.pinned()).exists():
+        new.replace(project(begin_with, order, "document"))
+    return Catalog(DocumentTable(files, members or {}, overrides or {}))
 
 
 def json_catalog(
@@ -131,13 +130,10 @@ def json_catalog(
     members: Mapping[str, str] | None = None,
     overrides: Columns | None = None,
 ) -> Catalog:
-    """A catalog as JSON Lines files of at most ``batch_size`` documents, without null members."""
-    options = {"maxRecordsPerFile": str(batch_size), "ignoreNullFields": "true"}
-    columns = {**CATALOG, **(overrides or {})}
-    stored = _as_members(columns, members or {})
-    store = FileTable(OutputFolder(spark, path), stored, "json", options)
-    return Catalog(DocumentTable(store, columns))
-
+    """A catalog as JSON Lines files of at most ``batch_size`` sparse documents.
 
-def _as_members(columns: Columns, members: Mapping[str, str]) -> dict[str, str]:
-    return {members.get(name, name): kind for name, kind in columns.items()}
+    The member names ``seq`` and those of the provenance columns are the catalog's own.
+    """
+    columns = {"seq": "bigint", **PROVENANCE, "document": "string"}
+    files = _JsonLines(spark, path, columns, key="seq", rows_per_file=batch_size)
+    return Catalog(DocumentTable(files, members or {}, overrides or {}))

@@ -1,171 +1,93 @@
-"""A Parquet table in which the rows of a few keys can be found and changed without a full scan.
+"""A table that can be asked for keys without shuffling its own.
 
-Every write goes to a new folder, clustered by a hash bucket of ``book_key``, so that Parquet's
-statistics let a scan skip the row groups of other buckets. Each version of the output folder is a
-short list of the writes that count, and of the buckets in each that later ones have replaced. No
-write counts before that list is published, and no file is ever changed or deleted.
+Beside its rows, each load writes their distinct keys in Spark's buckets. Together these folders are
+a bucketed table, which is declared in the session's catalog when it is needed; no metastore has to
+keep it. The wide rows are not bucketed. So they are written without a shuffle, and a key that holds
+a third of them is still one row of one bucket.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
+from hashlib import sha256
+from math import ceil
 
 from pyspark.sql import DataFrame
-
-from shelfmill.functions.sql import constant_at
-from shelfmill.operators.relational import aggregate, conform, extend, project, stack
-from shelfmill.runtime import fits_broadcast, open_path, together
-from shelfmill.schema import Columns, ddl
-from shelfmill.sources.folders import OutputFolder, read_note, write_note
-
-N_BUCKETS = 4096
-
-# A write that would make the list longer first merges the smallest of the earlier ones.
-MAX_WRITES = 32
-
-_BUCKET = f"int(pmod(xxhash64('bucket', book_key), {N_BUCKETS}))"
-_CONTENTS = "contents.json"
-
-
-class _Write(NamedTuple):
-    name: str
-    n_rows: int
-    last_seq: int | None
-    replaced: list[int]
-
-    def without(self, buckets: Sequence[int], n_rows: int) -> "_Write":
-        replaced = sorted({*self.replaced, *buckets})
-        return self._replace(n_rows=self.n_rows - n_rows, replaced=replaced)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """Rows of fixed ``columns``, one of them ``book_key``. It is empty until it is written."""
-
-    folder: OutputFolder
-    columns: Columns
-
-    def read(self) -> DataFrame:
-        """The rows stored now; later writes do not show in the result."""
-        return self._scan(self._writes())
-
-    def near(self, keys: DataFrame) -> DataFrame:
-        """All rows with one of ``keys``, among others that share their buckets."""
-        writes = self._writes()
-        rows = self._scan(writes)
-        return rows if fits_broadcast(rows) else self._scan(writes, _buckets_of(keys))
-
-    def next_seq(self) -> int:
-        """A number above every ``seq``, as noted by the writes."""
-        return max((w.last_seq + 1 for w in self._writes() if w.last_seq is not None), default=0)
-
-    def n_rows(self) -> int:
-        """The number of rows, as noted by the writes."""
-        return sum(write.n_rows for write in self._writes())
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, and return them as they were written."""
-        return self._commit(self._writes(), self._write(rows))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them. They may be computed from the table."""
-        return self._commit([], self._write(rows))
-
-    def revise(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the buckets of ``keys``, as ``change`` returns their rows.
-
-        It must keep the rows of other keys, and may add rows of these keys only. If most buckets
-        are concerned, all are rewritten, so that readers need not skip more rows than they use.
-        """
-        writes, buckets = self._writes(), _buckets_of(keys)
-        if not buckets:
-            return
-        if len(buckets) > N_BUCKETS // 2:
-            self.replace(change(self._scan(writes)))
-            return
-        rows = self._scan(writes, buckets, origin="split_part(_metadata.file_path, '/', -2)")
-        n_leaving, new = together(
-            self.folder.spark,
-            lambda: dict(aggregate(rows, ["origin"], n_rows="count(*)").collect()),
-            lambda: self._write(change(rows.drop("origin"))),
+from pyspark.sql import functions as F
+
+from shelfmill.functions.sql import literal, quoted
+from shelfmill.operators.joins import prefiltered
+from shelfmill.operators.relational import aggregate, extend, project, stack
+from shelfmill.runtime import fits_broadcast, full_path, materialize, shuffle_partitions
+from shelfmill.schema import ddl
+from shelfmill.sources.loaded_table import Head, LoadedTable
+
+KEYS_PER_BUCKET = 4_000_000
+
+# Up to this many keys are looked up by value, so that Spark skips other buckets and row groups.
+_FEW_KEYS = 1000
+
+
+class KeyedTable(LoadedTable):
+    """A :class:`LoadedTable` with a bucketed index of its text keys."""
+
+    def unknown(self, candidates: DataFrame) -> DataFrame:
+        """Those of ``candidates``, narrow rows with one per key, whose key is not stored."""
+        candidates, stored = self._in_buckets(candidates)
+        return candidates.join(project(stored, self.key), self.key, "anti")
+
+    def holders(self, keys: DataFrame, kept: str) -> DataFrame:
+        """The key, the order and the sparse column ``kept`` of each asked key's first row."""
+        keys, stored = self._in_buckets(project(keys, self.key))
+        firsts = materialize(self._firsts(stored.join(keys, self.key, "semi")))
+        filled = project(self.read().where(f"{quoted(kept)} IS NOT NULL"), self.order, kept)
+        return firsts.join(prefiltered(filled, firsts, self.order), self.order, "left")
+
+    def _in_buckets(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``asked`` and the index, divided alike, so that their join shuffles only the former."""
+        head = self._head()
+        stored = self._index(head)
+        if fits_broadcast(stored) or not head.n_buckets:
+            return asked, stored
+        asked = materialize(asked)
+        keys = [row[0] for row in project(asked, self.key).take(_FEW_KEYS + 1)]
+        if len(keys) <= _FEW_KEYS:
+            listed = ", ".join(map(literal, keys)) or "NULL"
+            stored = stored.where(f"{quoted(self.key)} IN ({listed})")
+        return asked.repartition(head.n_buckets, quoted(self.key)), stored
+
+    def _index(self, head: Head) -> DataFrame:
+        columns = {name: self.columns[name] for name in (self.key, self.order)}
+        if not head.n_buckets:
+            return project(self._loads([]), *columns)
+        root = full_path(self.spark, self.path)
+        layout = f"""({ddl(columns)}, load int) USING parquet PARTITIONED BY (load)
+            CLUSTERED BY ({quoted(self.key)}) INTO {head.n_buckets} BUCKETS
+            LOCATION {literal(root)}"""
+        name = f"shelfmill_keys_{sha256(layout.encode()).hexdigest()[:24]}"
+        loads = " ".join(
+            f"PARTITION (load = {n}) LOCATION {literal(f'{root}/load={n:010d}/_keys')}"
+            for n in range(head.first_indexed, head.number + 1)
         )
-        kept = [w.without(buckets, n_leaving[w.name]) if w.name in n_leaving else w for w in writes]
-        self._commit([write for write in kept if write.n_rows], new)
-
-    def superseded(self) -> list[str]:
-        """The folders that the current version no longer needs, while no write is under way."""
-        pattern, files = open_path(self.folder.spark, self._path("*"))
-        names = {found.getPath().getName() for found in files.globStatus(pattern) or ()}
-        unused = sorted(names - {write.name for write in self._writes()})
-        return [*self.folder.superseded(), *map(self._path, unused)]
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder.path}/rows/{name}"
-
-    def _writes(self) -> list[_Write]:
-        version = self.folder.current()
-        listed = read_note(self.folder.spark, f"{version}/{_CONTENTS}") if version else []
-        return [_Write(**write) for write in listed]
-
-    def _scan(
-        self, writes: Sequence[_Write], buckets: Sequence[int] | None = None, **texts: str
-    ) -> DataFrame:
-        spark, replaced_in = self.folder.spark, attrgetter("replaced")
-        scans = []
-        for replaced, alike in groupby(sorted(writes, key=replaced_in), replaced_in):
-            if wanted := {*(range(N_BUCKETS) if buckets is None else buckets)} - {*replaced}:
-                reader = spark.read.schema(ddl({**self.columns, "key_bucket": "int"}))
-                rows = reader.parquet(*(self._path(write.name) for write in alike))
-                scans.append(project(rows.where(_is_among(wanted)), *self.columns, **texts))
-        if not scans:
-            columns = {**self.columns, **dict.fromkeys(texts, "string")}
-            return conform(spark.range(0), columns).limit(0)
-        return stack(*scans)
-
-    def _commit(self, kept: Sequence[_Write], new: _Write) -> DataFrame:
-        if len(kept) >= MAX_WRITES:
-            by_size = sorted(kept, key=attrgetter("n_rows"))
-            n_merged = worth_merging([write.n_rows for write in by_size])
-            kept = [self._write(self._scan(by_size[:n_merged])), *by_size[n_merged:]]
-        with self.folder.new_version() as version:
-            contents = [write._asdict() for write in (*kept, new) if write.n_rows]
-            write_note(self.folder.spark, f"{version}/{_CONTENTS}", contents)
-        return self._scan([new])
-
-    def _write(self, rows: DataFrame) -> _Write:
-        new = _Write(uuid.uuid4().hex, 0, None, [])
-        # Rebalancing splits the bucket of a hot key, and joins small buckets into one file.
-        bucketed = extend(conform(rows, self.columns), key_bucket=_BUCKET)
-        clustered = bucketed.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket")
-        clustered.write.parquet(self._path(new.name))
-        last_seq = "max(seq)" if "seq" in self.columns else "NULL"
-        found = aggregate(self._scan([new]), n_rows="count(*)", last_seq=last_seq).collect()[0]
-        return new._replace(**found.asDict())
-
-
-def worth_merging(sizes: Sequence[int]) -> int:
-    """How many of the ascending ``sizes`` to merge: two or more, but never the largest quarter.
-
-    The result should be twice the size of any of its parts, so that no row is rewritten often.
-    """
-    choices = range(2, 3 * len(sizes) // 4 + 1)
-    return max((n for n in choices if 2 * sizes[n - 1] <= sum(sizes[:n])), default=2)
-
-
-def _buckets_of(keys: DataFrame) -> list[int]:
-    return [row.bucket for row in project(keys, bucket=_BUCKET).distinct().collect()]
-
-
-def _is_among(buckets: set[int]) -> str:
-    """A list of a few buckets is pushed down to Parquet. Many would prune little, and are bits."""
-    if len(buckets) == N_BUCKETS:
-        return "true"
-    if len(buckets) <= N_BUCKETS // 4:
-        return f"key_bucket IN ({', '.join(map(str, sorted(buckets)))})"
-    words = [0] * (N_BUCKETS // 32)
-    for bucket in buckets:
-        words[bucket // 32] |= 1 << bucket % 32
-    return f"getbit({constant_at(words, 'key_bucket >> 5')}, key_bucket & 31) = 1"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout}")
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {loads}")
+        counted = F.col("load").between(head.first_indexed, head.number)
+        return self.spark.table(name).where(counted).drop("load")
+
+    def _firsts(self, rows: DataFrame) -> DataFrame:
+        return aggregate(rows, [self.key], **{self.order: f"min({quoted(self.order)})"})
+
+    def _finished(self, folder: str, head: Head) -> Head:
+        """Index the load. Once the table has twice outgrown its buckets, index all of it anew."""
+        keys = project(self._scan(f"{folder}/part-*"), self.key, self.order)
+        needed = max(ceil(head.n_written / KEYS_PER_BUCKET), 1)
+        if needed > 2 * head.n_buckets:
+            keys = stack(keys, self._index(head._replace(number=head.number - 1)))
+            least = min(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+            head = head._replace(first_indexed=head.number, n_buckets=max(needed, least))
+        # Each task writes a file for each bucket that it holds.
+        bucket = f"pmod(hash({quoted(self.key)}), {head.n_buckets})"
+        grouped = extend(self._firsts(keys), _bucket=bucket).hint("rebalance", "_bucket")
+        name = f"shelfmill_load_{head.writer}"
+        writer = grouped.drop("_bucket").write.bucketBy(head.n_buckets, self.key).sortBy(self.key)
+        writer.saveAsTable(name, "parquet", path=full_path(self.spark, f"{folder}/_keys"))
+        # The table is external, so its files stay.
+        self.spark.sql(f"DROP TABLE {name}")
+        return head

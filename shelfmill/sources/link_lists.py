@@ -1,34 +1,51 @@
-"""Plain-text lists of book links, one per line, that can be read from an offset."""
+"""Plain-text lists of book links, one per line, that can be read on from where a run stopped.
+
+An offset alone is not safe, since a new list is often uploaded to the path of the last one. A
+*bookmark* therefore also has a digest of the lines before its offset. A list that still begins with
+those lines is continued, and any other is read in a new *pass* from its start. The digest combines
+a hash of each line with its number, so it grows with the offset, and is the same however a list is
+divided into parts and whichever line ends it has.
+"""
 
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.functions.sql import constant_at, literal
+from shelfmill.functions.sql import literal
 from shelfmill.functions.text import strip, to_int
-from shelfmill.operators.relational import extend, project
-from shelfmill.runtime import open_path
-from shelfmill.sources.text import read_lines
+from shelfmill.operators.joins import lookup
+from shelfmill.operators.relational import aggregate, conform, extend, project, stack
+from shelfmill.runtime import full_path, materialize
+from shelfmill.sources.text import IndexedTexts
 
 LINK_LIST_TYPE = "text/plain"
 
+BOOKMARKS = {"file_id": "bigint", "pass_no": "int", "next_line": "bigint", "digest": "bigint"}
+LINE_DIGEST = "xxhash64(bigint(line_no), line_text)"
 
-def start_offset(start_index: str, saved_offset: str) -> str:
-    """An expression for the first line to read.
+# A split with these values holds the same lines under the same numbers, and so has this digest.
+_SAME_SPLIT = ["file_id", "lines_before", "n_lines", "content"]
+SPLIT_INDEX = dict.fromkeys([*_SAME_SPLIT, "digest"], "bigint")
 
-    An explicit index of 0 or more beats the saved offset, and one that is null or negative means 0.
+
+class Unread(NamedTuple):
+    """What a run has to read: ``lines``, among them all from each file's ``bookmarks`` on.
+
+    ``splits`` is the index that lets the next run pass over what this one finishes.
     """
-    return f"if({start_index} >= 0, {start_index}, greatest({saved_offset}, 0))"
+
+    lines: DataFrame
+    bookmarks: DataFrame
+    splits: DataFrame
 
 
-def read_link_lists(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of some link lists, each read once, with ``file_no``, its place among ``paths``.
+def start_offset(start_index: str, saved_offset: str) -> str:
+    """An expression for the first line to read.
 
-    ``file_id`` comes from a list's full path, so it is the same in any company and any order.
+    An explicit index of 0 or more beats the saved offset, and one that is null or negative means 0.
     """
-    ids = {_file_id(spark, path): path for path in paths}
-    lines = read_lines(spark, *ids.values()).withColumnRenamed("file_id", "file_no")
-    return extend(lines, file_id=constant_at(list(ids), "int(file_no)"))
+    return f"if({start_index} >= 0, {start_index}, greatest({saved_offset}, 0))"
 
 
 def read_links(
@@ -36,11 +53,70 @@ def read_links(
 ) -> DataFrame:
     """``line_index`` and the stripped ``link`` of each line from the :func:`start_offset` on."""
     offset = start_offset(literal(start_index), to_int(f"string({literal(checkpoint_text)})"))
-    remaining = read_lines(spark, path).where(f"line_no >= {offset}")
+    text = IndexedTexts(spark, {0: path})
+    lines = text.lines(text.splits.where(f"lines_before + n_lines > {offset}"))
+    remaining = lines.where(f"line_no >= {offset}")
     return project(remaining, line_index="line_no", link=strip("line_text"))
 
 
+def read_unfinished(saved: DataFrame, known_splits: DataFrame, *paths: str) -> Unread:
+    """Open link lists behind their ``saved`` bookmarks, with the ``splits`` of an earlier run.
+
+    Every list is hashed once, since no size or date proves it unchanged. But a split that has been
+    finished and still has its content is not copied, numbered or shuffled again.
+
+    A list's ``file_id`` comes from its full path, so it is the same in any company and any order.
+    Its lines have ``file_no``, its place among ``paths``.
+    """
+    spark = saved.sparkSession
+    by_id = {_file_id(spark, path): path for path in paths}
+    ids, texts = f"array({', '.join(f'{one}L' for one in by_id)})", IndexedTexts(spark, by_id)
+    ends = project(saved, "file_id", "next_line")
+    finished = known_splits.join(ends, "file_id").where("lines_before + n_lines <= next_line")
+    splits = materialize(texts.splits.join(finished.drop("next_line"), _SAME_SPLIT, "left"))
+    lines, passed = texts.lines(splits.where("digest IS NULL")), splits.where("digest IS NOT NULL")
+    index = stack(passed, aggregate(lines, _SAME_SPLIT, digest=f"bit_xor({LINE_DIGEST})"))
+
+    # An empty list has no split, and replaces its predecessor all the same.
+    every_list = spark.sql(f"SELECT explode({ids}) AS file_id, 0L AS digest")
+    bookmarks = materialize(checked(saved, lines, passed, every_list))
+    reopened = passed.join(bookmarks.where("next_line = 0"), "file_id", "semi")
+    if not reopened.isEmpty():
+        lines = stack(lines, texts.lines(reopened))
+    file_no = f"array_position({ids}, file_id)"
+    lines = project(lines, "file_id", "line_no", "line_text", file_no=file_no)
+    unlisted = known_splits.where(f"NOT array_contains({ids}, file_id)")
+    return Unread(lines, bookmarks, stack(conform(index, SPLIT_INDEX), unlisted))
+
+
+def checked(saved: DataFrame, lines: DataFrame, *unseen: DataFrame) -> DataFrame:
+    """A bookmark for each file of ``lines``: the ``saved`` one if it still fits, else a new pass.
+
+    ``unseen`` are tables of the ``digest`` of stretches that are not among the lines.
+    """
+    ends = project(saved, "file_id", "next_line")
+    met = lookup(lines, ends, ["file_id"], "left", spread_by=["line_no"])
+    digests = stack(
+        project(met, "file_id", digest=f"if(line_no < next_line, {LINE_DIGEST}, 0)"),
+        *(project(stretches, "file_id", "digest") for stretches in unseen),
+    )
+    found = aggregate(digests, ["file_id"], found="bit_xor(digest)").join(saved, "file_id", "left")
+    return project(
+        extend(found, fits="found <=> digest"),
+        "file_id",
+        pass_no="if(fits, pass_no, coalesce(pass_no, 0) + 1)",
+        next_line="if(fits, next_line, 0)",
+        digest="if(fits, digest, 0)",
+    )
+
+
+def moved(saved: DataFrame, lines: DataFrame, start_index: int) -> DataFrame:
+    """A bookmark for each file of ``lines`` that begins a new pass at ``start_index``."""
+    before = f"bit_xor(if(line_no < {start_index}, {LINE_DIGEST}, 0))"
+    starts = aggregate(lines, ["file_id"], next_line=f"{start_index}L", digest=before)
+    met = starts.join(project(saved, "file_id", last_pass="pass_no"), "file_id", "left")
+    return conform(extend(met, pass_no="coalesce(last_pass, 0) + 1"), BOOKMARKS)
+
+
 def _file_id(spark: SparkSession, path: str) -> int:
-    file, files = open_path(spark, path)
-    digest = sha256(files.makeQualified(file).toString().encode()).digest()
-    return int.from_bytes(digest[:8]) >> 1
+    return int.from_bytes(sha256(full_path(spark, path).encode()).digest()[:8]) >> 1

@@ -3,18 +3,22 @@
 A *text* is one file, or a folder of files that are joined in name order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.functions.sql import literal
 from shelfmill.operators.joins import lookup
 from shelfmill.operators.ranking import with_running_offset
 from shelfmill.operators.relational import aggregate, project, stack
-from shelfmill.runtime import materialize, shuffle_partitions, stored
+from shelfmill.runtime import materialize, session_with, shuffle_partitions, stored
 
 # Spark numbers its part files with five digits; beyond that, name order is not number order.
 _MAX_PART_FILES = 100_000
 
+_MAX_SPLIT_BYTES = 32 * 2**20
+_SPLIT = ["file_id", "part", "split_start"]
+
 
 def write_lines(rows: DataFrame, order: Sequence[str], line: str, path: str) -> None:
     """Write the expression ``line`` for each row, by ``order``, to the new folder ``path``."""
@@ -52,5 +56,51 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+class IndexedTexts:
+    """Texts by ``file_id``, of which only some lines are wanted, and an index of their ``splits``.
+
+    A split has its ``n_lines``, the ``lines_before`` it in its text, and a hash of its ``content``.
+    Splits lie at fixed multiples of one size, whatever the cluster and the length of the file. So
+    every scan finds the same ones, and a file that grows keeps all but its last.
+    """
+
+    def __init__(self, spark: SparkSession, paths: Mapping[int, str]):
+        size = str(min(spark._jconf.filesMaxPartitionBytes(), _MAX_SPLIT_BYTES))
+        # If opening a file costs as much as a task may read, each task has exactly one split.
+        layout = {"maxPartitionBytes": size, "openCostInBytes": size, "maxPartitionNum": 2**31 - 1}
+        own = session_with(spark, {f"spark.sql.files.{name}": str(layout[name]) for name in layout})
+        self._spark = spark
+        self._texts = {file_id: own.read.text(path) for file_id, path in paths.items()}
+        content = "bit_xor(xxhash64(place, line_text))"
+        found = materialize(aggregate(self._scan(), _SPLIT, n_lines="count(*)", content=content))
+        placed = with_running_offset(found, _SPLIT[1:], "n_lines", "lines_before", by=_SPLIT[:1])
+        self.splits = materialize(placed)
+
+    def lines(self, splits: DataFrame) -> DataFrame:
+        """A copy of the lines of some splits: ``line_no``, ``line_text`` and their split's row."""
+        splits = project(splits, *self.splits.columns)
+        parts = aggregate(splits, ["part"], size="sum(octet_length(part) + 64)").collect()
+        names = ", ".join(literal(row.part) for row in parts) or "NULL"
+        scan, size = self._scan(f"_metadata.file_path IN ({names})"), sum(r.size for r in parts)
+        found = lookup(scan, splits, _SPLIT, spread_by=["place"], table_bytes=size)
+        numbered = project(found, *splits.columns, "line_text", line_no="lines_before + place")
+        return stored(numbered, "lines")
+
+    def _scan(self, is_wanted: str = "true") -> DataFrame:
+        scans = (
+            project(
+                text.where(is_wanted),
+                file_id=f"{file_id}L",
+                part="_metadata.file_path",
+                split_start="_metadata.file_block_start",
+                place=f"monotonically_increasing_id() % {2**33}",
+                line_text="value",
+            )
+            for file_id, text in self._texts.items()
+        )
+        # A union belongs to the session of its first part.
+        return stack(self._spark.range(0).select().limit(0), *scans)
+
+
 def _size(splits: DataFrame) -> int:
     return aggregate(splits, size="coalesce(sum(octet_length(part) + 64), 0)").collect()[0].size

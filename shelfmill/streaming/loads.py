@@ -1,29 +1,28 @@
 """Continuous loads into the catalog and the fetch queue.
 
 Keys never expire and batch loads add them too, so the written table itself is the memory of what
-is known, not a state store. That also makes a replayed batch add nothing.
+is known, not a state store. That also makes a replayed batch add nothing, and a batch that another
+load has overtaken is simply done again.
 """
 
+from collections.abc import Callable
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmill.operators.pages import (
-    PageRange,
-    blocked_fetches,
-    listed_links,
-    select_ranges,
-    usable_book_pages,
-    with_book_key,
-)
-from shelfmill.operators.relational import aggregate, extend, project, stack
+from shelfmill.operators.page_index import PageIndex, addressed, page_files
+from shelfmill.operators.pages import PageRange, listed_links, select_ranges, with_book_key
+from shelfmill.operators.relational import aggregate
 from shelfmill.plans import collect, restore
 from shelfmill.plans.load import Load
+from shelfmill.runtime import materialize
 from shelfmill.shop import SHOP, Shop
-from shelfmill.sources.catalog import Catalog, absent_from
-from shelfmill.sources.folders import OutputFolder
+from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.keyed_table import KeyedTable
+from shelfmill.sources.loaded_table import OverlappingLoad
+from shelfmill.streaming import waiting_room
 from shelfmill.streaming.batches import for_each_batch
-from shelfmill.streaming.waiting_room import WaitingRoom
 
 
 def ingest_pages(book_pages: DataFrame, load: Load, checkpoint: str) -> DataStreamWriter:
@@ -31,9 +30,9 @@ def ingest_pages(book_pages: DataFrame, load: Load, checkpoint: str) -> DataStre
     _refuse_clearing(load)
 
     def step(batch: DataFrame, number: int) -> None:
-        collect.ingest_pages(batch, load.for_batch(number))
+        _until_stored(collect.ingest_pages, PageIndex.of(batch, load.shop), load.for_batch(number))
 
-    return for_each_batch(book_pages, step, checkpoint)
+    return for_each_batch(addressed(book_pages), step, checkpoint)
 
 
 def restore_records(dump_lines: DataFrame, load: Load, checkpoint: str) -> DataStreamWriter:
@@ -41,7 +40,7 @@ def restore_records(dump_lines: DataFrame, load: Load, checkpoint: str) -> DataS
     _refuse_clearing(load)
 
     def step(batch: DataFrame, number: int) -> None:
-        restore.restore_records(batch, load.for_batch(number))
+        _until_stored(restore.restore_records, batch, load.for_batch(number))
 
     return for_each_batch(dump_lines, step, checkpoint)
 
@@ -53,30 +52,27 @@ def collect_listing(
     checkpoint: str,
     pages: PageRange = collect.NEW_BOOKS,
 ) -> DataStreamWriter:
-    """Add a book once both its link on a listing and its page have arrived, in either order."""
+    """Add a book once both its link on a listing and its page have arrived, in either order.
+
+    ``book_pages`` must be a stream of Parquet files that stay where they landed.
+    """
     _refuse_clearing(load)
-    shop, waiting = load.shop, WaitingRoom(book_pages.sparkSession, checkpoint, load.catalog)
+    shop, landed = load.shop, page_files(book_pages.sparkSession)
 
-    def step(batch: DataFrame, number: int) -> None:
-        listings = select_ranges(batch.where("is_listing").drop("is_listing"), pages, shop=shop)
-        fetched = batch.where("NOT is_listing").drop("is_listing")
-        set_aside = {
-            "blocked_listing_pages": blocked_fetches(listings, shop),
-            "blocked_book_pages": blocked_fetches(fetched, shop),
-        }
-        waiting.match(
-            project(with_book_key(listed_links(listings, shop), "link", shop), "book_key"),
-            usable_book_pages(fetched, shop),
-            lambda matched: collect.store_pages(matched, load.for_batch(number), set_aside),
-        )
-
-    both = stack(extend(listing_pages, is_listing="true"), extend(book_pages, is_listing="false"))
-    return for_each_batch(both, step, f"{checkpoint}/stream")
+    def step(touched: DataFrame, number: int) -> None:
+        # Every read of the batch would update the state again.
+        batch = materialize(touched)
+        ready, set_aside = waiting_room.ready_pages(batch), waiting_room.set_aside(batch, shop)
+        own = load.for_batch(number)
+        _until_stored(collect.store_pages, ready, ["page_seq"], landed, own, set_aside)
+
+    met = waiting_room.match(select_ranges(listing_pages, pages, shop=shop), book_pages, shop)
+    return for_each_batch(met, step, checkpoint, "update")
 
 
 def queue_table(spark: SparkSession, path: str) -> KeyedTable:
     """A fetch queue: each key with the ``seq`` of the first listing page that linked it."""
-    return KeyedTable(OutputFolder(spark, path), {"book_key": "string", "first_seq": "bigint"})
+    return KeyedTable(spark, path, {"book_key": "string", "first_seq": "bigint"}, order="first_seq")
 
 
 def discover_links(
@@ -91,11 +87,20 @@ def discover_links(
     def step(batch: DataFrame, _number: int) -> None:
         links = with_book_key(listed_links(batch, shop), "link", shop)
         found = aggregate(links.where("book_key != ''"), ["book_key"], first_seq="min(seq)")
-        queue.append(absent_from(queue, catalog.unknown(found)))
+        queued = queue.pinned()
+        queued.append(queued.unknown(catalog.unknown(found)))
 
     return for_each_batch(listing_pages, step, checkpoint)
 
 
+def _until_stored(job: Callable, *arguments: object) -> None:
+    """Each failure means that another load has succeeded, so the catalog is never stuck."""
+    while True:
+        with suppress(OverlappingLoad):
+            job(*arguments)
+            return
+
+
 def _refuse_clearing(load: Load) -> None:
     if load.clear:
         raise ValueError("A stream cannot clear the catalog: every batch would replace the last")

@@ -1,86 +1,70 @@
-"""Links and pages that wait for each other, in Parquet tables beside a stream's checkpoint.
+"""Links and pages that wait for each other in Spark's state store.
 
-Either may wait for ever. A join of the two streams would hold all HTML in the state store, and pair
-each link of a promoted book with each of its pages. Here a narrow table has one row per waiting
-key, and a batch looks up and rewrites only the buckets of the keys that it brings. Every step may
-be repeated, so a batch can be replayed from any point.
+Either may wait for ever. A join of the two streams would hold all HTML in the state, and pair each
+link of a promoted book with each of its pages. An aggregation combines them before its shuffle, and
+keeps one narrow row per key: whether it was linked, and the address of its first usable page. A
+batch reads and writes the rows of its own keys only, however many others wait.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-
-from shelfmill.operators.joins import prefiltered
-from shelfmill.operators.pages import first_book_pages
+from pyspark.sql import DataFrame
+
+from shelfmill.functions.sql import listed, once
+from shelfmill.operators.page_index import ADDRESS, addressed
+from shelfmill.operators.pages import (
+    is_blocked,
+    read_cards,
+    resolved_links,
+    with_book_key,
+    with_listing,
+)
 from shelfmill.operators.relational import aggregate, extend, project, stack
-from shelfmill.runtime import fits_broadcast, materialize, together
-from shelfmill.sources.catalog import Catalog
-from shelfmill.sources.folders import OutputFolder
-from shelfmill.sources.keyed_table import KeyedTable
+from shelfmill.shop import Shop
 
-_PENDING = {"book_key": "string", "page_seq": "bigint"}
+_FETCH = ("seq", "url", "fetched_at")
 
 
-class WaitingRoom:
-    """``pending`` has each waiting key: with the ``page_seq`` of its page, or null for its link.
+def match(listing_pages: DataFrame, book_pages: DataFrame, shop: Shop) -> DataFrame:
+    """A stream for update mode, whose batches :func:`ready_pages` and :func:`set_aside` read.
 
-    ``pages`` has the HTML. That of keys which have left is swept out once there are twice as many
-    pages as waiting keys, so each page is rewritten only a few times however long the stream runs.
+    The files of ``book_pages`` must stay where they landed, as waiting pages are not copied.
+    Blocked fetches pass through the aggregation as groups of their own, so that each page is read
+    and tested once.
     """
+    links = resolved_links(read_cards(listing_pages, shop), keep_pages=True)
+    pages = addressed(book_pages)
+    if not set(ADDRESS) <= set(pages.columns):
+        raise ValueError("Book pages can wait only if they arrive as Parquet files")
+    pages = extend(pages.where("html IS NOT NULL"), is_blocked=once(is_blocked(shop)))
+    arrivals = stack(
+        _arrivals(with_book_key(links, "link", shop), "listing", is_linked="true"),
+        _arrivals(
+            with_book_key(pages, "url", shop),
+            "book",
+            page=f"struct(seq AS page_seq, {listed(ADDRESS)})",
+        ),
+    )
+    state = {"is_linked": "bool_or(is_linked)", "page": "min(page)"}
+    return aggregate(arrivals, ["book_key", "blocked"], **state)
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
-        self._spark, self._catalog = spark, catalog
-        self.pending = KeyedTable(OutputFolder(spark, f"{folder}/pending"), _PENDING)
-        self.pages = KeyedTable(
-            OutputFolder(spark, f"{folder}/pages"), {**_PENDING, "html": "string"}
-        )
-
-    def match(self, links: DataFrame, pages: DataFrame, store: Callable[[DataFrame], None]) -> None:
-        """Have ``store`` take the first page of each new book that is now linked and fetched.
-
-        ``links`` has the ``book_key`` of a batch's links, and ``pages`` its usable book pages.
-        Whatever else concerns a book that the catalog lacks stays here.
-        """
-        arrivals = stack(extend(links, is_linked="true"), project(pages, "book_key", "page_seq"))
-        arrived = materialize(_merged(arrivals))
-        waiting = extend(self.pending.near(arrived), is_linked="page_seq IS NULL")
-        met = _merged(stack(arrived, waiting.join(arrived, "book_key", "semi")))
-        unstored = materialize(self._catalog.unknown(met))
-        complete = project(unstored.where("is_linked AND page_seq IS NOT NULL"), *_PENDING)
-        unlinked = project(unstored.where("NOT is_linked"), *_PENDING)
-        held = self._held(complete)
-        together(
-            self._spark,
-            lambda: store(_pages_at(complete, pages, held)),
-            lambda: self.pages.append(_pages_at(unlinked, pages)),
-        )
-        staying = unstored.where("NOT is_linked OR page_seq IS NULL")
-        self.pending.revise(
-            arrived, lambda rows: stack(rows.join(arrived, "book_key", "anti"), staying)
-        )
-        self._sweep()
-
-    def _held(self, wanted: DataFrame) -> DataFrame:
-        """Pages are stored as they come, so a range of ``page_seq`` skips most of the files."""
-        if fits_broadcast(held := self.pages.read()):
-            return held
-        first, last = aggregate(wanted, first="min(page_seq)", last="max(page_seq)").collect()[0]
-        held = self.pages.near(wanted)
-        return held.where(held["page_seq"].between(first, last))
 
-    def _sweep(self) -> None:
-        if self.pages.n_rows() > 2 * self.pending.n_rows():
-            waiting = self.pending.replace(self._catalog.unknown(self.pending.read()))
-            self.pages.replace(_pages_at(waiting, self.pages.read()))
+def ready_pages(batch: DataFrame) -> DataFrame:
+    """The first page's address for each key of a materialized batch that is linked and fetched."""
+    return batch.where("is_linked AND page IS NOT NULL").selectExpr("book_key", "page.*")
 
 
-def _merged(rows: DataFrame) -> DataFrame:
-    return aggregate(
-        rows, ["book_key"], is_linked="bool_or(is_linked) IS TRUE", page_seq="min(page_seq)"
+def set_aside(batch: DataFrame, shop: Shop) -> dict[str, DataFrame]:
+    """The blocked fetches of a materialized batch, as tables for the audit."""
+    listings, pages = (
+        batch.where(f"blocked.kind = '{kind}'").selectExpr("blocked.*").drop("kind")
+        for kind in ("listing", "book")
     )
+    return {"blocked_listing_pages": with_listing(listings, shop), "blocked_book_pages": pages}
 
 
-def _pages_at(wanted: DataFrame, *tables: DataFrame) -> DataFrame:
-    """The page with each wanted ``book_key`` and ``page_seq``, where it is that key's first."""
-    firsts = first_book_pages(prefiltered(stack(*tables), wanted))
-    return firsts.join(wanted, list(_PENDING), "semi")
+def _arrivals(fetches: DataFrame, kind: str, **news: str) -> DataFrame:
+    return project(
+        fetches.where("is_blocked OR book_key IS NOT NULL"),
+        book_key="if(is_blocked, NULL, book_key)",
+        blocked=f"if(is_blocked, struct('{kind}' AS kind, {listed(_FETCH)}), NULL)",
+        **news,
+    )

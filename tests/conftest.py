@@ -11,7 +11,9 @@ from tests import awkward_shop
 from tests.support import QueryRuns, frame, write_tables
 
 # Tiny inputs never repay the optimizing compiler, a concurrent garbage collector or RocksDB.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+)
 IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 

@@ -13,7 +13,7 @@ import numpy as np
 
 from shelfmill.operators.records import SCRAPED_COLUMNS
 from shelfmill.queries import cleaning_sql, dumps_sql
-from shelfmill.queries.collection import DRIFTED_TYPES
+from shelfmill.queries.collection import DRIFTED_TYPES, NESTED_OVERRIDES
 from shelfmill.schema import BOOK_FIELDS, VALUE_FIELDS
 from shelfmill.sources.collection import LEGACY_MEMBERS
 from tests import plain_html
@@ -296,6 +296,94 @@ def migrate_collection(data_dir):
     return rows
 
 
+def nodes_of(value, pointer="", place=()):
+    """``(pointer, place, value)`` of everything inside a value. Any index is None in a place."""
+    if isinstance(value, (dict, list)):
+        for step, inner in value.items() if isinstance(value, dict) else enumerate(value):
+            escaped = str(step).replace("~", "~0").replace("/", "~1")
+            at = f"{pointer}/{escaped}", (*place, step if isinstance(step, str) else None)
+            yield *at, inner
+            yield from nodes_of(inner, *at)
+
+
+def nested_scalars(documents, overrides):
+    names = {dict: "object", list: "array", str: "string", bool: "boolean"}
+    nodes = [(n, *node) for n, one in documents for node in nodes_of(one) if node[2] is not None]
+    kinds, rows = defaultdict(set), []
+    for _, _, place, value in nodes:
+        number = "double" if fitting(value, "bigint") is None else "bigint"
+        kinds[place].add(names.get(type(value), number))
+    types = {
+        place: max(seen) if len(seen) == 1 or seen == {"bigint", "double"} else "mixed"
+        for place, seen in kinds.items()
+    }
+    overridden = {tuple(path.split(".")): kind for path, kind in overrides.items()}
+    for storage_id, pointer, place, value in nodes:
+        chain = []
+        for above in (place[:depth] for depth in range(1, len(place) + 1)):
+            chain.append(overridden.get(above, types[above]))
+            if above in overridden:
+                value = fitting(value, chain[-1]) if above == place else None
+            if chain[-1] == "mixed":
+                break
+        slots = [fitting(value, "string"), fitting(value, "double")]
+        slots.append(value if isinstance(value, bool) else None)
+        if slots != [None] * 3:
+            rows.append((storage_id, pointer, chain, *slots))
+    return rows
+
+
+def scan_nested_collection(data_dir):
+    return nested_scalars(collection_documents(data_dir), NESTED_OVERRIDES)
+
+
+def restore_and_export_whole_records(data_dir):
+    frames = run_sql(data_dir, dumps_sql.VALIDATE_DUMPS)
+    sound = {frame["dump_id"] for frame in frames if frame["is_sound"]}
+    uploads = [(one["book_key"], one) for dump, _, one in dump_documents(data_dir) if dump in sound]
+    stored = [(one["key"], one) for _, one in collection_documents(data_dir)]
+    kinds = {str: "string", bool: "boolean", int: "integer", float: "float"}
+    kinds |= {list: "array", dict: "object", type(None): "null"}
+    rows = []
+    for source, records in {"uploads": uploads, "collection": stored}.items():
+        firsts = {}
+        for key, record in records:
+            firsts.setdefault(key, record)
+        for number, (key, record) in enumerate(firsts.items(), 1):
+            for pointer, _, value in nodes_of(record):
+                kind = kinds[type(value)]
+                text = json.dumps(value) if isinstance(value, int) else fitting(value, "string")
+                if kind not in ("array", "object") or not value:
+                    fraction = value if kind == "float" else None
+                    rows.append((source, number, key, pointer, kind, text, fraction))
+    return rows
+
+
+def refreshed_documents(data_dir):
+    """The rows of ``refresh_collection_in_place``, with each new text as what it decodes to."""
+    fresh = {r["book_key"]: r for r in page_records(data_dir) if r["book_name"] is not None}
+    members = {name: LEGACY_MEMBERS.get(name, name) for name in BOOK_FIELDS}
+    books = dict(collection_documents(data_dir))
+
+    def row(action, source_id, book, kept_text=None):
+        if action != "kept":
+            page = fresh[book["key"]]
+            book = {name: value for name, value in book.items() if name not in members.values()}
+            book |= {members[name]: page[name] for name in members if page[name] is not None}
+        title, votes = book.get("book_name"), book.get("votes_count_site")
+        fields = book.get("key"), fitting(title, "string"), fitting(votes, "int")
+        new = None if action == "kept" else book
+        return action, source_id, *fields, sorted(book) or None, kept_text, new
+
+    rows, stored = [], stored_rows(data_dir, "catalog_documents")
+    for storage_id, text in pick(stored, "storage_id", "document"):
+        book = books.get(storage_id, {})
+        action, kept_text = ("updated", None) if book.get("key") in fresh else ("kept", text)
+        rows.append(row(action, storage_id, book, kept_text))
+    new_keys = set(fresh) - {book["key"] for book in books.values()}
+    return rows + [row("inserted", fresh[key]["page_seq"], {"key": key}) for key in new_keys]
+
+
 def report_from_collection(data_dir):
     def column(name):
         member = LEGACY_MEMBERS.get(name, name)

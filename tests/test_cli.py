@@ -71,6 +71,10 @@ def test_documents_are_adopted_or_migrated(spark, tmp_path, run):
     assert shelf(Catalog.at(spark, f"{tmp_path}/catalog")) == [("/b/", None), ("/a/", "a")]
     shown = run("--shop {0}/shop migrate {0}/documents --output {0}/t --override n double")
     assert "n_kept" in shown
+    assert "n: variant" in run("--shop {0}/shop unfold {0}/documents")
+    as_documents = "--catalog {0}/copy --format collection"
+    run("--shop {0}/shop adopt --documents {0}/documents " + as_documents)
+    assert run("--shop {0}/shop count " + as_documents) == "2\n"
     typed = OutputFolder(spark, f"{tmp_path}/t").read("books")
     assert values(typed, "storage_id", "id", "n") == [(3, "/b/", 1.0), (5, "/a/", None)]
 

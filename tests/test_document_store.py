@@ -4,20 +4,39 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    IsNotNull,
     WriterCommitMessage,
 )
 
 from shelfmill.plans import reports
-from shelfmill.plans.collect import ingest_pages
+from shelfmill.plans.collect import ingest_pages, refresh_catalog
 from shelfmill.plans.migration import migrate
+from shelfmill.runtime import setting
 from shelfmill.sources.collection import LEGACY_MEMBERS, Collection
-from shelfmill.sources.document_store import json_catalog, mongodb_catalog
+from shelfmill.sources.document_store import collection_catalog, json_catalog
 from shelfmill.sources.folders import OutputFolder
-from tests.support import book_page, frame, shelf, values
+from shelfmill.sources.mongodb import mongodb_catalog
+from tests.support import book_page, exact_json, frame, shelf, values
+
+# The unfit members and the stray are made up for the tests.
+DRIFTED = [
+    (3, '{"key": "/a/", "volume": 9, "date_site": "x", "series": {"no": 1.50}}'),
+    (4, '{ "key":"/z/", "volume": "x", "author": true, "tags_all": [1], "series": 2 }'),
+    (6, '{"key": "/a/"}'),
+    (9, "a stray"),
+]
+
+
+@pytest.fixture
+def connector(spark):
+    spark.dataSource.register(stand_in_connector())
+    with setting(spark, "spark.sql.python.filterPushdown.enabled", "true"):
+        yield
 
 
 def stand_in_connector():
@@ -25,19 +44,32 @@ def stand_in_connector():
 
     class Collection(DataSourceReader, DataSourceWriter):
         def __init__(self, options, schema):
-            self.folder, self.names = Path(options["connection.uri"]), schema.names
-            self.id_field = options["idFieldList"]
-            self.id_type = str if schema[self.id_field].dataType.typeName() == "string" else int
+            self.folder, self.required = Path(options["connection.uri"]), []
+            self.options, self.schema = options, schema
+
+        def pushFilters(self, filters):
+            self.required = [one.attribute[0] for one in filters if isinstance(one, IsNotNull)]
+            return [one for one in filters if not isinstance(one, IsNotNull)]
+
+        def documents(self):
+            return [json.loads(path.read_text()) for path in sorted(self.folder.glob("*.json"))]
 
         def read(self, partition):
-            for path in self.folder.glob("*.json"):
-                document = json.loads(path.read_text())
-                document[self.id_field] = self.id_type(document[self.id_field])
-                yield tuple(map(document.get, self.names))
+            (self.folder / "required").write_text(" ".join(sorted(self.required)))
+            id_type = str if self.schema["_id"].dataType.typeName() == "string" else int
+            for document in self.documents():
+                document["_id"] = id_type(document["_id"])
+                if None not in map(document.get, self.required):
+                    yield tuple(map(document.get, self.schema.names))
 
         def write(self, iterator):
+            name, updates = self.options["idFieldList"], self.options["operationType"] == "update"
             for row in iterator:
-                (self.folder / f"{row[self.id_field]}.json").write_text(json.dumps(row.asDict()))
+                found = [one for one in self.documents() if updates and one[name] == row[name]]
+                document = (found or [{}])[0] | row.asDict()
+                draft = self.folder / f"{document['_id']}.draft"
+                draft.write_text(json.dumps(document))
+                draft.replace(draft.with_suffix(".json"))
             return WriterCommitMessage()
 
     class Connector(DataSource):
@@ -64,16 +96,14 @@ def ingest_overlapping_pages(spark, load):
     assert shelf(load.catalog) == [("/a/", "a"), ("/b/", "b"), ("/c/", "c")]
 
 
-def test_loads_work_through_a_connector(spark, tmp_path, load):
-    spark.dataSource.register(stand_in_connector())
+def test_loads_work_through_a_connector(spark, tmp_path, load, connector):
     catalog = mongodb_catalog(spark, str(tmp_path), "shop")
     ingest_overlapping_pages(spark, replace(load, catalog=catalog))
     catalog.adopt(catalog.read().where("book_name != 'b'"))
     assert shelf(catalog) == [("/a/", "a"), ("/c/", "c")]
 
 
-def test_a_collection_of_another_application_takes_reports_and_loads(spark, tmp_path, load):
-    spark.dataSource.register(stand_in_connector())
+def test_another_applications_collection_takes_reports_and_loads(spark, tmp_path, load, connector):
     for number, key in [(0xB, "/b/"), (0xA, "/z/")]:
         document = {"_id": f"65e1{number:020x}", "key": key, "date_site": 2020, "volume": 1.5}
         (tmp_path / f"{document['_id']}.json").write_text(json.dumps(document))
@@ -89,6 +119,67 @@ def test_a_collection_of_another_application_takes_reports_and_loads(spark, tmp_
     assert all("key" in json.loads(path.read_text()) for path in tmp_path.glob("*.json"))
 
 
+def test_a_reports_filter_reaches_the_database(spark, tmp_path, connector):
+    for number, author in enumerate(["a", None, "a"]):
+        (tmp_path / f"{number}.json").write_text(json.dumps({"_id": number, "by": author}))
+    books = mongodb_catalog(spark, str(tmp_path), "shop", members={"author": "by"}).read()
+    board = reports.TOP_AUTHORS.tables(books)["leaderboard"]
+    assert values(board, "author", "n_books") == [("a", 2)]
+    assert (tmp_path / "required").read_text() == "by"
+
+
+def test_a_refresh_through_a_connector_writes_only_its_own_documents(spark, tmp_path, connector):
+    for storage_id, (_, text) in zip(["65e1f", 4, 6], DRIFTED):
+        with_id = f'{{"_id": {json.dumps(storage_id)}, {text[1:]}'
+        (tmp_path / f"{storage_id}.json").write_text(with_id)
+    untouched = (tmp_path / "4.json").read_text()
+    as_stored = {"date_release": "string", "volume": "string", "tags_all": "array<int>"}
+    layout = {"members": LEGACY_MEMBERS, "overrides": as_stored, "foreign_ids": True}
+    catalog = mongodb_catalog(spark, str(tmp_path), "shop", **layout)
+    pages = frame(spark, "book_pages", [book_page(1, "/a/", "a"), book_page(2, "/b/", "b")])
+    assert refresh_catalog(pages, catalog).n_rows == 3
+    assert shelf(catalog) == [("/a/", "a"), ("/z/", None), ("/a/", "a"), ("/b/", "b")]
+    assert (tmp_path / "4.json").read_text() == untouched
+    updated = json.loads((tmp_path / "65e1f.json").read_text())
+    assert (updated["series"], updated["volume"]) == ({"no": 1.5}, None)
+
+
+def test_a_collection_is_refreshed_and_loaded_in_place(spark, tmp_path, load):
+    def documents():
+        return values(catalog.table.collection().rows, "storage_id", "document")
+
+    layout = {"members": LEGACY_MEMBERS, "begin_with": frame(spark, "catalog_documents", DRIFTED)}
+    catalog = collection_catalog(spark, f"{tmp_path}/store", **layout)
+    pages = frame(spark, "book_pages", [book_page(n, f"/{t}/", t) for n, t in enumerate("cabzd")])
+    assert refresh_catalog(pages.where("seq < 3"), catalog).n_rows == 4
+    once = documents()
+    assert (once[1], once[3], once[2][0]) == (DRIFTED[1], DRIFTED[3], 6)
+    assert exact_json(once[0][1]) == {"key": "/a/", "book_name": "a", "series": {"no": b"1.50"}}
+    assert [text for _, text in once[4:]] == [f'{{"key":"/{t}/","book_name":"{t}"}}' for t in "cb"]
+
+    catalog = collection_catalog(spark, f"{tmp_path}/store", **layout)
+    refresh_catalog(pages.where("seq < 3"), catalog)
+    assert ingest_pages(pages, replace(load, catalog=catalog)).n_rows == 1
+    catalog.merge_files()
+    assert documents()[:-1] == once
+    catalog.compact()
+    assert documents()[:-1] == once[:2] + once[3:]
+
+
+def test_a_refresh_of_json_lines_neither_rewrites_nor_coerces_other_books(spark, tmp_path):
+    books = Collection(frame(spark, "catalog_documents", DRIFTED[:2]), LEGACY_MEMBERS).books()
+    catalog = json_catalog(spark, str(tmp_path), members=LEGACY_MEMBERS).adopt(books)
+    refresh_catalog(frame(spark, "book_pages", [book_page(1, "/a/", "a")]), catalog)
+    (revised,) = filter(None, (path.read_text() for path in tmp_path.glob("load=*1/part-*")))
+    assert exact_json(revised).items() >= {"seq": b"3", "book_name": "a"}.items()
+    (_, untouched) = values(catalog.table.collection().rows, "seq", "document")[1]
+    assert exact_json(untouched) == exact_json(DRIFTED[1][1]) | {"seq": b"4"}
+    assert values(catalog.read(), "seq", "author", "tags_all", "other_members") == [
+        (3, None, None, '{"series":{"no":1.50}}'),
+        (4, None, None, '{"series":2}'),
+    ]
+
+
 def test_documents_as_text_are_typed_overridden_and_sorted_from_strays(spark, tmp_path):
     rows = [
         (7, '{"key": "/a/", "volume": 1.5, "date_site": 2020, "crawl": {"page": 3}, "age": "6"}'),
@@ -115,6 +206,6 @@ def test_documents_as_text_are_typed_overridden_and_sorted_from_strays(spark, tm
 def test_json_documents_are_sparse_and_batched(spark, tmp_path, load):
     catalog = json_catalog(spark, f"{tmp_path}/store", batch_size=1)
     ingest_overlapping_pages(spark, replace(load, catalog=catalog))
-    batches = [path.read_text() for path in tmp_path.glob("store/**/*.json")]
+    batches = [path.read_text() for path in tmp_path.glob("store/**/part-*")]
     members = [sorted(json.loads(batch)) for batch in batches if batch]
     assert members == [["book_key", "book_name", "page_seq", "parse_errors", "seq"]] * 3

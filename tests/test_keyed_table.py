@@ -1,85 +1,124 @@
-"""What a small change to a large table reads and writes."""
+"""What a change to a large table reads and writes, and what happens when two of them overlap."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 
-from shelfmill.runtime import materialize
-from shelfmill.sources import keyed_table
+from shelfmill.plans import collect
+from shelfmill.runtime import materialize, setting
+from shelfmill.sources import keyed_table, loaded_table
+from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import OutputFolder
-from tests.support import frame, plan_of, values
+from shelfmill.sources.loaded_table import OverlappingLoad
+from tests.support import book_page, frame, plan_of, shelf, values
 
 N_BOOKS = 20_000
 
 
 @pytest.fixture
-def catalog(spark, load):
+def catalog(spark, tmp_path):
     books = spark.range(N_BOOKS).selectExpr("id AS seq", "string(id) AS book_key")
-    return load.catalog.adopt(books)
+    return Catalog.at(spark, f"{tmp_path}/a catalog").adopt(books)
 
 
 def records(spark, *rows):
     return materialize(frame(spark, {"book_key": "string", "book_name": "string"}, rows))
 
 
-def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, catalog, no_broadcasts):
-    asked = records(spark, ("17",), ("new",))
-    near = catalog.table.near(asked)
-    assert "PushedFilters: [In(key_bucket" in plan_of(near)
-    assert "17" in values(near, "book_key") and near.count() < 40
-    assert values(catalog.unknown(asked), "book_key") == ["new"]
+def test_a_few_keys_are_looked_up_in_their_own_buckets(spark, catalog, no_broadcasts):
+    unknown = catalog.unknown(records(spark, ("17",), ("new",)))
+    assert re.search(r"In\(book_key, \[17,new\]\).*BucketsCount: [12] out", plan_of(unknown))
+    assert values(unknown, "book_key") == ["new"]
+
+
+@pytest.mark.parametrize("n_asked", [50, 10_000, 200_000])
+def test_stored_keys_are_never_shuffled(spark, catalog, no_broadcasts, n_asked):
+    asked = spark.range(n_asked).selectExpr("string(7 * id) AS book_key").distinct()
+    with setting(spark, "spark.sql.shuffle.partitions", "9"):
+        unknown = catalog.unknown(asked)
+        assert unknown.count() == sum(7 * n >= N_BOOKS for n in range(n_asked))
+        stored_side = plan_of(unknown).split("Scan ExistingRDD")[1]
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+
+
+def test_the_index_has_a_hot_key_once_and_gets_more_buckets_as_it_grows(spark, catalog):
+    more = spark.range(N_BOOKS, 3 * N_BOOKS).selectExpr("id AS seq", "'hot' AS book_key")
+    with patch.object(keyed_table, "KEYS_PER_BUCKET", 5000):
+        catalog.store(more)
+    index = spark.read.parquet(f"{catalog.table.path}/load=0000000001/_keys/part-*")
+    assert (len(index.inputFiles()), index.count()) == (12, N_BOOKS + 1)
+    assert values(catalog.unknown(records(spark, ("hot",), ("3",), ("x",))), "book_key") == ["x"]
 
 
 def test_numbering_new_books_reads_no_stored_row(spark, catalog):
     numbered = catalog.numbered(records(spark, ("new",)), ["book_key"])
     assert numbered.inputFiles() == [] and "FileScan" not in plan_of(numbered)
-    assert values(catalog.store(numbered), "seq")[0] >= N_BOOKS
+    assert values(catalog.store(numbered).rows, "seq")[0] >= N_BOOKS
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, catalog):
-    before = set(catalog.read().inputFiles())
+def test_upserts_write_their_own_rows_and_the_latest_counts(spark, catalog):
+    before = catalog.read()
     for title in ("first", "second"):
         catalog.upsert(records(spark, ("17", title), (title, title)), ["book_key"])
-    after = set(catalog.read().inputFiles())
-    assert before < after and spark.read.parquet(*after - before).count() < 80
-    assert catalog.read().count() == catalog.table.n_rows() == N_BOOKS + 2
+    old, new = set(before.inputFiles()), set(catalog.read().inputFiles())
+    assert old < new and spark.read.parquet(catalog.table.path).where("load > 0").count() == 4
+    assert (before.count(), catalog.read().count()) == (N_BOOKS, N_BOOKS + 2)
     titled = values(catalog.read().dropna(subset="book_name"), "seq", "book_key", "book_name")
     assert [row[1:] for row in titled] == [("17", "second"), ("first",) * 2, ("second",) * 2]
+    assert "Exchange hashpartitioning" not in plan_of(catalog.read())
+
+
+@pytest.mark.parametrize("n_changed", [1500, 9000])
+def test_large_upserts_keep_every_other_row(spark, catalog, no_broadcasts, n_changed):
+    changed = records(spark, *((str(2 * n), "new") for n in range(n_changed)))
+    assert catalog.upsert(changed, ["book_key"]).n_rows == n_changed
+    assert spark.read.parquet(catalog.table.path).count() == N_BOOKS + n_changed
+    expected = [(n, "new" if n % 2 == 0 and n < 2 * n_changed else None) for n in range(N_BOOKS)]
+    assert values(catalog.read(), "seq", "book_name") == expected
 
 
-def test_small_files_are_merged_without_changing_a_row(spark, load):
-    catalog, expected = load.catalog, [(100, "/old/")]
-    with patch.object(keyed_table, "MAX_WRITES", 4):
-        for seq in range(101, 107):
-            expected.append((seq, "/repeated/"))
-            catalog.store(frame(spark, "books", expected[-1:]))
+def test_loads_and_revisions_are_merged_without_changing_a_row(spark, load):
+    catalog, expected = load.catalog, [(100, "/old/", "new")]
+    for seq in (101, 102):
+        expected.append((seq, "/repeated/", None))
+        catalog.store(frame(spark, "books", expected[-1:]))
+    catalog.upsert(records(spark, ("/old/", "new")), ["book_key"])
     files = catalog.read().inputFiles()
-    assert len(files) <= 4 and values(catalog.read(), "seq", "book_key") == expected
-    assert not any(folder in file for folder in catalog.table.superseded() for file in files)
+    assert catalog.store(frame(spark, "books", [])).n_rows == 0
+    assert catalog.table.superseded() == [] and set(catalog.read().inputFiles()) == set(files)
 
     catalog.merge_files()
-    assert len(catalog.read().inputFiles()) == 1
-    assert values(catalog.read(), "seq", "book_key") == expected
+    assert len(catalog.read().inputFiles()) == 1 and "Join" not in plan_of(catalog.read())
+    assert values(catalog.read(), "seq", "book_key", "book_name") == expected
     assert all(any(folder in file for folder in catalog.table.superseded()) for file in files)
 
 
-def test_a_long_stream_rewrites_each_row_only_a_few_times():
-    sizes, n_rewritten, n_batches = [], 0, 100_000
-    for _ in range(n_batches):
-        if len(sizes) >= keyed_table.MAX_WRITES:
-            n_merged = keyed_table.worth_merging(sizes)
-            sizes[:n_merged] = [sum(sizes[:n_merged])]
-            n_rewritten += sizes[0]
-        sizes = sorted([1, *sizes])
-    assert n_rewritten < 10 * n_batches
+@pytest.mark.parametrize("sees_the_winner", [True, False])
+def test_of_two_overlapping_loads_one_fails_and_can_be_run_again(spark, load, sees_the_winner):
+    first, second = (frame(spark, "book_pages", [book_page(1, f"/{t}/", t)]) for t in "ab")
+    slow = load.begin()
+    assert collect.ingest_pages(first, load).n_rows == 1
+    with patch.object(loaded_table, "exists", return_value=sees_the_winner):
+        with pytest.raises(OverlappingLoad):
+            collect.ingest_pages(second, slow)
+    assert shelf(load.catalog)[1:] == [("/a/", "a")]
+    assert collect.ingest_pages(second, load).n_rows == 1
+    assert shelf(load.catalog)[1:] == [("/a/", "a"), ("/b/", "b")]
 
 
-@pytest.mark.parametrize("n_changed", [1500, 9000])
-def test_large_upserts_keep_every_other_row(spark, catalog, n_changed):
-    changed = records(spark, *((str(2 * n), "new") for n in range(n_changed)))
-    catalog.upsert(changed, ["book_key"])
-    expected = [(n, "new" if n % 2 == 0 and n < 2 * n_changed else None) for n in range(N_BOOKS)]
-    assert values(catalog.read(), "seq", "book_name") == expected
+def test_a_rewrite_cannot_hide_a_load_that_it_has_not_read(spark, load):
+    slow = load.catalog.pinned()
+    load.catalog.store(frame(spark, "books", [(101, "/a/")]))
+    with pytest.raises(OverlappingLoad):
+        slow.compact()
+    assert values(load.catalog.read(), "seq") == [100, 101]
+
+
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_catalog(spark, tmp_path):
+    (tmp_path / "rows").mkdir()
+    with pytest.raises(FileExistsError):
+        Catalog.at(spark, str(tmp_path)).read()
 
 
 def test_the_current_version_is_found_without_a_listing_unless_a_write_crashed(spark, tmp_path):

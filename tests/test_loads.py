@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 from shelfmill.operators.pages import PageRange
 from shelfmill.operators.records import parse_pages
 from shelfmill.plans import collect
+from shelfmill.plans.progress import Progress
 from shelfmill.plans.restore import restore_dumps
-from shelfmill.plans.resumable import Progress, collect_resumably
+from shelfmill.plans.resumable import collect_resumably
 from shelfmill.queries import dumps as dump_queries
 from shelfmill.runtime import setting
 from shelfmill.shop import Shop
@@ -59,7 +60,7 @@ def link_lines(spark, *files):
 
 
 def test_ingest_appends_in_fetch_order_and_only_once(pages, load):
-    assert [collect.ingest_pages(pages, load).count() for _ in range(2)] == [2, 0]
+    assert [collect.ingest_pages(pages, load).n_rows for _ in range(2)] == [2, 0]
     assert shelf(load.catalog) == [OLD, ("/z/", "z"), ("/a/", "a")]
     assert values(load.audit.read("blocked_book_pages"), "seq", "url") == [(1, f"{BASE}/z/")]
 
@@ -74,7 +75,7 @@ def test_ingest_creates_a_missing_catalog_and_clears_on_request(spark, tmp_path,
 def test_unreadable_values_are_recorded_unless_the_load_is_strict(pages, load):
     unreadable, strict = pages.where("seq = 7"), replace(load, strict=True)
     # The page of a known book is not even parsed.
-    assert collect.ingest_pages(unreadable, strict).count() == 0
+    assert collect.ingest_pages(unreadable, strict).n_rows == 0
     with pytest.raises(PySparkException, match="Unreadable citations"):
         collect.ingest_pages(unreadable, replace(strict, clear=True))
     assert shelf(load.catalog) == [OLD]
@@ -86,7 +87,7 @@ def test_a_listing_is_collected_in_link_order_within_its_range(spark, pages, loa
     rows = [listing_page(1, 3, "/z/"), listing_page(2, 2, "/a/", "/old/", "/unfetched/")]
     listings = frame(spark, "listing_pages", [*rows, (3, f"{BASE}/new/page-1/", CAPTCHA)])
     ranges = [PageRange("new", 3, 3), PageRange("new"), PageRange("new")]
-    added = [collect.collect_listing(listings, pages, load, one).count() for one in ranges]
+    added = [collect.collect_listing(listings, pages, load, one).n_rows for one in ranges]
     assert added == [0, 2, 0]
     assert shelf(load.catalog) == [OLD, ("/a/", "a"), ("/z/", "z")]
     assert values(load.audit.read("blocked_listing_pages"), "seq") == [3]
@@ -95,7 +96,7 @@ def test_a_listing_is_collected_in_link_order_within_its_range(spark, pages, loa
 def test_uploads_that_are_not_text_are_rejected(spark, pages, load):
     files = frame(spark, "link_files", [(0, "text/csv"), (1, None), (2, "text/plain", -1, "1")])
     lines = link_lines(spark, ["/z/"], ["/z/"], ["/z/", "/a/"])
-    added = [collect.collect_link_files(files, lines, pages, load).count() for _ in range(2)]
+    added = [collect.collect_link_files(files, lines, pages, load).n_rows for _ in range(2)]
     assert added == [1, 0]
     assert shelf(load.catalog) == [OLD, ("/a/", "a")]
     assert values(load.audit.read("rejected_uploads"), "file_id") == [0, 1]
@@ -147,7 +148,7 @@ def test_small_loads_into_a_large_catalog_find_their_keys(spark, pages, load):
     keys = "if(id = 7, '/z/', sha2(string(id), 256)) AS book_key"
     load.catalog.adopt(spark.range(20_000).selectExpr("id AS seq", keys))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2000"):
-        assert collect.ingest_pages(pages, load).count() == 2
+        assert collect.ingest_pages(pages, load).n_rows == 2
         collect.refresh_catalog(pages, load.catalog)
     stored = shelf(load.catalog)
     assert (len(stored), stored[7]) == (20_002, ("/z/", "z again"))
@@ -179,7 +180,7 @@ def test_refresh_parses_one_page_per_book_unless_it_has_no_title(spark, pages, l
 
 def test_restore_merges_sound_dumps_and_reports_the_rest(spark, load):
     lines = dump_lines(spark, ["[", '{"count": 1},', '{"book_key": "/unfinished/"}'], DUMP)
-    assert [restore_dumps(lines, load).count() for _ in range(2)] == [2, 0]
+    assert [restore_dumps(lines, load).n_rows for _ in range(2)] == [2, 0]
     assert shelf(load.catalog) == [OLD, ("/z/", "first"), ("/a/", None)]
     assert values(load.audit.read("rejected_dumps"), "dump_id") == [0]
     assert values(load.audit.read("wrong_counts"), "declared_count", "n_records") == [(9, 6)]
@@ -239,7 +240,7 @@ def test_another_shop_has_its_own_addresses_and_member_names(spark, tmp_path, lo
     write_dump(load.catalog.read(), f"{tmp_path}/dump", shop)
     lines = read_dumps(spark, f"{tmp_path}/dump")
     assert '{"id":"/a/","t":"a"}' in values(lines, "line_text")
-    assert restore_dumps(lines, replace(load, clear=True)).count() == 2
+    assert restore_dumps(lines, replace(load, clear=True)).n_rows == 2
     assert shelf(load.catalog) == [OLD, ("/a/", "a")]
 
 

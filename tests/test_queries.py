@@ -36,6 +36,12 @@ def test_parsed_records_have_all_fields_right(dataset):
     assert_same_rows(parsed, plain_queries.typed_page_fields(dataset.folder))
 
 
+def test_refreshed_documents_have_new_fields_and_their_other_members(dataset):
+    rows = dataset.rows(QUERIES["refresh_collection_in_place"])
+    decoded = [row | {"new_text": json.loads(row["new_text"] or "null")} for row in rows]
+    assert_same_rows(decoded, plain_queries.refreshed_documents(dataset.folder))
+
+
 def test_exported_lines_are_the_catalog_as_json(dataset):
     lines = sorted(dataset.rows(QUERIES["export_dump"]), key=lambda line: line["line_no"])
     books = sorted(stored_rows(dataset.folder, "books"), key=lambda book: book.pop("seq"))

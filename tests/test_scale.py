@@ -41,7 +41,7 @@ def test_filters_do_not_repeat_the_parsing(spark, sample_dir):
     ("module", "job", "reader", "table", "wide"),
     [
         (collect, "ingest_pages", "parse_pages", "book_pages", "html"),
-        (restore, "restore_records", "decode", "dump_lines", "line_text"),
+        (restore, "restore_records", "decode_whole", "dump_lines", "line_text"),
     ],
 )
 def test_text_of_known_books_is_dropped_at_its_scan(

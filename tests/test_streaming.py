@@ -8,15 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmill.plans.load import Load
 from shelfmill.plans.reports import RATINGS
 from shelfmill.runtime import setting
 from shelfmill.session import SETTINGS
 from shelfmill.sources.folders import OutputFolder
-from shelfmill.sources.keyed_table import KeyedTable
 from shelfmill.sources.tables import read_stream
 from shelfmill.streaming import loads, monitors
 from shelfmill.streaming.batches import drain, run_one_batch
-from shelfmill.streaming.waiting_room import WaitingRoom
 from tests.support import (
     BASE,
     CAPTCHA,
@@ -113,29 +112,60 @@ def test_links_and_pages_wait_for_each_other_across_restarts(feed, load):
     assert shelf(load.catalog) == [OLD, ("/early/", "first"), ("/late/", "late")]
 
 
-def test_over_many_batches_only_the_unmatched_wait(spark, feed, load):
+def test_over_many_batches_and_a_crash_each_match_is_stored_at_once(feed, load):
     def arrive(table, number, rows):
         pq.write_table(arrow_table(table, rows), feed.folder / f"{table}/{number}.parquet")
 
     streams = feed.stream("listing_pages"), feed.stream("book_pages")
-    room = WaitingRoom(spark, feed.checkpoint, load.catalog)
-    linked, fetched = {"/old/"}, {"/old/"}
+    linked, fetched = set(), set()
     for number in range(10):
         links = [f"/early{number - 1}/"] * bool(number) + [f"/late{number}/", "/old/"]
         pages = [f"/early{number}/", *[f"/late{number - 1}/"] * bool(number), "/early0/"]
         arrive("listing_pages", number, [listing_page(number, 1, *links)])
         arrive("book_pages", number, [book_page(9 * number + i, k, k) for i, k in enumerate(pages)])
         if number == 4:
-            # The books of this batch are stored, but their keys do not get to leave the room.
-            with patch.object(KeyedTable, "revise", side_effect=OSError("lost")):
+            # The books of this batch are stored, but the batch does not get to finish.
+            with patch.object(OutputFolder, "publish", side_effect=OSError("lost")):
                 with pytest.raises(StreamingQueryException, match="lost"):
                     drain(loads.collect_listing(*streams, load, feed.checkpoint))
         drain(loads.collect_listing(*streams, load, feed.checkpoint))
         linked.update(links)
         fetched.update(pages)
-        assert values(room.pending.read(), "book_key") == sorted(linked ^ fetched)
-    assert sorted(shelf(load.catalog)[1:]) == [(key, key) for key in sorted(linked & fetched)][:-1]
-    assert room.pages.read().count() <= 4
+        assert sorted(shelf(load.catalog)[1:]) == [(key, key) for key in sorted(linked & fetched)]
+
+
+def test_a_batch_writes_the_same_state_however_many_keys_wait_and_no_html(spark, feed, load):
+    streams = feed.stream("listing_pages"), feed.stream("book_pages")
+    blocked = [(1, f"{BASE}/new/page-2/", CAPTCHA)]
+    pq.write_table(arrow_table("listing_pages", blocked), feed.folder / "listing_pages/0.parquet")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    for number, (n_pages, n_chars) in enumerate([(1000, 5000), (50_000, 1), (1000, 5000)]):
+        pages = [book_page(n, f"/{number}/{n}/", "x" * n_chars) for n in range(n_pages)] + blocked
+        pq.write_table(arrow_table("book_pages", pages), feed.folder / f"book_pages/{number}")
+        with setting(spark, store, SETTINGS[store]):
+            drain(loads.collect_listing(*streams, load, feed.checkpoint))
+    first, _, last = (
+        sum(file.stat().st_size for file in feed.folder.glob(f"checkpoint/state/**/{n}.changelog"))
+        for n in (1, 2, 3)
+    )
+    assert 0 < last < 1.2 * first < 100_000
+    audit = load.for_batch(0).audit
+    assert values(audit.read("blocked_listing_pages", 0), "seq", "page_number") == [(1, 2)]
+    assert values(audit.read("blocked_book_pages", 0), "seq", "url") == [blocked[0][:2]]
+
+
+def test_a_batch_that_another_load_overtakes_is_done_again(spark, feed, load):
+    def overtaken(*arguments):
+        while rivals:
+            load.catalog.store(frame(spark, "books", [rivals.pop()]))
+        return commit(*arguments)
+
+    rivals, commit = [{"seq": 101, "book_key": "/a/", "book_name": "rival"}], Load.commit
+    pages = [book_page(1, "/a/", "a"), book_page(2, "/b/", "b")]
+    with patch.object(Load, "commit", overtaken):
+        writer = loads.ingest_pages(feed.stream("book_pages"), load, feed.checkpoint)
+        feed.run(writer, {"book_pages": pages})
+    assert shelf(load.catalog) == [OLD, ("/a/", "rival"), ("/b/", "b")]
 
 
 def test_each_unknown_link_is_queued_once(spark, feed, load):
