@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmill.operators.dedup import first_per_key, unknown_to
+from shelfmill.operators.dedup import unknown_to
 from shelfmill.operators.joins import lookup
 from shelfmill.operators.ranking import with_row_number
 from shelfmill.operators.relational import aggregate, conform, extend, project, stack
@@ -21,6 +22,10 @@ from shelfmill.sources.loaded_table import Written
 # Documents of another application are numbered from here, so they come before all later loads.
 _FIRST_FOREIGN_SEQ = -(2**62)
 _IS_FOREIGN = f"seq < {_FIRST_FOREIGN_SEQ // 2}"
+_HAS_OWN_ID = "try_cast(seq AS bigint) IS NOT NULL"
+
+# An ObjectId reaches Spark as its hex digits, and is found again only by its extended JSON.
+_AS_STORED = r"""regexp_replace(foreign_id, '^[0-9a-f]{24}$', '{"\\$oid": "$0"}')"""
 
 
 @dataclass(frozen=True)
@@ -41,13 +46,10 @@ class MongoTable:
         return self
 
     def read(self) -> DataFrame:
-        rows = self._scan()
         if not self.foreign_ids:
-            return rows
-        is_own = "try_cast(seq AS bigint) IS NOT NULL"
-        foreign = with_row_number(rows.where(f"NOT {is_own}"), ["seq"], "_place").drop("seq")
-        foreign = extend(foreign, seq=f"{_FIRST_FOREIGN_SEQ} + _place")
-        return stack(conform(rows.where(is_own), self.columns), conform(foreign, self.columns))
+            return self._scan()
+        parts = self._scan().where(_HAS_OWN_ID), self._foreign_documents()
+        return stack(*(conform(part, self.columns) for part in parts))
 
     def next_seq(self) -> int:
         highest = "max(try_cast(seq AS bigint))"
@@ -77,12 +79,17 @@ class MongoTable:
         fields = settled.drop("other_members")
         self._save(fields.where(f"NOT {_IS_FOREIGN}"), "append", **update)
         if self.foreign_ids:
-            # Such an id reaches Spark as text, and would not be found again as that.
-            by_key = {"idFieldList": self._member("book_key"), "upsertDocument": "false"}
-            foreign = first_per_key(fields.where(_IS_FOREIGN), ["book_key"], ["seq"])
-            self._save(foreign.drop("seq"), "append", **update, **by_key)
+            ids = project(self._foreign_documents(), "seq", "foreign_id")
+            foreign = materialize(fields.join(ids, "seq").withColumn("seq", F.expr(_AS_STORED)))
+            options = {"convertJson": "objectOrArrayOnly", "upsertDocument": "false"}
+            self._save(foreign.drop("foreign_id"), "append", **update, **options)
         return Written(settled, settled.count())
 
+    def _foreign_documents(self) -> DataFrame:
+        rows = self._scan().where(f"NOT {_HAS_OWN_ID}").withColumnRenamed("seq", "foreign_id")
+        placed = with_row_number(rows, ["foreign_id"], "_place")
+        return extend(placed, seq=f"{_FIRST_FOREIGN_SEQ} + _place")
+
     def _member(self, column: str) -> str:
         return "_id" if column == "seq" else self.members.get(column, column)
 
@@ -120,9 +127,9 @@ def mongodb_catalog(
 
     ``seq`` is stored as ``_id``, and documents are upserted by it in batches, so a retried task
     stores nothing twice. A refresh updates only the documents of its keys, and a field that a page
-    lacks becomes null there. Of another application's documents it updates one per key. Clearing
-    and compacting rewrite the collection, and keep no member that is not a column of the catalog.
-    Nothing here keeps a second writer out.
+    lacks becomes null there. Under a foreign id, a text that is itself a JSON object or array is
+    stored as one. Clearing and compacting rewrite the collection, and keep no member that is not a
+    column of the catalog. Nothing here keeps a second writer out.
     """
     options = {
         "connection.uri": uri,

@@ -64,9 +64,11 @@ def stand_in_connector():
 
         def write(self, iterator):
             name, updates = self.options["idFieldList"], self.options["operationType"] == "update"
-            for row in iterator:
+            for row in (row.asDict() for row in iterator):
+                if "convertJson" in self.options:
+                    row[name] = json.loads(row[name])["$oid"]
                 found = [one for one in self.documents() if updates and one[name] == row[name]]
-                document = (found or [{}])[0] | row.asDict()
+                document = (found or [{}])[0] | row
                 draft = self.folder / f"{document['_id']}.draft"
                 draft.write_text(json.dumps(document))
                 draft.replace(draft.with_suffix(".json"))
@@ -129,7 +131,7 @@ def test_a_reports_filter_reaches_the_database(spark, tmp_path, connector):
 
 
 def test_a_refresh_through_a_connector_writes_only_its_own_documents(spark, tmp_path, connector):
-    for storage_id, (_, text) in zip(["65e1f", 4, 6], DRIFTED):
+    for storage_id, (_, text) in zip(["65e1" * 6, 4, 6], DRIFTED):
         with_id = f'{{"_id": {json.dumps(storage_id)}, {text[1:]}'
         (tmp_path / f"{storage_id}.json").write_text(with_id)
     untouched = (tmp_path / "4.json").read_text()
@@ -140,7 +142,7 @@ def test_a_refresh_through_a_connector_writes_only_its_own_documents(spark, tmp_
     assert refresh_catalog(pages, catalog).n_rows == 3
     assert shelf(catalog) == [("/a/", "a"), ("/z/", None), ("/a/", "a"), ("/b/", "b")]
     assert (tmp_path / "4.json").read_text() == untouched
-    updated = json.loads((tmp_path / "65e1f.json").read_text())
+    updated = json.loads((tmp_path / f"{'65e1' * 6}.json").read_text())
     assert (updated["series"], updated["volume"]) == ({"no": 1.5}, None)
 
 
