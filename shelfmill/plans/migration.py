@@ -3,7 +3,8 @@
 The table has a column for each overridden path and for the commonest others. However many more
 there are, their values stay in ``other_values``, each with its path and by its own JSON type. So
 does any value that its column cannot hold exactly, such as a number in a column of texts or an
-array of mixed items. Every document is laid out by itself, without a shuffle.
+array of mixed items. ``object_paths`` names the objects, whose members have paths of their own.
+Every document is laid out by itself, without a shuffle.
 """
 
 from collections.abc import Mapping
@@ -24,7 +25,7 @@ MAX_COLUMNS = 64
 _TYPES = ("bigint", "double", "boolean", "string", "array")
 _ONLY_TEXTS = literal(r'\A\[(?:(?:"(?:[^"\\]++|\\.)*+"|null),?)*+\]\z')
 
-# An entry of ``other_values``. ``json`` is the source text of a number, an array or an object.
+# An entry of ``other_values``. ``json`` is the source text of a number or an array.
 _ENTRY = {
     "path": "v.path",
     "whole": json_text.typed_value("v", "bigint"),
@@ -57,7 +58,7 @@ def migrate(
 def retyped(
     documents: DataFrame, columns: Mapping[str, str], overrides: Schema, order: str
 ) -> DataFrame:
-    """Each document's id as ``order``, a typed column per path of ``columns``, ``other_values``."""
+    """Each document's id as ``order``, a typed column per path of ``columns``, and the rest."""
     kind, column_kind = _type_of("v.path", {**columns, **overrides}), _type_of("v.path", columns)
     fits = (f"WHEN '{one}' THEN {json_text.typed_value('v', one)} IS NOT NULL" for one in _TYPES)
     found = json_text.all_values("document")
@@ -75,9 +76,10 @@ def retyped(
         ELSE {column_kind} IS NOT NULL END"""
     others = f"filter(_kept, (v, i) -> NOT {is_exact} OR v.path <=> get(_paths, i - 1))"
     entry = ", ".join(f"{value} AS {name}" for name, value in _ENTRY.items())
-    other_values = f"transform({others}, v -> struct({entry}))"
-    laid_out = rows.selectExpr("seq", *map(cell, columns), other_values)
-    return laid_out.toDF(order, *columns, "other_values")
+    other_values = f"transform(filter({others}, v -> v.kind != 'object'), v -> struct({entry}))"
+    object_paths = "filter(_kept, v -> v.kind = 'object').path"
+    laid_out = rows.selectExpr("seq", *map(cell, columns), other_values, object_paths)
+    return laid_out.toDF(order, *columns, "other_values", "object_paths")
 
 
 def migration_report(output: OutputFolder) -> DataFrame:
@@ -90,7 +92,8 @@ def migration_report(output: OutputFolder) -> DataFrame:
         entry = f"struct({literal(path)} AS path, {is_other} AS is_other, {number} AS number)"
         entries.append(f"if({quoted(path)} IS NULL, NULL, {entry})")
     other = "struct(v.path AS path, v.whole IS NULL AS is_other, v.number AS number)"
-    found = f"concat(array({', '.join(entries)}), transform(other_values, v -> {other}))"
+    objects = "transform(object_paths, p -> struct(p AS path, true AS is_other, NULL AS number))"
+    found = f"concat(array({', '.join(entries)}), transform(other_values, v -> {other}), {objects})"
     # A path that one document holds twice counts once; a whole number within 64 bits sorts first.
     is_first = "NOT v.path <=> get(found, i - 1).path AS is_first"
     marked = f"transform(found, (v, i) -> struct(v.path, v.is_other, v.number, {is_first}))"
@@ -116,7 +119,7 @@ def _type_of(path: str, types: Mapping[str, str]) -> str:
 def _column_paths(paths: DataFrame, overrides: Schema, limit: int, order: str) -> dict[str, str]:
     """The paths that become columns, whose names must differ in more than case."""
     ranked = paths.orderBy(paths["path"].isin(list(overrides)).desc(), F.desc("n_present"), "path")
-    columns, taken = {}, {order.lower(), "other_values", "_kept", ""}
+    columns, taken = {}, {order.lower(), "other_values", "object_paths", ""}
     for row in ranked.limit(max(limit, len(overrides))).collect():
         if row.path.lower() not in taken and "$" not in row.path:
             taken.add(row.path.lower())

@@ -70,6 +70,7 @@ def test_a_migration_keeps_mixed_values_as_written_without_a_shuffle(spark, tmp_
             for entry in row.pop("other_values"):
                 plain = entry["flag"] if entry["text"] is None else entry["text"]
                 row[entry["path"]] = exact_json(entry["json"]) if entry["json"] else plain
-            assert row == exact_json(source)
+            objects = dict.fromkeys(row.pop("object_paths"), {})
+            assert row | objects == exact_json(source)
     retyped = migration.retyped(collection.documents(), {"l": "array"}, {"m": "bigint"}, "id")
     assert "Exchange" not in plan_of(retyped)
