@@ -34,10 +34,14 @@ class Progress:
         """The progress in the folder ``path``. The first run creates it."""
         return cls(OutputFolder(spark, path))
 
-    def offsets(self) -> DataFrame:
-        """The bookmark of each ``file_id`` that has been begun."""
+    def bookmarks(self) -> DataFrame:
+        """The bookmark of each ``file_id`` that any run was given."""
         return self._read("offsets", BOOKMARKS, self.folder.current())
 
+    def offsets(self) -> DataFrame:
+        """The ``next_line`` of each ``file_id`` that has been begun."""
+        return project(self.bookmarks().where("next_line > 0"), "file_id", "next_line")
+
     def splits(self) -> DataFrame:
         """The index of the lists' splits, as last saved."""
         return self._read("splits", SPLIT_INDEX, self._index_folder().current())
@@ -48,7 +52,7 @@ class Progress:
 
     def log(self) -> DataFrame:
         """The :meth:`history` of each file's latest pass, which has no line twice."""
-        latest = project(self.offsets(), "file_id", "pass_no")
+        latest = project(self.bookmarks(), "file_id", "pass_no")
         return project(lookup(self.history(), latest, latest.columns, spread_by=["line_no"]), *_LOG)
 
     def n_runs(self) -> int:
@@ -61,20 +65,20 @@ class Progress:
 
     def begin(self, bookmarks: DataFrame, *, reopen_others: bool = False) -> None:
         """Save the ``bookmarks`` at which a run starts. Other files keep theirs, or start anew."""
-        others = self.offsets().join(bookmarks, "file_id", "anti")
+        others = self.bookmarks().join(bookmarks, "file_id", "anti")
         if reopen_others:
             others = project(others, "file_id", pass_no="pass_no + 1", next_line="0L", digest="0L")
         self._publish(stack(bookmarks, others), bookmarks.limit(0), self.n_runs())
 
     def restart(self, lines: DataFrame, start_index: int) -> None:
         """Move the offsets of all files of ``lines`` to ``start_index``."""
-        self.begin(moved(self.offsets(), lines, start_index))
+        self.begin(moved(self.bookmarks(), lines, start_index))
 
     def save(self, log: DataFrame, run_no: int) -> None:
         """Add the ``log`` of a slice, and move each of its files' bookmarks behind it."""
         steps = project(log, "file_id", "pass_no", "digest", next_line="line_no + 1")
         reached = {"next_line": "max(next_line)", "digest": "bit_xor(digest)"}
-        offsets = aggregate(stack(self.offsets(), steps), ["file_id", "pass_no"], **reached)
+        offsets = aggregate(stack(self.bookmarks(), steps), ["file_id", "pass_no"], **reached)
         self._publish(offsets, log, run_no)
 
     def save_splits(self, splits: DataFrame) -> None:

@@ -48,7 +48,7 @@ def collect_uploads(
 ) -> Outcome:
     """:func:`collect_resumably` from text files, without copying their finished splits again."""
     known_splits = progress.splits() if start_index < 0 else progress.splits().limit(0)
-    lines, bookmarks, splits = read_unfinished(progress.offsets(), known_splits, *paths)
+    lines, bookmarks, splits = read_unfinished(progress.bookmarks(), known_splits, *paths)
     progress.save_splits(splits)
     return collect_resumably(
         lines, book_pages, load, progress, start_index=start_index, bookmarks=bookmarks, **options
@@ -77,9 +77,9 @@ def collect_resumably(
     again. Pages and catalog are searched once per run, not once per slice.
     """
     if start_index >= 0:
-        bookmarks = moved(progress.offsets(), link_lines, start_index)
+        bookmarks = moved(progress.bookmarks(), link_lines, start_index)
     elif bookmarks is None:
-        bookmarks = checked(progress.offsets(), link_lines)
+        bookmarks = checked(progress.bookmarks(), link_lines)
     clear = load.clear and (start_index >= 0 or bookmarks.where("next_line > 0").isEmpty())
     load = replace(load, clear=clear).begin()
     progress.begin(bookmarks, reopen_others=clear)
@@ -115,7 +115,7 @@ def collect_resumably(
 
 def _pending(link_lines: DataFrame, progress: Progress, load: Load) -> DataFrame:
     """The keys and digests of the lines still to read, with their ``place`` among them, from 1."""
-    offsets = progress.offsets().drop("digest")
+    offsets = progress.bookmarks().drop("digest")
     lines = lookup(link_lines, offsets, ["file_id"], spread_by=["line_no"])
     keyed = with_book_key(lines.where("line_no >= next_line"), "line_text", load.shop)
     order = [name for name in ("file_no", "file_id", "line_no") if name in lines.columns]

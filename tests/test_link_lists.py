@@ -43,8 +43,8 @@ def reopen(spark, tmp_path_factory):
             return read_unfinished(saved, splits, str(parts))
 
     nothing = Progress.at(spark, f"{folder}/progress")
-    begun = read(nothing.offsets(), nothing.splits(), text(LINES))
-    saved = materialize(moved(nothing.offsets(), begun.lines, 270)), materialize(begun.splits)
+    begun = read(nothing.bookmarks(), nothing.splits(), text(LINES))
+    saved = materialize(moved(nothing.bookmarks(), begun.lines, 270)), materialize(begun.splits)
 
     def reopen(*contents):
         lines, bookmarks, _ = read(*saved, *contents)
