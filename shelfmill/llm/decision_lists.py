@@ -20,8 +20,6 @@ from shelfmill.operators.relational import extend, project
 BASE_RULE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 STATISTICS = ("n_words", *RATIOS)
 
-MAX_RULES = 20
-MAX_TESTS = 4
 # A rule needs this many bad examples, and this share of them among all that it covers.
 MIN_SUPPORT = 2
 MIN_PRECISION = 0.8
@@ -65,16 +63,17 @@ def apply_rules(statistics: DataFrame, rules: Sequence[str]) -> DataFrame:
     """Add ``base_failed``, ``kept`` and ``rejected_by`` to rows of ``text_statistics``.
 
     A null or empty text fails the base rule, and a value that equals a threshold passes it. Each
-    row is answered by itself, also if it repeats another or has no id.
+    row is answered by itself, also if it repeats another or has no id. Columns that already have
+    one of the three names are replaced.
     """
-    reason = decision_list(rules)
-    return extend(statistics, base_failed=BASE_RULE, kept=f"{reason} IS NULL", rejected_by=reason)
+    reason, others = decision_list(rules), statistics.drop("base_failed", "kept", "rejected_by")
+    return extend(others, base_failed=BASE_RULE, kept=f"{reason} IS NULL", rejected_by=reason)
 
 
 def cover(examples: Examples, bad: np.ndarray) -> list[list[Threshold]]:
     """Rules for the ``bad`` examples, each learned on those that no earlier rule covers."""
     rules, remaining = [], np.ones(len(bad), bool)
-    while len(rules) < MAX_RULES:
+    while bad[remaining].any():
         held_out = np.zeros(len(bad), bool)
         for kind in (bad, ~bad):
             held_out[np.flatnonzero(remaining & kind)[2::3]] = True
@@ -95,7 +94,7 @@ def _covered(rule: Sequence[Threshold], examples: Examples, among: np.ndarray) -
 
 def _grow(examples: Examples, bad: np.ndarray, covered: np.ndarray) -> list[Threshold]:
     rule = []
-    while len(rule) < MAX_TESTS and 0 < bad[covered].sum() < covered.sum():
+    while 0 < bad[covered].sum() < covered.sum():
         candidates = [
             _best_threshold(name, values[covered], bad[covered], above)
             for name, values in examples.items()
