@@ -5,6 +5,9 @@ finish time is the number of words that its queue has delivered by its end, divi
 target. All documents are range-sorted by that time, and the order is cut off at the budget. So not
 only the whole mix has the target proportions, but every stretch of it.
 
+The budget is spent at time 1, when every queue is in the middle of some document. That turn is cut
+short. If it were dropped instead, one long document could leave its source with nothing.
+
 Both running sums are taken over even ranges of the order, so one huge source is split like any
 other. Only ids and sizes are shuffled until :func:`take_mix` fetches the texts.
 """
@@ -14,8 +17,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.sql import constant_at, literal
-from shelfmill.llm.corpus import WORDS, identified
+from shelfmill.functions.sql import constant_at, literal, quoted
+from shelfmill.llm.corpus import WORD, WORDS, identified
 from shelfmill.operators.joins import NUMBER_ROW_BYTES, lookup
 from shelfmill.operators.ranking import with_row_number, with_running_offset
 from shelfmill.operators.relational import aggregate, extend, project
@@ -23,6 +26,8 @@ from shelfmill.runtime import materialize
 
 MAX_REPEATS = 3
 
+_SPACED_WORD = rf"\G\s*+{WORD}"
+
 # Adds a ``weight`` to a table with one row per ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -30,9 +35,10 @@ Weights = Callable[[DataFrame], DataFrame]
 class Mix(NamedTuple):
     """``schedule`` has a row per turn of a document, and ``documents`` one per document.
 
-    A turn has ``doc_id``, ``repeat`` (from 0), ``size``, ``finish`` and ``position``, the number of
-    words before it in the mix. A document has ``doc_id``, ``source``, ``size``, its source's
-    ``source_size`` and ``target``, and ``taken``, its words in the mix with repeats counted.
+    A turn has ``doc_id``, ``repeat`` (from 0), the ``size`` that it takes, whether it ``is_cut``
+    short, ``finish`` and ``position``, the number of words before it in the mix. A document has
+    ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``, and ``taken``,
+    its words in the mix with repeats counted.
     """
 
     schedule: DataFrame
@@ -72,8 +78,9 @@ def plan_mix(
 
     The sources share ``budget`` words by weight, by default as many as ``docs`` has. A target
     stops at ``max_repeats`` times its source's size, and the excess goes to the others. Documents
-    are taken whole, so a source misses its target by about one document, and the mix never exceeds
-    the budget. The result depends on the rows and ``seed`` alone; ties go by id.
+    are taken whole but for each source's last turn, so a source misses its target by less than one
+    word, and the mix never exceeds the budget. The result depends on the rows and ``seed`` alone;
+    ties go by id.
 
     A null source is a source. A null or wordless text has size zero and is never taken. Rows
     without an id are left out, and rows that share one count once.
@@ -88,12 +95,19 @@ def take_mix(
     max_repeats: int = MAX_REPEATS,
     seed: int = 0,
 ) -> DataFrame:
-    """A row of ``docs`` for every turn of :func:`plan_mix`; ``position`` gives their order."""
+    """A row of ``docs`` for every turn of :func:`plan_mix`; ``position`` gives their order.
+
+    It replaces any column of that name. A turn that is cut short has only its words as ``text``.
+    """
     rest = [name for name in docs.columns if name not in ("doc_id", "text", "source", "position")]
     unique = identified(docs, "text", "source", *rest)
     schedule = _planned(unique, weights, budget, max_repeats, seed).schedule
-    turns = unique.join(project(schedule, "doc_id", "position"), "doc_id")
-    return project(turns, *dict.fromkeys([*docs.columns, "position"]))
+    turn = "struct(position AS first, if(is_cut, int(size), NULL) AS n_words)"
+    turns = unique.join(project(schedule, "doc_id", position=turn), "doc_id")
+    spaced_words = f"regexp_extract_all(text, {literal(_SPACED_WORD)}, 0)"
+    shortened = f"array_join(slice({spaced_words}, 1, position.n_words), '')"
+    changed = {"text": f"nvl2(position.n_words, {shortened}, text)", "position": "position.first"}
+    return project(turns, **{name: quoted(name) for name in docs.columns} | changed)
 
 
 def _planned(
@@ -143,7 +157,15 @@ def _schedule(queued: DataFrame, budget: int, max_repeats: int, seed: int) -> Da
     shuffled = extend(turns, draw=f"xxhash64({seed}L, repeat, doc_id)")
     order = ["repeat", "draw", "doc_id"]
     waiting = with_running_offset(shuffled, order, "size", "ahead", by=["queue"])
-    timed = project(waiting, "doc_id", "repeat", "size", finish="(ahead + size) / target")
+    # A target that is a whole number may have been computed as a little less.
+    allowed = extend(waiting, due="floor(target + 1e-6) - ahead").where("due > 0")
+    timed = project(
+        allowed,
+        *("doc_id", "repeat"),
+        finish="(ahead + least(size, due)) / target",
+        is_cut="due < size",
+        size="least(size, due)",
+    )
     order = ["finish", "doc_id", "repeat"]
     served = with_running_offset(materialize(timed), order, "size", "position")
     return served.where(f"position + size <= {budget}")
