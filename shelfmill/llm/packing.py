@@ -3,10 +3,13 @@
 Pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing. A
 lower bound from dual feasible functions (Fekete and Schepers, 2001) certifies a partition whose
 number of sequences meets it. The others keep their full sequences, exchange the documents of all
-the rest, and pack again. A new packing replaces the old one only if it is no worse.
+the rest, and pack again. There, pieces whose lengths complement each other to a full sequence are
+put together first, since best-fit decreasing alone would repeat its waste on any like mix of
+lengths. A new packing replaces the old one only if it is no worse.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
@@ -14,26 +17,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfmill.functions.sql import quoted
 from shelfmill.llm.pieces import SEQUENCE_LENGTH
+from shelfmill.operators.ranking import with_row_number
 from shelfmill.operators.relational import aggregate, extend, project, stack
 from shelfmill.runtime import materialize, stored
 
 PIECES_PER_PARTITION = 10_000
-MAX_EXCHANGES = 4
+
+# Packing groups pieces by length. In this shuffled order, every stretch is a sample of the whole.
+TRAINING_ORDER = "xxhash64(sequence_id)"
 
 _FUNCTION_ORDERS = range(1, 21)
 
 _PACKED = (
     "piece_key bigint, length bigint, sequence_id bigint, offset bigint, room bigint, "
-    "partition bigint, n_sequences bigint, lower_bound bigint"
+    "copy bigint, partition bigint, n_sequences bigint, lower_bound bigint"
 )
+_CERTIFICATE = ("exchange", "partition", "n_sequences", "lower_bound")
+_ADDED = ("sequence_id", "offset", *_CERTIFICATE)
 
 
 class Packing(NamedTuple):
     """The ``pieces`` with their ``sequence_id`` and ``offset``, and the ``certificates``.
 
     A certificate tells, for one ``partition`` of one ``exchange`` (0 is the first packing), its
-    ``n_pieces``, its ``n_sequences`` and the ``lower_bound`` that no packing of it can beat.
+    ``n_pieces``, its ``n_sequences`` and the ``lower_bound`` that no packing of it can beat. A
+    piece has the certificate of its last packing, which is null if it fills a sequence by itself.
     """
 
     pieces: DataFrame
@@ -44,56 +54,94 @@ def pack(
     pieces: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
     pieces_per_partition: int = PIECES_PER_PARTITION,
-    max_exchanges: int = MAX_EXCHANGES,
+    apart: Sequence[str] = (),
 ) -> Packing:
     """Place every row by its ``length``, which must be between 1 and ``capacity``.
 
     Other columns are carried along, but wait in a stored table while only lengths are exchanged.
-    Equal rows are placed separately, and no rows give no sequences. Exchanges end when every
-    partition is certified, when one of them saves nothing, or after ``max_exchanges``.
+    Those with a name that :class:`Packing` adds are replaced. Equal rows are placed separately,
+    and rows that agree in the columns ``apart`` never share a sequence. Of equal lengths, the one
+    that is read first is placed first. No rows give no sequences. Exchanges end when every
+    partition is certified, or when one of them saves nothing.
     """
-    carried = pieces.drop("piece_key", "sequence_id", "offset")
-    table = stored(extend(carried, piece_key="monotonically_increasing_id()"), "pieces")
+    carried = pieces.drop(*_ADDED)
+    key = next(name for n in count() if (name := f"piece_key{n}") not in carried.columns)
+    table = stored(extend(carried, **{key: "monotonically_increasing_id()"}), "pieces")
     unfit = f"raise_error('A piece must have between 1 and {capacity} tokens')"
     length = f"bigint(if(length BETWEEN 1 AND {capacity}, length, {unfit}))"
+    alike = {f"alike{i}": quoted(name) for i, name in enumerate(apart)}
     # A sequence is named after its first piece. To begin with, each piece has one to itself.
-    alone = project(table, "piece_key", length=length, sequence_id="piece_key", offset="0L")
+    alone = project(table, piece_key=key, length=length, sequence_id=key, offset="0L", **alike)
     settled, loose = [alone.where(f"length = {capacity}")], alone.where(f"length < {capacity}")
+    # The first copies of all pieces are packed among themselves, and so are the second ones.
+    if apart:
+        loose = materialize(with_row_number(loose, ["piece_key"], "copy", by=list(alike)))
+    else:
+        loose = extend(loose, copy="1L")
     certificates = []
-    for exchange in range(max_exchanges + 1):
+    for exchange in count():
         n_pieces, n_before = aggregate(loose, n="count(*)", m="count_if(offset = 0)").collect()[0]
         n_partitions = max(1, ceil(n_pieces / pieces_per_partition))
-        dealt = project(
-            loose,
-            *alone.columns,
-            partition=f"pmod(xxhash64(sequence_id, {exchange}), {n_partitions})",
-        )
-        packed = materialize(dealt.groupBy("partition").applyInArrow(_packer(capacity), _PACKED))
-        by = ["partition", "n_sequences", "lower_bound"]
-        certificates.append(aggregate(packed, by, exchange=f"{exchange}", n_pieces="count(*)"))
+        drawn = f"pmod(xxhash64(sequence_id, {exchange}), {n_partitions})"
+        partition = f"(copy - 1) * {n_partitions} + {drawn}"
+        dealt = project(loose, *alone.columns[:4], "copy", partition=partition).groupBy("partition")
+        packed = materialize(dealt.applyInArrow(_packer(capacity, exchange > 0), _PACKED))
+        packed = extend(packed, exchange=str(exchange))
+        certificates.append(aggregate(packed, _CERTIFICATE, n_pieces="count(*)"))
         offered = "n_sequences > lower_bound AND room > 0"
         settled.append(packed.where(f"NOT ({offered})"))
         loose = packed.where(offered)
         outcome = aggregate(packed, n="count_if(offset = 0)", m=f"count_if({offered})")
         n_after, n_offered = outcome.collect()[0]
-        if n_offered == 0 or n_partitions == 1 or (exchange and n_after == n_before):
+        if n_offered == 0 or (exchange and n_after == n_before):
             break
-    places = project(stack(*settled, loose), "piece_key", "sequence_id", "offset")
-    return Packing(table.join(places, "piece_key").drop("piece_key"), stack(*certificates))
+    places = project(stack(*settled, loose), *_ADDED, **{key: "piece_key"})
+    return Packing(table.join(places, key).drop(key), stack(*certificates))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` within it."""
+    """Per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` within it.
+
+    Train on them by ``training_order``.
+    """
     parts = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     return project(
         aggregate(packed, ["sequence_id"], parts=parts),
         "sequence_id",
+        training_order=TRAINING_ORDER,
         ids="aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids))",
         doc_ids="parts.doc_id",
         offsets="parts.offset",
     )
 
 
+def complements_first(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`best_fit_decreasing`, for the items that no one or two others fill a bin with.
+
+    Long items choose first, and take the pair of lengths that is most plentiful.
+    """
+    bins, offsets = np.full_like(lengths, -1), np.zeros_like(lengths)
+    left, waiting = np.bincount(lengths, minlength=capacity + 1), [[] for _ in range(capacity + 1)]
+    for item, length in enumerate(lengths.tolist()):
+        waiting[length].append(item)
+    for length in np.flatnonzero(left[:capacity])[::-1].tolist():
+        room = capacity - length
+        while left[length]:
+            left[length] -= 1
+            n_pairs = left[: room + 1] * (left[room::-1] - (2 * np.arange(room + 1) == room))
+            others = [room] if left[room] else [n_pairs.argmax(), room - n_pairs.argmax()]
+            if not left[room] and not n_pairs.any():
+                left[length] += 1
+                break
+            np.subtract.at(left, others, 1)
+            items = [waiting[one].pop() for one in (length, *others)]
+            bins[items], offsets[items] = items[0], np.cumsum([0, length, *others[:-1]])
+    rest = np.flatnonzero(bins < 0)
+    firsts, offsets[rest] = best_fit_decreasing(lengths[rest], capacity)
+    bins[rest] = rest[firsts]
+    return bins, offsets
+
+
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """For each item, the index of the first item in its bin, and its offset there."""
     bins, offsets = np.empty_like(lengths), np.empty_like(lengths)
@@ -135,13 +183,14 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return int(max(bounds))
 
 
-def _packer(capacity: int) -> Callable[[pa.Table], pa.Table]:
+def _packer(capacity: int, is_exchange: bool) -> Callable[[pa.Table], pa.Table]:
     def repack(partition: pa.Table) -> pa.Table:
         held = partition.sort_by("piece_key")
-        keys, lengths, names, offsets, number = (column.to_numpy() for column in held.columns)
-        firsts, new_offsets = best_fit_decreasing(lengths, capacity)
-        if (new_offsets == 0).sum() <= (offsets == 0).sum():
-            names, offsets = keys[firsts], new_offsets
+        keys, lengths, names, offsets, copy, number = (column.to_numpy() for column in held.columns)
+        for packer in [complements_first] * is_exchange + [best_fit_decreasing]:
+            firsts, new_offsets = packer(lengths, capacity)
+            if (new_offsets == 0).sum() <= (offsets == 0).sum():
+                names, offsets = keys[firsts], new_offsets
         distinct, sequence = np.unique(names, return_inverse=True)
         return pa.table(
             {
@@ -150,6 +199,7 @@ def _packer(capacity: int) -> Callable[[pa.Table], pa.Table]:
                 "sequence_id": names,
                 "offset": offsets,
                 "room": capacity - np.bincount(sequence, lengths).astype(np.int64)[sequence],
+                "copy": copy,
                 "partition": number,
                 "n_sequences": np.full_like(keys, len(distinct)),
                 "lower_bound": np.full_like(keys, lower_bound(lengths, capacity)),
