@@ -5,8 +5,12 @@ the likelihoods of the declared language and of the address suffix, and a prior
 host, smoothed toward its domain and the whole crawl. The last three are estimated by grouping the
 text model's beliefs about all other pages. So a declaration counts for as much as it proves right
 in this crawl, and a long text overrules everything else while a short one leans on the rest.
+
+One more class stands for every language that the model has not seen. Its trigrams are a flattened
+mean of all the others, so it wins where no language fits much better than that.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +30,13 @@ from shelfmill.runtime import materialize
 
 UNDETERMINED = "und"
 
+# A model has at most this many languages, each with at least this share of the examples.
+MAX_LANGUAGES = 128
+MIN_SHARE = 0.001
+
+# A document is scored by the counts of the half of the corpus that it is not in.
+FOLD = "int(pmod(xxhash64(doc_id), 2))"
+
 # The main language of country suffixes. It only guides a suffix until the crawl says more.
 SUFFIX_LANGUAGES = {
     "ar": "es", "at": "de", "au": "en", "br": "pt", "cl": "es", "cn": "zh", "cz": "cs", "de": "de",
@@ -39,6 +50,8 @@ _N_BUCKETS = 2**_BUCKET_BITS
 _ORDER = 3
 # The share of each language's trigrams that follow the mean of all languages: names, quotations.
 _BORROWED = 0.05
+# The class of unknown languages has the mean probabilities to this power.
+_FLATTENING = 0.5
 _BYTES_AT_A_TIME = 2**16
 
 # Before the crawl is seen, a hint is right this often, and that belief weighs as many pages.
@@ -58,34 +71,48 @@ _NOT_CONTENT = (
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The log probability of each hashed byte trigram (a row) in each language (a column)."""
+    """The log probability of each hashed byte trigram (a row) in each language (a column).
+
+    There are three such tables: without fold 0, without fold 1, and from all examples. The last
+    language is ``UNDETERMINED``.
+    """
 
     languages: list[str]
     log_probabilities: np.ndarray
 
 
-def train_model(docs: DataFrame) -> TrigramModel:
+def train_model(
+    docs: DataFrame, max_languages: int = MAX_LANGUAGES, min_share: float = MIN_SHARE
+) -> TrigramModel:
     """Count the trigrams of every ``text`` by its ``lang``, reduced to a primary tag such as "en".
 
-    Rows without such a tag or without text teach nothing. The model has a fixed size per language,
-    and knows only ``UNDETERMINED`` if there are no examples.
+    Rows without such a tag or without text teach nothing. Neither do tags on fewer than
+    ``min_share`` of the rows or beyond the commonest ``max_languages``, which are mostly junk. That
+    bounds the model, at 768 KB a language.
     """
-    examples = project(docs, lang=_primary_tag("lang"), text=TEXT_BYTES).where("lang IS NOT NULL")
-    partial = examples.mapInArrow(_count_trigrams, "lang string, bucket bigint, n bigint")
-    table = aggregate(partial, ["lang", "bucket"], n="sum(n)").toArrow()
-    languages = sorted(table["lang"].unique().to_pylist()) or [UNDETERMINED]
-    counts = np.zeros((_N_BUCKETS, len(languages)))
-    columns = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
-    counts[table["bucket"].to_numpy(), columns] = table["n"].to_numpy()
-    own = counts / np.maximum(counts.sum(axis=0), 1)
-    common = own.mean(axis=1, keepdims=True) + _BORROWED / _N_BUCKETS
-    return TrigramModel(languages, np.log((1 - _BORROWED) * own + _BORROWED * common).astype("f4"))
+    examples = project(docs, lang=_primary_tag("lang"), fold=FOLD, text=TEXT_BYTES)
+    tags = aggregate(examples.where(f"lang != '{UNDETERMINED}'"), ["lang"], n="count(*)")
+    # Tags have two or three letters, so there are fewer than 20,000.
+    tags = sorted(tags.collect(), key=lambda tag: (-tag.n, tag.lang))
+    least = min_share * sum(tag.n for tag in tags)
+    common = [tag.lang for tag in tags[:max_languages] if tag.n >= least]
+    partial = examples.where(examples["lang"].isin(common)).mapInArrow(
+        _count_trigrams, "lang string, fold bigint, bucket bigint, n bigint"
+    )
+    table = aggregate(partial, ["lang", "fold", "bucket"], n="sum(n)").toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
+    counts = np.zeros((2, _N_BUCKETS, len(languages)))
+    columns = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts[table["fold"].to_numpy(), table["bucket"].to_numpy(), columns] = table["n"].to_numpy()
+    tables = [_log_probabilities(seen) for seen in (counts[1], counts[0], counts.sum(axis=0))]
+    return TrigramModel([*languages, UNDETERMINED], np.array(tables, "f4"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
     """Per ``page_id``, from its ``url`` and ``html``: ``host``, ``declared`` language, ``text``.
 
     The text leaves out markup, scripts, menus and footers, which are often in another language.
+    What a null or unreadable ``url`` or ``html`` cannot tell is null. Every row is answered.
     """
     found = (f"nullif(regexp_extract(html, {literal(one)}, 1), '')" for one in _DECLARATIONS)
     return project(
@@ -105,8 +132,11 @@ def identify_languages(evidence: DataFrame, model: TrigramModel, *ids: str) -> D
     Such a row is decided by its surroundings. A null declaration or suffix says nothing, and rows
     without a host form one site. Ties go to the first language in alphabetical order. Each row is
     answered and counted by itself, also if it repeats another.
+
+    A text in no language of the model is ``UNDETERMINED``, unless its declaration and suffix agree
+    on such a language. Rows that the model was trained on should have their ``FOLD`` as ``fold``.
     """
-    n_languages = len(model.languages)
+    n_languages, fold = len(model.languages), "fold" if "fold" in evidence.columns else "NULL"
     table = evidence.sparkSession.sparkContext.broadcast(model.log_probabilities)
     described = project(
         evidence,
@@ -115,11 +145,11 @@ def identify_languages(evidence: DataFrame, model: TrigramModel, *ids: str) -> D
         domain=f"coalesce({addresses.domain('host')}, host)",
         suffix=addresses.suffix("host"),
         declared=_primary_tag("declared"),
-        text=TEXT_BYTES,
+        text=f"struct({TEXT_BYTES} AS utf8, coalesce({fold}, 2) AS table_no)",
     )
 
-    def read(text: bytes) -> tuple[np.ndarray]:
-        return (_log_likelihoods(text, table.value),)
+    def read(text: dict) -> tuple[np.ndarray]:
+        return (_log_likelihoods(text["utf8"], table.value[text["table_no"]]),)
 
     scored = map_texts(described, lambda: read, {"fit": "array<double>"})
     rows = extend(scored, belief=_normalized("fit"), row_id="monotonically_increasing_id()")
@@ -128,7 +158,8 @@ def identify_languages(evidence: DataFrame, model: TrigramModel, *ids: str) -> D
     informed = with_priors(rows, ["domain", "host"], n_languages, spread_by=["row_id"])
     languages = f"array({', '.join(map(literal, model.languages))})"
     score = "zip_with(fit, priors[2], (own, prior) -> own + ln(prior))"
-    for hint, named in ("declared", "declared"), ("suffix", f"{options(SUFFIX_LANGUAGES)}[suffix]"):
+    by_suffix = f"{options(SUFFIX_LANGUAGES)}[suffix]"
+    for hint, named in ("declared", "declared"), ("suffix", by_suffix):
         informed = _with_hint_counts(informed, rows, hint, n_languages)
         ratios = _hint_log_ratios(f"{hint}_seen", named, languages, doubles(base))
         score = f"zip_with({score}, {ratios}, (so_far, ratio) -> so_far + coalesce(ratio, 0))"
@@ -136,10 +167,12 @@ def identify_languages(evidence: DataFrame, model: TrigramModel, *ids: str) -> D
     def likeliest(scores: str) -> str:
         return f"element_at({languages}, int(array_position({scores}, array_max({scores}))))"
 
+    is_named = f"declared = {by_suffix} AND NOT array_contains({languages}, declared)"
+    is_other = f"{likeliest('posterior')} = '{UNDETERMINED}' AND {n_languages > 1}"
     decided = project(
         extend(informed, posterior=_normalized(score)),
         "ids",
-        lang=likeliest("posterior"),
+        lang=f"if({is_other} AND {is_named}, declared, {likeliest('posterior')})",
         confidence="array_max(posterior)",
         text_lang=f"if(array_min(fit) < 0, {likeliest('fit')}, NULL)",
         declared_lang="declared",
@@ -162,17 +195,22 @@ def _trigrams(text: bytes) -> Iterator[np.ndarray]:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    counts = defaultdict(lambda: np.zeros(_N_BUCKETS, np.int64))
     for rows in (part for batch in batches for part in slices(batch)):
-        for language, text in zip(rows["lang"].to_pylist(), rows["text"]):
-            if language not in counts:
-                counts[language] = np.zeros(_N_BUCKETS, np.int64)
+        for language, fold, text in zip(rows["lang"].tolist(), rows["fold"].tolist(), rows["text"]):
             for buckets in _trigrams(text.as_py()):
-                np.add.at(counts[language], buckets, 1)
-    for language, own in counts.items():
+                np.add.at(counts[language, fold], buckets, 1)
+    for (language, fold), own in counts.items():
         seen = np.flatnonzero(own)
-        names = pa.repeat(language, len(seen))
-        yield pa.record_batch({"lang": names, "bucket": seen, "n": own[seen]})
+        names, folds = pa.repeat(language, len(seen)), np.full_like(seen, fold)
+        yield pa.record_batch({"lang": names, "fold": folds, "bucket": seen, "n": own[seen]})
+
+
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    own = counts / np.maximum(counts.sum(axis=0), 1)
+    common = own.sum(axis=1, keepdims=True) / max(counts.shape[1], 1) + _BORROWED / _N_BUCKETS
+    unknown = common**_FLATTENING / (common**_FLATTENING).sum()
+    return np.log(np.hstack([(1 - _BORROWED) * own + _BORROWED * common, unknown]))
 
 
 def _log_likelihoods(text: bytes, log_probabilities: np.ndarray) -> np.ndarray:

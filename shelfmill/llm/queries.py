@@ -64,12 +64,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, by ``page_id``, and of every document, by ``doc_id``.
 
-    The text model is trained on the documents. For them the result is an audit: it fills in a
-    missing ``lang``, and differs from ``declared_lang`` where the stored one is wrong.
+    The text model is trained on the documents, and each of them is scored without its own half of
+    the corpus. For them the result is an audit: it fills in a missing ``lang``, and differs from
+    ``declared_lang`` where the stored one is wrong.
     """
     docs = read_documents(spark, data_dir)
     evidence = stack(
-        project(docs, "doc_id", "text", host="source", declared="lang"),
+        project(docs, "doc_id", "text", host="source", declared="lang", fold=language_id.FOLD),
         language_id.page_evidence(read_table(spark, data_dir, "pages")),
     )
     model = language_id.train_model(docs)

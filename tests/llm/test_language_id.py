@@ -1,5 +1,7 @@
 """Language identification on held-out texts, and what each kind of evidence adds."""
 
+from itertools import product
+
 import pytest
 
 from shelfmill.llm import addresses, language_id
@@ -72,6 +74,28 @@ def test_a_declaration_counts_for_as_much_as_it_proves_right(spark, model):
     assert confidence(lambda lang: "en") < 0.45
 
 
+def test_languages_that_were_never_seen_get_no_wrong_name(spark, sample_dir):
+    trained = language_id.train_model(read_documents(spark, sample_dir))
+    russian = "Сегодня утром мы долго гуляли по старому городу и говорили о книгах."
+    japanese = "今朝は古い町を長い間散歩して、本について話しました。"
+    italian = "Questa mattina abbiamo passeggiato a lungo per la città vecchia parlando di libri."
+    pages = [page("a.ru", "ru", russian), page("b.de", "de", russian)]
+    pages += [page("c.com", None, japanese), page("d.com", "it", italian)]
+    assert [row["lang"] for row in identified(spark, trained, pages)] == ["ru", *["und"] * 3]
+
+
+def test_no_document_is_scored_by_its_own_counts_and_junk_tags_teach_nothing(spark):
+    tags = ["".join(letters) for letters in product("abcdefghijklm", repeat=3)]
+    rows = [(n, prose(n, 50), "en") for n in range(40)] + [(None, "junk", tag) for tag in tags]
+    docs = documents(spark, rows + [(99, prose(1, 200, "de"), "de")] * 5)
+    trained = language_id.train_model(docs)
+    assert trained.languages == ["de", "en", "und"]
+    hints = {"host": "source", "declared": "source", "fold": language_id.FOLD}
+    evidence = project(docs.where("doc_id IN (1, 99)"), "doc_id", "text", **hints).distinct()
+    found = language_id.identify_languages(evidence, trained, "doc_id")
+    assert values(found, "doc_id", "text_lang") == [(1, "en"), (99, "und")]
+
+
 def test_every_row_gets_a_language(corpus):
     rows, docs = corpus
     evidence = docs.drop("host").selectExpr("*", "source AS host", "lang AS declared")
