@@ -60,6 +60,8 @@ MIN_CANDIDATE_LENGTH = 20
 # With every key character turned into "k", candidates are found by a plain substring search.
 _AS_KEY_OR_GAP = bytes(b" k"[chr(byte) in f"{ascii_letters}{digits}+/_-"] for byte in range(256))
 _UNBROKEN = re.compile(f"[A-Za-z0-9]{{{MIN_CANDIDATE_LENGTH},}}")
+# Dashes between groups of digits and letters of one case are layout, not part of the encoding.
+_GROUPED = re.compile(r"(?=.*[0-9])(?=[^a-z]*$|[^A-Z]*$)[^\W_]{4,12}(?:-[^\W_]{4,12}){3,}")
 # A match of any pattern holds one of these, unless it is long enough to be in a candidate.
 _CUES = (b"passw", b"secret", b"token", b"api_key", b"apikey", b"akia")
 
@@ -153,6 +155,8 @@ def discovery_thresholds(docs: DataFrame, false_discovery_rate: float) -> dict[s
 
 def trial(token: str) -> Trial:
     """Run the battery. A token that fails it, fits no alphabet or is a number is no surprise."""
+    if _GROUPED.fullmatch(token):
+        token = token.replace("-", "")
     used = set(token)
     encoding = next((name for name, chars in ENCODINGS.items() if used.issubset(chars)), None)
     stratum = f"{encoding} {int(2 * math.log2(len(token)))}"

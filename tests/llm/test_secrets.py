@@ -116,3 +116,12 @@ def test_redaction_replaces_exactly_the_spans(corpus):
     assert redacted.columns == docs.columns
     expected = [(row[0], row[1] and masked(row[1]), row[3]) for row in rows]
     assert_same_rows(values(redacted, "doc_id", "text", "source"), expected)
+
+
+def test_keys_in_dashed_groups_are_found_but_dashed_words_are_not(spark):
+    draw = random.Random(9)
+    keys = ["-".join(draw.randbytes(4).hex() for _ in range(5)) for _ in range(300)]
+    words = ["-".join(draw.sample("2024 release notes latest stable".split(), 5)) for _ in keys]
+    found = values(secrets.find_secrets(documents(spark, keys + words)), "doc_id", "spans")
+    assert sum(spans == [("random", 0, 44)] for _, spans in found[:300]) >= 285
+    assert not any(spans for _, spans in found[300:])
