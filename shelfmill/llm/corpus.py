@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, VariantType
 
 from shelfmill.functions.sql import listed, literal, quoted
-from shelfmill.operators.relational import aggregate, project
+from shelfmill.operators.joins import sieve
+from shelfmill.operators.relational import aggregate, project, stack
 from shelfmill.operators.sampling import uniform_sample
+from shelfmill.runtime import materialize
 from shelfmill.schema import ddl
 
 DOCUMENTS = {
@@ -67,6 +69,18 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     return _last_per_id(named)
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The :func:`identified` documents whose id is not ``unwanted``.
+
+    A filter of bounded size splits them at the scan, and only those that it cannot clear are
+    shuffled. If the ids are too many for it, all are.
+    """
+    ids = materialize(project(unwanted, "doc_id"))
+    rows = project(docs, "doc_id", row="struct(*)")
+    suspects, cleared = sieve(rows, ids, "doc_id")
+    return stack(cleared, suspects.join(ids, "doc_id", "anti")).selectExpr("row.*")
+
+
 def training_rows(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` of ``rows``, one per labelled ``doc_id``, with the verdict as ``good``.
 

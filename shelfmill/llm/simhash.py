@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from shelfmill.llm.corpus import TEXT_BYTES, identified
+from shelfmill.llm.corpus import TEXT_BYTES, identified, without
 from shelfmill.llm.texts import map_texts
 from shelfmill.operators.components import roots
 from shelfmill.operators.joins import lookup
@@ -57,8 +57,7 @@ def drop_near_duplicates(
     """The row with the lowest id of each group of :func:`near_duplicates`, with all its columns."""
     unique = identified(docs, "text", *(c for c in docs.columns if c not in ("doc_id", "text")))
     groups = _grouped(unique, shingle_words, max_distance, BUCKET_LIMIT)
-    copies = project(groups.where("doc_id != component_id"), "doc_id")
-    return project(unique.join(copies, "doc_id", "anti"), *docs.columns)
+    return project(without(unique, groups.where("doc_id != component_id")), *docs.columns)
 
 
 def close_links(nodes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
