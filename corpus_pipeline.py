@@ -11,7 +11,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.llm import mixing, packing, quality_classifier, secrets, simhash
-from shelfmill.llm.corpus import DOCUMENTS, identified, read_documents, read_labels, tokenizer_file
+from shelfmill.llm.corpus import (
+    DOCUMENTS,
+    identified,
+    read_documents,
+    read_labels,
+    tokenizer_file,
+    without,
+)
 from shelfmill.llm.pieces import cut_pieces
 from shelfmill.llm.queries import DOCUMENT_SITE, PACKING_TOKENIZER, SOURCE_WEIGHTS
 from shelfmill.operators.relational import conform, extend, project
@@ -27,30 +34,46 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     docs = identified(conform(docs, DOCUMENTS), "text", "lang", "source", "n_chars")
     model = quality_classifier.train_classifier(docs, read_labels(spark, data_dir))
     rejected = quality_classifier.classify(docs, model, DOCUMENT_SITE).where("NOT kept")
-    return docs.join(project(rejected, "doc_id"), "doc_id", "anti")
+    return without(docs, rejected)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest id of each SimHash group. Null and blank texts are one group."""
+    """Keep the lowest id of each SimHash group. Null and blank texts are one group.
+
+    Rows without an id go, and rows that share one become one.
+    """
     return simhash.drop_near_duplicates(conform(docs, DOCUMENTS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every row, replace its secrets and count ``n_chars`` anew. A null text stays null."""
-    masked = secrets.redact_secrets(conform(docs, DOCUMENTS))
-    return project(masked, "doc_id", "text", "lang", "source", n_chars="bigint(length(text))")
+    return _with_lengths(secrets.redact_secrets(conform(docs, DOCUMENTS)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document up to three times, as its source's weight asks; wordless ones never."""
+    """Give each document up to three times, as its source's weight asks; wordless ones never.
+
+    Each source's last turn ends where its target is met. Rows without an id go, and rows that share
+    one count as one document.
+    """
     mixed = mixing.take_mix(conform(docs, DOCUMENTS), mixing.cycled_weights(*SOURCE_WEIGHTS))
-    return project(mixed, *DOCUMENTS)
+    return _with_lengths(mixed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every row's pieces, with their token ``ids``, a checksum, and their place in a sequence."""
+    """Every row's pieces, with their token ``ids``, a checksum, and their place in a sequence.
+
+    Sequences are meant to be read by ``training_order``. Rows that share an id, as the repeats of
+    the mix do, go to different sequences. A null text is the end token alone, and pieces of equal
+    length are placed in the order they are read.
+    """
     pieces = cut_pieces(conform(docs, DOCUMENTS), tokenizer_file(PACKING_TOKENIZER))
-    return extend(packing.pack(pieces).pieces, ids_crc32="crc32(ids)")
+    packed = packing.pack(pieces, apart=["doc_id"]).pieces
+    return extend(packed, ids_crc32="crc32(ids)", training_order=packing.TRAINING_ORDER)
+
+
+def _with_lengths(docs: DataFrame) -> DataFrame:
+    return project(docs, "doc_id", "text", "lang", "source", n_chars="bigint(length(text))")
 
 
 STAGES = [
