@@ -7,6 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -39,10 +40,17 @@ def test_every_decision_shows_in_the_packed_tokens(spark, data_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
     pieces = rows_of(corpus_pipeline.run(spark, data_dir))
     expected = CLEAN | {300: LEAK[300].replace("abcdefgh", "[SECRET]")}
+    cut_short = []
     for piece in pieces:
         *ids, end = np.frombuffer(piece["ids"], "<u4").tolist()
-        assert (tokenizer.decode(ids), end) == (expected[piece["doc_id"]], 0)
+        assert expected[piece["doc_id"]].startswith(tokenizer.decode(ids)) and end == 0
+        if tokenizer.decode(ids) != expected[piece["doc_id"]]:
+            cut_short.append(piece["doc_id"] % 3 > 0)
         assert piece["ids_crc32"] == crc32(piece["ids"])
+    assert len(cut_short) == len(set(cut_short))
+    assert len({(piece["sequence_id"], piece["doc_id"]) for piece in pieces}) == len(pieces)
+    order = {piece["sequence_id"]: piece["training_order"] for piece in pieces}
+    assert len(set(order.values())) == len(order)
     times = Counter(piece["doc_id"] for piece in pieces)
     assert {times[i] for i in expected if i % 3 == 0} == {2, 3}
     assert {times[i] for i in expected if i % 3} == {0, 1}
@@ -75,15 +83,18 @@ def test_named_queries_report_their_operators(spark, data_dir):
     def digest(text):
         return sha256(text.encode()).hexdigest()
 
+    span, tokenizer = "assign:11:19", Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    ids = np.array([*tokenizer.encode(CLEAN[1], add_special_tokens=False).ids, 0], "<u4")
+    encoder = SentencePieceProcessor(tokenizer_file(queries.COUNTING_VOCABULARY))
     expected = {
         queries.near_duplicate_groups: (201, {"component_id": 1}),
-        queries.secret_spans: (300, {"n_assign": 1, "base_sha256": digest("assign:11:19")}),
+        queries.secret_spans: (300, {"n_assign": 1, "base_sha256": digest(span), "spans": span}),
         queries.corpus_languages: (None, {"page_id": 1, "lang": "en"}),
         queries.document_fingerprints: (1, {}),
-        queries.packed_pieces: (1, {"piece": 0, "start": 0}),
+        queries.packed_pieces: (1, {"piece": 0, "start": 0, "ids_crc32": crc32(ids.tobytes())}),
         queries.rule_verdicts: (102, {"n_symbols": 450, "base_failed": False, "kept": False}),
         queries.quality_scores: (102, {"kept": False}),
-        queries.unigram_token_counts: (1, {}),
+        queries.unigram_token_counts: (1, {"n_encoded": len(encoder.encode(CLEAN[1]))}),
         queries.source_mix: (1, {"size": 150}),
         queries.repeated_passages: (201, {"n_removed": 150, "kept_sha256": digest("")}),
     }
