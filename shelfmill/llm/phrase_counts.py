@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfmill.llm.corpus import VALID_TEXT
+from shelfmill.llm.corpus import TEXT_BYTES
 from shelfmill.llm.sorted_runs import differs_from_previous, summarize_in_order
 from shelfmill.llm.texts import slices
 from shelfmill.operators.relational import aggregate, project
@@ -41,12 +41,12 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
     spaces and tabs. A phrase is up to ``max_words`` neighbours in one piece, and overlapping ones
     all count. The phrase without words has the language's number of words as its ``n``.
 
-    A null ``lang`` is "und", and a null text has no words. Every row counts, also if it repeats
-    another or has no id.
+    A null ``lang`` is "und", a null text has no words, and bytes that are not UTF-8 become U+FFFD.
+    Every row counts, also if it repeats another or has no id.
     """
     # Encoded, a language is one word, and can be the first of each of its windows.
     lang = "url_encode(make_valid_utf8(coalesce(lang, 'und')))"
-    texts = project(docs, lang=f"binary({lang})", text=f"binary({VALID_TEXT})")
+    texts = project(docs, lang=f"binary({lang})", text=TEXT_BYTES)
     runs, sum_up = partial(_sorted_runs, max_words), partial(_prefix_sums, min_count)
     sums = summarize_in_order(texts, runs, sum_up, {"path": "array<string>", "n": "bigint"})
     frequent = aggregate(sums, ["path"], n="sum(n)").where(f"n >= {min_count}")
@@ -67,7 +67,8 @@ def _sorted_runs(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _tokens(text: bytes) -> pa.Array:
     """The words, and a full stop for each end of a piece."""
-    spaced = pa.array([text.translate(_NORMAL_FORM).replace(b".", b" . ")], pa.binary())
+    valid = text.decode(errors="replace").encode()
+    spaced = pa.array([valid.translate(_NORMAL_FORM).replace(b".", b" . ")], pa.binary())
     tokens = pc.split_pattern(spaced, " ").flatten()
     return tokens.filter(pc.not_equal(tokens, b""))
 
