@@ -92,6 +92,12 @@ def test_ranges_that_exceed_memory_are_cut_until_they_fit(spark):
     )
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    docs = spark.sql("SELECT string(X'41FF2061FE') AS text, 'en' AS lang")
+    counts = phrase_counts.count_phrases(docs, 2, 2)
+    assert values(counts, "words", "n") == [([], 2), (["a\ufffd"], 2)]
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     a, left, right = 3 * 10**18 - 1, 5 * 10**18, 7 * 10**18
     counts = {"": 9 * 10**18, "x": left, "y": right, "x y": a}

@@ -1,10 +1,13 @@
 """Language identification on held-out texts, and what each kind of evidence adds."""
 
+import random
 from itertools import product
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
-from shelfmill.llm import addresses, language_id
+from shelfmill.llm import addresses, hierarchy, language_id
 from shelfmill.llm.corpus import read_documents
 from shelfmill.operators.relational import project
 from shelfmill.sources.tables import read_table
@@ -96,6 +99,43 @@ def test_no_document_is_scored_by_its_own_counts_and_junk_tags_teach_nothing(spa
     assert values(found, "doc_id", "text_lang") == [(1, "en"), (99, "und")]
 
 
+def test_confidence_equals_a_plain_product_of_the_four_terms(spark, model):
+    def likelihoods(text):
+        raw = b" ".join(text.encode().lower().split())
+        trigrams = [int.from_bytes(raw[i : i + 3]) for i in range(len(raw) - 2)]
+        buckets = [one * 0x9E3779B1 % 2**32 >> 16 for one in trigrams]
+        return np.exp(model.log_probabilities[2][buckets].sum(axis=0, dtype=float) / 3)
+
+    def posterior(others, prior, strength):
+        return (beliefs[others].sum(axis=0) + strength * prior) / (others.sum() + strength)
+
+    draw, sites = random.Random(4), ["a.one.de", "b.one.de", "two.fr", "a.three.com"]
+    hosts, declared = (np.array(draw.choices(some, k=60)) for some in (sites, ["en", "de", "xx"]))
+    texts = [prose(n, n % 3, draw.choice(list(SYLLABLES)))[:5] for n in range(60)]
+    with patch.object(hierarchy, "_strength", return_value=3.0):
+        found = identified(spark, model, map(page, hosts, declared, texts))
+
+    domains, suffixes = (np.array([".".join(h.split(".")[n:]) for h in hosts]) for n in (-2, -1))
+    beliefs = np.array([own / own.sum() for own in map(likelihoods, texts)])
+    base = (beliefs.sum(axis=0) + 1 / len(model.languages)) / 61
+    for n, row in enumerate(found):
+        is_other, on_host = np.arange(60) != n, hosts == hosts[n]
+        of_domain = posterior((domains == domains[n]) & ~on_host, base, 3)
+        weights = beliefs[n] * posterior(on_host & is_other, of_domain, 3)
+        for hints in (declared, suffixes):
+            trust = 0.8 * (np.array(model.languages) == hints[n])
+            expected = (1 - trust.sum()) * base + trust
+            weights *= posterior((hints == hints[n]) & is_other, expected, 20) / base
+        assert row["lang"] == model.languages[weights.argmax()]
+        assert row["confidence"] == pytest.approx(weights.max() / weights.sum(), rel=1e-4)
+
+
+@pytest.mark.parametrize("n_copies", [2, 0])
+def test_long_repeated_and_no_pages_are_answered(spark, model, n_copies):
+    pages = [page("a.fr", "en", prose(1, 70_000, "de") + "<a " * 50_000)] * n_copies
+    assert len(identified(spark, model, pages)) == n_copies
+
+
 def test_every_row_gets_a_language(corpus):
     rows, docs = corpus
     evidence = docs.drop("host").selectExpr("*", "source AS host", "lang AS declared")
