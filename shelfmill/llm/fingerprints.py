@@ -60,6 +60,17 @@ def revised(before: str, inserted: str = "NULL", deleted: str = "NULL") -> str:
     return _written(f"zip_with({_read(before)}, {change}, (lane, change) -> lane + change)")
 
 
+def with_ending(before: str, text: str, n_kept: str, ending: str) -> str:
+    """The fingerprint ``before`` of ``text``, with all behind ``n_kept`` code points replaced.
+
+    Only the paragraph that the cut falls in and those behind it are hashed, so appending to a long
+    text costs no more than its last paragraph. A null ``text`` or ``ending`` is empty.
+    """
+    begun = f"substring_index(left({text}, {n_kept}), '\\n', -1)"
+    rest = f"substr({text}, ({n_kept}) + 1)"
+    return revised(before, f"concat_ws('', {begun}, {ending})", f"concat({begun}, {rest})")
+
+
 def likeness(left: str, right: str) -> str:
     """From 0 to 1: the cosine between two texts' paragraph counts, estimated from fingerprints.
 

@@ -53,6 +53,15 @@ def test_an_edit_needs_only_the_changed_paragraphs(spark, n_inserted, n_deleted)
     assert found == plain_fingerprint("\n".join(old[n_deleted:] + inserted))
 
 
+def test_a_new_ending_may_begin_at_any_code_point(spark):
+    texts = [None, "", "\n", "one", " \U0001f4d6 é\n\n \t\nsame\r\nsame\r\n end "]
+    edits = [(a, cut, b) for a in texts for b in texts for cut in range(len(a or "") + 2)]
+    rows = frame(spark, {"text": "string", "cut": "int", "ending": "string"}, edits)
+    edit = fingerprints.with_ending(fingerprint("text"), "text", "cut", "ending")
+    expected = [(a, cut, b, plain_fingerprint((a or "")[:cut] + (b or ""))) for a, cut, b in edits]
+    assert_same_rows(list(map(tuple, rows.selectExpr("*", edit).collect())), expected)
+
+
 @pytest.mark.parametrize(
     ("one", "other", "likeness"),
     [
