@@ -163,10 +163,12 @@ class LoadedTable:
         )
         head = self._finished(folder, head)
         write_note(self.spark, f"{folder}/{_NOTE}", head._asdict())
-        # A rename that loses the race lands inside the winner's folder, where it stays hidden.
         if not exists(self.spark, target):
             files.rename(staged, open_path(self.spark, target)[0])
         if read_note(self.spark, f"{target}/{_NOTE}")["writer"] != writer:
-            raise OverlappingLoad(f"Another load has changed {self.path}; this one stored nothing")
+            # A rename that loses the race lands, still hidden, inside the winner's folder.
+            for own in (staged, open_path(self.spark, f"{target}/{staged.getName()}")[0]):
+                files.delete(own, True)
+            raise OverlappingLoad(f"Another writer has published {target}; this one stored nothing")
         self._pin = self._pin and head
         return Written(self._loads([number]).drop("load"), n_rows)

@@ -6,7 +6,6 @@ load has overtaken is simply done again.
 """
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -84,21 +83,32 @@ def discover_links(
 ) -> DataStreamWriter:
     """Queue each linked key that the catalog lacks, once, when it is first seen."""
 
+    def enqueue(found: DataFrame) -> None:
+        queued = queue.pinned()
+        queued.append(queued.unknown(catalog.unknown(found)))
+
     def step(batch: DataFrame, _number: int) -> None:
         links = with_book_key(listed_links(batch, shop), "link", shop)
         found = aggregate(links.where("book_key != ''"), ["book_key"], first_seq="min(seq)")
-        queued = queue.pinned()
-        queued.append(queued.unknown(catalog.unknown(found)))
+        _until_stored(enqueue, found)
 
     return for_each_batch(listing_pages, step, checkpoint)
 
 
 def _until_stored(job: Callable, *arguments: object) -> None:
-    """Each failure means that another load has succeeded, so the catalog is never stuck."""
+    """Try again as long as each failure is another load's success.
+
+    To lose to the same load twice takes a table that is pinned in the past, and would never end.
+    """
+    last_defeat = None
     while True:
-        with suppress(OverlappingLoad):
+        try:
             job(*arguments)
             return
+        except OverlappingLoad as defeat:
+            if defeat.args == last_defeat:
+                raise
+            last_defeat = defeat.args
 
 
 def _refuse_clearing(load: Load) -> None:

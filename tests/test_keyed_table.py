@@ -1,6 +1,7 @@
 """What a change to a large table reads and writes, and what happens when two of them overlap."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -103,6 +104,7 @@ def test_of_two_overlapping_loads_one_fails_and_can_be_run_again(spark, load, se
         with pytest.raises(OverlappingLoad):
             collect.ingest_pages(second, slow)
     assert shelf(load.catalog)[1:] == [("/a/", "a")]
+    assert list(Path(load.catalog.table.path).rglob("_load-*")) == []
     assert collect.ingest_pages(second, load).n_rows == 1
     assert shelf(load.catalog)[1:] == [("/a/", "a"), ("/b/", "b")]
 

@@ -13,6 +13,7 @@ from shelfmill.plans.reports import RATINGS
 from shelfmill.runtime import setting
 from shelfmill.session import SETTINGS
 from shelfmill.sources.folders import OutputFolder
+from shelfmill.sources.keyed_table import KeyedTable
 from shelfmill.sources.tables import read_stream
 from shelfmill.streaming import loads, monitors
 from shelfmill.streaming.batches import drain, run_one_batch
@@ -168,6 +169,29 @@ def test_a_batch_that_another_load_overtakes_is_done_again(spark, feed, load):
     assert shelf(load.catalog) == [OLD, ("/a/", "rival"), ("/b/", "b")]
 
 
+def test_a_stream_on_an_outdated_view_of_the_catalog_fails_instead_of_spinning(spark, feed, load):
+    writer = loads.ingest_pages(feed.stream("book_pages"), load.begin(), feed.checkpoint)
+    load.catalog.store(frame(spark, "books", [{"seq": 101, "book_key": "/rival/"}]))
+    with pytest.raises(StreamingQueryException, match="OverlappingLoad"):
+        feed.run(writer, {"book_pages": [book_page(1, "/a/", "a")]})
+    assert values(load.catalog.read(), "seq") == [100, 101]
+
+
+def test_links_are_queued_once_when_another_writer_overtakes_the_batch(spark, feed, load):
+    def overtaken(table, rows):
+        while rivals:
+            append(queue, frame(spark, queue.columns, [rivals.pop()]))
+        return append(table, rows)
+
+    queue = loads.queue_table(spark, f"{feed.folder}/queue")
+    rivals, append = [("/a/", 9)], KeyedTable.append
+    listings = feed.stream("listing_pages")
+    with patch.object(KeyedTable, "append", overtaken):
+        writer = loads.discover_links(listings, load.catalog, queue, feed.checkpoint)
+        feed.run(writer, {"listing_pages": [listing_page(1, 1, "/a/", "/b/")]})
+    assert values(queue.read(), "book_key", "first_seq") == [("/a/", 9), ("/b/", 1)]
+
+
 def test_each_unknown_link_is_queued_once(spark, feed, load):
     queue = loads.queue_table(spark, f"{feed.folder}/queue")
     listings = feed.stream("listing_pages")
