@@ -2,8 +2,10 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyspark
 import pytest
 
 from shelfmill.llm import secrets
@@ -78,6 +80,17 @@ def test_random_keys_are_discovered_and_long_names_are_not(spark):
     assert [token for i, token in enumerate(tokens) if spans[i] and token in HARMLESS] == []
 
 
+def test_few_discoveries_are_false_among_the_long_names_of_real_source_code(spark):
+    sources = (path.read_bytes() for path in Path(pyspark.__file__).parent.rglob("*.py"))
+    names = {name.decode() for code in sources for name in re.findall(rb"\b[A-Za-z_]{20,}\b", code)}
+    keys = [key for name in ("base36", "base62", "base64url") for key in random_keys(name, 40, 50)]
+    scanned = secrets.find_secrets(documents(spark, [*keys, *sorted(names)]))
+    is_key = [doc_id < len(keys) for doc_id in values(scanned.where("size(spans) > 0"), "doc_id")]
+    assert len(names) > 10 * len(keys)
+    assert 1 - np.mean(is_key) <= secrets.FALSE_DISCOVERY_RATE
+    assert sum(is_key) >= 0.9 * len(keys)
+
+
 def test_a_key_is_found_behind_a_path(spark):
     (key,) = random_keys("base62", 40, 1)
     text = "hooks/services/notifications/general/" + key
