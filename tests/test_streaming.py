@@ -135,12 +135,15 @@ def test_over_many_batches_and_a_crash_each_match_is_stored_at_once(feed, load):
         assert sorted(shelf(load.catalog)[1:]) == [(key, key) for key in sorted(linked & fetched)]
 
 
-def test_a_batch_writes_the_same_state_however_many_keys_wait_and_no_html(spark, feed, load):
+@pytest.mark.parametrize(("n_new", "n_waiting"), [(1000, 50_000), (10_000, 1_000_000)])
+def test_a_batch_writes_the_same_state_however_many_keys_wait_and_no_html(
+    spark, feed, load, n_new, n_waiting
+):
     streams = feed.stream("listing_pages"), feed.stream("book_pages")
     blocked = [(1, f"{BASE}/new/page-2/", CAPTCHA)]
     pq.write_table(arrow_table("listing_pages", blocked), feed.folder / "listing_pages/0.parquet")
     store = "spark.sql.streaming.stateStore.providerClass"
-    for number, (n_pages, n_chars) in enumerate([(1000, 5000), (50_000, 1), (1000, 5000)]):
+    for number, (n_pages, n_chars) in enumerate([(n_new, 5000), (n_waiting, 1), (n_new, 5000)]):
         pages = [book_page(n, f"/{number}/{n}/", "x" * n_chars) for n in range(n_pages)] + blocked
         pq.write_table(arrow_table("book_pages", pages), feed.folder / f"book_pages/{number}")
         with setting(spark, store, SETTINGS[store]):
@@ -149,7 +152,7 @@ def test_a_batch_writes_the_same_state_however_many_keys_wait_and_no_html(spark,
         sum(file.stat().st_size for file in feed.folder.glob(f"checkpoint/state/**/{n}.changelog"))
         for n in (1, 2, 3)
     )
-    assert 0 < last < 1.2 * first < 100_000
+    assert 0 < last < 1.2 * first < 100 * n_new
     audit = load.for_batch(0).audit
     assert values(audit.read("blocked_listing_pages", 0), "seq", "page_number") == [(1, 2)]
     assert values(audit.read("blocked_book_pages", 0), "seq", "url") == [blocked[0][:2]]
