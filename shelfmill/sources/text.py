@@ -18,6 +18,7 @@ _MAX_PART_FILES = 100_000
 
 _MAX_SPLIT_BYTES = 32 * 2**20
 _SPLIT = ["file_id", "part", "split_start"]
+_SUMMARY = {"n_lines": "count(*)", "content": "bit_xor(xxhash64(place, line_text))"}
 
 
 def write_lines(rows: DataFrame, order: Sequence[str], line: str, path: str) -> None:
@@ -71,20 +72,26 @@ class IndexedTexts:
         own = session_with(spark, {f"spark.sql.files.{name}": str(layout[name]) for name in layout})
         self._spark = spark
         self._texts = {file_id: own.read.text(path) for file_id, path in paths.items()}
-        content = "bit_xor(xxhash64(place, line_text))"
-        found = materialize(aggregate(self._scan(), _SPLIT, n_lines="count(*)", content=content))
+        found = materialize(aggregate(self._scan(), _SPLIT, **_SUMMARY))
         placed = with_running_offset(found, _SPLIT[1:], "n_lines", "lines_before", by=_SPLIT[:1])
         self.splits = materialize(placed)
 
     def lines(self, splits: DataFrame) -> DataFrame:
-        """A copy of the lines of some splits: ``line_no``, ``line_text`` and their split's row."""
+        """A copy of the lines of some splits: ``line_no``, ``line_text`` and their split's row.
+
+        The copy is held against the index. Lines that were appended since are left out, and any
+        other change of these splits raises ``OSError``.
+        """
         splits = project(splits, *self.splits.columns)
         parts = aggregate(splits, ["part"], size="sum(octet_length(part) + 64)").collect()
         names = ", ".join(literal(row.part) for row in parts) or "NULL"
         scan, size = self._scan(f"_metadata.file_path IN ({names})"), sum(r.size for r in parts)
         found = lookup(scan, splits, _SPLIT, spread_by=["place"], table_bytes=size)
-        numbered = project(found, *splits.columns, "line_text", line_no="lines_before + place")
-        return stored(numbered, "lines")
+        copy = stored(found.where("place < n_lines"), "lines")
+        copied = aggregate(copy, _SPLIT, **_SUMMARY)
+        if changed := splits.join(copied, copied.columns, "anti").first():
+            raise OSError(f"{changed.part} changed while it was read; run again")
+        return project(copy, *splits.columns, "line_text", line_no="lines_before + place")
 
     def _scan(self, is_wanted: str = "true") -> DataFrame:
         scans = (

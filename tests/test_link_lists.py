@@ -11,6 +11,7 @@ from shelfmill.plans.progress import Progress
 from shelfmill.plans.resumable import collect_resumably, collect_uploads
 from shelfmill.runtime import materialize, setting
 from shelfmill.sources.link_lists import moved, read_unfinished
+from shelfmill.sources.text import IndexedTexts
 from tests.support import book_page, frame, shelf, values
 
 LINES = [f"/book/{n:03}/" for n in range(300)]
@@ -74,6 +75,23 @@ def test_any_other_list_starts_anew_even_with_the_same_size_and_date(reopen, lin
     assert reopen(text(lines)) == ((2, 0), list(enumerate(lines)))
 
 
+@pytest.mark.parametrize("lines", [LINES[::-1], LINES[:9], []], ids=["as long", "shorter", "empty"])
+def test_a_list_that_is_replaced_while_it_is_read_is_refused(spark, tmp_path, lines):
+    (tmp_path / "links").write_bytes(text(LINES))
+    indexed = IndexedTexts(spark, {0: f"{tmp_path}/links"})
+    (tmp_path / "links").write_bytes(text(lines))
+    with pytest.raises(OSError, match="changed while"):
+        indexed.lines(indexed.splits)
+
+
+def test_lines_that_are_added_while_a_list_is_read_wait_for_the_next_run(spark, tmp_path):
+    (tmp_path / "links").write_bytes(text(LINES[:9]))
+    indexed = IndexedTexts(spark, {0: f"{tmp_path}/links"})
+    (tmp_path / "links").write_bytes(text(LINES))
+    copied = values(indexed.lines(indexed.splits), "line_no", "line_text")
+    assert copied == list(enumerate(LINES[:9]))
+
+
 def test_each_upload_to_one_path_is_collected_once(spark, tmp_path, pages, load):
     upload, progress = tmp_path / "links.txt", Progress.at(spark, f"{tmp_path}/progress")
 
