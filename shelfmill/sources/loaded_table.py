@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.functions.sql import quoted
-from shelfmill.operators.relational import conform, project
-from shelfmill.runtime import open_path
+from shelfmill.operators.joins import lookup, sieve
+from shelfmill.operators.relational import aggregate, conform, project, stack
+from shelfmill.runtime import fits_broadcast, open_path
 from shelfmill.schema import Columns, ddl
 from shelfmill.sources.folders import exists, read_note, write_note
 
@@ -76,14 +77,12 @@ class LoadedTable:
     def read(self) -> DataFrame:
         """The rows stored now; later loads do not show in the result.
 
-        Revised rows are removed by a join. It is a broadcast while the revised keys are few, and
-        :meth:`rewrite` does away with it.
+        Revised rows are removed by a join, which :meth:`rewrite` does away with.
         """
         head = self._head()
         rows = self._loads(range(head.first, head.number + 1))
         if head.revisions:
-            revised = project(self._loads(head.revisions), _key=quoted(self.key), _load="load")
-            rows = rows.join(revised, F.expr(f"{quoted(self.key)} = _key AND load < _load"), "anti")
+            rows = self._unreplaced(rows, self._loads(head.revisions))
         return rows.drop("load")
 
     def append(self, rows: DataFrame) -> Written:
@@ -111,6 +110,21 @@ class LoadedTable:
         names = (found.getPath().getName() for found in self._listing("{load=,_load-}*"))
         return [path for name in names if (path := f"{self.path}/{name}") < needed_from]
 
+    def _unreplaced(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is in no later revision.
+
+        Few revised keys are broadcast. Behind more, only the rows that a filter cannot clear at the
+        scan are shuffled, and with a salt, since one key may hold much of the table.
+        """
+        revised = project(revisions, self.key, _load="load")
+        if fits_broadcast(revised):
+            is_replaced = F.expr(f"{quoted(self.key)} = _key AND load < _load")
+            return rows.join(revised.withColumnRenamed(self.key, "_key"), is_replaced, "anti")
+        suspects, cleared = sieve(rows, revised, self.key)
+        latest = aggregate(revised, [self.key], _load="max(_load)")
+        met = lookup(suspects, latest, [self.key], "left", spread_by=[self.order])
+        return stack(cleared, met.where("_load IS NULL OR load >= _load").drop("_load"))
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/load={number:010d}"
 

@@ -79,6 +79,31 @@ def test_large_upserts_keep_every_other_row(spark, catalog, no_broadcasts, n_cha
     assert values(catalog.read(), "seq", "book_name") == expected
 
 
+def test_a_read_behind_many_revisions_spreads_a_hot_key(spark, catalog, no_broadcasts):
+    catalog.store(spark.range(N_BOOKS, 2 * N_BOOKS).selectExpr("id AS seq", "'hot' AS book_key"))
+    catalog.upsert(records(spark, ("17", "new")), ["book_key"])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = catalog.read().selectExpr("book_key", "spark_partition_id() AS task")
+        shares = values(placed.where("book_key = 'hot'").groupBy("task").count(), "count")
+    assert sum(shares) == N_BOOKS and max(shares) < 0.6 * N_BOOKS
+
+
+def test_a_read_behind_many_revisions_shuffles_few_other_rows(spark, catalog):
+    for title, step in [("first", 20), ("second", 40)]:
+        changed = records(spark, *((str(n), title) for n in range(0, N_BOOKS, step)))
+        catalog.upsert(changed, ["book_key"])
+    broadcast = catalog.read()
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "32k"),
+        patch.object(loaded_table, "fits_broadcast", return_value=False),
+        patch.object(loaded_table, "lookup", wraps=loaded_table.lookup) as join,
+    ):
+        sieved = catalog.read()
+    assert sieved.dtypes == broadcast.dtypes
+    assert values(sieved, "seq", "book_name") == values(broadcast, "seq", "book_name")
+    assert 2500 <= join.call_args.args[0].count() < 2600
+
+
 def test_loads_and_revisions_are_merged_without_changing_a_row(spark, load):
     catalog, expected = load.catalog, [(100, "/old/", "new")]
     for seq in (101, 102):
