@@ -69,8 +69,11 @@ class MongoTable:
         return self._insert(rows, "overwrite")
 
     def rewrite(self, only: DataFrame | None = None) -> None:
-        if only is not None:
-            self.replace(self.read().join(only, "seq"))
+        if only is None:
+            return
+        if self.foreign_ids:
+            raise ValueError("Another application's documents would lose their ids and own members")
+        self.replace(self.read().join(only, "seq"))
 
     def revise(self, rows: DataFrame) -> Written:
         """Set the fields of the rows' documents, and leave their other members as they are."""
@@ -129,7 +132,8 @@ def mongodb_catalog(
     stores nothing twice. A refresh updates only the documents of its keys, and a field that a page
     lacks becomes null there. Under a foreign id, a text that is itself a JSON object or array is
     stored as one. Clearing and compacting rewrite the collection, and keep no member that is not a
-    column of the catalog. Nothing here keeps a second writer out.
+    column of the catalog, so compacting is refused with ``foreign_ids``. Nothing here keeps a
+    second writer out.
     """
     options = {
         "connection.uri": uri,

@@ -121,6 +121,14 @@ def test_another_applications_collection_takes_reports_and_loads(spark, tmp_path
     assert all("key" in json.loads(path.read_text()) for path in tmp_path.glob("*.json"))
 
 
+def test_another_applications_collection_is_not_compacted(spark, tmp_path, connector):
+    document = json.dumps({"_id": "65e1" * 6, "book_key": "/a/", "series": 2})
+    (tmp_path / "a.json").write_text(document)
+    with pytest.raises(ValueError, match="lose their ids"):
+        mongodb_catalog(spark, str(tmp_path), "shop", foreign_ids=True).compact()
+    assert [path.read_text() for path in tmp_path.glob("*.json")] == [document]
+
+
 def test_a_reports_filter_reaches_the_database(spark, tmp_path, connector):
     for number, author in enumerate(["a", None, "a"]):
         (tmp_path / f"{number}.json").write_text(json.dumps({"_id": number, "by": author}))
