@@ -76,7 +76,7 @@ class KeyedTable(LoadedTable):
 
     def _finished(self, folder: str, head: Head) -> Head:
         """Index the load. Once the table has twice outgrown its buckets, index all of it anew."""
-        keys = project(self._scan(f"{folder}/part-*"), self.key, self.order)
+        keys = project(self._scan(folder), self.key, self.order)
         needed = max(ceil(head.n_written / KEYS_PER_BUCKET), 1)
         if needed > 2 * head.n_buckets:
             keys = stack(keys, self._index(head._replace(number=head.number - 1)))
