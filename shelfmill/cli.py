@@ -74,7 +74,8 @@ def collect_links(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load book pages as their files arrive. A restart goes on from the checkpoint."""
     stream = read_stream(spark, args.pages, "book_pages", args.files_per_batch)
-    writer = loads.ingest_pages(stream, _load(spark, args), args.checkpoint)
+    job = loads.refresh_pages if args.refresh else loads.ingest_pages
+    writer = job(stream, _load(spark, args), args.checkpoint)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -84,7 +85,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace or add each book from its latest page."""
     catalog, audit = _catalog(spark, args), args.audit and OutputFolder(spark, args.audit)
-    _say_stored(collect.refresh_catalog(_book_pages(spark, args), catalog, args.shop, audit))
+    pages, only_newer = _book_pages(spark, args), args.only_newer
+    _say_stored(collect.refresh_catalog(pages, catalog, args.shop, audit, only_newer=only_newer))
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
@@ -199,8 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--checkpoint", required=True)
     option("--files-per-batch", type=int)
     option("--every", help='keep running, with a batch as often as "1 minute"')
+    option("--refresh", action="store_true", help="also replace stored books from newer pages")
+
+    option = add(refresh, catalog, pages)
+    option("--audit", help="folder for the blocked pages")
+    option("--only-newer", action="store_true", help="skip pages up to each book's stored one")
 
-    add(refresh, catalog, pages)("--audit", help="folder for the blocked pages")
     add(restore, catalog, loading)("dumps", nargs="+", help="each a file or a folder of parts")
     add(export, catalog)("output", help="a folder that does not exist yet")
     add(compact, catalog)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfmill.functions import urls
 from shelfmill.functions.sql import literal
 from shelfmill.operators.dedup import first_per_key
+from shelfmill.operators.joins import lookup
 from shelfmill.operators.pages import fetch_outcomes, with_book_key
 from shelfmill.operators.relational import aggregate, extend, project, stack
 from shelfmill.runtime import broadcast_limit, materialize, stored
@@ -84,6 +85,13 @@ class PageIndex:
         """The index of only some fetches."""
         return replace(self, fetches=self.fetches.where(condition))
 
+    def after(self, reached: DataFrame) -> "PageIndex":
+        """The index of the fetches behind the one ``page_seq`` that their key has ``reached``."""
+        marks = materialize(project(reached, "book_key", _reached="page_seq"))
+        met = lookup(self.fetches, marks, ["book_key"], "left", spread_by=ADDRESS)
+        later = met.where("_reached IS NULL OR seq > _reached").drop("_reached")
+        return replace(self, fetches=materialize(later))
+
     def blocked(self) -> DataFrame:
         """Each blocked fetch once, with what is needed to fetch it again."""
         shown = (name for name in self.pages.columns if name not in ("html", *ADDRESS))

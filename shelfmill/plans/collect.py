@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfmill.functions.sql import literal
 from shelfmill.functions.text import to_int
-from shelfmill.operators.dedup import first_per_key, last_per_key
+from shelfmill.operators.dedup import distinct_keys, first_per_key, last_per_key
 from shelfmill.operators.joins import lookup
 from shelfmill.operators.page_index import ADDRESS, PageIndex, PageSource, read_chosen
 from shelfmill.operators.pages import (
@@ -23,7 +23,7 @@ from shelfmill.operators.pages import (
     with_book_key,
 )
 from shelfmill.operators.records import parse_pages
-from shelfmill.operators.relational import keep_present, project, stack
+from shelfmill.operators.relational import aggregate, keep_present, project, stack
 from shelfmill.plans.load import Load
 from shelfmill.runtime import materialize, spread
 from shelfmill.shop import SHOP, Shop
@@ -106,30 +106,52 @@ def collect_link_files(
 
 
 def refresh_catalog(
-    book_pages: BookPages, catalog: Catalog, shop: Shop = SHOP, audit: OutputFolder | None = None
+    book_pages: BookPages,
+    catalog: Catalog,
+    shop: Shop = SHOP,
+    audit: OutputFolder | None = None,
+    *,
+    only_newer: bool = False,
+    strict: bool = False,
 ) -> Written:
-    """Upsert each book from its latest usable page that has a title, which error pages lack.
+    """Upsert the :func:`fresh_records` of some pages. Blocked ones are published to ``audit``.
 
-    One page per book is parsed. Only where that has no title are the book's older pages read.
-    Blocked pages are published to ``audit``.
+    With ``only_newer``, a page counts only if its ``seq`` is above that of the page from which its
+    book was stored, so all crawls must share one numbering. A refresh over a growing archive then
+    parses and writes just what was fetched since, and a late page never undoes a newer one. A book
+    that came from no page is older than any.
+    """
+    index, catalog = PageIndex.of(book_pages, shop), catalog.pinned()
+    wanted = index
+    if only_newer:
+        held = catalog.table.holders(distinct_keys(index.usable()), "page_seq")
+        wanted = index.after(aggregate(held, ["book_key"], page_seq="max(page_seq)"))
+    fresh = fresh_records(wanted, shop, strict=strict)
+    if audit:
+        audit.publish({"blocked_book_pages": index.blocked()})
+    return catalog.upsert(fresh, ["page_seq"])
+
+
+def fresh_records(index: PageIndex, shop: Shop = SHOP, *, strict: bool = False) -> DataFrame:
+    """Each book's record from its latest usable page that has a title, which error pages lack.
+
+    One page per book is parsed. Only where that has no title are the book's older pages read. With
+    ``strict``, an unreadable number on any parsed page fails the job.
     """
-    index = PageIndex.of(book_pages, shop)
 
     def parsed(pages: DataFrame) -> DataFrame:
-        parse = partial(parse_pages, shop=shop)
+        parse = partial(parse_pages, shop=shop, strict=strict)
         records = read_chosen(materialize(pages), index.open_files, shop, parse)
         return materialize(records.drop(*ADDRESS))
 
     latest = parsed(last_per_key(index.usable(), ["book_key"], ["page_seq"]))
     fresh = keep_present(latest, "book_name")
     untitled = project(latest.where("book_name IS NULL"), "book_key", last_seq="page_seq")
-    if not untitled.isEmpty():
-        met = lookup(index.usable(), untitled, ["book_key"], spread_by=ADDRESS)
-        older = keep_present(parsed(met.where("page_seq < last_seq").drop("last_seq")), "book_name")
-        fresh = stack(fresh, materialize(last_per_key(older, ["book_key"], ["page_seq"])))
-    if audit:
-        audit.publish({"blocked_book_pages": index.blocked()})
-    return catalog.upsert(fresh, ["page_seq"])
+    if untitled.isEmpty():
+        return fresh
+    met = lookup(index.usable(), untitled, ["book_key"], spread_by=ADDRESS)
+    older = keep_present(parsed(met.where("page_seq < last_seq").drop("last_seq")), "book_name")
+    return stack(fresh, materialize(last_per_key(older, ["book_key"], ["page_seq"])))
 
 
 def _walk(selected_pages: DataFrame, shop: Shop) -> DataFrame:

@@ -6,6 +6,7 @@ load has overtaken is simply done again.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,6 +35,19 @@ def ingest_pages(book_pages: DataFrame, load: Load, checkpoint: str) -> DataStre
     return for_each_batch(addressed(book_pages), step, checkpoint)
 
 
+def refresh_pages(book_pages: DataFrame, load: Load, checkpoint: str) -> DataStreamWriter:
+    """Keep each book at its latest titled page, in whatever order and batches the pages arrive."""
+    _refuse_clearing(load)
+    refresh = partial(collect.refresh_catalog, shop=load.shop, only_newer=True, strict=load.strict)
+
+    def step(batch: DataFrame, number: int) -> None:
+        index = PageIndex.of(batch, load.shop)
+        _until_stored(refresh, index, load.catalog)
+        load.for_batch(number).audit.publish({"blocked_book_pages": index.blocked()}, number)
+
+    return for_each_batch(addressed(book_pages), step, checkpoint)
+
+
 def restore_records(dump_lines: DataFrame, load: Load, checkpoint: str) -> DataStreamWriter:
     """Add the unknown books of each batch of dump lines. Frames cannot be checked midway."""
     _refuse_clearing(load)

@@ -72,6 +72,19 @@ def test_pages_are_ingested_once(feed, load):
     assert values(load.for_batch(0).audit.read("blocked_book_pages", 0), "seq") == [2]
 
 
+def test_a_late_or_replayed_page_never_undoes_a_newer_one(spark, feed, load):
+    late = [book_page(3, "/a/", "late"), book_page(4, "/b/", "b"), book_page(8, "/old/", "newest")]
+    feed.run(
+        loads.refresh_pages(feed.stream("book_pages"), load, feed.checkpoint),
+        {"book_pages": [book_page(5, "/a/", "a"), book_page(6, "/old/", "newer")]},
+        {"book_pages": [*late, (9, f"{BASE}/a/", "An error"), (10, f"{BASE}/b/", CAPTCHA)]},
+    )
+    assert shelf(load.catalog) == [("/old/", "newest"), ("/a/", "a"), ("/b/", "b")]
+    written = values(spark.read.parquet(load.catalog.table.path), "load", "page_seq")
+    assert written == [(0, None), (1, 5), (1, 6), (2, 4), (2, 8)]
+    assert values(load.for_batch(1).audit.read("blocked_book_pages", 1), "seq") == [10]
+
+
 def test_a_stream_stops_with_input_left_and_resumes(spark, tmp_path, load):
     (tmp_path / "pages").mkdir()
     for seq, title in enumerate("ab"):
