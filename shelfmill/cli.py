@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.operators.page_index import PageIndex
 from shelfmill.operators.pages import PageRange
 from shelfmill.plans import collect, migration, reports
 from shelfmill.plans.load import Load
@@ -17,6 +18,7 @@ from shelfmill.plans.restore import restore_dumps
 from shelfmill.plans.resumable import LINES_PER_SLICE, collect_uploads
 from shelfmill.queries.index import named_queries
 from shelfmill.runtime import RESULTS_FOLDER_SETTING, setting
+from shelfmill.schema import VALUE_FIELDS
 from shelfmill.session import build_session
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
@@ -89,6 +91,14 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     _say_stored(collect.refresh_catalog(pages, catalog, args.shop, audit, only_newer=only_newer))
 
 
+def preview_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Show in how many stored books a refresh would fill, change or empty each field."""
+    catalog, index = _catalog(spark, args), PageIndex.of(_book_pages(spark, args), args.shop)
+    pages = collect.newer_pages(index, catalog) if args.only_newer else index
+    books = collect.preview_refresh(pages, catalog.read(), args.shop).where("n_stored > 0")
+    collect.effects_by_field(books).orderBy("field").show(len(VALUE_FIELDS), truncate=False)
+
+
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Load the records of JSON dumps."""
     _say_stored(restore_dumps(read_dumps(spark, *args.dumps), _load(spark, args)))
@@ -164,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--shop", type=_shop, default=SHOP, help="JSON file of shop settings")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    catalog, pages, loading = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    catalog, pages, loading, newer = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     catalog.add_argument("--catalog", required=True, help="folder of the catalog")
     catalog.add_argument(
         "--format",
@@ -176,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--audit", required=True, help="folder for whatever is set aside")
     loading.add_argument("--clear", action="store_true", help="replace the catalog")
     loading.add_argument("--strict", action="store_true", help="fail on unreadable input")
+    newer.add_argument("--only-newer", action="store_true", help="skip pages up to a book's own")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> Callable:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
@@ -203,10 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", help='keep running, with a batch as often as "1 minute"')
     option("--refresh", action="store_true", help="also replace stored books from newer pages")
 
-    option = add(refresh, catalog, pages)
-    option("--audit", help="folder for the blocked pages")
-    option("--only-newer", action="store_true", help="skip pages up to each book's stored one")
-
+    add(refresh, catalog, pages, newer)("--audit", help="folder for the blocked pages")
+    add(preview_refresh, catalog, pages, newer)
     add(restore, catalog, loading)("dumps", nargs="+", help="each a file or a folder of parts")
     add(export, catalog)("output", help="a folder that does not exist yet")
     add(compact, catalog)

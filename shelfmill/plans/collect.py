@@ -9,10 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfmill.functions.sql import literal
+from shelfmill.functions.sql import listed, literal, names_where
 from shelfmill.functions.text import to_int
 from shelfmill.operators.dedup import distinct_keys, first_per_key, last_per_key
-from shelfmill.operators.joins import lookup
+from shelfmill.operators.joins import lookup, prefiltered
 from shelfmill.operators.page_index import ADDRESS, PageIndex, PageSource, read_chosen
 from shelfmill.operators.pages import (
     PageRange,
@@ -26,6 +26,7 @@ from shelfmill.operators.records import parse_pages
 from shelfmill.operators.relational import aggregate, keep_present, project, stack
 from shelfmill.plans.load import Load
 from shelfmill.runtime import materialize, spread
+from shelfmill.schema import VALUE_FIELDS
 from shelfmill.shop import SHOP, Shop
 from shelfmill.sources.catalog import Catalog
 from shelfmill.sources.folders import OutputFolder
@@ -122,16 +123,50 @@ def refresh_catalog(
     that came from no page is older than any.
     """
     index, catalog = PageIndex.of(book_pages, shop), catalog.pinned()
-    wanted = index
-    if only_newer:
-        held = catalog.table.holders(distinct_keys(index.usable()), "page_seq")
-        wanted = index.after(aggregate(held, ["book_key"], page_seq="max(page_seq)"))
-    fresh = fresh_records(wanted, shop, strict=strict)
+    fresh = fresh_records(newer_pages(index, catalog) if only_newer else index, shop, strict=strict)
     if audit:
         audit.publish({"blocked_book_pages": index.blocked()})
     return catalog.upsert(fresh, ["page_seq"])
 
 
+def preview_refresh(book_pages: BookPages, books: DataFrame, shop: Shop = SHOP) -> DataFrame:
+    """Per book that a refresh would write: the fields that it would fill, change and empty.
+
+    Old values never stand in for missing ones, so a field that is emptied in most books is the sign
+    of a changed page layout. A page is compared with the first of its key's ``n_stored`` rows, and
+    a new book has all its values filled. Nothing is written.
+    """
+
+    def fields_where(condition: str) -> str:
+        return names_where({name: condition.format(name) for name in sorted(VALUE_FIELDS)})
+
+    fresh = fresh_records(PageIndex.of(book_pages, shop), shop)
+    rows = project(books, "book_key", "seq", _stored=f"struct({listed(VALUE_FIELDS)})")
+    stored = first_per_key(prefiltered(rows, fresh), ["book_key"], ["seq"], count_as="n_stored")
+    return project(
+        fresh.join(stored, "book_key", "left"),
+        *("book_key", "page_seq"),
+        n_stored="coalesce(n_stored, 0)",
+        filled_fields=fields_where("_stored.{0} IS NULL AND {0} IS NOT NULL"),
+        changed_fields=fields_where("_stored.{0} != {0}"),
+        emptied_fields=fields_where("_stored.{0} IS NOT NULL AND {0} IS NULL"),
+    )
+
+
+def effects_by_field(preview: DataFrame) -> DataFrame:
+    """Per ``field`` that a :func:`preview_refresh` names, the number of books with each effect."""
+    effects = {f"{name}_fields": f"n_{name}" for name in ("filled", "changed", "emptied")}
+    lists = preview.unpivot([], list(effects), "effect", "fields")
+    counts = {count: f"count_if(effect = '{effect}')" for effect, count in effects.items()}
+    return aggregate(project(lists, "effect", field="explode(fields)"), ["field"], **counts)
+
+
+def newer_pages(index: PageIndex, catalog: Catalog) -> PageIndex:
+    """The pages fetched after the one from which their book was stored, if it was."""
+    held = catalog.table.holders(distinct_keys(index.usable()), "page_seq")
+    return index.after(aggregate(held, ["book_key"], page_seq="max(page_seq)"))
+
+
 def fresh_records(index: PageIndex, shop: Shop = SHOP, *, strict: bool = False) -> DataFrame:
     """Each book's record from its latest usable page that has a title, which error pages lack.
 

@@ -1,4 +1,4 @@
-"""Loads from pages into a copy of the catalog. Each result is read back from what was written."""
+"""Loads from pages into a copy of the catalog. A load's result is read back from what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,6 +92,11 @@ def refresh_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, without writing, which fields of each book a refresh would fill, change or empty."""
+    return collect.preview_refresh(*read_tables(spark, data_dir, "book_pages", "books"))
+
+
 def load_all_sources_and_publish(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -239,6 +239,21 @@ def refresh_catalog_upsert(data_dir):
     return pick(rows, "book_key", "page_seq", "action", *shown)
 
 
+def preview_refresh(data_dir):
+    fresh = {r["book_key"]: r for r in page_records(data_dir) if r["book_name"] is not None}
+    stored, rows = defaultdict(list), []
+    for book in sorted(stored_rows(data_dir, "books"), key=itemgetter("seq")):
+        stored[book["book_key"]].append(book)
+    for key, record in fresh.items():
+        filled, changed, emptied = [], [], []
+        for field in sorted(VALUE_FIELDS):
+            old, new = stored[key][0][field] if stored[key] else None, record[field]
+            if old != new:
+                (filled if old is None else emptied if new is None else changed).append(field)
+        rows.append((key, record["page_seq"], len(stored[key]), filled, changed, emptied))
+    return rows
+
+
 def path_values(members, prefix=""):
     for name, value in members.items():
         if value is not None:

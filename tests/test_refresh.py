@@ -55,3 +55,22 @@ def test_a_batch_refresh_has_nothing_to_do_behind_a_stream(spark, tmp_path, load
     main(["refresh", "--only-newer", *folders], spark)
     assert capsys.readouterr().out == "Stored 0 books\n"
     assert shelf(load.catalog) == [("/old/", "new")]
+
+
+def test_a_preview_counts_the_values_at_stake_and_changes_none(spark, tmp_path, load, capsys):
+    books = [
+        {"seq": 101, "book_key": "/a/", "author": "x"},
+        {"seq": 102, "book_key": "/b/", "author": "y", "book_name": "b"},
+    ]
+    load.catalog.store(frame(spark, "books", books))
+    before = shelf(load.catalog)
+    land(tmp_path / "pages/1.parquet", (1, "/old/", "o"), (2, "/a/", "a"), (3, "/b/", "b"))
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("catalog", "pages")]
+    main(["preview-refresh", "--only-newer", *folders], spark)
+    shown = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    assert [line.replace("|", " ").split() for line in shown] == [
+        ["field", "n_filled", "n_changed", "n_emptied"],
+        ["author", "0", "0", "2"],
+        ["book_name", "1", "1", "0"],
+    ]
+    assert shelf(load.catalog) == before
