@@ -167,9 +167,9 @@ def test_refresh_replaces_all_rows_of_a_key_in_place(spark, pages, load):
 
 
 def test_refresh_parses_one_page_per_book_unless_it_has_no_title(spark, pages, load, monkeypatch):
-    def watched(chosen, shop):
+    def watched(chosen, shop, **options):
         parsed.extend(values(chosen, "page_seq"))
-        return parse_pages(chosen, shop)
+        return parse_pages(chosen, shop, **options)
 
     parsed, hot = [], [book_page(seq, "/hot/", seq) for seq in range(1000, 2000)]
     monkeypatch.setattr(collect, "parse_pages", watched)
