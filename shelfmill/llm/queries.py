@@ -52,7 +52,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     known = f"filter(spans, s -> s.kind != '{secrets.RANDOM}')"
     return project(
-        secrets.find_secrets(read_documents(spark, data_dir)),
+        secrets.find_secrets(read_documents(spark, data_dir), whole_matches=True),
         "doc_id",
         **{f"n_{kind}": count(kind) for kind in secrets.PATTERNS},
         base_sha256=f"sha2({written(known)}, 256)",

@@ -93,18 +93,25 @@ class Trial(NamedTuple):
     surprise: int
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
+) -> DataFrame:
     """Per row: ``doc_id`` and ``spans`` of (kind, start, end), by start and then as in ``KINDS``.
 
     Every match of ``PATTERNS`` is a span. A discovery of the battery is one of kind ``random``,
     unless it lies within such a match. Texts are scanned whole, and a null or empty one has no
     spans. Each row is answered by itself, also if it repeats another or has no id; copies of a
     candidate count once, so they cannot move a threshold.
+
+    The span of an assignment is its value, the part to hide. With ``whole_matches`` it starts at
+    the name instead, so that it covers all of ``token = value``. Other spans stay as they are.
     """
     thresholds = discovery_thresholds(docs, false_discovery_rate)
 
     def read(text: str) -> tuple[list[Span]]:
-        return (_spans(text, thresholds),)
+        return (_spans(text, thresholds, whole_matches),)
 
     return map_texts(project(docs, "doc_id", text=VALID_TEXT), lambda: read, {"spans": _SPANS})
 
@@ -206,19 +213,17 @@ def _candidates(text: str) -> list[tuple[int, int]]:
     return places
 
 
-def _spans(text: str, thresholds: dict[str, int]) -> list[Span]:
+def _spans(text: str, thresholds: dict[str, int], whole_matches: bool = False) -> list[Span]:
     candidates, lowered = _candidates(text), text.encode().lower()
     if not candidates and not any(cue in lowered for cue in _CUES):
         return []
-    spans = [
-        Span(kind, *match.span(match.lastindex))
-        for kind, (pattern, least) in PATTERNS.items()
-        for match in re.finditer(pattern, text)
-        if len(match[match.lastindex]) >= least
-    ]
-    covered = bytearray(len(text))
-    for _, start, end in spans:
-        covered[start:end] = b"\x01" * (end - start)
+    spans, covered = [], bytearray(len(text))
+    for kind, (pattern, least) in PATTERNS.items():
+        for match in re.finditer(pattern, text):
+            start, end = match.span(match.lastindex)
+            if end - start >= least:
+                spans.append(Span(kind, match.start() if whole_matches else start, end))
+                covered[start:end] = b"\x01" * (end - start)
     for start, end in candidates:
         if 0 in covered[start:end]:
             stratum, surprise = trial(text[start:end])

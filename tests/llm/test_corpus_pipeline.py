@@ -83,7 +83,7 @@ def test_named_queries_report_their_operators(spark, data_dir):
     def digest(text):
         return sha256(text.encode()).hexdigest()
 
-    span, tokenizer = "assign:11:19", Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    span, tokenizer = "assign:0:19", Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
     ids = np.array([*tokenizer.encode(CLEAN[1], add_special_tokens=False).ids, 0], "<u4")
     encoder = SentencePieceProcessor(tokenizer_file(queries.COUNTING_VOCABULARY))
     expected = {

@@ -2,13 +2,14 @@
 
 import random
 import re
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pyspark
 import pytest
 
-from shelfmill.llm import secrets
+from shelfmill.llm import queries, secrets
 from tests.llm.samples import documents, prose
 from tests.support import assert_same_rows, values
 
@@ -70,6 +71,32 @@ def test_spans_are_in_code_points_and_short_matches_are_dropped(spark):
     assert dict(found(documents(spark, texts))) == {0: first, 1: [("random", 65, 96)], 2: []}
 
 
+def test_the_query_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    known = {
+        "password = abcdefgh": "assign:0:19",
+        f'\U0001f4d6 ToKeN" : "{HEX}" AKIA0123456789AB': "assign:2:52,hex:12:52,access:54:70",
+        "my_api_key='AKIA0123456789AB' passwd:abcdefgh": "assign:3:28,access:12:28,assign:30:45",
+        "token=secret: abcdefghij password=short12": "",
+        "": "",
+        None: "",
+    }
+    documents(spark, list(known)).write.parquet(f"{tmp_path}/documents.parquet")
+    kinds = ("assign", "access", "hex")
+    expected = [
+        (i, *map(spans.count, kinds), sha256(spans.encode()).hexdigest(), spans)
+        for i, spans in enumerate(known.values())
+    ]
+    columns = ("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    assert_same_rows(values(queries.secret_spans(spark, str(tmp_path)), *columns), expected)
+
+
+def test_whole_matches_keep_a_discovery_that_ends_in_a_name(spark):
+    key = "25e1b93603490ab69eddea25487a3f1cc72c7Api_KEY"  # Made up for the test.
+    scanned = secrets.find_secrets(documents(spark, [f"{key}=abcdefgh"]), whole_matches=True)
+    assert values(scanned, "spans") == [[("hex", 0, 37), ("random", 0, 44), ("assign", 37, 53)]]
+
+
 def test_random_keys_are_discovered_and_long_names_are_not(spark):
     shapes = {"base62": 32, "base64": 44, "base64url": 43, "base32": 52, "upper hex": 64}
     keys = [key for name, length in shapes.items() for key in random_keys(name, length, 60)]
